@@ -1,0 +1,65 @@
+"""The four tables that trades pass through: bronze, silver, quarantine and gold."""
+
+from ticksieve.sources.tables import ByDate, TableSpec
+
+_ENRICHED = (
+    "trade_id string, event_type string, crypto_pair string, price double, size double,"
+    " trade_value_usd double, trade_time timestamp, exchange_id int, conditions array<int>,"
+    " ingest_time timestamp, enriched_at timestamp"
+)
+
+# How a row got here: the rest of its message, and what later jobs have done to it.
+_HISTORY = (
+    "trade_timestamp_ms bigint, received_timestamp_ms bigint, batch_no int, backfilled boolean,"
+    " correction_id bigint,"
+    " uncorrected struct<event_type: string, price: double, size: double,"
+    " trade_timestamp_ms: bigint>"
+)
+
+BRONZE = TableSpec(
+    name="trades_bronze",
+    comment="Every decoded trade message, as it landed.",
+    quality="bronze",
+    partition=ByDate("ingest_date", "ingest_time"),
+    columns=(
+        "event_type string, crypto_pair string, price double, size double,"
+        " trade_timestamp_ms bigint, conditions array<int>, trade_id string, exchange_id int,"
+        " received_timestamp_ms bigint, trade_time timestamp, ingest_time timestamp"
+    ),
+    optional="batch_no int, source_file string",
+)
+
+SILVER = TableSpec(
+    name="trades_silver",
+    comment="Trades that passed every quality rule.",
+    quality="silver",
+    partition=ByDate("trade_date", "trade_time"),
+    columns=_ENRICHED,
+    optional=_HISTORY,
+)
+
+# Partitioned by ingestion, because the trade time may be the very fault.
+QUARANTINE = TableSpec(
+    name="trades_quarantine",
+    comment="Messages that failed a quality rule, with the reason.",
+    quality="quarantine",
+    partition=ByDate("ingest_date", "ingest_time"),
+    columns=(
+        f"{_ENRICHED}, quarantine_reason string, quarantined_at timestamp,"
+        " failed_rules array<string>"
+    ),
+    optional=_HISTORY,
+)
+
+GOLD = TableSpec(
+    name="candles_1m",
+    comment="Open, high, low, close and volume of the clean trades in each minute.",
+    quality="gold",
+    partition=ByDate("trade_date", "candle_start"),
+    columns=(
+        "candle_start timestamp, candle_end timestamp, open double, high double, low double,"
+        " close double, volume_btc double, volume_usd double, trade_count bigint"
+    ),
+)
+
+LAYERS = (BRONZE, SILVER, QUARANTINE, GOLD)

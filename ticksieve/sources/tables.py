@@ -1,0 +1,253 @@
+"""Partitioned Parquet tables in Spark's catalog, shared by the streams and the batch jobs.
+
+Streams append through ``foreachBatch`` and not through Spark's file sink, because the sink's
+log would hide whatever a batch job later corrects or compacts in the same folder. Every change
+is an ``INSERT INTO`` or a dynamic ``INSERT OVERWRITE``, which Spark publishes only when all of
+its tasks have succeeded. A table must have one writer at a time.
+"""
+
+import re
+import secrets
+import time
+import uuid
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ticksieve.functions.times import FIRST_MS, utc_date
+from ticksieve.operators.joins import join_null_safe
+from ticksieve.session import overridden
+from ticksieve.sources.storage import Folder, materialize, scratch_folder
+
+# Every table records the micro-batch that wrote a row, and when its partition was rewritten.
+_BOOKKEEPING = "stream_batch bigint, rewritten_at timestamp"
+
+
+@dataclass(frozen=True)
+class ByDate:
+    """Partition a table by the UTC date of its timestamp column ``time``."""
+
+    name: str
+    time: str
+    kind = "date"
+
+    def value(self) -> Column:
+        return utc_date(self.time)
+
+    @staticmethod
+    def of_ms(epoch_ms: int) -> str:
+        """The partition that holds an epoch millisecond; the first one for any before year 1."""
+        return (date(1970, 1, 1) + timedelta(milliseconds=max(epoch_ms, FIRST_MS))).isoformat()
+
+
+@dataclass(frozen=True)
+class ByNumber:
+    """Partition a table by an integer SQL expression over its columns."""
+
+    name: str
+    expression: str
+    kind = "int"
+
+    def value(self) -> Column:
+        return F.expr(self.expression).cast(self.kind)
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's definition. Writers may leave out its ``optional`` columns, which stay null."""
+
+    name: str
+    comment: str
+    quality: str
+    partition: ByDate | ByNumber
+    columns: str
+    optional: str = ""
+
+
+class Namespace:
+    """A database of the catalog, with the folder that holds its tables and stream progress.
+
+    Tables are registered when first used, so naming the same ``location`` again finds them
+    even if the catalog lives in memory.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+        if not re.fullmatch(r"\w+(\.\w+)?", name):
+            raise ValueError(f"not a database name: {name!r}")
+        self.spark = spark
+        self.name = name
+        clause = f"LOCATION {_quoted(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {clause}")
+        self.folder = Folder(spark, location or spark.catalog.getDatabase(name).locationUri)
+        self._tables: dict[str, Table] = {}
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, label: str) -> "Namespace":
+        """A new namespace in the cluster's shared folder."""
+        return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", scratch_folder(spark, label).path)
+
+    def table(self, spec: TableSpec) -> "Table":
+        if spec.name not in self._tables:
+            self._tables[spec.name] = Table(self, spec)
+        return self._tables[spec.name]
+
+    def save(self, name: str, comment: str, rows: DataFrame) -> DataFrame:
+        """Store a report under ``name``, in place of any earlier one, and return it as stored."""
+        qualified = f"{self.name}.{name}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({rows.schema.toNullable().toDDL()})"
+            f" USING parquet COMMENT {_quoted(comment)}"
+            f" LOCATION {_quoted(f'{self.folder.path}/{name}')}"
+        )
+        rows.write.insertInto(qualified, overwrite=True)
+        return self.spark.table(qualified)
+
+
+class Table:
+    """One table of a namespace. Partitions are named by their value as text."""
+
+    def __init__(self, namespace: Namespace, spec: TableSpec):
+        self.spark = namespace.spark
+        self.spec = spec
+        self.name = f"{namespace.name}.{spec.name}"
+        self._folder = (namespace.folder / spec.name).create()
+        optional = ", ".join(filter(None, [spec.optional, _BOOKKEEPING]))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name}"
+            f" ({spec.columns}, {optional}, {spec.partition.name} {spec.partition.kind})"
+            " USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+            f" PARTITIONED BY ({spec.partition.name}) COMMENT {_quoted(spec.comment)}"
+            f" LOCATION {_quoted(self._folder.path)}"
+            f" TBLPROPERTIES ('quality' = {_quoted(spec.quality)})"
+        )
+        if self.partitions():
+            self.spark.catalog.recoverPartitions(self.name)
+        self._fields = self.spark.table(self.name).schema.fields[:-1]
+        self._optional = set(StructType.fromDDL(optional).names)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are now, of the given partitions or of all."""
+        self.spark.catalog.refreshTable(self.name)
+        rows = self.spark.table(self.name)
+        return rows if partitions is None else rows.where(self.holds(partitions))
+
+    def holds(self, partitions: Collection[str]) -> Column:
+        """The condition that a stored row lies in one of ``partitions``."""
+        partition = self.spec.partition
+        values = ", ".join(f"CAST({_quoted(value)} AS {partition.kind})" for value in partitions)
+        return F.expr(f"{partition.name} IN ({values})") if values else F.lit(False)
+
+    def read_stream(self) -> DataFrame:
+        """A stream of appended rows. Rewrites make new files too, but those hold nothing new."""
+        return self.spark.readStream.table(self.name).where(F.col("rewritten_at").isNull())
+
+    def newest(self, time: str, among: Column | None = None) -> int | None:
+        """The greatest ``time``, in epoch milliseconds, of a table partitioned by its date."""
+        for partition in reversed(self.partitions()):
+            rows = self.read([partition]).where(F.lit(True) if among is None else among)
+            newest = rows.agg(F.unix_millis(F.max(time))).first()[0]
+            if newest is not None:
+                return newest
+        return None
+
+    def files(self) -> DataFrame:
+        """The partition and the size in bytes of each data file, from the listing alone."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        partition = F.regexp_extract("path", "=([^/]+)/[^/]+$", 1)
+        return listing.load(self._folder.path).select(partition.alias("partition"), "length")
+
+    def contents(self) -> DataFrame:
+        """All rows, with only the columns that every writer has to supply."""
+        return self.read().select(*StructType.fromDDL(self.spec.columns).names)
+
+    def was_rewritten(self) -> bool:
+        """Whether any row was written by an overwrite and not by an append."""
+        return bool(self.partitions()) and not self.read().where("rewritten_at IS NOT NULL").isEmpty()
+
+    def quality(self) -> str:
+        """The layer tag that the catalog holds for the table."""
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('quality')").first()["value"]
+
+    def partitions(self) -> list[str]:
+        """The partitions that have been written to."""
+        return sorted(name.partition("=")[2] for name in self._folder.names())
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong in; the calendar bounds the list, not the rows."""
+        values = rows.select(self.spec.partition.value().alias("value")).distinct()
+        return sorted(row[0] for row in values.select(F.col("value").cast("string")).collect())
+
+    def missing(self, rows: DataFrame, among: Column) -> DataFrame:
+        """``rows`` without those, copy for copy, that the stored rows meeting ``among`` hold.
+
+        This is what an interrupted append has left to do.
+        """
+        stored = self.read().where(among)
+        if stored.isEmpty():
+            return rows
+        given = set(rows.columns) - {"rewritten_at"}
+        columns = [field.name for field in self._fields if field.name in given]
+        return materialize(rows.select(columns).exceptAll(stored.select(columns)))
+
+    def append(self, rows: DataFrame) -> None:
+        # Under the default attempt id, a write would also publish the finished tasks of an
+        # earlier one whose application was killed.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        with overridden(rows.sparkSession, attempt):
+            self._conform(rows.drop("rewritten_at")).write.insertInto(self.name)
+
+    def overwrite(self, rows: DataFrame, clear: Collection[str] = ()) -> None:
+        """Replace the partitions that ``rows`` belong in, and empty any others in ``clear``."""
+        stamp = F.timestamp_micros(F.lit(time.time_ns() // 1000))
+        conformed = self._conform(rows.withColumn("rewritten_at", stamp))
+        conformed.write.insertInto(self.name, overwrite=True)
+        if clear:
+            stale = self.read(clear).where(~F.col("rewritten_at").eqNullSafe(stamp))
+            nothing = ", ".join("NULL" for _ in self._fields)
+            for value in self.partitions_of(stale):
+                self.spark.sql(
+                    f"INSERT OVERWRITE {self.name} PARTITION"
+                    f" ({self.spec.partition.name} = {_quoted(value)}) SELECT {nothing} WHERE false"
+                )
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all contents; the description and the layer tag stay."""
+        self.overwrite(rows, clear=self.partitions())
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
+        """Insert or update ``rows`` by ``keys``, and delete the keys of those meeting ``delete``.
+
+        Only the partitions of ``rows`` are rewritten, so a key must not move between partitions.
+        ``rows`` is read several times and should be materialized or cached.
+        """
+        partitions = self.partitions_of(rows)
+        if not partitions:
+            return
+        untouched = join_null_safe(self.read(partitions), rows.select(*keys), keys, "left_anti")
+        remaining = rows if delete is None else rows.where(~delete)
+        merged = self._conform(remaining).unionByName(untouched)
+        self.overwrite(self.packed(merged), clear=() if delete is None else partitions)
+
+    def packed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled to make few files per partition; Spark splits the large partitions."""
+        partition = self.spec.partition
+        return rows.withColumn(partition.name, partition.value()).hint("rebalance", partition.name)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        absent = self._optional.difference(rows.columns)
+        columns = (
+            f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
+            if field.name in absent
+            else field.name
+            for field in self._fields
+        )
+        partition = self.spec.partition
+        return rows.selectExpr(*columns).withColumn(partition.name, partition.value())
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
