@@ -12,8 +12,15 @@ def is_finite(value: Column) -> Column:
 
 
 def to_cents(dollars: Column) -> Column:
-    """Round a double's shortest decimal form to cents, halves away from zero."""
-    return F.round(dollars, 2)
+    """Round a double's shortest decimal form to cents, halves away from zero.
+
+    ``round`` does that through text, which costs more than reading the row. Binary rounding gives
+    the same double unless the amount is huge or next to half a cent, so it takes all others.
+    """
+    cents = dollars * 100
+    clear_cut = (F.abs(cents - F.rint(cents)) < 0.499) & (F.abs(cents) < 1e12)
+    # Adding zero turns the negative zero of a tiny negative amount into a plain one.
+    return F.when(clear_cut, F.rint(cents) / 100 + 0.0).otherwise(F.round(dollars, 2))
 
 
 def widened(value: Column) -> Column:

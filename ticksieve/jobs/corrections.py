@@ -14,7 +14,7 @@ from ticksieve.functions.times import MINUTE, period_start
 from ticksieve.functions.trades import IDENTITY, PAIR
 from ticksieve.jobs.derived import PAIR_CANDLES
 from ticksieve.operators.candles import PRICES, pair_candles
-from ticksieve.operators.corrections import AMEND, CANCEL, amend, latest_notices
+from ticksieve.operators.corrections import AMEND, AMENDABLE, CANCEL, amend, latest_notices
 from ticksieve.operators.joins import Lookup
 from ticksieve.operators.quality import (
     MARKET_RULES,
@@ -121,7 +121,8 @@ def restate_candles(enriched: DataFrame, notices: DataFrame, namespace: Namespac
             period_start("trade_time", MINUTE).alias("candle_start"),
         )
 
-    noticed = materialize(in_force.join(enriched))
+    needed = {*IDENTITY, *AMENDABLE, "trade_time", "trade_value_usd"}
+    noticed = materialize(in_force.join(enriched.select(*sorted(needed))))
     amended = as_trades(amend(noticed.where(F.col("notice_kind") == AMEND)))
     touched = Lookup(as_trades(noticed).union(amended).select(*keys).distinct(), keys)
     unchanged = in_force.join(touched.join(as_trades(enriched), "left_semi"), "left_anti")

@@ -1,6 +1,7 @@
 """Fill the layers in batch."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -26,7 +27,7 @@ def full_refresh(landing: str, namespace: Namespace, settings: Settings = Settin
     """
     messages = read_landed(namespace.spark, landing)
     if has_run(namespace, "bronze"):
-        medallion.run_available(landing, namespace, settings)
+        medallion.run_available(landing, namespace, replace(settings, max_files=None))
         streamed = namespace.table(BRONZE).read().select("source_file").distinct()
         messages = Lookup(streamed, ["source_file"]).join(messages, "left_semi")
     load_messages(messages, namespace, settings.rules)

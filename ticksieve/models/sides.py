@@ -1,24 +1,22 @@
 """Tell buys from sells by how the price moved into a trade.
 
 A buyer pays the ask and a seller takes the bid, so an uptick suggests a buy (the tick test, Lee
-and Ready, 1991). A logistic regression weighs that against the moves before it. The model works
-on *ticks*, a market's trades of one millisecond, which are nearly always one order's fills.
+and Ready, 1991). A logistic regression weighs that against the moves before and after. The model
+works on *ticks*, a market's trades of one millisecond, which are nearly always one order's fills.
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticksieve.functions.times import HOUR, MINUTE, period_no
+from ticksieve.functions.times import HOUR, period_no
 from ticksieve.functions.trades import IDENTITY, MARKET, PAIR, side
 from ticksieve.operators.joins import Lookup
-from ticksieve.operators.ordered import SLICE, look_back
 from ticksieve.sources.storage import materialize
 
 _TICK = (*MARKET, "trade_time")
-_TICKS_BACK = 4
-_FEATURES = ("within_tick", "last_change", "from_other_exchange", "from_previous", "from_earliest")
+_FEATURES = ("last_move", "last_change", "last_switch", "next_move_here", "next_move_elsewhere")
 
 
 def predict_sides(trades: DataFrame, hold_out_every: int = 5) -> DataFrame:
@@ -28,40 +26,45 @@ def predict_sides(trades: DataFrame, hold_out_every: int = 5) -> DataFrame:
     the result.
     """
     held_out = F.pmod(period_no("trade_time", HOUR), hold_out_every) == 0
+    to_predict = held_out | F.isnull("known_side")
     trades = trades.select(*IDENTITY, "trade_time", "price", side().alias("known_side"))
-    ticks = materialize(_ticks(trades.withColumn("to_predict", held_out | F.isnull("known_side"))))
+    ticks = materialize(_ticks(trades, to_predict))
     predicted = F.when(_fit(ticks) >= 0, "buy").otherwise("sell").alias("predicted_side")
     predictions = Lookup(ticks.where("to_predict").select(*_TICK, predicted), _TICK)
-    return predictions.join(trades.where(held_out | F.isnull("known_side")))
+    return predictions.join(trades.where(to_predict))
 
 
-def _ticks(trades: DataFrame) -> DataFrame:
-    """One row per tick: its training labels, counted, and the direction of five price moves."""
-    position = F.struct("trade_id", "price")
-    label = F.when(~F.col("to_predict"), F.col("known_side"))
-    ticks = trades.groupBy("trade_time", *MARKET).agg(
-        F.min(position)["price"].alias("open"),
-        F.max(position)["price"].alias("close"),
+def _ticks(trades: DataFrame, to_predict: Column) -> DataFrame:
+    """One row per tick: its training labels, counted, and the direction of the moves around it."""
+    label = F.when(~to_predict, F.col("known_side"))
+    ticks = trades.groupBy(*_TICK).agg(
+        (F.min("price") / 2 + F.max("price") / 2).alias("price"),
         F.count_if(label == "buy").alias("buys"),
         F.count_if(label == "sell").alias("sells"),
-        F.bool_or("to_predict").alias("to_predict"),
+        F.bool_or(to_predict).alias("to_predict"),
     )
-
-    def moves(series: WindowSpec) -> dict[str, Column]:
-        steps = range(1, _TICKS_BACK + 1)
-        rises = [F.signum(F.col("open") - F.lag("close", n).over(series)) for n in steps]
-        elsewhere = [F.lag("exchange_id", n).over(series) != F.col("exchange_id") for n in steps]
-        return {
-            "last_change": F.coalesce(*(F.when(rise != 0, rise) for rise in rises)),
-            "from_other_exchange": F.coalesce(*map(F.when, elsewhere, rises)),
-            "from_previous": rises[0],
-            "from_earliest": rises[-1],
-        }
-
-    sliced = ticks.withColumn(SLICE, period_no("trade_time", 10 * MINUTE))
+    # An hour bounds the ticks of a task. Its first tick does without the move that led to it.
+    hour = Window.partitionBy(*PAIR, "hour").orderBy("trade_time", "exchange_id")
+    so_far = hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    price, exchange, last_move = F.col("price"), F.col("exchange_id"), F.col("last_move")
+    next_move = F.signum(F.lead(price).over(hour) - price)
+    stays = F.lead(exchange).over(hour) == exchange
     return (
-        look_back(sliced, PAIR, ["trade_time", "exchange_id"], moves, reach=_TICKS_BACK)
-        .withColumn("within_tick", F.signum(F.col("close") - F.col("open")))
+        ticks.withColumn("hour", period_no("trade_time", HOUR))
+        .withColumns(
+            {
+                "last_move": F.signum(price - F.lag(price).over(hour)),
+                "switched": F.lag(exchange).over(hour) != exchange,
+                "next_move_here": F.when(stays, next_move),
+                "next_move_elsewhere": F.when(~stays, next_move),
+            }
+        )
+        .withColumns(
+            {
+                "last_change": F.last(F.when(last_move != 0, last_move), True).over(so_far),
+                "last_switch": F.last(F.when(F.col("switched"), last_move), True).over(so_far),
+            }
+        )
         .fillna(0.0, list(_FEATURES))
         .select(*_TICK, *_FEATURES, "buys", "sells", "to_predict")
     )

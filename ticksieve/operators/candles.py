@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ticksieve.functions.numbers import to_cents
 from ticksieve.functions.times import DAY, HOUR, MINUTE, millis, period_no, period_start, shifted
 from ticksieve.functions.trades import PAIR, TRADE_ORDER, turnover
-from ticksieve.operators.ordered import SLICE, look_back, running_sum
+from ticksieve.operators.ordered import SLICE, look_back, running_sums
 
 PRICES = ("open", "high", "low", "close")
 GOLD_COLUMNS = ("candle_start", "candle_end", *PRICES, "volume_btc", "volume_usd", "trade_count")
@@ -173,31 +173,34 @@ def fill_gaps(minute_candles: DataFrame, max_minutes: int = 30) -> DataFrame:
 def value_bars(trades: DataFrame, dollars: int = 50_000) -> DataFrame:
     """Candles that each span ``dollars`` of a pair's turnover instead of a fixed time.
 
-    A trade goes, unsplit, to the bar in which the turnover before it falls. That is summed in
-    whole cents, so no rounding error moves a trade. Where it has outgrown a 64-bit bar number,
-    ``bar_no`` is null.
+    A trade goes, unsplit, to the bar in which the turnover before it falls. That is summed
+    exactly, as whole bars and remaining cents. So that a nonsensical amount can't overflow the
+    sums and fail the job, one trade advances the count by a trillion bars at most.
     """
-    limit = 2**63 * dollars
-    columns = [*PAIR, *TRADE_ORDER, "size"]
-    exact = F.least("trade_value_usd", F.lit(2.0 * limit)).cast("decimal(38, 2)")
-    summed = running_sum(
-        trades.select(*columns, "trade_value_usd", exact.alias("value")),
-        PAIR,
-        [*TRADE_ORDER, "size"],
-        "value",
-        "value_so_far",
-    )
-    bar_no = F.expr(f"IF(value_so_far - value < {limit}, (value_so_far - value) DIV {dollars}, NULL)")
-    tallies = summed.groupBy(bar_no.alias("bar_no"), *PAIR).agg(*tally_trades())
-    return finished(tallies).select(
-        *PAIR,
-        "bar_no",
-        F.col("opening.trade_time").alias("first_trade"),
-        F.col("closing.trade_time").alias("last_trade"),
-        *PRICES,
-        "volume",
-        "volume_usd",
-        "trade_count",
+    bar, value = 100 * dollars, F.col("trade_value_usd")
+    # Up to here a double tells all cents apart; beyond, they come from its decimal form.
+    is_moderate = value < 1e13
+    moderate = F.rint(value * 100).cast("bigint")
+    huge = F.least(value, F.lit(1e12 * dollars)).cast("decimal(32, 2)") * 100
+
+    def part(operator: str) -> Column:
+        small, large = (F.call_function(operator, cents, F.lit(bar)) for cents in (moderate, huge))
+        return F.when(is_moderate, small).otherwise(large.cast("bigint"))
+
+    order = (*TRADE_ORDER, "size")
+    parts = {"bars": part("div"), "cents": part("mod"), "trades": F.lit(1)}
+    summed = running_sums(trades.select(*PAIR, *order, value).withColumns(parts), PAIR, order, list(parts))
+    bar_no = F.expr(f"bars_so_far - bars + (cents_so_far - cents) DIV {bar}")
+    return summed.groupBy(*PAIR, bar_no.alias("bar_no")).agg(
+        F.min("trade_time").alias("first_trade"),
+        F.max("trade_time").alias("last_trade"),
+        F.min_by("price", "trades_so_far").alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", "trades_so_far").alias("close"),
+        F.sum("size").alias("volume"),
+        to_cents(F.sum(value)).alias("volume_usd"),
+        F.count("*").alias("trade_count"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticksieve.functions.numbers import is_finite
 from ticksieve.functions.times import MINUTE, period_no, utc_date
 from ticksieve.functions.trades import PAIR, TRADE_ORDER
-from ticksieve.operators.ordered import number_rows, running_sum
+from ticksieve.operators.ordered import number_rows, running_sums
 
 
 def price_series(trades: DataFrame) -> DataFrame:
@@ -79,14 +79,15 @@ def downsample_prices(trades: DataFrame, width: timedelta = 15 * MINUTE) -> Data
     A line through these points looks like the full one at a pixel per period (M4 aggregation,
     Jugel et al., 2014). Among equal prices the earliest counts.
     """
-    point = F.struct("trade_time", "price")
-    chosen = F.array(
-        F.min_by(point, F.struct(*TRADE_ORDER)),
-        F.max_by(point, F.struct(*TRADE_ORDER)),
-        F.min_by(point, F.struct("price", "trade_time")),
-        F.min_by(point, F.struct(-F.col("price"), "trade_time")),
+    price = F.col("price")
+    chosen = (
+        F.min(F.struct(*TRADE_ORDER)),
+        F.max(F.struct(*TRADE_ORDER)),
+        F.min(F.struct(price, "trade_time")),
+        F.min(F.struct((-price).alias("negated"), "trade_time", price)),
     )
-    periods = trades.groupBy(period_no("trade_time", width), *PAIR).agg(chosen.alias("points"))
+    points = F.array(*(F.struct(trade["trade_time"].alias("trade_time"), trade["price"].alias("price")) for trade in chosen))
+    periods = trades.groupBy(period_no("trade_time", width), *PAIR).agg(points.alias("points"))
     return periods.select(*PAIR, F.inline(F.array_distinct("points")))
 
 
@@ -106,18 +107,16 @@ def volume_by_price(trades: DataFrame, pairs: DataFrame) -> DataFrame:
             F.sum("size").alias("volume"),
         )
     )
-    summed = running_sum(levels, day, ["level_no"], "volume", "volume_so_far", total="day_volume")
-    return summed.select(
+    return running_sums(levels, day, ["level_no"], ["volume"]).select(
         *day,
         "level_no",
         (F.col("level_no") * band).alias("level_start"),
         "trade_count",
         "volume",
-        (F.col("volume_so_far") / F.col("day_volume")).alias("cumulative_share"),
+        (F.col("volume_so_far") / F.col("volume_total")).alias("cumulative_share"),
     )
 
 
 def _series(trades: DataFrame, value: str) -> DataFrame:
     order = ("trade_time", "trade_id", value)
-    numbered = number_rows(trades.select(*PAIR, *order), PAIR, order, "point_no")
-    return numbered.select(*PAIR, "point_no", "trade_time", value)
+    return number_rows(trades.select(*PAIR, *order), PAIR, order, "point_no", ["trade_time", value])

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -37,12 +37,14 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = materialize(table)
         self.keys = list(keys)
-        self.is_small = _size_in_bytes(self.table) <= MAX_BROADCAST_BYTES
+        any_null = reduce(or_, map(F.isnull, keys))
+        size, self._has_null_key = self.table.agg(F.sum(_row_bytes(table)), F.bool_or(any_null)).first()
+        self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
-            return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
+            return self._join(rows, F.broadcast(self.table), self.keys, how)
         hot = F.broadcast(self._hot_keys(rows))
 
         def with_salt_count(side: DataFrame) -> DataFrame:
@@ -50,16 +52,22 @@ class Lookup:
             return hashed.join(hot, "_key_hash", "left").fillna({"_salts": 1}).drop("_key_hash")
 
         # Identical rows differ only in where they lie, and a retried task gets the same salts.
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        spread = F.xxhash64(F.spark_partition_id())
         salted = with_salt_count(rows).withColumn("_salt", F.pmod(spread, "_salts").cast("int"))
         copies = with_salt_count(self.table).withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         )
-        keys = [*self.keys, "_salt"]
-        return join_null_safe(salted, copies.drop("_salts"), keys, how).drop("_salt", "_salts")
+        joined = self._join(salted, copies.drop("_salts"), [*self.keys, "_salt"], how)
+        return joined.drop("_salt", "_salts")
+
+    def _join(self, rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+        if self._has_null_key:
+            return join_null_safe(rows, table, keys, how)
+        joined = rows.join(table, keys, how)
+        return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The hashes of the hot keys, each with as many salts as its share of the tasks."""
+        """The hashes of the hot keys, each with a few salts for every task that it would fill."""
         sample = rows.select(*self.keys).sample(_SAMPLE_FRACTION, seed=0)
         counts = materialize(sample.groupBy(F.xxhash64(*self.keys).alias("_key_hash")).count())
         sampled = counts.agg(F.sum("count")).first()[0] or 1
@@ -70,9 +78,7 @@ class Lookup:
         )
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    row_size = F.lit(16 * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return table.agg(F.sum(row_size)).first()[0] or 0
+def _row_bytes(table: DataFrame) -> Column:
+    texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    return sum(lengths, F.lit(8 * (len(table.columns) + 2)))

@@ -31,38 +31,39 @@ def sliced_evenly(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     return ranged.withColumn(SLICE, F.spark_partition_id())
 
 
-def number_rows(rows: DataFrame, keys: Names, order: Names, name: str) -> DataFrame:
-    """Number each series from 1. The result comes sorted by ``keys`` and ``order``."""
+def number_rows(rows: DataFrame, keys: Names, order: Names, name: str, keep: Names) -> DataFrame:
+    """``keys``, each row's number in its series, from 1, and the columns in ``keep``.
+
+    The rows come sorted, unless there are too many series to broadcast their offsets.
+    """
     ranged = sliced_evenly(rows, keys, order).sortWithinPartitions(*keys, *order)
-    placed = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
+    place = F.monotonically_increasing_id().alias("_place")
+    placed = materialize(ranged.select(*keys, *keep, SLICE, place))
     runs = placed.groupBy(*keys, SLICE).agg(
         F.count("*").alias("_rows"), F.min("_place").alias("_first")
     )
     earlier_rows = F.coalesce(F.sum("_rows").over(_earlier_slices(keys)), F.lit(0))
     shifts = runs.select(*keys, SLICE, (earlier_rows - F.col("_first") + 1).alias("_shift"))
     numbered = Lookup(shifts, [*keys, SLICE]).join(placed)
-    return numbered.withColumn(name, F.col("_place") + F.col("_shift")).drop(
-        SLICE, "_place", "_shift"
-    )
-
-
-def running_sum(
-    rows: DataFrame, keys: Names, order: Names, value: str, name: str, total: str | None = None
-) -> DataFrame:
-    """Add the sum of ``value`` up to and including each row, and optionally the series' total."""
-    carried, within = _with_carries(rows, keys, order, value, F.sum)
-    before, after = (F.coalesce(carry, F.lit(0)) for carry in ("_before", "_after"))
-    columns = {name: before + F.sum(value).over(_so_far(within))}
-    if total:
-        whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        columns[total] = before + F.sum(value).over(whole_slice) + after
+    return numbered.select(*keys, (F.col("_place") + F.col("_shift")).alias(name), *keep)
+
+
+def running_sums(rows: DataFrame, keys: Names, order: Names, values: Names) -> DataFrame:
+    """For each of ``values``, add ``<value>_so_far``, this row included, and ``<value>_total``."""
+    carried, within = _with_carries(rows, keys, order, values, F.sum)
+    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {}
+    for value in values:
+        before, after = (F.coalesce(f"_{side}.{value}", F.lit(0)) for side in ("before", "after"))
+        columns[f"{value}_so_far"] = before + F.sum(value).over(_so_far(within))
+        columns[f"{value}_total"] = before + F.sum(value).over(whole_slice) + after
     return carried.withColumns(columns).drop(SLICE, "_before", "_after")
 
 
 def running_max(rows: DataFrame, keys: Names, order: Names, value: str, name: str) -> DataFrame:
     """Add the greatest ``value`` up to and including each row."""
-    carried, within = _with_carries(rows, keys, order, value, F.max)
-    greatest = F.greatest("_before", F.max(value).over(_so_far(within)))
+    carried, within = _with_carries(rows, keys, order, [value], F.max)
+    greatest = F.greatest(f"_before.{value}", F.max(value).over(_so_far(within)))
     return carried.withColumn(name, greatest).drop(SLICE, "_before", "_after")
 
 
@@ -171,24 +172,29 @@ def _earlier_slices(keys: Names) -> WindowSpec:
 
 
 def _with_carries(
-    rows: DataFrame, keys: Names, order: Names, value: str, aggregate: Callable[[str], Column]
+    rows: DataFrame, keys: Names, order: Names, values: Names, aggregate: Callable[[str], Column]
 ) -> tuple[DataFrame, WindowSpec]:
-    """Slice ``rows`` and add the ``aggregate`` of the slices before and after each one."""
+    """Slice ``rows`` and add the ``aggregate`` of the slices ``_before`` and ``_after`` each."""
     sliced = materialize(sliced_evenly(rows, keys, order))
     later_slices = (
         Window.partitionBy(*keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     )
+
+    def over(slices: WindowSpec) -> Column:
+        return F.struct(*(aggregate(value).over(slices).alias(value) for value in values))
+
     carries = (
         sliced.groupBy(*keys, SLICE)
-        .agg(aggregate(value).alias(value))
+        .agg(*(aggregate(value).alias(value) for value in values))
         .select(
             *keys,
             SLICE,
-            aggregate(value).over(_earlier_slices(keys)).alias("_before"),
-            aggregate(value).over(later_slices).alias("_after"),
+            over(_earlier_slices(keys)).alias("_before"),
+            over(later_slices).alias("_after"),
+            F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
         )
-        .where(F.col("_before").isNotNull() | F.col("_after").isNotNull())
     )
     # Only the first and the last series of a slice can go on in another: two rows per task.
-    carried = join_null_safe(sliced, F.broadcast(carries), [*keys, SLICE], "left")
+    crossing = F.broadcast(carries.where(F.col("_slices") > 1).drop("_slices"))
+    carried = join_null_safe(sliced, crossing, [*keys, SLICE], "left")
     return carried, Window.partitionBy(*keys, SLICE).orderBy(*order)

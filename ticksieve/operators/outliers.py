@@ -11,7 +11,7 @@ from ticksieve.functions.numbers import is_finite
 from ticksieve.functions.times import HOUR, period_start
 from ticksieve.functions.trades import MARKET, PAIR, turnover
 from ticksieve.operators.joins import Lookup
-from ticksieve.operators.ordered import running_sum
+from ticksieve.operators.ordered import running_sums
 from ticksieve.sources.storage import materialize
 
 PAIR_HOUR = (*PAIR, "hour_start")
@@ -22,10 +22,12 @@ _CLIPPED = "trade_count bigint, kept_count bigint, rounds int, reference_price d
 def hourly_medians(trades: DataFrame) -> DataFrame:
     """The exact lower ``median_price`` and the ``trade_count`` of each pair and hour."""
     levels = _by_hour(trades).groupBy(*PAIR_HOUR, "price").agg(F.count("*").alias("trades"))
-    ranked = running_sum(levels, PAIR_HOUR, ["price"], "trades", "rank", total="trade_count")
-    middle = F.shiftright(F.col("trade_count") + 1, 1)
-    return ranked.where(middle.between(F.col("rank") - F.col("trades") + 1, F.col("rank"))).select(
-        *PAIR_HOUR, F.col("price").alias("median_price"), "trade_count"
+    middle, rank = F.shiftright(F.col("trades_total") + 1, 1), F.col("trades_so_far")
+    return (
+        running_sums(levels, PAIR_HOUR, ["price"], ["trades"])
+        .where(middle.between(rank - F.col("trades") + 1, rank))
+        .withColumnsRenamed({"price": "median_price", "trades_total": "trade_count"})
+        .select(*PAIR_HOUR, "median_price", "trade_count")
     )
 
 

@@ -9,15 +9,18 @@ from pathlib import Path
 _PLANS = Path(__file__).parent
 
 
-def checked_queries() -> dict[str, str]:
-    """The name of the module that holds each query that has SQL, by the query's name."""
-    return {
-        path.stem: f"{__package__}.{path.parent.name}" for path in sorted(_PLANS.glob("*/*.sql"))
-    }
+def checked_queries() -> list[str]:
+    """The names of the queries that have SQL."""
+    return sorted(path.stem for path in _PLANS.glob("*/*.sql"))
 
 
 def expected_sql(query: str) -> str:
     """One self-contained statement for the result of ``query``."""
     (path,) = _PLANS.glob(f"*/{query}.sql")
+    return with_shared_views(path.read_text(encoding="utf-8"))
+
+
+def with_shared_views(select: str) -> str:
+    """``select`` behind the views of ``shared_views.sql``, which it may use."""
     shared = (_PLANS / "shared_views.sql").read_text(encoding="utf-8")
-    return f"{shared}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{select})"

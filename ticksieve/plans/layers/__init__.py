@@ -1,6 +1,5 @@
 """The path from landed files to gold, as a whole and hop by hop."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,8 +91,11 @@ def stream_quality_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_gold_candles(spark: SparkSession, folder: str) -> DataFrame:
     """The closed candles when uploads come one by one, so that the watermark drops late trades."""
-    settings = replace(BACKLOG, watermark_start_ms=0)
-    return streamed_by_upload(spark, folder, settings).table(GOLD).contents()
+    namespace = Namespace.scratch(spark, "gold")
+    with replay_lines(Capture(spark, folder).lines()) as replay:
+        for _ in replay.steps():
+            medallion.run_available(replay.landing, namespace, medallion.Settings(max_files=None))
+    return namespace.table(GOLD).contents()
 
 
 def json_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,15 +130,6 @@ def candles_1m(spark: SparkSession, folder: str) -> DataFrame:
     return gold_candles(clean_trades(spark, folder))
 
 
-def streamed_by_upload(spark: SparkSession, folder: str, settings: medallion.Settings) -> Namespace:
-    """A namespace in which each upload went through all layers before the next one landed."""
-    namespace = Namespace.scratch(spark, "uploads")
-    with replay_lines(Capture(spark, folder).lines()) as replay:
-        for _ in replay.steps():
-            medallion.run_available(replay.landing, namespace, settings)
-    return namespace
-
-
 def _streamed_at_once(spark: SparkSession, folder: str) -> Namespace:
     namespace = Namespace.scratch(spark, "medallion")
     with replay_lines(Capture(spark, folder).lines()) as replay:

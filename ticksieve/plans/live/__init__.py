@@ -1,88 +1,70 @@
 """The side streams, each run over a replay of the capture's uploads."""
 
-from collections.abc import Callable, Sequence
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from ticksieve.operators.quality import MARKET_RULES, TRADE_RULES, Rule, keep_valid
-from ticksieve.operators.trades import enrich, normalize
+from ticksieve.operators.trades import normalize
 from ticksieve.sources.capture import Capture
 from ticksieve.sources.replay import replay_messages
 from ticksieve.sources.tables import Namespace
 from ticksieve.sources.wire import stream_uploads
-from ticksieve.streaming import (
-    bursts,
-    dedup,
-    live_candles,
-    price_jumps,
-    rule_metrics,
-    sliding_vwap,
-    ticker,
-)
+from ticksieve.streaming import bursts, live_candles
+from ticksieve.streaming.dedup import FIRST_COPIES
+from ticksieve.streaming.price_jumps import PRICE_JUMPS
+from ticksieve.streaming.rule_metrics import RULE_METRICS
 from ticksieve.streaming.runner import AT_ONCE, follow
-
-Start = Callable[[DataFrame, Namespace, timedelta | None], StreamingQuery]
+from ticksieve.streaming.side_streams import start_side_stream
+from ticksieve.streaming.sliding_vwap import SLIDING_VWAP
+from ticksieve.streaming.ticker import TICKER
 
 
 def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each version of a clean trade once, with the upload that first brought it."""
-    namespace = _upload_by_upload(spark, folder, dedup.start, TRADE_RULES)
-    return namespace.table(dedup.FIRST_COPIES).contents()
+    return _upload_by_upload(spark, folder, "dedup").table(FIRST_COPIES).contents()
 
 
 def stream_live_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Minute candles per pair and exchange, revised after every upload."""
-    return live_candles.read(_upload_by_upload(spark, folder, live_candles.start, MARKET_RULES))
+    return live_candles.read(_upload_by_upload(spark, folder, "live_candles"))
 
 
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The latest trade of each pair on each exchange, upserted after every upload."""
-    namespace = _upload_by_upload(spark, folder, ticker.start, MARKET_RULES)
-    return namespace.table(ticker.TICKER).contents()
+    return _upload_by_upload(spark, folder, "ticker").table(TICKER).contents()
 
 
 def stream_rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each rule's results per upload, flagged where over two percent of the messages fail."""
-    namespace = _upload_by_upload(spark, folder, rule_metrics.start, rules=())
-    return namespace.table(rule_metrics.RULE_METRICS).contents()
+    return _upload_by_upload(spark, folder, "rule_metrics").table(RULE_METRICS).contents()
 
 
 def stream_price_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """The trades over five percent away from the one before them in their market."""
-    namespace = _upload_by_upload(spark, folder, price_jumps.start, MARKET_RULES)
-    return namespace.table(price_jumps.PRICE_JUMPS).contents()
+    return _upload_by_upload(spark, folder, "price_jumps").table(PRICE_JUMPS).contents()
 
 
 def stream_sliding_vwap(spark: SparkSession, folder: str) -> DataFrame:
     """The volume-weighted price of each pair in every closed five-minute window."""
-    namespace = _as_backlog(spark, folder, sliding_vwap.start)
-    return namespace.table(sliding_vwap.SLIDING_VWAP).contents()
+    return _as_backlog(spark, folder, "sliding_vwap").table(SLIDING_VWAP).contents()
 
 
 def stream_trade_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of ten or more trades in a market with no pause of over a second."""
-    return bursts.read(_as_backlog(spark, folder, bursts.start))
+    return bursts.read(_as_backlog(spark, folder, "bursts"))
 
 
-def _upload_by_upload(
-    spark: SparkSession, folder: str, start: Start, rules: Sequence[Rule]
-) -> Namespace:
-    """Run a stream on the messages that pass ``rules``, with one micro-batch per upload."""
-    namespace = Namespace.scratch(spark, "live")
+def _upload_by_upload(spark: SparkSession, folder: str, stream: str) -> Namespace:
+    """Keep a stream running while the uploads land, so that each is one micro-batch."""
+    namespace = Namespace.scratch(spark, stream)
     with replay_messages(Capture(spark, folder).messages()) as replay:
-        follow([start(_passing(spark, replay.landing, rules), namespace, AT_ONCE)], replay.steps())
+        messages = normalize(stream_uploads(spark, replay.landing))
+        follow([start_side_stream(stream, messages, namespace, AT_ONCE)], replay.steps())
     return namespace
 
 
-def _as_backlog(spark: SparkSession, folder: str, start: Start) -> Namespace:
+def _as_backlog(spark: SparkSession, folder: str, stream: str) -> Namespace:
     """Let a stream whose result doesn't depend on its micro-batches catch up in one go."""
-    namespace = Namespace.scratch(spark, "live")
+    namespace = Namespace.scratch(spark, stream)
     with replay_messages(Capture(spark, folder).messages()) as replay:
-        start(_passing(spark, replay.land(), MARKET_RULES), namespace, None).awaitTermination()
+        messages = normalize(stream_uploads(spark, replay.land()))
+        start_side_stream(stream, messages, namespace).awaitTermination()
     return namespace
-
-
-def _passing(spark: SparkSession, landing: str, rules: Sequence[Rule]) -> DataFrame:
-    return keep_valid(enrich(normalize(stream_uploads(spark, landing))), rules)

@@ -9,10 +9,8 @@ from ticksieve.jobs.backfill import merge_backfill
 from ticksieve.jobs.compaction import compact
 from ticksieve.jobs.derived import write_pair_candles, write_unique_trades
 from ticksieve.jobs.load import store_split
-from ticksieve.jobs.repair import repair_gold
 from ticksieve.operators.duplicates import VERSION
 from ticksieve.plans.inputs import all_messages, clean_trades
-from ticksieve.plans.layers import BACKLOG, streamed_by_upload
 from ticksieve.sources.capture import Capture
 from ticksieve.sources.layers import SILVER
 from ticksieve.sources.tables import Namespace
@@ -38,11 +36,6 @@ def backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
     return inserted.select(*IDENTITY, *VERSION)
 
 
-def gold_late_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the uploads one by one, then upsert and return the candles that late trades missed."""
-    return repair_gold(streamed_by_upload(spark, folder, BACKLOG), BACKLOG)
-
-
 def candles_restated(spark: SparkSession, folder: str) -> DataFrame:
     """The stored minute candles per pair that corrections change, as restated."""
     namespace = Namespace.scratch(spark, "restated")

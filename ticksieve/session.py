@@ -11,8 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the default INT96, this type has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Candles have thousands of groups per task, and sketches hundreds; the default is 128.
+    # Sketches are kept per pair or per exchange and hour; above this many groups, tasks sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A micro-batch runs a few dozen generated classes, which the default cache of 100 soon loses.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -20,14 +22,29 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+# Without Hadoop's native library, Spark's default way of saving stream progress to a local disk
+# starts several processes per file.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether ``master`` runs all of Spark in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings, which ``settings`` override."""
-    builder = SparkSession.builder.appName("ticksieve")
+    builder = SparkSession.builder.appName("ticksieve").config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticksieve.session import is_local
+
 
 class Folder:
     """A folder that Spark can reach, by path or URI."""
@@ -45,8 +47,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        on_one_machine = context.master == "local" or context.master.startswith("local[")
-        if not configured and not on_one_machine:
+        if not configured and not is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ticksieve-"))
     return configured or context.getCheckpointDir()

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,11 +29,12 @@ LAST_PRICES = TableSpec(
     comment="The newest trade of each market after the last two micro-batches.",
     quality="state",
     partition=ByNumber("slot", "stream_batch % 2"),
-    columns=(
-        "crypto_pair string, exchange_id int, batch_no int, trade_time timestamp, price double"
-    ),
+    columns="crypto_pair string, exchange_id int, trade_time timestamp, price double",
 )
 
+# A market's trades in one upload. What the state remembers is the one group that isn't new.
+_GROUP = (*MARKET, "is_new", "batch_no")
+
 
 def start(
     trades: DataFrame,
@@ -42,57 +43,58 @@ def start(
     low_ratio: float = 0.95,
     high_ratio: float = 1.05,
 ) -> StreamingQuery:
-    """Append an alert for each jump. Uploads must arrive whole and in ascending order.
+    """Append an alert for each jump, taking the uploads in ascending order.
 
     A trade older than one that an earlier upload brought for its market is stale and is skipped.
     The state lives in a table because ``applyInPandasWithState`` would pass all of a market's
     trades through one task.
     """
     alerts, state = namespace.table(PRICE_JUMPS), namespace.table(LAST_PRICES)
-    upload = (*MARKET, "batch_no")
     ratio = F.col("price") / F.col("previous_price")
+    is_stale = F.coalesce(F.col("trade_time") < F.col("time_before"), F.lit(False))
+
+    def previous(series: WindowSpec) -> dict[str, Column]:
+        return {"previous_price": F.coalesce(F.lag("price").over(series), "price_before")}
 
     def write(batch: MicroBatch) -> None:
-        remembered = state.read([str((batch.number - 1) % 2)]).select(*upload, "trade_time", "price")
-        uploads = Lookup(_upload_ends(batch.rows, remembered), upload)
-        current = uploads.join(batch.rows).where(
-            F.col("time_before").isNull() | (F.col("trade_time") >= F.col("time_before"))
-        )
+        new = batch.rows.withColumn("is_new", F.lit(True))
+        groups = Lookup(_group_ends(new, state.read([str((batch.number - 1) % 2)])), _GROUP)
+        current = groups.join(new).where(~is_stale).select(*_GROUP, *TRADE_ORDER, "price_before")
         jumps = look_back(
-            sliced_evenly(current.select(*upload, *TRADE_ORDER, "price_before"), upload, TRADE_ORDER),
-            upload,
+            sliced_evenly(current, _GROUP, TRADE_ORDER),
+            _GROUP,
             TRADE_ORDER,
-            lambda series: {"previous_price": F.coalesce(F.lag("price").over(series), "price_before")},
+            previous,
             keep=~ratio.between(low_ratio, high_ratio),
         )
         batch.append(alerts, jumps.withColumn("price_ratio", ratio))
-        newest = uploads.table.where("is_last").select(
-            *upload, F.col("time_after").alias("trade_time"), F.col("price_after").alias("price")
-        )
-        state.overwrite(batch.stamped(newest))
+        after = {"time_after": "trade_time", "price_after": "price"}
+        state.overwrite(batch.stamped(groups.table.where("is_last").withColumnsRenamed(after)))
 
-    rows = trades.where(F.col("exchange_id").isNotNull()).select(*upload, *TRADE_ORDER)
+    rows = trades.where(F.col("exchange_id").isNotNull()).select(*MARKET, "batch_no", *TRADE_ORDER)
     return start_stream(namespace, "price_jumps", rows, write, [alerts, state], interval)
 
 
-def _upload_ends(trades: DataFrame, remembered: DataFrame) -> DataFrame:
-    """For each market and upload, the time and price of its newest trade before and after it."""
-    upload = (*MARKET, "batch_no")
+def _group_ends(new: DataFrame, remembered: DataFrame) -> DataFrame:
+    """For each group, the time and price of its market's newest trade before and after it."""
     ends = (
-        trades.groupBy(*upload)
+        new.groupBy(*_GROUP)
         .agg(F.max(F.struct(*TRADE_ORDER)).alias("last"))
-        .select(*upload, "last.trade_time", "last.price")
-        .unionByName(remembered)
+        .select(*_GROUP, "last.trade_time", "last.price")
+        .unionByName(
+            remembered.select(*MARKET, "trade_time", "price", F.lit(False).alias("is_new")),
+            allowMissingColumns=True,
+        )
     )
-    uploads = Window.partitionBy(*MARKET).orderBy("batch_no")
-    newest = F.max(F.struct("trade_time", "batch_no", "price"))
-    before = newest.over(uploads.rowsBetween(Window.unboundedPreceding, -1))
-    after = newest.over(uploads.rowsBetween(Window.unboundedPreceding, 0))
+    groups = Window.partitionBy(*MARKET).orderBy("is_new", "batch_no")
+    newest = F.max(F.struct("trade_time", "is_new", "batch_no", "price"))
+    before = newest.over(groups.rowsBetween(Window.unboundedPreceding, -1))
+    after = newest.over(groups.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return ends.select(
-        *upload,
+        *_GROUP,
         before["trade_time"].alias("time_before"),
         before["price"].alias("price_before"),
         after["trade_time"].alias("time_after"),
         after["price"].alias("price_after"),
-        F.lead("batch_no").over(uploads).isNull().alias("is_last"),
+        F.lead("is_new").over(groups).isNull().alias("is_last"),
     )

@@ -30,11 +30,14 @@ def start(
     rules: Sequence[Rule] = TRADE_RULES,
     alert_percent: int = 2,
 ) -> StreamingQuery:
-    """Append one row per upload and rule. Uploads must arrive whole and in ascending order."""
+    """Append one row per upload and rule, taking the uploads in ascending order.
+
+    An upload that is spread over several micro-batches gets a row from each.
+    """
     table = namespace.table(RULE_METRICS)
     failed, passed = F.col("failed_count"), F.col("passed_count")
     # One row per upload of the micro-batch, after one for all that are logged already.
-    so_far = Window.partitionBy("rule_name").orderBy(F.asc_nulls_first("batch_no"))
+    so_far = Window.partitionBy("rule_name").orderBy(passed.isNotNull(), "batch_no")
 
     def write(batch: MicroBatch) -> None:
         logged = (

@@ -130,6 +130,15 @@ def follow(queries: Sequence[StreamingQuery], arrivals: Iterable[object]) -> Non
             query.stop()
 
 
+def pin(namespace: Namespace, name: str, settings: str) -> None:
+    """Record the settings that the state of the stream ``name`` depends on, and refuse others."""
+    record = _progress_folder(namespace) / "_settings" / name
+    recorded = record.names()
+    if recorded and settings not in recorded:
+        raise RuntimeError(f"the stream {name} began with {recorded[0]} and can't use {settings}")
+    (record / settings).create()
+
+
 def has_run(namespace: Namespace, name: str) -> bool:
     """Whether the stream ``name`` has saved progress in the namespace."""
     return _last_batches(_progress_folder(namespace) / name)[0] is not None
