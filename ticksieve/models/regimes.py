@@ -42,7 +42,9 @@ def find_regimes(trades: DataFrame, regimes: int = 4, min_trades: int = 5, seed:
     if not any(spread for _, spread in moments):
         return hours.withColumn("regime", F.lit(0))
     points = hours.select(array_to_vector(F.array(*scores)).alias("features"))
-    centres = KMeans(k=regimes, seed=seed, maxIter=100, tol=0.01).fit(points).clusterCenters()
+    # The block solver fails on fewer distinct points than clusters.
+    k_means = KMeans(k=regimes, seed=seed, maxIter=100, tol=0.01, solver="row")
+    centres = k_means.fit(points).clusterCenters()
     distances = (
         F.struct(
             sum((score - float(c)) ** 2 for score, c in zip(scores, centre)).alias("distance"),
