@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(root / "shared"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             "spark.driver.memory": "4g",
-            # Small jobs end before the optimising compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

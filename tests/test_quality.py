@@ -88,3 +88,13 @@ def test_reconciliation_sees_a_loss_that_a_surplus_would_hide_from_the_counts(sp
     bronze = enriched(spark, [first, first, second, faulty])
     silver = enriched(spark, [first, second, second])
     assert rows_of(reconcile(bronze, silver, enriched(spark, [faulty])), "*") == [(1, 4, 3, 1, 1, 1)]
+
+
+def test_reconciliation_tells_where_a_null_stands(spark):
+    changes = [({"p": None}, {"s": None}), ({"c": [1, None]}, {"c": [None, 1]}), ({}, {})]
+    bronze, silver = (
+        enriched(spark, [message(**{"batch_no": n, "p": 1.0} | c[side]) for n, c in enumerate(changes)])
+        for side in (0, 1)
+    )
+    found = rows_of(reconcile(bronze, silver, silver.limit(0)), "batch_no", "lost_count", "surplus_count")
+    assert found == [(0, 1, 1), (1, 1, 1), (2, 0, 0)]

@@ -74,9 +74,12 @@ def test_missing_rows_are_counted_copy_for_copy(spark, namespace):
     assert rows_of(table.missing(wanted, F.col("value") == 1), "name") == [("a",), ("b",)]
 
 
-def test_a_namespace_name_cannot_carry_sql(spark):
-    with pytest.raises(ValueError):
+def test_a_namespace_has_a_plain_name_and_one_location(spark, namespace, tmp_path):
+    with pytest.raises(ValueError, match="not a database name"):
         Namespace(spark, "x LOCATION '/'")
+    with pytest.raises(ValueError, match="already lies in"):
+        Namespace(spark, namespace.name, str(tmp_path))
+    assert Namespace(spark, namespace.name).folder.path == namespace.folder.path
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ticksieve.functions.numbers import widened
+from ticksieve.functions.hashes import row_hash
 from ticksieve.session import overridden
 from ticksieve.sources.layers import SILVER
 from ticksieve.sources.storage import temporary_folder
@@ -53,5 +53,5 @@ def compact(
 def _fingerprint(table: Table, rows: DataFrame) -> list[Row]:
     """Per partition, the number of rows and a checksum that doesn't depend on their order."""
     partition = F.col(table.spec.partition.name).cast("string")
-    checksum = F.sum(widened(F.xxhash64(*rows.columns)))
+    checksum = F.sum(row_hash(rows.schema))
     return sorted(rows.groupBy(partition).agg(F.count("*"), checksum).collect())

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksieve.operators.candles import gold_candles
-from ticksieve.operators.joins import Lookup
+from ticksieve.operators.joins import Lookup, stack
 from ticksieve.operators.quality import TRADE_RULES, Rule, keep_valid, quarantine, reconcile
 from ticksieve.operators.trades import enrich, normalize
 from ticksieve.sources.layers import BRONZE, GOLD, LAYERS, QUARANTINE, SILVER
@@ -76,5 +75,4 @@ def layer_counts(namespace: Namespace) -> DataFrame:
     rows = F.col("row_count")
     # The window sees the four counts.
     in_bronze = F.max(F.when(F.col("layer") == BRONZE.quality, rows)).over(Window.partitionBy())
-    stacked = reduce(lambda above, below: above.unionByName(below), counts)
-    return stacked.withColumn("share_of_bronze", F.try_divide(rows, in_bronze))
+    return stack(counts).withColumn("share_of_bronze", F.try_divide(rows, in_bronze))

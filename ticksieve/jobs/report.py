@@ -1,11 +1,10 @@
 """The analysis job: the datasets of all six charts, from the stored silver and quarantine."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksieve.operators import charts
+from ticksieve.operators.joins import stack
 from ticksieve.sources.layers import QUARANTINE, SILVER
 from ticksieve.sources.tables import Namespace
 
@@ -42,4 +41,4 @@ def write_report(namespace: Namespace) -> DataFrame:
                 F.coalesce(messages, F.lit(0)).alias("message_count"),
             )
         )
-    return reduce(lambda above, below: above.unionByName(below), sizes)
+    return stack(sizes)

@@ -1,6 +1,6 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Ways to combine tables, among them a join that stays balanced under hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -17,6 +17,11 @@ _HOT_SHARE = 0.001
 _SAMPLE_FRACTION = 0.01
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, which have the same column names."""
+    return reduce(lambda above, below: above.unionByName(below), tables)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

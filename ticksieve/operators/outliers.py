@@ -1,7 +1,5 @@
 """Prices that pass the quality rules but lie far from the market, and prices that resist them."""
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from ticksieve.functions.numbers import is_finite
 from ticksieve.functions.times import HOUR, period_start
 from ticksieve.functions.trades import MARKET, PAIR, turnover
-from ticksieve.operators.joins import Lookup
+from ticksieve.operators.joins import Lookup, stack
 from ticksieve.operators.ordered import running_sums
 from ticksieve.sources.storage import materialize
 
@@ -139,6 +137,6 @@ def _clip_by_jobs(trades: DataFrame, deviations: float) -> DataFrame:
             F.least(high, "ceiling").alias("ceiling"),
         )
         if narrowed.isEmpty():
-            return reduce(lambda done, more: done.unionByName(more), settled)
+            return stack(settled)
         remaining = Lookup(narrowed, PAIR_HOUR).join(trades)
         remaining = remaining.where(price.between(F.col("floor"), F.col("ceiling")))

@@ -1,13 +1,12 @@
 """The path from landed files to gold, as a whole and hop by hop."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksieve.functions.times import FIRST_MS
 from ticksieve.jobs.load import full_refresh, layer_counts
 from ticksieve.operators.candles import gold_candles
+from ticksieve.operators.joins import stack
 from ticksieve.operators.quality import quarantine
 from ticksieve.operators.trades import ENRICHED_COLUMNS, MESSAGE_COLUMNS, normalize
 from ticksieve.plans.inputs import all_messages, clean_trades
@@ -46,7 +45,7 @@ def medallion_restart(spark: SparkSession, folder: str, stop_after_upload: int =
             medallion.run_available(replay.land(up_to), namespace, BACKLOG)
             now = layer_counts(namespace).drop("share_of_bronze")
             counts.append(materialize(now.select(F.lit(run_no).alias("run_no"), "*")))
-    return reduce(lambda earlier, later: earlier.unionByName(later), counts)
+    return stack(counts)
 
 
 def medallion_full_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def create(self) -> "Folder":
         self._file_system.mkdirs(self._hadoop_path)
         return self

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,9 +81,12 @@ class Namespace:
             raise ValueError(f"not a database name: {name!r}")
         self.spark = spark
         self.name = name
-        clause = f"LOCATION {_quoted(location)}" if location else ""
+        wanted = location and Folder(spark, location).uri()
+        clause = f"LOCATION {_quoted(wanted)}" if wanted else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {clause}")
-        self.folder = Folder(spark, location or spark.catalog.getDatabase(name).locationUri)
+        self.folder = Folder(spark, unquote(spark.catalog.getDatabase(name).locationUri))
+        if wanted and wanted != self.folder.uri():
+            raise ValueError(f"the database {name} already lies in {self.folder.path}")
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -199,12 +203,15 @@ class Table:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         with overridden(rows.sparkSession, attempt):
             self._conform(rows.drop("rewritten_at")).write.insertInto(self.name)
+        # A stream writes through a session of its own, and the caller's caches file listings.
+        self.spark.catalog.refreshTable(self.name)
 
     def overwrite(self, rows: DataFrame, clear: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` belong in, and empty any others in ``clear``."""
         stamp = F.timestamp_micros(F.lit(time.time_ns() // 1000))
         conformed = self._conform(rows.withColumn("rewritten_at", stamp))
         conformed.write.insertInto(self.name, overwrite=True)
+        self.spark.catalog.refreshTable(self.name)
         if clear:
             stale = self.read(clear).where(~F.col("rewritten_at").eqNullSafe(stamp))
             nothing = ", ".join("NULL" for _ in self._fields)

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.functions.trades import IDENTITY
 from ticksieve.operators.duplicates import VERSION
-from ticksieve.operators.joins import join_null_safe
+from ticksieve.operators.joins import Lookup, join_null_safe
 from ticksieve.sources.tables import ByDate, Namespace, TableSpec
-from ticksieve.streaming.runner import MicroBatch, cached, start_stream
+from ticksieve.streaming.runner import MicroBatch, start_stream
 
 FIRST_COPIES = TableSpec(
     name="trades_first_copies",
@@ -38,9 +38,12 @@ def start(
     keys = (*IDENTITY, *VERSION)
 
     def write(batch: MicroBatch) -> None:
-        with cached(batch.rows.groupBy(*keys).agg(F.min("batch_no").alias("batch_no"))) as fresh:
-            seen = table.read(table.partitions_of(fresh)).select(*keys)
-            table.append(batch.stamped(join_null_safe(fresh, seen, keys, "left_anti")))
+        fresh = Lookup(batch.rows.groupBy(*keys).agg(F.min("batch_no").alias("batch_no")), keys)
+        seen = table.read(table.partitions_of(fresh.table)).select(*keys)
+        if fresh.is_small:
+            # A live micro-batch is tiny beside its day, which then needn't be shuffled.
+            seen = fresh.join(seen, "left_semi")
+        table.append(batch.stamped(join_null_safe(fresh.table, seen, keys, "left_anti")))
 
     rows = trades.select(*keys, "batch_no")
     return start_stream(namespace, "dedup", rows, write, [table], interval)
