@@ -30,7 +30,9 @@ SCHEMAS = {
     ),
     "backfill_messages": pa.schema(WIRE_TYPES),
     "trade_corrections": NOTICES,
-    "pairs": pa.schema([("pair", pa.string()), ("sector", pa.string()), ("price_band", pa.float64())]),
+    "pairs": pa.schema(
+        [("pair", pa.string()), ("sector", pa.string()), ("price_band", pa.float64())]
+    ),
     "exchanges": pa.schema(
         [("exchange_id", pa.int64()), ("exchange_name", pa.string()), ("home_region", pa.string())]
     ),
@@ -154,7 +156,8 @@ def _lines(messages: list[dict]) -> list[dict]:
 
 
 def _backfill(rng: random.Random, messages: list[dict]) -> list[dict]:
-    changes = [{}, {}, {"s": 7.0}, {"r": None}, {"p": None}, {"i": "new1"}, {"i": "new2", "r": None}]
+    changes = [{}, {}, {"s": 7.0}, {"r": None}, {"p": None}]
+    changes += [{"i": "new1"}, {"i": "new2", "r": None}]
     return [row | rng.choice(changes) for row in rng.sample(messages, 400) for _ in range(2)]
 
 

@@ -80,7 +80,7 @@ def test_the_histogram_lists_empty_bins(trades):
 
 
 def test_equal_values_share_one_bin_and_others_than_real_numbers_have_none(spark):
-    trades = enriched(spark, [message(0), message(1), message(2, p=math.nan), message(3, p=math.inf)])
+    trades = enriched(spark, [message(p=p) for p in (100.0, 100.0, math.nan, math.inf)])
     assert rows_of(charts.value_histogram(trades), "*") == [(0, 100.0, 100.0, 2)]
 
 

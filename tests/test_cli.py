@@ -26,7 +26,8 @@ def test_a_day_of_operations(spark, tmp_path, capsys):
     assert "compacted: 2024-03-13" in capsys.readouterr().out
     gold = spark.table("desk.candles_1m")
     assert rows_of(gold, seconds("candle_start"), "low", "trade_count") == [(0, 90.0, 3)]
-    assert rows_of(spark.table("desk.rule_metrics").where("alert"), "rule_name") == [("valid_price",)]
+    alerts = spark.table("desk.rule_metrics").where("alert")
+    assert rows_of(alerts, "rule_name") == [("valid_price",)]
     assert spark.table("desk.chart_price_series").count() == 4
 
 

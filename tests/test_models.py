@@ -74,7 +74,9 @@ def test_the_forecast_does_not_look_ahead(spark, odd_folder):
     trades, pairs = market_trades(spark, odd_folder), Capture(spark, odd_folder).pairs()
     cut = F.lit("2025-03-10 04:00:00Z").cast("timestamp")
     whole, blind = (
-        forecast_activity(rows, pairs, TEST_DAY).where(F.col("hour_start") <= cut).drop("trade_count")
+        forecast_activity(rows, pairs, TEST_DAY)
+        .where(F.col("hour_start") <= cut)
+        .drop("trade_count")
         for rows in (trades, trades.where(F.col("trade_time") < cut))
     )
     assert whole.count() == 5 * pairs.count()
@@ -96,7 +98,8 @@ def test_regimes_of_fewer_hours_than_regimes(spark):
     rows = [message(n, p=100.0 + n) for n in range(5)] + [message(3_600 + n) for n in range(9)]
     rows += [message(7_200 + n) for n in range(4)]
     hours = find_regimes(enriched(spark, rows))
-    assert rows_of(hours, seconds("hour_start"), "log_trades", "log_value", "log_range", "regime") == [
+    columns = ("log_trades", "log_value", "log_range", "regime")
+    assert rows_of(hours, seconds("hour_start"), *columns) == [
         pytest.approx((0, math.log(5), math.log(102), math.log1p(10_000 * 4 / 104), 0)),
         pytest.approx((3_600, math.log(9), math.log(100), 0, 1)),
     ]

@@ -37,7 +37,9 @@ def test_row_level_queries_do_not_shuffle(plan, query):
     assert nodes(plan(query), "Exchange") == 0
 
 
-@pytest.mark.parametrize("query", [quality.rule_report, charts.quality_summary, market.candle_rollups])
+@pytest.mark.parametrize(
+    "query", [quality.rule_report, charts.quality_summary, market.candle_rollups]
+)
 def test_reports_read_the_feed_once(plan, query):
     assert nodes(plan(query), "Scan") == 1
 

@@ -50,7 +50,8 @@ def test_a_message_is_enriched_with_its_time_value_and_stamps(spark):
 
 
 def test_the_first_failed_rule_gives_the_reason(spark):
-    trades = enriched(spark, [message(batch_no=n, **change) for n, (change, _) in enumerate(REASONS)])
+    rows = [message(batch_no=n, **change) for n, (change, _) in enumerate(REASONS)]
+    trades = enriched(spark, rows)
     found = rows_of(quarantine(trades), "batch_no", "quarantine_reason")
     found += rows_of(keep_valid(trades), "batch_no", F.lit(None))
     assert sorted(found) == [(n, reason) for n, (_, reason) in enumerate(REASONS)]
@@ -84,17 +85,19 @@ def test_a_callers_rule_fails_on_null_and_defaults_to_an_unknown_reason(spark):
 
 
 def test_reconciliation_sees_a_loss_that_a_surplus_would_hide_from_the_counts(spark):
-    first, second, faulty = (message(n, batch_no=1, p=p) for n, p in enumerate([math.nan, 1.0, None]))
+    first, second, faulty = (message(batch_no=1, p=p) for p in (math.nan, 1.0, None))
     bronze = enriched(spark, [first, first, second, faulty])
     silver = enriched(spark, [first, second, second])
-    assert rows_of(reconcile(bronze, silver, enriched(spark, [faulty])), "*") == [(1, 4, 3, 1, 1, 1)]
+    compared = reconcile(bronze, silver, enriched(spark, [faulty]))
+    assert rows_of(compared, "*") == [(1, 4, 3, 1, 1, 1)]
 
 
 def test_reconciliation_tells_where_a_null_stands(spark):
     changes = [({"p": None}, {"s": None}), ({"c": [1, None]}, {"c": [None, 1]}), ({}, {})]
     bronze, silver = (
-        enriched(spark, [message(**{"batch_no": n, "p": 1.0} | c[side]) for n, c in enumerate(changes)])
+        enriched(spark, [message(batch_no=n, p=1.0) | c[side] for n, c in enumerate(changes)])
         for side in (0, 1)
     )
-    found = rows_of(reconcile(bronze, silver, silver.limit(0)), "batch_no", "lost_count", "surplus_count")
+    compared = reconcile(bronze, silver, silver.limit(0))
+    found = rows_of(compared, "batch_no", "lost_count", "surplus_count")
     assert found == [(0, 1, 1), (1, 1, 1), (2, 0, 0)]

@@ -11,7 +11,15 @@ from ticksieve.plans.cross_check import expected_sql
 from ticksieve.sources.capture import Capture
 from ticksieve.sources.replay import replay_messages
 from ticksieve.sources.wire import stream_uploads
-from ticksieve.streaming import bursts, dedup, live_candles, price_jumps, rule_metrics, sliding_vwap, ticker
+from ticksieve.streaming import (
+    bursts,
+    dedup,
+    live_candles,
+    price_jumps,
+    rule_metrics,
+    sliding_vwap,
+    ticker,
+)
 from ticksieve.streaming.side_streams import start_side_stream
 
 # Each stream's query, and its tables in the order in which it writes them.
@@ -61,7 +69,8 @@ def test_a_late_trade_joins_two_bursts_across_midnight(spark, namespace):
         catch_up("bursts", replay.land(up_to=1), namespace)
         assert bursts.read(namespace).isEmpty()
         catch_up("bursts", replay.land(), namespace)
-    found = rows_of(bursts.read(namespace), seconds("first_trade"), seconds("last_trade"), "trade_count")
+    columns = (seconds("first_trade"), seconds("last_trade"), "trade_count")
+    found = rows_of(bursts.read(namespace), *columns)
     assert found == [(midnight - 6, midnight + 4, 11)]
 
 

@@ -26,7 +26,8 @@ def trades(spark):
             i=rng.choice([str(number // 2)] * 30 + [None, ""]),
             x=rng.choice([1] * 90 + [2] * 9 + [None]),
         )
-        rows.append(row | {"r": rng.choice([row["t"] + int(rng.expovariate(0.01)) - 20] * 50 + [None])})
+        received = row["t"] + int(rng.expovariate(0.01)) - 20
+        rows.append(row | {"r": rng.choice([received] * 50 + [None])})
     rows += [message(9, s=0.25)] * 12_000
     return keep_valid(enriched(spark, rows), MARKET_RULES).repartition(5).checkpoint()
 

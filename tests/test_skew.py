@@ -39,23 +39,26 @@ def half_copies(spark):
 
 
 def largest_share(rows, task) -> float:
-    counts = [row["count"] for row in rows.select(task.alias("task")).groupBy("task").count().collect()]
+    per_task = rows.select(task.alias("task")).groupBy("task").count()
+    counts = [row["count"] for row in per_task.collect()]
     return max(counts) / sum(counts)
 
 
 def test_row_numbers(series):
-    expected = series.select("key", F.row_number().over(in_order()).cast("bigint").alias("n"), "value")
+    number = F.row_number().over(in_order()).cast("bigint")
+    expected = series.select("key", number.alias("n"), "value")
     assert_same_rows(ordered.number_rows(series, ["key"], ["at"], "n", ["value"]), expected)
 
 
-def test_running_sums(series):
+@pytest.mark.parametrize("unique", [False, True])
+def test_running_sums(series, unique):
     expected = series.withColumns(
         {
             "value_so_far": F.sum("value").over(in_order()),
             "value_total": F.sum("value").over(Window.partitionBy("key")),
         }
     )
-    assert_same_rows(ordered.running_sums(series, ["key"], ["at"], ["value"]), expected)
+    assert_same_rows(ordered.running_sums(series, ["key"], ["at"], ["value"], unique), expected)
 
 
 def test_running_max_of_one_series_over_all_rows(series):
@@ -91,8 +94,10 @@ def test_top_rows_refuses_a_limit_that_spark_would_not_apply_before_the_shuffle(
         ordered.top_rows(series, ["key"], ["at"], 10**6, "place")
 
 
-def test_identical_rows_are_spread_over_slices(half_copies):
-    assert largest_share(ordered.sliced_evenly(half_copies, ["key"], ["at"]), F.col(SLICE)) < 0.25
+def test_identical_rows_are_spread_over_tasks_however_well_they_compress(spark, half_copies):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        summed = ordered.running_sums(half_copies, ["key"], ["at"], ["at"]).checkpoint()
+    assert largest_share(summed, F.spark_partition_id()) < 0.25
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

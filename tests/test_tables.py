@@ -53,7 +53,7 @@ def test_a_table_is_found_again_after_the_catalog_is_lost(spark, tmp_path):
 def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, namespace):
     table = namespace.table(NOTES)
     table.append(notes(spark, ("a", 0, 1)))
-    failing = notes(spark, ("b", 0, 2), ("c", 0, 3)).where(F.isnull(F.assert_true(F.col("value") < 3)))
+    failing = notes(spark, ("b", 0, 2), ("c", 0, 3)).where("assert_true(value < 3) IS NULL")
     with pytest.raises(PySparkException):
         table.replace(failing)
     assert stored(table) == [("a", 0, 1)]

@@ -16,7 +16,8 @@ DAY = 86_400
 
 
 def silver(namespace) -> list[tuple]:
-    return rows_of(namespace.table(SILVER).read(), "trade_id", seconds("trade_time"), "price", "size")
+    columns = ("trade_id", seconds("trade_time"), "price", "size")
+    return rows_of(namespace.table(SILVER).read(), *columns)
 
 
 def quarantined(namespace) -> list[tuple]:
@@ -87,20 +88,30 @@ def test_the_same_backfill_adds_nothing_a_second_time(spark, namespace):
 def test_restated_candles_are_upserted_and_emptied_ones_deleted(spark, namespace):
     messages = enriched(spark, [message(0), message(60), message(DAY), message(120, p=None)])
     write_pair_candles(messages, namespace)
-    changes = [notice(1, "at0", new_p=9.0), notice(2, f"at{DAY}", "cancel"), notice(3, "at120", new_p=4.0)]
+    changes = [
+        notice(1, "at0", new_p=9.0),
+        notice(2, f"at{DAY}", "cancel"),
+        notice(3, "at120", new_p=4.0),
+    ]
     restate_candles(messages, frame(spark, changes, NOTICES), namespace)
     candles = namespace.table(PAIR_CANDLES).read()
-    assert rows_of(candles, seconds("candle_start"), "close", "vwap") == [(0, 9, 9), (60, 100, 100), (120, 4, 4)]
+    found = rows_of(candles, seconds("candle_start"), "close", "vwap")
+    assert found == [(0, 9, 9), (60, 100, 100), (120, 4, 4)]
 
 
 def test_repair_follows_corrections_within_the_chosen_days(spark, namespace):
     store_split(enriched(spark, map(message, (0, 60, DAY, DAY + 500))), namespace)
     repair_gold(namespace)
-    changes = [notice(1, "at0", "cancel"), notice(2, "at60", new_p=9.0), notice(3, f"at{DAY}", new_p=9.0)]
+    changes = [
+        notice(1, "at0", "cancel"),
+        notice(2, "at60", new_p=9.0),
+        notice(3, f"at{DAY}", new_p=9.0),
+    ]
     merge_into_silver(frame(spark, changes, NOTICES), namespace)
     repairs = repair_gold(namespace, days=["2024-03-13"])
-    assert rows_of(repairs, seconds("candle_start"), "upsert_kind") == [(0, "delete"), (60, "update")]
-    assert rows_of(namespace.table(GOLD).read(), seconds("candle_start"), "close") == [(60, 9), (DAY, 100)]
+    start = seconds("candle_start")
+    assert rows_of(repairs, start, "upsert_kind") == [(0, "delete"), (60, "update")]
+    assert rows_of(namespace.table(GOLD).read(), start, "close") == [(60, 9), (DAY, 100)]
 
 
 def test_the_report_is_stored_and_replaced_even_without_quarantined_rows(spark, namespace):

@@ -17,7 +17,7 @@ FIELD_TYPES = {key: kind for key, (kind, _) in WIRE_FIELDS.items()}
 def decoded(spark, folder, lines) -> list[dict]:
     land(folder, lines)
     rows = read_landed(spark, str(folder)).select(*WIRE_FIELDS).collect()
-    return [{key: value for key, value in row.asDict().items() if value is not None} for row in rows]
+    return [{key: row[key] for key in WIRE_FIELDS if row[key] is not None} for row in rows]
 
 
 def as_lines(spark, lines: list[str]):
@@ -59,7 +59,8 @@ def test_corrupt_text_can_be_kept(spark, tmp_path):
 def test_the_upload_number_comes_from_the_folder(spark, tmp_path):
     land(tmp_path / "upload=12", [message(0)])
     land(tmp_path / "other", [message(1, batch_no=3)])
-    assert rows_of(read_landed(spark, str(tmp_path)), "i", "batch_no") == [("at0", 12), ("at1", None)]
+    messages = read_landed(spark, str(tmp_path))
+    assert rows_of(messages, "i", "batch_no") == [("at0", 12), ("at1", None)]
 
 
 def test_a_channel_is_split_at_its_first_dot(spark):

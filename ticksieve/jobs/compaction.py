@@ -40,10 +40,11 @@ def compact(
         ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"),
         _TASK_BYTES,
     )
-    with temporary_folder(namespace.spark, "compaction") as aside, overridden(namespace.spark, sizes):
+    spark = namespace.spark
+    with temporary_folder(spark, "compaction") as aside, overridden(spark, sizes):
         packed = table.packed(rows).sortWithinPartitions(partition, *sort_by)
         packed.write.partitionBy(partition).parquet(f"{aside.path}/rows")
-        rewritten = namespace.spark.read.schema(rows.schema).parquet(f"{aside.path}/rows")
+        rewritten = spark.read.schema(rows.schema).parquet(f"{aside.path}/rows")
         if _fingerprint(table, rewritten) != _fingerprint(table, rows):
             raise RuntimeError(f"the rewrite in {aside.path} differs from {table.name}")
         table.overwrite(rewritten)

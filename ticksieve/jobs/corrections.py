@@ -40,7 +40,8 @@ def merge_into_silver(
     require_idle(namespace)
     silver, quarantined = namespace.table(SILVER), namespace.table(QUARANTINE)
     in_force = latest_notices(notices)
-    pending = F.col("notice_id").isNotNull() & ~F.col("notice_id").eqNullSafe(F.col("correction_id"))
+    notice, applied = F.col("notice_id"), F.col("correction_id")
+    pending = notice.isNotNull() & ~notice.eqNullSafe(applied)
     changing = materialize(in_force.join(silver.read()).where(pending))
     old_days = silver.partitions_of(changing)
     if not old_days:
@@ -48,7 +49,7 @@ def merge_into_silver(
     amended = amend(changing.where(F.col("notice_kind") == AMEND))
     valid = keep_valid(amended, rules)
 
-    invalid = quarantined.missing(amended.where(~is_valid(rules)), F.col("correction_id").isNotNull())
+    invalid = quarantined.missing(amended.where(~is_valid(rules)), among=applied.isNotNull())
     quarantined.append(quarantine(invalid, rules))
 
     days = {*old_days, *silver.partitions_of(valid)}

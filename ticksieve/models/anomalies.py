@@ -58,7 +58,7 @@ def score_candles(trades: DataFrame, threshold: float = 4.0, min_candles: int =
         measured.groupBy(*PAIR)
         .agg(
             F.count("*").alias("candles"),
-            *(F.approx_percentile(x, [0.5, 0.9]).alias(f"usual_{name}") for name, x in logs.items()),
+            *(F.approx_percentile(logs[name], [0.5, 0.9]).alias(f"usual_{name}") for name in logs),
         )
         .where(F.col("candles") >= min_candles)
     )

@@ -14,7 +14,9 @@ from ticksieve.sources.storage import materialize
 _FEATURES = ("log_trades", "log_value", "log_range")
 
 
-def find_regimes(trades: DataFrame, regimes: int = 4, min_trades: int = 5, seed: int = 1) -> DataFrame:
+def find_regimes(
+    trades: DataFrame, regimes: int = 4, min_trades: int = 5, seed: int = 1
+) -> DataFrame:
     """The ``regime`` of each pair and hour with at least ``min_trades``, from quiet to busy.
 
     Hours are described by their number of trades, mean trade value and price range, each on a

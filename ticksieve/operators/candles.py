@@ -189,7 +189,8 @@ def value_bars(trades: DataFrame, dollars: int = 50_000) -> DataFrame:
 
     order = (*TRADE_ORDER, "size")
     parts = {"bars": part("div"), "cents": part("mod"), "trades": F.lit(1)}
-    summed = running_sums(trades.select(*PAIR, *order, value).withColumns(parts), PAIR, order, list(parts))
+    split = trades.select(*PAIR, *order, value).withColumns(parts)
+    summed = running_sums(split, PAIR, order, list(parts))
     bar_no = F.expr(f"bars_so_far - bars + (cents_so_far - cents) DIV {bar}")
     return summed.groupBy(*PAIR, bar_no.alias("bar_no")).agg(
         F.min("trade_time").alias("first_trade"),

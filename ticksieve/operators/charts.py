@@ -86,7 +86,8 @@ def downsample_prices(trades: DataFrame, width: timedelta = 15 * MINUTE) -> Data
         F.min(F.struct(price, "trade_time")),
         F.min(F.struct((-price).alias("negated"), "trade_time", price)),
     )
-    points = F.array(*(F.struct(trade["trade_time"].alias("trade_time"), trade["price"].alias("price")) for trade in chosen))
+    point = ("trade_time", "price")
+    points = F.array(*(F.struct(*(trade[name].alias(name) for name in point)) for trade in chosen))
     periods = trades.groupBy(period_no("trade_time", width), *PAIR).agg(points.alias("points"))
     return periods.select(*PAIR, F.inline(F.array_distinct("points")))
 
@@ -100,14 +101,15 @@ def volume_by_price(trades: DataFrame, pairs: DataFrame) -> DataFrame:
     levels = (
         trades.join(bands, list(PAIR))
         .where(position < 2.0**63)
-        .groupBy(*PAIR, utc_date("trade_time").alias("trade_date"), F.floor(position).alias("level_no"))
+        .withColumns({"trade_date": utc_date("trade_time"), "level_no": F.floor(position)})
+        .groupBy(*day, "level_no")
         .agg(
             F.min(band).alias("price_band"),
             F.count("*").alias("trade_count"),
             F.sum("size").alias("volume"),
         )
     )
-    return running_sums(levels, day, ["level_no"], ["volume"]).select(
+    return running_sums(levels, day, ["level_no"], ["volume"], unique=True).select(
         *day,
         "level_no",
         (F.col("level_no") * band).alias("level_start"),

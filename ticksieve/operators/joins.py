@@ -17,6 +17,11 @@ _HOT_SHARE = 0.001
 _SAMPLE_FRACTION = 0.01
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle of ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``tables``, which have the same column names."""
     return reduce(lambda above, below: above.unionByName(below), tables)
@@ -43,7 +48,8 @@ class Lookup:
         self.table = materialize(table)
         self.keys = list(keys)
         any_null = reduce(or_, map(F.isnull, keys))
-        size, self._has_null_key = self.table.agg(F.sum(_row_bytes(table)), F.bool_or(any_null)).first()
+        measured = self.table.agg(F.sum(_row_bytes(table)), F.bool_or(any_null))
+        size, self._has_null_key = measured.first()
         self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -76,10 +82,9 @@ class Lookup:
         sample = rows.select(*self.keys).sample(_SAMPLE_FRACTION, seed=0)
         counts = materialize(sample.groupBy(F.xxhash64(*self.keys).alias("_key_hash")).count())
         sampled = counts.agg(F.sum("count")).first()[0] or 1
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = F.col("count") / sampled
         return counts.where(share >= _HOT_SHARE).select(
-            "_key_hash", F.ceil(share * tasks * 4).cast("int").alias("_salts")
+            "_key_hash", F.ceil(share * shuffle_partitions(rows) * 4).cast("int").alias("_salts")
         )
 
 

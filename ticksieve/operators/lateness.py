@@ -64,7 +64,10 @@ def losses_by_delay(
     late = [F.col(f"late_{n}") for n in range(len(delays_seconds))]
     per_candle = marked.groupBy(candle).agg(
         F.count("*").alias("trades"),
-        *(F.count_if(closed_for >= s * 1000).alias(f"late_{n}") for n, s in enumerate(delays_seconds)),
+        *(
+            F.count_if(closed_for >= seconds * 1000).alias(f"late_{n}")
+            for n, seconds in enumerate(delays_seconds)
+        ),
     )
     losses = (
         F.struct(

@@ -55,7 +55,8 @@ def top_movers(trades: DataFrame, places: int = 5, min_trades: int = 5) -> DataF
         .withColumn("direction", F.when(ratio > 1, "up").otherwise("down"))
     )
     keys = ("hour_start", "direction")
-    ranked = top_rows(moves, keys, [F.when(ratio > 1, -ratio).otherwise(ratio), *PAIR], places, "place")
+    biggest_first = F.when(ratio > 1, -ratio).otherwise(ratio)
+    ranked = top_rows(moves, keys, [biggest_first, *PAIR], places, "place")
     return ranked.select(*keys, "place", *PAIR, "open", "close", ratio)
 
 

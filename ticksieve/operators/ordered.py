@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticksieve.operators.joins import Lookup, join_null_safe
+from ticksieve.operators.joins import Lookup, join_null_safe, shuffle_partitions
 from ticksieve.sources.storage import materialize
 
 SLICE = "_slice"
@@ -18,17 +18,18 @@ SLICE = "_slice"
 Names = Sequence[str]
 
 
-def sliced_evenly(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
+def sliced_evenly(rows: DataFrame, keys: Names, order: Names, unique: bool = False) -> DataFrame:
     """Add ``SLICE``, which rises along each series and gives every slice about as many rows.
 
     Use this for series with no bound on their density. Where there is one, such as one row per
     minute, arithmetic on the ordering column makes slices more cheaply. The cuts come from a
-    sample, so materialize the result before reading it twice.
+    sample, so the result must be read only once.
+
+    If the rows are known to be ``unique``, Spark picks the number of slices by their size in
+    bytes. Copies of a row shrink to nothing in a shuffle and would then end up in one task, so
+    otherwise there are as many slices as shuffle partitions.
     """
-    # As the last range key, the input partition lets a cut fall between identical rows.
-    with_origin = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = with_origin.repartitionByRange(*keys, *order, "_origin").drop("_origin")
-    return ranged.withColumn(SLICE, F.spark_partition_id())
+    return _slice_per_task(_cut(rows, keys, order, unique), unique)
 
 
 def number_rows(rows: DataFrame, keys: Names, order: Names, name: str, keep: Names) -> DataFrame:
@@ -36,7 +37,7 @@ def number_rows(rows: DataFrame, keys: Names, order: Names, name: str, keep: Nam
 
     The rows come sorted, unless there are too many series to broadcast their offsets.
     """
-    ranged = sliced_evenly(rows, keys, order).sortWithinPartitions(*keys, *order)
+    ranged = _cut(rows, keys, order, unique=False).sortWithinPartitions(*keys, *order)
     place = F.monotonically_increasing_id().alias("_place")
     placed = materialize(ranged.select(*keys, *keep, SLICE, place))
     runs = placed.groupBy(*keys, SLICE).agg(
@@ -48,9 +49,12 @@ def number_rows(rows: DataFrame, keys: Names, order: Names, name: str, keep: Nam
     return numbered.select(*keys, (F.col("_place") + F.col("_shift")).alias(name), *keep)
 
 
-def running_sums(rows: DataFrame, keys: Names, order: Names, values: Names) -> DataFrame:
+def running_sums(
+    rows: DataFrame, keys: Names, order: Names, values: Names, unique: bool = False
+) -> DataFrame:
     """For each of ``values``, add ``<value>_so_far``, this row included, and ``<value>_total``."""
-    carried, within = _with_carries(rows, keys, order, values, F.sum)
+    carried = _with_carries(rows, keys, order, values, F.sum, unique)
+    within = _within_slice(keys, order)
     whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {}
     for value in values:
@@ -62,8 +66,9 @@ def running_sums(rows: DataFrame, keys: Names, order: Names, values: Names) -> D
 
 def running_max(rows: DataFrame, keys: Names, order: Names, value: str, name: str) -> DataFrame:
     """Add the greatest ``value`` up to and including each row."""
-    carried, within = _with_carries(rows, keys, order, [value], F.max)
-    greatest = F.greatest(f"_before.{value}", F.max(value).over(_so_far(within)))
+    carried = _with_carries(rows, keys, order, [value], F.max, unique=False)
+    in_slice = F.max(value).over(_so_far(_within_slice(keys, order)))
+    greatest = F.greatest(f"_before.{value}", in_slice)
     return carried.withColumn(name, greatest).drop(SLICE, "_before", "_after")
 
 
@@ -81,7 +86,7 @@ def look_back(
     the slices. A second one corrects their first rows, from the rows at the seams alone.
     ``keep`` filters the result, early enough to spare the second pass most rows.
     """
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    within = _within_slice(keys, order)
     first_pass = sliced.withColumns(
         {
             **columns(within),
@@ -112,7 +117,7 @@ def decayed_sums(
     slices leave behind is added afterwards. Slices must be short enough for ``decay`` to the
     power of their length to be well within the range of a double.
     """
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    within = _within_slice(keys, order)
     step = F.col("_step")
     local = materialize(
         sliced.withColumn("_step", F.row_number().over(within)).withColumns(
@@ -171,11 +176,36 @@ def _earlier_slices(keys: Names) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _within_slice(keys: Names, order: Names) -> WindowSpec:
+    return Window.partitionBy(*keys, SLICE).orderBy(*order)
+
+
+def _cut(rows: DataFrame, keys: Names, order: Names, unique: bool) -> DataFrame:
+    """Range-partition ``rows`` and name each partition in ``SLICE``."""
+    if unique:
+        ranged = rows.repartitionByRange(*keys, *order)
+    else:
+        # As the last range key, the input partition lets a cut fall between identical rows.
+        with_origin = rows.withColumn("_origin", F.spark_partition_id())
+        ranged = with_origin.repartitionByRange(shuffle_partitions(rows), *keys, *order, "_origin")
+    return ranged.drop("_origin").withColumn(SLICE, F.spark_partition_id())
+
+
+def _slice_per_task(sliced: DataFrame, unique: bool) -> DataFrame:
+    """Prepare for windows within the slices; unique rows are left to Spark's own shuffle."""
+    return sliced if unique else sliced.repartitionById(shuffle_partitions(sliced), SLICE)
+
+
 def _with_carries(
-    rows: DataFrame, keys: Names, order: Names, values: Names, aggregate: Callable[[str], Column]
-) -> tuple[DataFrame, WindowSpec]:
+    rows: DataFrame,
+    keys: Names,
+    order: Names,
+    values: Names,
+    aggregate: Callable[[str], Column],
+    unique: bool,
+) -> DataFrame:
     """Slice ``rows`` and add the ``aggregate`` of the slices ``_before`` and ``_after`` each."""
-    sliced = materialize(sliced_evenly(rows, keys, order))
+    sliced = materialize(_cut(rows, keys, order, unique))
     later_slices = (
         Window.partitionBy(*keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -196,5 +226,4 @@ def _with_carries(
     )
     # Only the first and the last series of a slice can go on in another: two rows per task.
     crossing = F.broadcast(carries.where(F.col("_slices") > 1).drop("_slices"))
-    carried = join_null_safe(sliced, crossing, [*keys, SLICE], "left")
-    return carried, Window.partitionBy(*keys, SLICE).orderBy(*order)
+    return join_null_safe(_slice_per_task(sliced, unique), crossing, [*keys, SLICE], "left")

@@ -14,7 +14,10 @@ from ticksieve.sources.storage import materialize
 
 PAIR_HOUR = (*PAIR, "hour_start")
 
-_CLIPPED = "trade_count bigint, kept_count bigint, rounds int, reference_price double, low double, high double"
+_CLIPPED = (
+    "trade_count bigint, kept_count bigint, rounds int, reference_price double, low double,"
+    " high double"
+)
 
 
 def hourly_medians(trades: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def hourly_medians(trades: DataFrame) -> DataFrame:
     levels = _by_hour(trades).groupBy(*PAIR_HOUR, "price").agg(F.count("*").alias("trades"))
     middle, rank = F.shiftright(F.col("trades_total") + 1, 1), F.col("trades_so_far")
     return (
-        running_sums(levels, PAIR_HOUR, ["price"], ["trades"])
+        running_sums(levels, PAIR_HOUR, ["price"], ["trades"], unique=True)
         .where(middle.between(rank - F.col("trades") + 1, rank))
         .withColumnsRenamed({"price": "median_price", "trades_total": "trade_count"})
         .select(*PAIR_HOUR, "median_price", "trade_count")
@@ -113,7 +116,8 @@ def _clip_by_jobs(trades: DataFrame, deviations: float) -> DataFrame:
     """Narrow each hour's range of kept prices until it holds no outlier. Only ranges are stored."""
     price, low, high = F.col("price"), F.col("low"), F.col("high")
     reach = deviations * F.stddev_pop(price)
-    removes = is_finite(F.col("ceiling")) & (low < high) & ((low < F.col("floor")) | (high > F.col("ceiling")))
+    has_outlier = (low < F.col("floor")) | (high > F.col("ceiling"))
+    removes = is_finite(F.col("ceiling")) & (low < high) & has_outlier
     remaining = trades.withColumn("trade_count", F.lit(None).cast("bigint"))
     settled = []
     while True:

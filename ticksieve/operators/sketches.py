@@ -95,7 +95,7 @@ def sample_per_exchange(trades: DataFrame, size: int = 500, seed: int = 0) -> Da
         trades.groupBy(*details)
         .agg(F.count("*").alias("copies"))
         .withColumn("contents", F.xxhash64(F.lit(seed), *details))
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))))
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
         .select(*details, F.when(copy_no == 1, spacing(copy_no)).otherwise(summed).alias("draw"))
     )
     chosen = top_rows(draws, ["exchange_id"], ["draw", *details[1:]], size, "place")

@@ -44,7 +44,8 @@ def custom_rule_split(
     """Split the feed by ``rules`` and return the quarantine, with every rule that a row fails."""
     capture = Capture(spark, folder)
     namespace = Namespace.scratch(spark, "rules")
-    listed = quality.with_listings(all_messages(spark, folder), capture.exchanges(), capture.pairs())
+    messages = all_messages(spark, folder)
+    listed = quality.with_listings(messages, capture.exchanges(), capture.pairs())
     store_split(listed, namespace, rules)
     columns = ("price", "size", "trade_timestamp_ms", "quarantine_reason", "failed_rules")
     return namespace.table(QUARANTINE).read().select(*IDENTITY, *columns)

@@ -170,7 +170,9 @@ class Table:
 
     def was_rewritten(self) -> bool:
         """Whether any row was written by an overwrite and not by an append."""
-        return bool(self.partitions()) and not self.read().where("rewritten_at IS NOT NULL").isEmpty()
+        if not self.partitions():
+            return False
+        return not self.read().where("rewritten_at IS NOT NULL").isEmpty()
 
     def quality(self) -> str:
         """The layer tag that the catalog holds for the table."""
@@ -198,20 +200,12 @@ class Table:
         return materialize(rows.select(columns).exceptAll(stored.select(columns)))
 
     def append(self, rows: DataFrame) -> None:
-        # Under the default attempt id, a write would also publish the finished tasks of an
-        # earlier one whose application was killed.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        with overridden(rows.sparkSession, attempt):
-            self._conform(rows.drop("rewritten_at")).write.insertInto(self.name)
-        # A stream writes through a session of its own, and the caller's caches file listings.
-        self.spark.catalog.refreshTable(self.name)
+        self._insert(rows.drop("rewritten_at"), overwrite=False)
 
     def overwrite(self, rows: DataFrame, clear: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` belong in, and empty any others in ``clear``."""
         stamp = F.timestamp_micros(F.lit(time.time_ns() // 1000))
-        conformed = self._conform(rows.withColumn("rewritten_at", stamp))
-        conformed.write.insertInto(self.name, overwrite=True)
-        self.spark.catalog.refreshTable(self.name)
+        self._insert(rows.withColumn("rewritten_at", stamp), overwrite=True)
         if clear:
             stale = self.read(clear).where(~F.col("rewritten_at").eqNullSafe(stamp))
             nothing = ", ".join("NULL" for _ in self._fields)
@@ -244,6 +238,15 @@ class Table:
         partition = self.spec.partition
         return rows.withColumn(partition.name, partition.value()).hint("rebalance", partition.name)
 
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        # Under the default attempt id, an append would also publish the finished tasks of an
+        # earlier one whose application was killed.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        with overridden(rows.sparkSession, attempt):
+            self._conform(rows).write.insertInto(self.name, overwrite)
+        # A stream writes through a session of its own, and the caller's caches file listings.
+        self.spark.catalog.refreshTable(self.name)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         absent = self._optional.difference(rows.columns)
         columns = (

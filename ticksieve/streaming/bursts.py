@@ -9,7 +9,7 @@ touches only its own days; ``read`` joins them across it.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,7 +43,8 @@ def start(
         return _join_runs(runs.withColumn("day", period_no("first_trade", DAY)), ["day"])
 
     def write(batch: MicroBatch) -> None:
-        seconds = batch.rows.groupBy(*MARKET, period_no("trade_time", MAX_PAUSE).alias("second")).agg(
+        second = period_no("trade_time", MAX_PAUSE).alias("second")
+        seconds = batch.rows.groupBy(*MARKET, second).agg(
             F.min("trade_time").alias("first_trade"),
             F.max("trade_time").alias("last_trade"),
             F.count("*").alias("trade_count"),
@@ -61,17 +62,14 @@ def read(namespace: Namespace, min_trades: int = 10) -> DataFrame:
     """The bursts of at least ``min_trades`` so far, those still going on included."""
     table = namespace.table(RUNS)
     runs = table.read()
-    near_midnight = _day(shifted("first_trade", -MAX_PAUSE)) != _day(shifted("last_trade", MAX_PAUSE))
+    reach = (shifted("first_trade", -MAX_PAUSE), shifted("last_trade", MAX_PAUSE))
+    near_midnight = period_no(reach[0], DAY) != period_no(reach[1], DAY)
     # At most two runs per market and day go through the join.
     joined = _join_runs(runs.where(near_midnight), [])
     whole = runs.where(~near_midnight).select(joined.columns).unionByName(joined)
     return whole.where(F.col("trade_count") >= min_trades).drop("stream_batch")
 
 
-def _day(time: Column) -> Column:
-    return period_no(time, DAY)
-
-
 def _join_runs(runs: DataFrame, within: Sequence[str]) -> DataFrame:
     """Merge the runs of a market that overlap or nearly touch."""
     in_order = Window.partitionBy(*MARKET, *within).orderBy("first_trade", "last_trade")

@@ -39,8 +39,10 @@ def start(
         return finished(by_candle.agg(*merge_tallies(), last_batch, newest_batch()))
 
     def write(batch: MicroBatch) -> None:
-        by_candle = batch.rows.groupBy(period_start("trade_time", MINUTE).alias("candle_start"), *MARKET)
-        batch.fold(table, by_candle.agg(*tally_trades(), F.max("batch_no").alias("last_batch")), merge)
+        minute = period_start("trade_time", MINUTE).alias("candle_start")
+        last_batch = F.max("batch_no").alias("last_batch")
+        tallies = batch.rows.groupBy(minute, *MARKET).agg(*tally_trades(), last_batch)
+        batch.fold(table, tallies, merge)
 
     rows = trades.select(*MARKET, *TRADE_ORDER, "size", "trade_value_usd", "batch_no")
     return start_stream(namespace, "live_candles", rows, write, [table], interval)
@@ -48,5 +50,5 @@ def start(
 
 def read(namespace: Namespace) -> DataFrame:
     """The current candles, without the columns that only merging needs."""
-    columns = (*MARKET, "candle_start", *PRICES, "volume", "volume_usd", "trade_count", "last_batch")
-    return namespace.table(LIVE_CANDLES).read().select(*columns)
+    columns = ("candle_start", *PRICES, "volume", "volume_usd", "trade_count", "last_batch")
+    return namespace.table(LIVE_CANDLES).read().select(*MARKET, *columns)

@@ -60,8 +60,9 @@ def start(
         new = batch.rows.withColumn("is_new", F.lit(True))
         groups = Lookup(_group_ends(new, state.read([str((batch.number - 1) % 2)])), _GROUP)
         current = groups.join(new).where(~is_stale).select(*_GROUP, *TRADE_ORDER, "price_before")
+        # A trade that follows its own copy is no jump, so copies can go before the shuffle.
         jumps = look_back(
-            sliced_evenly(current, _GROUP, TRADE_ORDER),
+            sliced_evenly(current.distinct(), _GROUP, TRADE_ORDER, unique=True),
             _GROUP,
             TRADE_ORDER,
             previous,

@@ -82,7 +82,8 @@ def _due(minutes: Table, windows: Table, touched: list[str], batch_number: int)
     is_due = F.lit(True)
     days = minutes.partitions()
     if written is not None:
-        is_due = (end > F.timestamp_millis(F.lit(written))) | (F.col("stream_batch") == batch_number)
+        is_new = F.unix_millis(end) > written
+        is_due = is_new | (F.col("stream_batch") == batch_number)
         first_open_day = minutes.spec.partition.of_ms(written - millis(WIDTH))
         # A window that crosses midnight also needs the minutes of the neighbouring day.
         near = {n + step for n, day in enumerate(days) if day in touched for step in (-1, 0, 1)}

@@ -35,9 +35,10 @@ def start(
     writes the same rows again. "Latest" goes by trade time, not by arrival.
     """
     table = namespace.table(TICKER)
+    position = F.struct(*TRADE_ORDER, "size")
     latest = (
         trades.groupBy(*MARKET)
-        .agg(F.max(F.struct(*TRADE_ORDER, "size")).alias("latest"), F.count("*").alias("trade_count"))
+        .agg(F.max(position).alias("latest"), F.count("*").alias("trade_count"))
         .select(*MARKET, "latest.*", "trade_count")
     )
 
