@@ -5,7 +5,7 @@ import pytest
 
 from tests import odd_capture
 from ticksieve.session import build_session, overridden
-from ticksieve.sources.tables import Namespace
+from ticksieve.tables.catalog import Namespace
 
 
 @pytest.fixture(scope="session")

@@ -2,26 +2,24 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
-from ticksieve.sources.tables import Table, TableSpec
+from ticksieve.tables.catalog import Table, TableSpec
 
 INTERRUPTION = "interrupted for the test"
 
 
 @contextmanager
-def interrupted(spec: TableSpec, after_writing: bool = True, skip: int = 0) -> Iterator[None]:
-    """Expect the block to fail just after, or just before, a write to the table ``spec``."""
-    writes = []
+def interrupted(spec: TableSpec, skip: int = 0) -> Iterator[None]:
+    """Expect the block to fail just after a write to the table ``spec``, after ``skip`` others."""
+    writes = count()
 
     def failing(method):
         def write(table: Table, *arguments, **options) -> None:
-            writes.extend([table] if table.spec is spec else [])
-            is_chosen = table.spec is spec and len(writes) > skip
-            if after_writing or not is_chosen:
-                method(table, *arguments, **options)
-            if is_chosen:
+            method(table, *arguments, **options)
+            if table.spec is spec and next(writes) >= skip:
                 raise OSError(INTERRUPTION)
 
         return write

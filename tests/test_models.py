@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.messages import enriched, message, rows_of, seconds
-from ticksieve.functions.times import HOUR, period_no
+from ticksieve.functions.times import HOUR, MINUTE, period_no, period_start
 from ticksieve.models.activity import forecast_activity
 from ticksieve.models.anomalies import score_candles
 from ticksieve.models.regimes import find_regimes
 from ticksieve.models.sides import predict_sides
+from ticksieve.operators.outliers import bad_ticks
 from ticksieve.plans import learning
 from ticksieve.plans.inputs import market_trades
 from ticksieve.sources.capture import Capture
@@ -121,3 +122,13 @@ def test_a_bad_tick_and_a_sell_off_are_found_and_told_apart(spark):
         (60 * 150, "market event"),
     ]
     assert rows_of(scored.where("crypto_pair = 'X:RARE-USD'"), "score") == [(None,)]
+
+
+def test_most_candles_with_a_bad_tick_are_called_feed_faults(spark, folder):
+    minute = period_start("trade_time", MINUTE).alias("candle_start")
+    spoilt = bad_ticks(market_trades(spark, folder)).select("crypto_pair", minute)
+    scored = learning.anomalous_candles(spark, folder).dropna(subset=["score"])
+    faults = scored.where("finding = 'feed fault'")
+    found = faults.join(spoilt, spoilt.columns, "left_semi").count()
+    assert found > 0.75 * scored.join(spoilt, spoilt.columns, "left_semi").count()
+    assert found > 0.75 * faults.count()

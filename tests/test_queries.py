@@ -14,9 +14,11 @@ USING_LOOKUPS = [
     "backfill_merge",
     "backfill_reconciliation",
     "candles_restated",
+    "custom_rule_split",
     "large_trade_impact",
     "price_series",
     "silver_corrections_merge",
+    "stream_dedup",
     "trade_conflicts",
 ]
 
@@ -48,6 +50,11 @@ def test_when_nothing_can_be_broadcast(spark, odd_folder, monkeypatch, name):
         check(spark, name, odd_folder)
 
 
+def test_layers_running_together_close_the_same_candles_as_one_after_another(spark, odd_folder):
+    expected = duckdb_rows(odd_folder, expected_sql("medallion_run"))
+    assert_same_rows(QUERIES["medallion_continuous"](spark, odd_folder), expected)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_an_empty_capture(spark, empty_folder, name):
     if name in checked_queries():

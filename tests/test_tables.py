@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.messages import rows_of
 from ticksieve.sources.storage import shared_root, temporary_folder
-from ticksieve.sources.tables import ByDate, Namespace, TableSpec
+from ticksieve.tables.catalog import ByDate, Namespace, TableSpec
 
 NOTES = TableSpec(
     name="notes",

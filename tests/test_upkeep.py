@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
@@ -10,7 +11,9 @@ from ticksieve.jobs.derived import PAIR_CANDLES, write_pair_candles
 from ticksieve.jobs.load import store_split
 from ticksieve.jobs.repair import repair_gold
 from ticksieve.jobs.report import write_report
-from ticksieve.sources.layers import GOLD, QUARANTINE, SILVER
+from ticksieve.sources.storage import Folder
+from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.layers import GOLD, QUARANTINE, SILVER
 
 DAY = 86_400
 
@@ -136,19 +139,30 @@ def test_compaction_keeps_every_row_in_one_file_per_day(namespace, fragmented):
     assert compaction.compact(namespace) == ["2024-03-13", "2024-03-14"]
     assert_same_rows(fragmented.contents(), before)
     assert fragmented.files().count() == 2
+    for path in fragmented.read().inputFiles():
+        times = pq.ParquetFile(path.removeprefix("file:")).read()["trade_time"].to_pylist()
+        assert times == sorted(times)
     assert compaction.compact(namespace) == []
 
 
-def test_an_interrupted_compaction_leaves_the_old_files(namespace, fragmented):
-    before = set(fragmented.read().inputFiles())
-    with interrupted(SILVER, after_writing=False):
+@pytest.mark.parametrize("renames", range(4))
+def test_compaction_can_be_interrupted_at_any_rename(spark, namespace, fragmented, renames):
+    before = fragmented.contents().toArrow()
+    move_to, allowed = Folder.move_to, iter(range(renames))
+
+    def move_or_die(folder: Folder, target: Folder) -> None:
+        if next(allowed, None) is None:
+            raise OSError("interrupted for the test")
+        move_to(folder, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", move_or_die)
         compaction.compact(namespace)
-    assert set(fragmented.read().inputFiles()) == before
-    assert fragmented.read().count() == 9
+    assert_same_rows(Namespace(spark, namespace.name).table(SILVER).contents(), before)
 
 
 def test_a_rewrite_that_loses_a_row_is_not_published(namespace, fragmented, monkeypatch):
     monkeypatch.setattr(fragmented, "packed", lambda rows: rows.where("trade_id <> 'at2'"))
-    with pytest.raises(RuntimeError, match="differs"):
+    with pytest.raises(RuntimeError, match="rows differ"):
         compaction.compact(namespace)
     assert fragmented.read().count() == 9

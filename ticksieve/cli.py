@@ -17,10 +17,10 @@ from ticksieve.operators.quality import FINITE_NUMBERS, NOT_AHEAD
 from ticksieve.operators.trades import enrich
 from ticksieve.plans.directory import QUERIES
 from ticksieve.session import build_session
-from ticksieve.sources.layers import BRONZE, SILVER
-from ticksieve.sources.tables import Namespace
 from ticksieve.streaming import medallion
 from ticksieve.streaming.side_streams import SIDE_STREAMS, start_side_stream
+from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.layers import BRONZE, SILVER
 
 _EXTRA_RULES = {rule.name: rule for rule in (FINITE_NUMBERS, NOT_AHEAD)}
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ticksieve.operators.duplicates import missed_trades
 from ticksieve.operators.quality import TRADE_RULES, Rule, is_valid, keep_valid, quarantine
 from ticksieve.operators.trades import enrich, normalize
-from ticksieve.sources.layers import QUARANTINE, SILVER
 from ticksieve.sources.storage import materialize
-from ticksieve.sources.tables import Namespace
 from ticksieve.streaming.runner import require_idle
+from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.layers import QUARANTINE, SILVER
 
 
 def merge_backfill(

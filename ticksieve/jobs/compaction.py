@@ -1,31 +1,32 @@
 """Rewrite the many small files that appends leave in a table into few large ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ticksieve.functions.hashes import row_hash
 from ticksieve.session import overridden
-from ticksieve.sources.layers import SILVER
-from ticksieve.sources.storage import temporary_folder
-from ticksieve.sources.tables import Namespace, Table, TableSpec
 from ticksieve.streaming.runner import require_idle
+from ticksieve.tables.catalog import Namespace, TableSpec
+from ticksieve.tables.layers import SILVER
 
 SMALL_FILE_BYTES = 32 * 2**20
 
-# Measured on shuffled rows, of which Parquet needs a half to a third.
-_TASK_BYTES = 256 * 2**20
+# What a task writes into one file, measured on shuffled rows; Parquet needs about half of it.
+_TASK_BYTES = 128 * 2**20
 
 
 def compact(
     namespace: Namespace,
     spec: TableSpec = SILVER,
-    sort_by: tuple[str, ...] = ("crypto_pair", "trade_time"),
+    sort_by: Sequence[str] = ("crypto_pair", "trade_time"),
 ) -> list[str]:
     """Compact the partitions that have several small files, and return their names.
 
-    The new files are written aside and checked against the table before they replace anything,
-    so a failed or interrupted run leaves the table as it was. Sorting within the files lets a
-    reader of one pair skip the row groups of the others.
+    The new files are written aside and compared with the table before they replace anything, so
+    a failed or interrupted run leaves every row readable. Sorting within the files lets a reader
+    of one pair skip the pages of the others.
     """
     require_idle(namespace)
     table = namespace.table(spec)
@@ -34,25 +35,20 @@ def compact(
     partitions = sorted(row["partition"] for row in fragmented.collect())
     if not partitions:
         return []
-    rows = table.read(partitions)
-    partition = spec.partition.name
-    sizes = dict.fromkeys(
-        ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"),
-        _TASK_BYTES,
-    )
-    spark = namespace.spark
-    with temporary_folder(spark, "compaction") as aside, overridden(spark, sizes):
-        packed = table.packed(rows).sortWithinPartitions(partition, *sort_by)
-        packed.write.partitionBy(partition).parquet(f"{aside.path}/rows")
-        rewritten = spark.read.schema(rows.schema).parquet(f"{aside.path}/rows")
-        if _fingerprint(table, rewritten) != _fingerprint(table, rows):
-            raise RuntimeError(f"the rewrite in {aside.path} differs from {table.name}")
-        table.overwrite(rewritten)
+    rows, partition = table.read(partitions), spec.partition.name
+
+    def check(rewritten: DataFrame) -> None:
+        if _fingerprint(rewritten, partition) != _fingerprint(rows, partition):
+            raise RuntimeError(f"the rewritten rows differ from those of {table.name}")
+
+    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_BYTES}
+    with overridden(namespace.spark, task_size):
+        table.swap_in(table.packed(rows).sortWithinPartitions(partition, *sort_by), check)
     return partitions
 
 
-def _fingerprint(table: Table, rows: DataFrame) -> list[Row]:
+def _fingerprint(rows: DataFrame, partition: str) -> list[Row]:
     """Per partition, the number of rows and a checksum that doesn't depend on their order."""
-    partition = F.col(table.spec.partition.name).cast("string")
-    checksum = F.sum(row_hash(rows.schema))
-    return sorted(rows.groupBy(partition).agg(F.count("*"), checksum).collect())
+    checksum = F.sum(row_hash(rows.drop("rewritten_at").schema))
+    by_partition = rows.groupBy(F.col(partition).cast("string"))
+    return sorted(by_partition.agg(F.count("*"), checksum).collect())

@@ -24,10 +24,10 @@ from ticksieve.operators.quality import (
     keep_valid,
     quarantine,
 )
-from ticksieve.sources.layers import QUARANTINE, SILVER
 from ticksieve.sources.storage import materialize
-from ticksieve.sources.tables import Namespace
 from ticksieve.streaming.runner import require_idle
+from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.layers import QUARANTINE, SILVER
 
 
 def merge_into_silver(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ticksieve.operators.candles import pair_candles
 from ticksieve.operators.duplicates import deduplicate
 from ticksieve.operators.quality import MARKET_RULES, keep_valid
-from ticksieve.sources.tables import ByDate, Namespace, TableSpec
+from ticksieve.tables.catalog import ByDate, Namespace, TableSpec
 
 PAIR_CANDLES = TableSpec(
     name="pair_candles_1m",

@@ -10,12 +10,12 @@ from ticksieve.operators.candles import gold_candles
 from ticksieve.operators.joins import Lookup, stack
 from ticksieve.operators.quality import TRADE_RULES, Rule, keep_valid, quarantine, reconcile
 from ticksieve.operators.trades import enrich, normalize
-from ticksieve.sources.layers import BRONZE, GOLD, LAYERS, QUARANTINE, SILVER
-from ticksieve.sources.tables import Namespace
 from ticksieve.sources.wire import read_landed
 from ticksieve.streaming import medallion
 from ticksieve.streaming.medallion import Settings
 from ticksieve.streaming.runner import has_run, require_idle
+from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.layers import BRONZE, GOLD, LAYERS, QUARANTINE, SILVER
 
 
 def full_refresh(landing: str, namespace: Namespace, settings: Settings = Settings()) -> None:

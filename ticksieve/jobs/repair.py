@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ticksieve.functions.times import FIRST_MS, millis, shifted
 from ticksieve.operators.candles import GOLD_COLUMNS, PRICES, gold_candles
-from ticksieve.sources.layers import GOLD, SILVER
 from ticksieve.sources.storage import materialize
-from ticksieve.sources.tables import Namespace
 from ticksieve.streaming.medallion import Settings
 from ticksieve.streaming.runner import require_idle
+from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.layers import GOLD, SILVER
 
 
 def repair_gold(

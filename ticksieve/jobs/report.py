@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ticksieve.operators import charts
 from ticksieve.operators.joins import stack
-from ticksieve.sources.layers import QUARANTINE, SILVER
-from ticksieve.sources.tables import Namespace
+from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.layers import QUARANTINE, SILVER
 
 
 def write_report(namespace: Namespace) -> DataFrame:

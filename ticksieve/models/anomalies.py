@@ -1,6 +1,6 @@
 """Score minute candles by how unusual they are for their pair."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ticksieve.functions.times import DAY, MINUTE, period_no
@@ -19,40 +19,22 @@ _P90_DEVIATIONS = 1.2816
 # range at all, which mustn't make its every second trade an anomaly.
 _MIN_SPREAD = 0.75
 
+# A swing of which less than this share remains in the following closes was not a real move.
+_MIN_LASTING_SHARE = 0.1
 
-def score_candles(trades: DataFrame, threshold: float = 4.0, min_candles: int = 30) -> DataFrame:
-    """Every minute candle with a robust z-score of its move, range and volume.
+
+def score_candles(trades: DataFrame, threshold: float = 4.5, min_candles: int = 30) -> DataFrame:
+    """Every minute candle with a robust z-score for its move, its range and its volume.
 
     A pair's usual minute is the median and the 90th percentile of each measure's logarithm,
-    which the anomalies themselves don't shift. ``score`` is the greatest of the three z-scores,
-    and ``cause`` names it. A candle above ``threshold`` gets a ``finding``: ``feed fault`` if
-    its prices are far apart or far from the last close without the volume to explain it, and
-    otherwise ``market event``. Pairs with under ``min_candles`` have no usual minute and no score.
+    which the anomalies themselves don't shift. ``score`` is the length of the vector of the
+    z-scores above zero, and ``cause`` names the greatest. Pairs with under ``min_candles`` have
+    no usual minute and no score.
+
+    A candle above ``threshold`` gets a ``finding``: ``feed fault`` if its price swung wildly but
+    the market went on where it had been, and otherwise ``market event``.
     """
-    minute = period_no("candle_start", MINUTE)
-    linked = look_back(
-        candles(trades)
-        .select(*PAIR, "candle_start", "high", "low", "close", "volume_usd", "trade_count")
-        .withColumn(SLICE, period_no("candle_start", DAY)),
-        PAIR,
-        ["candle_start"],
-        lambda series: {
-            "last_close": F.lag("close").over(series),
-            "minutes": minute - F.lag(minute).over(series),
-        },
-    )
-    # A random walk covers distance with the root of time, so this makes quiet gaps comparable.
-    move = _basis_points("close", "last_close") / F.sqrt("minutes")
-    measured = materialize(
-        linked.select(
-            *PAIR,
-            "candle_start",
-            "trade_count",
-            move.alias("move_bps"),
-            _basis_points("high", "low").alias("range_bps"),
-            "volume_usd",
-        )
-    )
+    measured = materialize(_measure(trades))
     logs = {name: F.log1p(F.abs(column)) for name, column in _MEASURES.items()}
     usual = (
         measured.groupBy(*PAIR)
@@ -63,19 +45,65 @@ def score_candles(trades: DataFrame, threshold: float = 4.0, min_candles: int =
         .where(F.col("candles") >= min_candles)
     )
     scores = {f"{name}_score": _z_score(x, F.col(f"usual_{name}")) for name, x in logs.items()}
-    score = F.greatest(*scores)
-    cause = F.coalesce(*(F.when(F.col(f"{name}_score") == score, name) for name in _MEASURES))
-    unexplained = (cause != "volume") & (F.col("volume_score") < F.col("score") / 2)
-    finding = F.when(score > threshold, F.when(unexplained, "feed fault").otherwise("market event"))
+    length = F.sqrt(sum(F.greatest(name, F.lit(0.0)) ** 2 for name in scores))
+    cause = F.coalesce(
+        *(F.when(F.col(f"{name}_score") == F.greatest(*scores), name) for name in _MEASURES)
+    )
+    swung = F.greatest("move_score", "range_score") > threshold
+    is_fault = swung & (F.col("lasting_share") < _MIN_LASTING_SHARE)
+    finding = F.when(is_fault, "feed fault").otherwise("market event")
     return (
         measured.join(usual, list(PAIR), "left")
         .withColumns(scores)
-        .select(*measured.columns, *scores, score.alias("score"))
-        .withColumns({"cause": cause, "finding": finding})
+        .select(*measured.columns, *scores, F.when(F.isnotnull("candles"), length).alias("score"))
+        .withColumns({"cause": cause, "finding": F.when(F.col("score") > threshold, finding)})
+    )
+
+
+def _measure(trades: DataFrame) -> DataFrame:
+    """Each candle's move and range in basis points, and how much of its swing lasted.
+
+    The levels before and after a candle are medians of three closes. Its move is taken from the
+    last close or from the level before, whichever is nearer, so that neither a bad close nor a
+    real jump marks the next candle as well.
+    """
+    minute, day = period_no("candle_start", MINUTE), period_no("candle_start", DAY)
+
+    def level(series: WindowSpec) -> Column:
+        a, b, c = (F.lag("close", n).over(series) for n in (1, 2, 3))
+        return F.when(c.isNull(), a).otherwise(
+            F.greatest(F.least(a, b), F.least(a, c), F.least(b, c))
+        )
+
+    def before(series: WindowSpec) -> dict[str, Column]:
+        return {
+            "before": level(series),
+            "last_close": F.lag("close").over(series),
+            "minutes": minute - F.lag(minute).over(series),
+        }
+
+    columns = ("candle_start", "high", "low", "close", "volume_usd", "trade_count")
+    rows = candles(trades).select(*PAIR, *columns, (-minute).alias("backwards"))
+    rows = look_back(rows.withColumn(SLICE, day), PAIR, ["candle_start"], before, reach=3)
+    rows = look_back(
+        rows.withColumn(SLICE, -day), PAIR, ["backwards"], lambda s: {"after": level(s)}, reach=3
+    )
+    from_last, from_level = (_basis_points("close", base) for base in ("last_close", "before"))
+    move = F.when(F.abs(from_last) < F.abs(from_level), from_last).otherwise(from_level)
+    swing = _basis_points(F.greatest("high", "before"), F.least("low", "before"))
+    return rows.select(
+        *PAIR,
+        "candle_start",
+        "trade_count",
+        # A random walk covers distance with the root of time, which makes quiet gaps comparable.
+        (move / F.sqrt("minutes")).alias("move_bps"),
+        _basis_points("high", "low").alias("range_bps"),
+        "volume_usd",
+        F.try_divide(F.abs(_basis_points("after", "before")), swing).alias("lasting_share"),
     )
 
 
-def _basis_points(price: str, base: str) -> Column:
+def _basis_points(price: Column | str, base: Column | str) -> Column:
     return 10_000 * (F.ln(price) - F.ln(base))
 
 

@@ -7,16 +7,18 @@ works on *ticks*, a market's trades of one millisecond, which are nearly always
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticksieve.functions.times import HOUR, period_no
+from ticksieve.functions.times import HOUR, MINUTE, period_no
 from ticksieve.functions.trades import IDENTITY, MARKET, PAIR, side
 from ticksieve.operators.joins import Lookup
+from ticksieve.operators.ordered import SLICE, look_back
 from ticksieve.sources.storage import materialize
 
 _TICK = (*MARKET, "trade_time")
-_FEATURES = ("last_move", "last_change", "last_switch", "next_move_here", "next_move_elsewhere")
+_TICKS_BACK = 4
+_FEATURES = ("last_move", "last_change", "from_other_exchange", "next_here", "next_elsewhere")
 
 
 def predict_sides(trades: DataFrame, hold_out_every: int = 5) -> DataFrame:
@@ -43,28 +45,28 @@ def _ticks(trades: DataFrame, to_predict: Column) -> DataFrame:
         F.count_if(label == "sell").alias("sells"),
         F.bool_or(to_predict).alias("to_predict"),
     )
-    # An hour bounds the ticks of a task. Its first tick does without the move that led to it.
-    hour = Window.partitionBy(*PAIR, "hour").orderBy("trade_time", "exchange_id")
-    so_far = hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    price, exchange, last_move = F.col("price"), F.col("exchange_id"), F.col("last_move")
-    next_move = F.signum(F.lead(price).over(hour) - price)
-    stays = F.lead(exchange).over(hour) == exchange
+    order = ("trade_time", "exchange_id")
+    price, exchange = F.col("price"), F.col("exchange_id")
+
+    def moves_before(series: WindowSpec) -> dict[str, Column]:
+        steps = range(1, _TICKS_BACK + 1)
+        rises = [F.signum(price - F.lag(price, n).over(series)) for n in steps]
+        elsewhere = [F.lag(exchange, n).over(series) != exchange for n in steps]
+        return {
+            "last_move": rises[0],
+            "last_change": F.coalesce(*(F.when(rise != 0, rise) for rise in rises)),
+            "from_other_exchange": F.coalesce(*map(F.when, elsewhere, rises)),
+        }
+
+    # The next move matters less, so the last tick of a slice does without it.
+    in_slice = Window.partitionBy(*PAIR, SLICE).orderBy(*order)
+    next_move = F.signum(F.lead(price).over(in_slice) - price)
+    stays = F.lead(exchange).over(in_slice) == exchange
+    sliced = ticks.withColumn(SLICE, period_no("trade_time", 5 * MINUTE)).withColumns(
+        {"next_here": F.when(stays, next_move), "next_elsewhere": F.when(~stays, next_move)}
+    )
     return (
-        ticks.withColumn("hour", period_no("trade_time", HOUR))
-        .withColumns(
-            {
-                "last_move": F.signum(price - F.lag(price).over(hour)),
-                "switched": F.lag(exchange).over(hour) != exchange,
-                "next_move_here": F.when(stays, next_move),
-                "next_move_elsewhere": F.when(~stays, next_move),
-            }
-        )
-        .withColumns(
-            {
-                "last_change": F.last(F.when(last_move != 0, last_move), True).over(so_far),
-                "last_switch": F.last(F.when(F.col("switched"), last_move), True).over(so_far),
-            }
-        )
+        look_back(sliced, PAIR, order, moves_before, reach=_TICKS_BACK)
         .fillna(0.0, list(_FEATURES))
         .select(*_TICK, *_FEATURES, "buys", "sells", "to_predict")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticksieve.functions.numbers import is_finite
 from ticksieve.functions.times import MINUTE, period_no, utc_date
 from ticksieve.functions.trades import PAIR, TRADE_ORDER
+from ticksieve.operators.joins import Lookup
 from ticksieve.operators.ordered import number_rows, running_sums
 
 
@@ -99,7 +100,8 @@ def volume_by_price(trades: DataFrame, pairs: DataFrame) -> DataFrame:
     position = F.col("price") / band
     day = (*PAIR, "trade_date")
     levels = (
-        trades.join(bands, list(PAIR))
+        Lookup(bands, PAIR)
+        .join(trades)
         .where(position < 2.0**63)
         .withColumns({"trade_date": utc_date("trade_time"), "level_no": F.floor(position)})
         .groupBy(*day, "level_no")

@@ -109,12 +109,12 @@ def return_correlation(trades: DataFrame, pairs: DataFrame, min_hours: int = 12)
     listing, so no rows are joined to each other: each week's returns, at most 168 per listed
     pair, are reduced to co-moments with numpy, and the weeks are then combined.
     """
-    listed = trades.join(pairs.select(F.col("pair").alias(*PAIR)), list(PAIR), "left_semi")
     hour, price = F.col("hour"), F.col("median_price")
     hours = Window.partitionBy(*PAIR).orderBy(hour)
     log_return = F.when(F.lag(hour).over(hours) == hour - 1, F.ln(price / F.lag(price).over(hours)))
     returns = (
-        hourly_medians(listed)
+        hourly_medians(trades)
+        .join(pairs.select(F.col("pair").alias(*PAIR)), list(PAIR), "left_semi")
         .withColumn("hour", period_no("hour_start", HOUR))
         .select(*PAIR, hour, log_return.alias("log_return"))
         .dropna()

@@ -85,11 +85,14 @@ def quarantine(
 
 def with_listings(trades: DataFrame, exchanges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``exchange_listed`` and ``pair_listed``: true if listed, otherwise null."""
-    listed = F.lit(True)
-    listed_exchanges = exchanges.select("exchange_id", listed.alias("exchange_listed"))
-    listed_pairs = pairs.select(F.col("pair").alias("crypto_pair"), listed.alias("pair_listed"))
-    joined = trades.join(listed_exchanges, "exchange_id", "left")
-    return joined.join(listed_pairs, "crypto_pair", "left")
+    listings = (
+        (exchanges, F.col("exchange_id").try_cast("int"), "exchange_id", "exchange_listed"),
+        (pairs, F.col("pair"), "crypto_pair", "pair_listed"),
+    )
+    for listing, listed_key, key, flag in listings:
+        listed = listing.select(listed_key.alias(key), F.lit(True).alias(flag)).dropna()
+        trades = Lookup(listed, [key]).join(trades, "left")
+    return trades
 
 
 def rule_report(

@@ -9,8 +9,8 @@ from ticksieve.operators.quality import is_valid, quarantine
 from ticksieve.plans.inputs import all_messages, clean_trades, market_trades
 from ticksieve.sources.capture import Capture
 from ticksieve.sources.replay import replay_lines
-from ticksieve.sources.tables import Namespace
 from ticksieve.sources.wire import read_landed
+from ticksieve.tables.catalog import Namespace
 
 
 def analysis_report(spark: SparkSession, folder: str) -> DataFrame:

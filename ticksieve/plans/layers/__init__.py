@@ -11,13 +11,13 @@ from ticksieve.operators.quality import quarantine
 from ticksieve.operators.trades import ENRICHED_COLUMNS, MESSAGE_COLUMNS, normalize
 from ticksieve.plans.inputs import all_messages, clean_trades
 from ticksieve.sources.capture import Capture
-from ticksieve.sources.layers import BRONZE, GOLD, QUARANTINE, SILVER
 from ticksieve.sources.replay import replay_lines, replay_messages
 from ticksieve.sources.storage import materialize, scratch_folder
-from ticksieve.sources.tables import Namespace
 from ticksieve.sources.wire import WIRE_FIELDS, read_landed, stream_landed, stream_uploads
 from ticksieve.streaming import medallion
 from ticksieve.streaming.runner import AT_ONCE, follow
+from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.layers import BRONZE, GOLD, QUARANTINE, SILVER
 
 # A capture is a backlog: take all files that are there at once, and let no trade start out late.
 BACKLOG = medallion.Settings(max_files=None, watermark_start_ms=FIRST_MS)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ticksieve.operators.trades import normalize
 from ticksieve.sources.capture import Capture
 from ticksieve.sources.replay import replay_messages
-from ticksieve.sources.tables import Namespace
 from ticksieve.sources.wire import stream_uploads
 from ticksieve.streaming import bursts, live_candles
 from ticksieve.streaming.dedup import FIRST_COPIES
@@ -15,6 +14,7 @@ from ticksieve.streaming.runner import AT_ONCE, follow
 from ticksieve.streaming.side_streams import start_side_stream
 from ticksieve.streaming.sliding_vwap import SLIDING_VWAP
 from ticksieve.streaming.ticker import TICKER
+from ticksieve.tables.catalog import Namespace
 
 
 def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:

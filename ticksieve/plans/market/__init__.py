@@ -6,7 +6,7 @@ from ticksieve.jobs.derived import write_pair_candles
 from ticksieve.operators import candles, indicators, market, outliers, sketches
 from ticksieve.plans.inputs import all_messages, market_trades
 from ticksieve.sources.capture import Capture
-from ticksieve.sources.tables import Namespace
+from ticksieve.tables.catalog import Namespace
 
 
 def pair_candles_1m(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,9 @@ from ticksieve.operators import feed_health, quality, wire_audit
 from ticksieve.operators.trades import select_channel
 from ticksieve.plans.inputs import all_messages
 from ticksieve.sources.capture import Capture
-from ticksieve.sources.layers import QUARANTINE
-from ticksieve.sources.tables import Namespace
 from ticksieve.sources.wire import WIRE_FIELDS
+from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.layers import QUARANTINE
 
 STRICT_RULES = (
     *quality.TRADE_RULES,

@@ -12,8 +12,8 @@ from ticksieve.jobs.load import store_split
 from ticksieve.operators.duplicates import VERSION
 from ticksieve.plans.inputs import all_messages, clean_trades
 from ticksieve.sources.capture import Capture
-from ticksieve.sources.layers import SILVER
-from ticksieve.sources.tables import Namespace
+from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.layers import SILVER
 
 
 def quarantine_reprocess(spark: SparkSession, folder: str) -> DataFrame:

@@ -1 +1 @@
-"""Where rows come from and where they are kept: landed files, captures and tables."""
+"""Where rows come from: landed files, captures and replays, and the folders they lie in."""

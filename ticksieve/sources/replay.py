@@ -22,10 +22,15 @@ class Replay:
         return self._landing.path
 
     def land(self, up_to: int | None = None) -> str:
-        """Land the waiting uploads numbered ``up_to`` or lower, by default all of them."""
-        while self._pending and (up_to is None or self._pending[0] <= up_to):
-            name = f"upload={self._pending.pop(0)}"
-            (self._waiting / name).move_to(self._landing / name)
+        """Land the waiting uploads numbered ``up_to`` or lower, by default all, at one stroke."""
+        due = [upload for upload in self._pending if up_to is None or upload <= up_to]
+        if due:
+            name = f"through-{due[-1]}"
+            delivery = (self._waiting / name).create()
+            for upload in due:
+                (self._waiting / f"upload={upload}").move_to(delivery / f"upload={upload}")
+            delivery.move_to(self._landing / name)
+            del self._pending[: len(due)]
         return self.landing
 
     def steps(self, uploads: int = 1) -> Iterator[int]:

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.functions.times import DAY, SECOND, period_no, shifted
 from ticksieve.functions.trades import MARKET
-from ticksieve.sources.tables import ByDate, Namespace, TableSpec
 from ticksieve.streaming.runner import MicroBatch, newest_batch, start_stream
+from ticksieve.tables.catalog import ByDate, Namespace, TableSpec
 
 MAX_PAUSE = SECOND
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ticksieve.functions.trades import IDENTITY
 from ticksieve.operators.duplicates import VERSION
 from ticksieve.operators.joins import Lookup, join_null_safe
-from ticksieve.sources.tables import ByDate, Namespace, TableSpec
 from ticksieve.streaming.runner import MicroBatch, start_stream
+from ticksieve.tables.catalog import ByDate, Namespace, TableSpec
 
 FIRST_COPIES = TableSpec(
     name="trades_first_copies",

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ticksieve.functions.times import MINUTE, period_start
 from ticksieve.functions.trades import MARKET, TRADE_ORDER
 from ticksieve.operators.candles import PRICES, finished, merge_tallies, tally_trades
-from ticksieve.sources.tables import ByDate, Namespace, TableSpec
 from ticksieve.streaming.runner import MicroBatch, newest_batch, start_stream
+from ticksieve.tables.catalog import ByDate, Namespace, TableSpec
 
 _POSITION = "struct<trade_time: timestamp, trade_id: string, price: double>"
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ticksieve.functions.trades import MARKET, TRADE_ORDER
 from ticksieve.operators.joins import Lookup
 from ticksieve.operators.ordered import look_back, sliced_evenly
-from ticksieve.sources.tables import ByDate, ByNumber, Namespace, TableSpec
 from ticksieve.streaming.runner import MicroBatch, start_stream
+from ticksieve.tables.catalog import ByDate, ByNumber, Namespace, TableSpec
 
 PRICE_JUMPS = TableSpec(
     name="price_jumps",

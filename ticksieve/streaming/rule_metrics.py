@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.operators.quality import TRADE_RULES, Rule, rule_report
-from ticksieve.sources.tables import ByNumber, Namespace, TableSpec
 from ticksieve.streaming.runner import MicroBatch, start_stream
+from ticksieve.tables.catalog import ByNumber, Namespace, TableSpec
 
 RULE_METRICS = TableSpec(
     name="rule_metrics",

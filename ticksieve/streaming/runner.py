@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticksieve.functions.times import millis
 from ticksieve.session import overridden
 from ticksieve.sources.storage import Folder
-from ticksieve.sources.tables import Namespace, Table
+from ticksieve.tables.catalog import Namespace, Table
 
 # As an interval: start the next micro-batch as soon as the last one is done.
 AT_ONCE = timedelta(0)

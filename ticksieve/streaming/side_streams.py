@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.operators.quality import MARKET_RULES, TRADE_RULES, keep_valid
 from ticksieve.operators.trades import enrich
-from ticksieve.sources.tables import Namespace
 from ticksieve.streaming import (
     bursts,
     dedup,
@@ -17,6 +16,7 @@ from ticksieve.streaming import (
     sliding_vwap,
     ticker,
 )
+from ticksieve.tables.catalog import Namespace
 
 SIDE_STREAMS = {
     "dedup": (dedup.start, TRADE_RULES),

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.functions.times import MINUTE, millis, period_start
 from ticksieve.functions.trades import PAIR, turnover
-from ticksieve.sources.tables import ByDate, Namespace, Table, TableSpec
 from ticksieve.streaming.runner import MicroBatch, cached, newest_batch, start_stream
+from ticksieve.tables.catalog import ByDate, Namespace, Table, TableSpec
 
 WIDTH = 5 * MINUTE
 STEP = MINUTE

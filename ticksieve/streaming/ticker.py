@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.functions.trades import MARKET, TRADE_ORDER
-from ticksieve.sources.tables import ByNumber, Namespace, TableSpec
 from ticksieve.streaming.runner import MicroBatch, cached, start_stream
+from ticksieve.tables.catalog import ByNumber, Namespace, TableSpec
 
 TICKER = TableSpec(
     name="ticker",

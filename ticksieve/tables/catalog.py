@@ -1,16 +1,16 @@
 """Partitioned Parquet tables in Spark's catalog, shared by the streams and the batch jobs.
 
 Streams append through ``foreachBatch`` and not through Spark's file sink, because the sink's
-log would hide whatever a batch job later corrects or compacts in the same folder. Every change
-is an ``INSERT INTO`` or a dynamic ``INSERT OVERWRITE``, which Spark publishes only when all of
-its tasks have succeeded. A table must have one writer at a time.
+log would hide whatever a batch job later corrects or compacts in the same folder. Rows change
+by ``INSERT INTO`` or dynamic ``INSERT OVERWRITE``, which Spark publishes only when all of its
+tasks have succeeded. A table must have one writer at a time.
 """
 
 import re
 import secrets
 import time
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from urllib.parse import unquote
@@ -119,6 +119,8 @@ class Table:
         self.spec = spec
         self.name = f"{namespace.name}.{spec.name}"
         self._folder = (namespace.folder / spec.name).create()
+        self._swaps = namespace.folder / "_swaps" / spec.name
+        self._finish_swaps()
         optional = ", ".join(filter(None, [spec.optional, _BOOKKEEPING]))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name}"
@@ -204,7 +206,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, clear: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` belong in, and empty any others in ``clear``."""
-        stamp = F.timestamp_micros(F.lit(time.time_ns() // 1000))
+        stamp = _now()
         self._insert(rows.withColumn("rewritten_at", stamp), overwrite=True)
         if clear:
             stale = self.read(clear).where(~F.col("rewritten_at").eqNullSafe(stamp))
@@ -233,11 +235,33 @@ class Table:
         merged = self._conform(remaining).unionByName(untouched)
         self.overwrite(self.packed(merged), clear=() if delete is None else partitions)
 
+    def swap_in(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """Write rearranged ``rows`` of the table aside, ``check`` them, and then put them in place.
+
+        Each partition changes by two renames, and its old files are kept under ``_swaps``. If the
+        application dies between the two, the next one to open the table makes the second.
+        """
+        swap = self._swaps / uuid.uuid4().hex
+        new, old = swap / "new", (swap / "old").create()
+        stamped = rows.withColumn("rewritten_at", _now())
+        stamped.write.partitionBy(self.spec.partition.name).parquet(new.path)
+        check(self.spark.read.schema(stamped.schema).parquet(new.path))
+        for name in new.names():
+            (self._folder / name).move_to(old / name)
+            (new / name).move_to(self._folder / name)
+        self.spark.catalog.refreshTable(self.name)
+
     def packed(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled to make few files per partition; Spark splits the large partitions."""
         partition = self.spec.partition
         return rows.withColumn(partition.name, partition.value()).hint("rebalance", partition.name)
 
+    def _finish_swaps(self) -> None:
+        for swap in self._swaps.names():
+            new, old = (self._swaps / swap / side for side in ("new", "old"))
+            for name in set(new.names()).intersection(old.names()).difference(self._folder.names()):
+                (new / name).move_to(self._folder / name)
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         # Under the default attempt id, an append would also publish the finished tasks of an
         # earlier one whose application was killed.
@@ -259,5 +283,9 @@ class Table:
         return rows.selectExpr(*columns).withColumn(partition.name, partition.value())
 
 
+def _now() -> Column:
+    return F.timestamp_micros(F.lit(time.time_ns() // 1000))
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

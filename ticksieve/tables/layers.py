@@ -1,6 +1,6 @@
 """The four tables that trades pass through: bronze, silver, quarantine and gold."""
 
-from ticksieve.sources.tables import ByDate, TableSpec
+from ticksieve.tables.catalog import ByDate, TableSpec
 
 _ENRICHED = (
     "trade_id string, event_type string, crypto_pair string, price double, size double,"
