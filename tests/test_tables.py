@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.messages import rows_of
+from ticksieve.session import overridden
 from ticksieve.sources.storage import shared_root, temporary_folder
 from ticksieve.tables.catalog import ByDate, Namespace, TableSpec
 
@@ -38,6 +39,14 @@ def test_an_upsert_inserts_updates_and_deletes_and_leaves_other_days_alone(spark
     assert table.newest("at") == 2 * 86_400_000
 
 
+def test_a_replacement_survives_being_stored_in_milliseconds(spark, namespace):
+    table = namespace.table(NOTES)
+    with overridden(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MILLIS"}):
+        table.append(notes(spark, ("a", 0, 1), ("b", 1, 2)))
+        table.replace(notes(spark, ("c", 1, 3)))
+    assert stored(table) == [("c", 1, 3)]
+
+
 def test_a_table_is_found_again_after_the_catalog_is_lost(spark, tmp_path):
     table = Namespace(spark, "forgotten", str(tmp_path / "with space")).table(NOTES)
     table.append(notes(spark, ("a", 0, 1), ("b", 1, 2)))

@@ -135,6 +135,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _settings(options: argparse.Namespace) -> medallion.Settings:
     return medallion.Settings(
         max_files=options.max_files or None,
+        channel=options.channel,
         extra_rules=[_EXTRA_RULES[name] for name in options.rule],
         watermark_delay=timedelta(seconds=options.watermark),
     )
@@ -144,39 +145,45 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ticksieve", description="Jobs on a crypto trade feed.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--rows", type=int, default=30, help="rows of the result to print")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("namespace", help="database that holds the tables")
+    tables.add_argument("--location", help="folder of the database, if not the catalog's")
+    # Every job that validates rows or closes candles must be given the same settings.
+    settings = argparse.ArgumentParser(add_help=False, parents=[tables])
+    settings.add_argument("--max-files", type=int, default=1, help="per micro-batch; 0 for all")
+    settings.add_argument("--channel", help="take only this subscription, such as XT.X:BTC-USD")
+    settings.add_argument("--watermark", type=float, default=120, help="its delay in seconds")
+    settings.add_argument(
+        "--rule", action="append", default=[], choices=_EXTRA_RULES, help="check this rule too"
+    )
+    files = argparse.ArgumentParser(add_help=False, parents=[settings])
+    files.add_argument("landing", help="folder in which the JSON-lines files land")
 
-    def add(name: str, job: Job, uses_settings: bool = False) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+    def add(name: str, job: Job, shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(
+            name, parents=[shared], help=job.__doc__, description=job.__doc__
+        )
         command.set_defaults(job=job)
-        command.add_argument("namespace", help="database that holds the tables")
-        command.add_argument("--location", help="folder of the database, if not the catalog's")
-        if uses_settings:
-            command.add_argument(
-                "--max-files", type=int, default=1, help="files per micro-batch; 0 for all"
-            )
-            command.add_argument("--watermark", type=float, default=120, help="delay in seconds")
-            command.add_argument(
-                "--rule", action="append", default=[], choices=_EXTRA_RULES, help="add a rule"
-            )
         return command
 
-    for name, job in (("run", run), ("watch", watch), ("refresh", refresh)):
-        command = add(name, job, uses_settings=True)
-        command.add_argument("landing", help="folder in which the JSON-lines files land")
-        if job is watch:
-            command.add_argument("--every", type=float, default=10, help="seconds between batches")
-    add("summary", summary)
-    add("reconcile", reconcile)
-    add("report", report)
-    add("correct", correct, uses_settings=True).add_argument("notices", help="Parquet path")
-    add("backfill", backfill, uses_settings=True).add_argument("messages", help="Parquet path")
-    add("repair", repair, uses_settings=True).add_argument("--days", nargs="+", metavar="DATE")
-    add("compact", compact_silver)
-    add("pair-candles", pair_candles)
-    add("restate", restate).add_argument("notices", help="Parquet path")
-    add("unique-trades", unique_trades)
-    command = add("stream", side_stream)
+    add("run", run, files)
+    add("watch", watch, files).add_argument(
+        "--every", type=float, default=10, help="seconds between micro-batches"
+    )
+    add("refresh", refresh, files)
+    add("summary", summary, tables)
+    add("reconcile", reconcile, tables)
+    add("report", report, tables)
+    add("correct", correct, settings).add_argument("notices", help="Parquet file or folder")
+    add("backfill", backfill, settings).add_argument("messages", help="Parquet file or folder")
+    add("repair", repair, settings).add_argument("--days", nargs="+", metavar="YYYY-MM-DD")
+    add("compact", compact_silver, tables)
+    add("pair-candles", pair_candles, tables)
+    add("restate", restate, tables).add_argument("notices", help="Parquet file or folder")
+    add("unique-trades", unique_trades, tables)
+    command = add("stream", side_stream, tables)
     command.add_argument("name", choices=SIDE_STREAMS)
     command.add_argument("--every", type=float, help="keep running, with seconds between batches")
 

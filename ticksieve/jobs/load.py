@@ -24,7 +24,7 @@ def full_refresh(landing: str, namespace: Namespace, settings: Settings = Settin
     Where the streaming job has run, it first catches up, and only the files that it has read
     are taken. So it can resume afterwards without bringing any of them a second time.
     """
-    messages = read_landed(namespace.spark, landing)
+    messages = settings.subscribed(read_landed(namespace.spark, landing))
     if has_run(namespace, "bronze"):
         medallion.run_available(landing, namespace, replace(settings, max_files=None))
         streamed = namespace.table(BRONZE).read().select("source_file").distinct()

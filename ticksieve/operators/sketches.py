@@ -78,25 +78,29 @@ def frequent_sizes(trades: DataFrame, one_in: int = 100, min_trades: int = 200)
 def sample_per_exchange(trades: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
     """A uniform sample of ``size`` trades per exchange, each with the ``weight`` it stands for.
 
-    Every trade draws an exponential variate from a hash of its contents, and the lowest draws
-    win, so the sample doesn't depend on the order or the partitioning of the input. Copies of a
-    trade must draw independently: the lowest of ``n`` draws are generated directly, as sums of
-    spacings (Renyi, 1953), which takes at most ``size`` steps however many copies there are.
+    Every trade draws a number from a hash of its contents, and the lowest draws win, so the
+    sample doesn't depend on the order or the partitioning of the input. Copies of a trade draw
+    independently. Of more than ``size`` copies, only the lowest ``size`` draws can matter: they
+    are uniform below the next lowest, which is a sum of exponential spacings (Renyi, 1953).
     """
     details = ("exchange_id", *PAIR, "trade_id", "trade_time", "price", "size")
-    copies, copy_no = F.col("copies"), F.col("copy_no")
+    copies = F.col("copies")
 
-    def spacing(number: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("contents", number), 11)
-        return -F.ln((bits + 0.5) / 2.0**53) / (copies - number + 1)
+    def uniform(number: Column) -> Column:
+        return (F.shiftrightunsigned(F.xxhash64("contents", number), 12) + 0.5) / 2.0**52
 
-    summed = F.aggregate(F.sequence(F.lit(1), copy_no), F.lit(0.0), lambda s, n: s + spacing(n))
+    spacings = F.aggregate(
+        F.sequence(F.lit(0), F.lit(size)),
+        F.lit(0.0),
+        lambda total, n: total - F.ln(uniform(-n)) / (copies - n),
+    )
     draws = (
         trades.groupBy(*details)
         .agg(F.count("*").alias("copies"))
         .withColumn("contents", F.xxhash64(F.lit(seed), *details))
+        .withColumn("ceiling", F.when(copies > size, -F.expm1(-spacings)).otherwise(1.0))
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .select(*details, F.when(copy_no == 1, spacing(copy_no)).otherwise(summed).alias("draw"))
+        .select(*details, (F.col("ceiling") * uniform(F.col("copy_no"))).alias("draw"))
     )
     chosen = top_rows(draws, ["exchange_id"], ["draw", *details[1:]], size, "place")
     weights = trades.groupBy("exchange_id").agg(

@@ -1,7 +1,7 @@
 """Start streams whose micro-batches are written to the tables of a namespace exactly once."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.functions.times import millis
+from ticksieve.operators.joins import shuffle_partitions
 from ticksieve.session import overridden
 from ticksieve.sources.storage import Folder
 from ticksieve.tables.catalog import Namespace, Table
@@ -82,13 +83,11 @@ def start_stream(
     tables: Sequence[Table],
     interval: timedelta | None = None,
     output_mode: str = "append",
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start or resume the stream ``name``, which passes each micro-batch to ``write``.
 
     With an ``interval`` it runs until stopped; without, it ends when it has caught up. A stream
     that starts from nothing refuses ``tables`` that hold rows, as it would write them again.
-    ``state_partitions`` is fixed by the first run of a stateful stream.
     """
     progress = _progress_folder(namespace) / name
     begun, finished = _last_batches(progress)
@@ -112,13 +111,21 @@ def start_stream(
     else:
         writer = writer.trigger(processingTime=f"{millis(interval)} milliseconds")
     # The stream keeps a copy of the settings that it starts under.
-    settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = state_partitions
-    with overridden(namespace.spark, settings):
+    small_caches = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with overridden(namespace.spark, small_caches):
         return writer.start()
 
 
+def small_state(rows: DataFrame) -> AbstractContextManager[None]:
+    """Start a stream within this block if it aggregates ``rows`` into a few thousand groups.
+
+    Every state partition writes files in every micro-batch, and Spark can't merge them later. So
+    such a stream gets a small fraction of the session's shuffle partitions.
+    """
+    partitions = max(2, shuffle_partitions(rows) // 64)
+    return overridden(rows.sparkSession, {"spark.sql.shuffle.partitions": partitions})
+
+
 def follow(queries: Sequence[StreamingQuery], arrivals: Iterable[object]) -> None:
     """Let running streams catch up, in order, after each of ``arrivals``; then stop them."""
     try:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.functions.trades import MARKET, TRADE_ORDER
-from ticksieve.streaming.runner import MicroBatch, cached, start_stream
+from ticksieve.streaming.runner import MicroBatch, cached, small_state, start_stream
 from ticksieve.tables.catalog import ByNumber, Namespace, TableSpec
 
 TICKER = TableSpec(
@@ -24,10 +24,7 @@ TICKER = TableSpec(
 
 
 def start(
-    trades: DataFrame,
-    namespace: Namespace,
-    interval: timedelta | None = None,
-    state_partitions: int = 2,
+    trades: DataFrame, namespace: Namespace, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Upsert the markets that each micro-batch changes.
 
@@ -46,6 +43,5 @@ def start(
         with cached(batch.stamped(batch.rows)) as changed:
             table.upsert(changed, MARKET)
 
-    return start_stream(
-        namespace, "ticker", latest, write, [table], interval, "update", state_partitions
-    )
+    with small_state(latest):
+        return start_stream(namespace, "ticker", latest, write, [table], interval, "update")

@@ -125,8 +125,7 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name}"
             f" ({spec.columns}, {optional}, {spec.partition.name} {spec.partition.kind})"
-            " USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
-            f" PARTITIONED BY ({spec.partition.name}) COMMENT {_quoted(spec.comment)}"
+            f" USING parquet PARTITIONED BY ({spec.partition.name}) COMMENT {_quoted(spec.comment)}"
             f" LOCATION {_quoted(self._folder.path)}"
             f" TBLPROPERTIES ('quality' = {_quoted(spec.quality)})"
         )
@@ -151,11 +150,11 @@ class Table:
         """A stream of appended rows. Rewrites make new files too, but those hold nothing new."""
         return self.spark.readStream.table(self.name).where(F.col("rewritten_at").isNull())
 
-    def newest(self, time: str, among: Column | None = None) -> int | None:
-        """The greatest ``time``, in epoch milliseconds, of a table partitioned by its date."""
+    def newest(self, column: str, among: Column | None = None) -> int | None:
+        """The greatest time in ``column``, in epoch milliseconds; it must rise with the date."""
         for partition in reversed(self.partitions()):
             rows = self.read([partition]).where(F.lit(True) if among is None else among)
-            newest = rows.agg(F.unix_millis(F.max(time))).first()[0]
+            newest = rows.agg(F.unix_millis(F.max(column))).first()[0]
             if newest is not None:
                 return newest
         return None
@@ -202,6 +201,7 @@ class Table:
         return materialize(rows.select(columns).exceptAll(stored.select(columns)))
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows``; streams that read the table will see them as new."""
         self._insert(rows.drop("rewritten_at"), overwrite=False)
 
     def overwrite(self, rows: DataFrame, clear: Collection[str] = ()) -> None:
@@ -246,10 +246,13 @@ class Table:
         stamped = rows.withColumn("rewritten_at", _now())
         stamped.write.partitionBy(self.spec.partition.name).parquet(new.path)
         check(self.spark.read.schema(stamped.schema).parquet(new.path))
-        for name in new.names():
-            (self._folder / name).move_to(old / name)
-            (new / name).move_to(self._folder / name)
-        self.spark.catalog.refreshTable(self.name)
+        try:
+            for name in new.names():
+                (self._folder / name).move_to(old / name)
+                (new / name).move_to(self._folder / name)
+        finally:
+            self._finish_swaps()
+            self.spark.catalog.refreshTable(self.name)
 
     def packed(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled to make few files per partition; Spark splits the large partitions."""
@@ -263,10 +266,13 @@ class Table:
                 (new / name).move_to(self._folder / name)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        # Under the default attempt id, an append would also publish the finished tasks of an
-        # earlier one whose application was killed.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        with overridden(rows.sparkSession, attempt):
+        settings = {
+            "spark.sql.sources.partitionOverwriteMode": "dynamic",
+            # Under the default attempt id, an append would also publish the finished tasks of an
+            # earlier one whose application was killed.
+            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+        }
+        with overridden(rows.sparkSession, settings):
             self._conform(rows).write.insertInto(self.name, overwrite)
         # A stream writes through a session of its own, and the caller's caches file listings.
         self.spark.catalog.refreshTable(self.name)
@@ -284,7 +290,8 @@ class Table:
 
 
 def _now() -> Column:
-    return F.timestamp_micros(F.lit(time.time_ns() // 1000))
+    """The time in whole milliseconds, which every Parquet timestamp type stores unchanged."""
+    return F.timestamp_millis(F.lit(time.time_ns() // 10**6))
 
 
 def _quoted(text: str) -> str:
