@@ -61,6 +61,17 @@ def test_resuming_and_replaying_change_nothing(spark, odd_folder, namespace, nam
     assert_same_rows(RESULTS[name](namespace), duckdb_rows(odd_folder, expected_sql(query)))
 
 
+def test_price_jumps_are_the_same_when_markets_are_sliced(
+    spark, odd_folder, namespace, many_slices, monkeypatch
+):
+    monkeypatch.setattr(price_jumps, "MAX_TRADES_PER_TASK", 10)
+    with replay_messages(Capture(spark, odd_folder).messages()) as replay:
+        for _ in replay.steps(uploads=2):
+            catch_up("price_jumps", replay.landing, namespace)
+    expected = duckdb_rows(odd_folder, expected_sql("stream_price_jumps"))
+    assert_same_rows(RESULTS["price_jumps"](namespace), expected)
+
+
 def test_a_late_trade_joins_two_bursts_across_midnight(spark, namespace):
     midnight = 8 * 3_600
     times = [midnight + offset for offset in (*range(-6, -1), *range(0, 5))]

@@ -35,6 +35,9 @@ LAST_PRICES = TableSpec(
 # A market's trades in one upload. What the state remembers is the one group that isn't new.
 _GROUP = (*MARKET, "is_new", "batch_no")
 
+# Up to this size a group is sorted whole, which spares a live micro-batch three shuffles.
+MAX_TRADES_PER_TASK = 50_000
+
 
 def start(
     trades: DataFrame,
@@ -51,23 +54,20 @@ def start(
     """
     alerts, state = namespace.table(PRICE_JUMPS), namespace.table(LAST_PRICES)
     ratio = F.col("price") / F.col("previous_price")
+    is_jump = ~ratio.between(low_ratio, high_ratio)
     is_stale = F.coalesce(F.col("trade_time") < F.col("time_before"), F.lit(False))
 
-    def previous(series: WindowSpec) -> dict[str, Column]:
-        return {"previous_price": F.coalesce(F.lag("price").over(series), "price_before")}
-
     def write(batch: MicroBatch) -> None:
         new = batch.rows.withColumn("is_new", F.lit(True))
         groups = Lookup(_group_ends(new, state.read([str((batch.number - 1) % 2)])), _GROUP)
         current = groups.join(new).where(~is_stale).select(*_GROUP, *TRADE_ORDER, "price_before")
-        # A trade that follows its own copy is no jump, so copies can go before the shuffle.
-        jumps = look_back(
-            sliced_evenly(current.distinct(), _GROUP, TRADE_ORDER, unique=True),
-            _GROUP,
-            TRADE_ORDER,
-            previous,
-            keep=~ratio.between(low_ratio, high_ratio),
-        )
+        if groups.table.where(F.col("trades") > MAX_TRADES_PER_TASK).isEmpty():
+            whole_group = Window.partitionBy(*_GROUP).orderBy(*TRADE_ORDER)
+            jumps = current.withColumns(_previous(whole_group)).where(is_jump)
+        else:
+            # A trade that follows its own copy is no jump, so copies can go before the slicing.
+            sliced = sliced_evenly(current.distinct(), _GROUP, TRADE_ORDER, unique=True)
+            jumps = look_back(sliced, _GROUP, TRADE_ORDER, _previous, keep=is_jump)
         batch.append(alerts, jumps.withColumn("price_ratio", ratio))
         after = {"time_after": "trade_time", "price_after": "price"}
         state.overwrite(batch.stamped(groups.table.where("is_last").withColumnsRenamed(after)))
@@ -76,12 +76,16 @@ def start(
     return start_stream(namespace, "price_jumps", rows, write, [alerts, state], interval)
 
 
+def _previous(series: WindowSpec) -> dict[str, Column]:
+    return {"previous_price": F.coalesce(F.lag("price").over(series), "price_before")}
+
+
 def _group_ends(new: DataFrame, remembered: DataFrame) -> DataFrame:
-    """For each group, the time and price of its market's newest trade before and after it."""
+    """Each group's size, and the time and price of its market's newest trade before and after."""
     ends = (
         new.groupBy(*_GROUP)
-        .agg(F.max(F.struct(*TRADE_ORDER)).alias("last"))
-        .select(*_GROUP, "last.trade_time", "last.price")
+        .agg(F.max(F.struct(*TRADE_ORDER)).alias("last"), F.count("*").alias("trades"))
+        .select(*_GROUP, "trades", "last.trade_time", "last.price")
         .unionByName(
             remembered.select(*MARKET, "trade_time", "price", F.lit(False).alias("is_new")),
             allowMissingColumns=True,
@@ -93,6 +97,7 @@ def _group_ends(new: DataFrame, remembered: DataFrame) -> DataFrame:
     after = newest.over(groups.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return ends.select(
         *_GROUP,
+        "trades",
         before["trade_time"].alias("time_before"),
         before["price"].alias("price_before"),
         after["trade_time"].alias("time_after"),
