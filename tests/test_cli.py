@@ -20,8 +20,10 @@ def test_a_day_of_operations(spark, tmp_path, capsys):
     run("reconcile")
     run("correct", notices)
     run("backfill", backfill)
+    run("backfill", backfill, "--notices", notices)
     for command in ("repair", "compact", "pair-candles", "unique-trades", "report", "summary"):
         run(command)
+    run("upkeep", notices, backfill)
 
     assert "compacted: 2024-03-13" in capsys.readouterr().out
     gold = spark.table("desk.candles_1m")

@@ -11,6 +11,7 @@ from ticksieve.jobs.derived import PAIR_CANDLES, write_pair_candles
 from ticksieve.jobs.load import store_split
 from ticksieve.jobs.repair import repair_gold
 from ticksieve.jobs.report import write_report
+from ticksieve.jobs.upkeep import bring_up_to_date
 from ticksieve.sources.storage import Folder
 from ticksieve.tables.catalog import Namespace
 from ticksieve.tables.layers import GOLD, QUARANTINE, SILVER
@@ -88,6 +89,36 @@ def test_the_same_backfill_adds_nothing_a_second_time(spark, namespace):
     assert quarantined(namespace) == [("at1", "Invalid size"), ("at3", "Invalid price")]
 
 
+def test_corrections_after_a_backfill_double_no_trade(spark, namespace):
+    live = [message(0, p=None), message(1), message(3, p=None)]
+    fetched = [message(0), *(message(n, p=None) for n in (1, 2, 2, 3))]
+    store_split(enriched(spark, live), namespace)
+    merge_backfill(frame(spark, fetched).drop("batch_no"), namespace)
+    notices = frame(spark, [notice(n, f"at{n}", new_p=7.0) for n in range(4)], NOTICES)
+    for _ in range(2):
+        merge_into_silver(notices, namespace)
+        reprocess_quarantine(notices, namespace)
+        assert silver(namespace) == [(f"at{n}", n, 7.0, 1.0) for n in range(4)]
+        assert quarantined(namespace) == []
+
+
+def test_upkeep_brings_no_cancelled_trade_back_however_often_it_runs(spark, namespace):
+    live = [message(0), message(1), message(2, p=None), message(500)]
+    store_split(enriched(spark, live), namespace)
+    fetched = [*map(message, range(5)), message(5, p=None), message(6, s=None)]
+    backfill = frame(spark, fetched).drop("batch_no")
+    changes = [notice(n, f"at{n}", "cancel") for n in (0, 3)] + [notice(1, "at1", new_s=-1.0)]
+    changes += [notice(n, f"at{n}", new_p=7.0) for n in (2, 4, 5, 6)]
+    notices = frame(spark, changes, NOTICES)
+    with interrupted(SILVER, skip=2):
+        bring_up_to_date(notices, backfill, namespace)
+    for repaired in ([(0, "insert")], []):
+        repairs = bring_up_to_date(notices, backfill, namespace)
+        assert rows_of(repairs, seconds("candle_start"), "upsert_kind") == repaired
+        assert [row[1:3] for row in silver(namespace)] == [(2, 7), (4, 7), (5, 7), (500, 100)]
+        assert quarantined(namespace) == [("at1", "Invalid size")] * 2 + [("at6", "Invalid size")]
+
+
 def test_restated_candles_are_upserted_and_emptied_ones_deleted(spark, namespace):
     messages = enriched(spark, [message(0), message(60), message(DAY), message(120, p=None)])
     write_pair_candles(messages, namespace)

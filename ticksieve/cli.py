@@ -13,6 +13,7 @@ from ticksieve.jobs.backfill import merge_backfill
 from ticksieve.jobs.compaction import compact
 from ticksieve.jobs.repair import repair_gold
 from ticksieve.jobs.report import write_report
+from ticksieve.jobs.upkeep import bring_up_to_date
 from ticksieve.operators.quality import FINITE_NUMBERS, NOT_AHEAD
 from ticksieve.operators.trades import enrich
 from ticksieve.plans.directory import QUERIES
@@ -74,8 +75,9 @@ def correct(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
 
 def backfill(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
     """Insert the trades of a backfill that silver lacks."""
-    messages = namespace.spark.read.parquet(options.messages)
-    return merge_backfill(messages, namespace, _settings(options).rules).groupBy().count()
+    messages, rules = namespace.spark.read.parquet(options.messages), _settings(options).rules
+    notices = namespace.spark.read.parquet(options.notices) if options.notices else None
+    return merge_backfill(messages, namespace, rules, notices).groupBy().count()
 
 
 def repair(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
@@ -83,6 +85,13 @@ def repair(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
     return repair_gold(namespace, _settings(options), options.days).groupBy("upsert_kind").count()
 
 
+def upkeep(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
+    """Merge corrections and a backfill, then repair gold."""
+    notices, messages = map(namespace.spark.read.parquet, (options.notices, options.messages))
+    repairs = bring_up_to_date(notices, messages, namespace, _settings(options), options.days)
+    return repairs.groupBy("upsert_kind").count()
+
+
 def compact_silver(namespace: Namespace, options: argparse.Namespace) -> None:
     """Rewrite the days of silver that consist of small files."""
     print("compacted:", ", ".join(compact(namespace)) or "nothing")
@@ -177,8 +186,14 @@ def _parser() -> argparse.ArgumentParser:
     add("reconcile", reconcile, tables)
     add("report", report, tables)
     add("correct", correct, settings).add_argument("notices", help="Parquet file or folder")
-    add("backfill", backfill, settings).add_argument("messages", help="Parquet file or folder")
+    command = add("backfill", backfill, settings)
+    command.add_argument("messages", help="Parquet file or folder")
+    command.add_argument("--notices", help="the corrections merged so far, as Parquet")
     add("repair", repair, settings).add_argument("--days", nargs="+", metavar="YYYY-MM-DD")
+    command = add("upkeep", upkeep, settings)
+    command.add_argument("notices", help="all corrections so far, as Parquet")
+    command.add_argument("messages", help="the backfill, as Parquet")
+    command.add_argument("--days", nargs="+", metavar="YYYY-MM-DD", help="repair only these")
     add("compact", compact_silver, tables)
     add("pair-candles", pair_candles, tables)
     add("restate", restate, tables).add_argument("notices", help="Parquet file or folder")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticksieve.operators.corrections import corrected
 from ticksieve.operators.duplicates import missed_trades
 from ticksieve.operators.quality import TRADE_RULES, Rule, is_valid, keep_valid, quarantine
 from ticksieve.operators.trades import enrich, normalize
@@ -15,18 +16,24 @@ from ticksieve.tables.layers import QUARANTINE, SILVER
 
 
 def merge_backfill(
-    messages: DataFrame, namespace: Namespace, rules: Sequence[Rule] = TRADE_RULES
+    messages: DataFrame,
+    namespace: Namespace,
+    rules: Sequence[Rule] = TRADE_RULES,
+    notices: DataFrame | None = None,
 ) -> DataFrame:
     """Append to silver the valid backfilled trades that it lacks, and return them.
 
     Failures go to quarantine. Both tables are only appended to, and the same backfill adds
-    nothing to either a second time.
+    nothing to either a second time. If corrections have been merged, pass their ``notices``: a
+    cancelled trade is missing from silver too, and would otherwise come back.
     """
     require_idle(namespace)
     silver, quarantined = namespace.table(SILVER), namespace.table(QUARANTINE)
     stamps = dict.fromkeys(("ingest_time", "enriched_at"), F.current_timestamp())
     # Stamped only at the end, so that the failures of an earlier run are recognised.
     unstamped = enrich(normalize(messages)).drop(*stamps).withColumn("backfilled", F.lit(True))
+    if notices is not None:
+        unstamped = corrected(unstamped, notices)
 
     failures = quarantined.missing(unstamped.where(~is_valid(rules)), F.col("backfilled"))
     quarantined.append(quarantine(failures.withColumns(stamps), rules))

@@ -15,6 +15,7 @@ from ticksieve.functions.trades import IDENTITY, PAIR
 from ticksieve.jobs.derived import PAIR_CANDLES
 from ticksieve.operators.candles import PRICES, pair_candles
 from ticksieve.operators.corrections import AMEND, AMENDABLE, CANCEL, amend, latest_notices
+from ticksieve.operators.duplicates import missed_trades
 from ticksieve.operators.joins import Lookup
 from ticksieve.operators.quality import (
     MARKET_RULES,
@@ -65,7 +66,8 @@ def reprocess_quarantine(
 
     Returns every row that was in quarantine, with its ``outcome``: ``no_correction``,
     ``cancelled``, ``recovered`` or ``still_bad``. All but the recovered stay quarantined, the
-    still bad ones with their new values and reason.
+    still bad ones with their new values and reason. A recovered row is not added if that would
+    double a backfilled trade.
     """
     require_idle(namespace)
     silver, quarantined = namespace.table(SILVER), namespace.table(QUARANTINE)
@@ -81,7 +83,8 @@ def reprocess_quarantine(
         )
     )
     is_recovered = outcome == "recovered"
-    silver.append(silver.missing(retried.where(is_recovered), F.col("correction_id").isNotNull()))
+    recovered = _not_doubled_by_backfill(retried.where(is_recovered), silver.read())
+    silver.append(silver.missing(recovered, among=F.col("correction_id").isNotNull()))
 
     days = quarantined.partitions_of(retried.where(kind == AMEND))
     affected = retried.where(quarantined.holds(days))
@@ -137,3 +140,16 @@ def restate_candles(enriched: DataFrame, notices: DataFrame, namespace: Namespac
     )
     table.upsert(restated, keys, delete=F.col("trade_count") == 0)
     return restated.select(*keys, "old_trade_count", "trade_count", *PRICES, "volume")
+
+
+def _not_doubled_by_backfill(recovered: DataFrame, silver: DataFrame) -> DataFrame:
+    """A backfilled row stands in for a missed trade, so it must stay the trade's only row."""
+    is_backfilled = F.col("backfilled")
+    stand_ins, fetched = silver.where(is_backfilled), recovered.where(is_backfilled)
+    if stand_ins.isEmpty() and fetched.isEmpty():
+        return recovered
+    live = Lookup(stand_ins.select(*IDENTITY), IDENTITY).join(
+        recovered.where(is_backfilled.isNull()), "left_anti"
+    )
+    known = silver.select(*IDENTITY).union(live.select(*IDENTITY))
+    return materialize(live.unionByName(missed_trades(fetched, known)))

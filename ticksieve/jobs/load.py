@@ -30,9 +30,7 @@ def full_refresh(landing: str, namespace: Namespace, settings: Settings = Settin
         streamed = namespace.table(BRONZE).read().select("source_file").distinct()
         messages = Lookup(streamed, ["source_file"]).join(messages, "left_semi")
     load_messages(messages, namespace, settings.rules)
-    silver = namespace.table(SILVER).read()
-    gold = namespace.table(GOLD)
-    gold.replace(gold.packed(gold_candles(silver, settings.candle_width)))
+    rebuild_gold(namespace, settings)
 
 
 def load_messages(
@@ -54,6 +52,13 @@ def store_split(
     namespace.table(QUARANTINE).replace(quarantine(enriched, rules))
 
 
+def rebuild_gold(namespace: Namespace, settings: Settings = Settings()) -> None:
+    """Replace gold by the candles of all of silver, open minutes included."""
+    require_idle(namespace)
+    silver, gold = namespace.table(SILVER), namespace.table(GOLD)
+    gold.replace(gold.packed(gold_candles(silver.read(), settings.candle_width)))
+
+
 def reconcile_layers(namespace: Namespace) -> DataFrame:
     """Compare the stored bronze with the stored silver and quarantine, upload by upload."""
     return reconcile(*(namespace.table(spec).read() for spec in (BRONZE, SILVER, QUARANTINE)))

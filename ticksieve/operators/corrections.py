@@ -41,6 +41,13 @@ def latest_notices(notices: DataFrame) -> Lookup:
     return Lookup(latest.select(*IDENTITY, "notice.*").drop("issued_at"), IDENTITY)
 
 
+def corrected(trades: DataFrame, notices: DataFrame) -> DataFrame:
+    """``trades`` as the notices leave them: the cancelled are gone and the amended changed."""
+    noticed = latest_notices(notices).join(trades, "left")
+    standing = noticed.where(~F.col("notice_kind").eqNullSafe(CANCEL))
+    return amend(standing).drop("notice_id", "notice_kind")
+
+
 def amend(noticed: DataFrame) -> DataFrame:
     """Give the trades that are joined to an amendment its non-null values.
 

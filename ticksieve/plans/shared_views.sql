@@ -77,7 +77,7 @@ WITH documents AS (
 ), notices AS (
     SELECT * FROM trade_corrections WHERE kind IN ('amend', 'cancel')
     QUALIFY row_number() OVER (PARTITION BY x, pair, i ORDER BY issued_at DESC, correction_id DESC) = 1
-), corrected AS (
+), all_corrected AS NOT MATERIALIZED (
     SELECT
         m.*, n.correction_id, n.kind,
         coalesce(if(kind = 'amend', new_ev, NULL), ev) AS ev2, coalesce(if(kind = 'amend', new_p, NULL), p) AS p2,
@@ -86,5 +86,7 @@ WITH documents AS (
         coalesce(ev2 = 'XT' AND p2 > 0 AND s2 > 0 AND trade_time2 IS NOT NULL, false)
             AND kind IS DISTINCT FROM 'cancel' AS is_clean2,
         coalesce(round(TRY_CAST((p2 * s2)::VARCHAR AS DECIMAL(38, 18)), 2)::VARCHAR::DOUBLE, p2 * s2) AS usd2
-    FROM messages m LEFT JOIN notices n ON m.x = n.x AND m.pair = n.pair AND m.i = n.i
+    FROM judged m LEFT JOIN notices n ON m.x = n.x AND m.pair = n.pair AND m.i = n.i
+), corrected AS (
+    SELECT * FROM all_corrected WHERE source = 'feed'
 )

@@ -8,12 +8,13 @@ from ticksieve.jobs import corrections
 from ticksieve.jobs.backfill import merge_backfill
 from ticksieve.jobs.compaction import compact
 from ticksieve.jobs.derived import write_pair_candles, write_unique_trades
-from ticksieve.jobs.load import store_split
+from ticksieve.jobs.load import rebuild_gold, store_split
+from ticksieve.jobs.upkeep import bring_up_to_date
 from ticksieve.operators.duplicates import VERSION
 from ticksieve.plans.inputs import all_messages, clean_trades
 from ticksieve.sources.capture import Capture
 from ticksieve.tables.catalog import Namespace
-from ticksieve.tables.layers import SILVER
+from ticksieve.tables.layers import GOLD, SILVER
 
 
 def quarantine_reprocess(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +37,14 @@ def backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
     return inserted.select(*IDENTITY, *VERSION)
 
 
+def gold_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after corrections, recovered trades and a backfill have all been carried through."""
+    capture, namespace = Capture(spark, folder), _split(spark, folder)
+    rebuild_gold(namespace)
+    bring_up_to_date(capture.corrections(), capture.backfill(), namespace)
+    return namespace.table(GOLD).contents()
+
+
 def candles_restated(spark: SparkSession, folder: str) -> DataFrame:
     """The stored minute candles per pair that corrections change, as restated."""
     namespace = Namespace.scratch(spark, "restated")
