@@ -4,7 +4,7 @@ import pytest
 
 from tests import odd_capture
 from tests.compare import assert_same_rows, duckdb_rows
-from ticksieve.operators import joins
+from ticksieve.operators import indicators, joins
 from ticksieve.plans.cross_check import checked_queries, expected_sql
 from ticksieve.plans.directory import QUERIES
 from ticksieve.session import overridden
@@ -15,6 +15,7 @@ USING_LOOKUPS = [
     "backfill_reconciliation",
     "candles_restated",
     "custom_rule_split",
+    "gold_after_corrections",
     "large_trade_impact",
     "price_series",
     "silver_corrections_merge",
@@ -50,6 +51,12 @@ def test_when_nothing_can_be_broadcast(spark, odd_folder, monkeypatch, name):
         check(spark, name, odd_folder)
 
 
+def test_correlation_in_small_tiles_and_blocks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(indicators, "_PAIRS_PER_TILE", 50)
+    monkeypatch.setattr(indicators, "_HOURS_PER_BLOCK", 20)
+    check(spark, "return_correlation", str(data_dir / "sf0.01"))
+
+
 def test_layers_running_together_close_the_same_candles_as_one_after_another(spark, odd_folder):
     expected = duckdb_rows(odd_folder, expected_sql("medallion_run"))
     assert_same_rows(QUERIES["medallion_continuous"](spark, odd_folder), expected)

@@ -1,6 +1,7 @@
 """The sliced windows and salted joins: equal to plain ones, and balanced under a hot key."""
 
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import Window
@@ -89,6 +90,15 @@ def test_decayed_sums_equal_the_recurrence(spark, series):
     )
 
 
+def test_decayed_sums_forget_only_what_has_decayed_to_zero(spark):
+    values = [1e200 if at % 1_000 == 0 else 0.0 for at in range(3_000)]
+    expected = list(accumulate(values, lambda y, x: 0.1 * y + x))
+    rows = spark.createDataFrame(list(enumerate(values)), "at bigint, value double")
+    sliced = rows.withColumn(SLICE, F.floor(F.col("at") / 30))
+    found = ordered.decayed_sums(sliced, [], ["at"], {"value": 0.1}).orderBy("at").collect()
+    assert [row.value for row in found] == pytest.approx(expected, rel=1e-9, abs=1e-300)
+
+
 def test_top_rows_refuses_a_limit_that_spark_would_not_apply_before_the_shuffle(series):
     with pytest.raises(ValueError):
         ordered.top_rows(series, ["key"], ["at"], 10**6, "place")

@@ -11,7 +11,9 @@ from ticksieve.operators.candles import candles
 from ticksieve.operators.ordered import SLICE, decayed_sums, look_back
 from ticksieve.operators.outliers import hourly_medians
 
+# A task of the correlation matrix gets the returns of about two such tiles in one such block.
 _HOURS_PER_BLOCK = 24 * 7
+_PAIRS_PER_TILE = 128
 
 
 def moving_bands(trades: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
@@ -106,8 +108,8 @@ def return_correlation(trades: DataFrame, pairs: DataFrame, min_hours: int = 12)
     """The correlation of hourly log returns for every two listed pairs, over their common hours.
 
     Returns come from hourly medians, which resist bad ticks. The result is a matrix over the
-    listing, so no rows are joined to each other: each week's returns, at most 168 per listed
-    pair, are reduced to co-moments with numpy, and the weeks are then combined.
+    listing, so no rows are joined to each other. It is cut into tiles, the returns of a tile and
+    week are reduced to co-moments with numpy, and the weeks are then combined.
     """
     hour, price = F.col("hour"), F.col("median_price")
     hours = Window.partitionBy(*PAIR).orderBy(hour)
@@ -135,7 +137,7 @@ def return_correlation(trades: DataFrame, pairs: DataFrame, min_hours: int = 12)
     both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
     pearson = F.try_divide(moment("a", "b"), F.sqrt(moment("a", "a") * moment("b", "b")))
     return (
-        _co_moments(returns)
+        _co_moments(returns, tiles=pairs.count() // _PAIRS_PER_TILE + 1)
         .withColumns(offsets)
         .groupBy(*keys)
         .agg(F.sum(n).alias("common_hours"), F.when(both_vary, pearson).alias("correlation"))
@@ -148,18 +150,22 @@ def _minute_closes(trades: DataFrame) -> DataFrame:
     return candles(trades).select(*PAIR, "candle_start", "close", day)
 
 
-def _co_moments(returns: DataFrame) -> DataFrame:
-    """Per block of hours and two pairs: count, means, extremes and centred sums of products."""
+def _co_moments(returns: DataFrame, tiles: int) -> DataFrame:
+    """Per block of hours and two pairs: count, means, extremes and centred sums of products.
+
+    Pairs are spread over ``tiles``, and each tile meets each ``partner`` tile in one group.
+    """
     measures = [f"{name}_{s}" for s in "ab" for name in ("mean", "min", "max")]
     measures += ["moment_aa", "moment_bb", "moment_ab"]
 
     def reduce_block(block: pd.DataFrame) -> pd.DataFrame:
         matrix = block.pivot(index="hour", columns="crypto_pair", values="log_return")
         names, values = matrix.columns.to_numpy(), matrix.to_numpy()
+        tile, partner = block.groupby("crypto_pair")[["tile", "partner"]].first().to_numpy().T
         rows = []
         for first, name in enumerate(names):
             common = ~np.isnan(values[:, [first]] + values[:, first + 1 :])
-            overlaps = common.any(axis=0)
+            overlaps = common.any(axis=0) & (tile[first + 1 :] == partner[first])
             common, others = common[:, overlaps], first + 1 + np.flatnonzero(overlaps)
             row = {"pair_a": np.repeat(name, len(others)), "pair_b": names[others]}
             row["hours"] = common.sum(axis=0)
@@ -177,5 +183,11 @@ def _co_moments(returns: DataFrame) -> DataFrame:
     schema = "pair_a string, pair_b string, hours bigint, " + ", ".join(
         f"{name} double" for name in measures
     )
-    blocks = returns.withColumn("block", F.floor(F.col("hour") / _HOURS_PER_BLOCK))
-    return blocks.groupBy("block").applyInPandas(reduce_block, schema)
+    tiled = returns.select(
+        "*",
+        F.floor(F.col("hour") / _HOURS_PER_BLOCK).alias("block"),
+        F.pmod(F.xxhash64(*PAIR), tiles).alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("partner"),
+    )
+    meeting = (F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"))
+    return tiled.groupBy("block", *meeting).applyInPandas(reduce_block, schema)

@@ -5,6 +5,7 @@ feed. Here a series is cut into consecutive slices. The work is done within the
 a few rows per slice cross between them.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +18,9 @@ SLICE = "_slice"
 
 Names = Sequence[str]
 
+# Halved this often, the largest double is zero, even if a whole slice's decay is left out.
+_HALVINGS_TO_ZERO = 3_200
+
 
 def sliced_evenly(rows: DataFrame, keys: Names, order: Names, unique: bool = False) -> DataFrame:
     """Add ``SLICE``, which rises along each series and gives every slice about as many rows.
@@ -114,8 +118,8 @@ def decayed_sums(
     """Replace each column ``x`` named in ``decays`` by ``y = decay * previous y + x``.
 
     The recurrence is linear, so each slice is solved from a start of zero, and what the earlier
-    slices leave behind is added afterwards. Slices must be short enough for ``decay`` to the
-    power of their length to be well within the range of a double.
+    slices leave behind is added afterwards. ``decay`` lies between 0 and 1, and slices must be
+    short enough for it to the power of their length to be well within the range of a double.
     """
     within = _within_slice(keys, order)
     step = F.col("_step")
@@ -131,15 +135,21 @@ def decayed_sums(
     ends = local.groupBy(*keys, SLICE).agg(
         F.max(step).alias("_steps"), *(F.max_by(name, step).alias(name) for name in decays)
     )
-    earlier = F.collect_list(F.struct("_steps", *decays)).over(_earlier_slices(keys))
+    # Slices further back leave nothing behind, which bounds the list however long the series is.
+    memory = math.ceil(_HALVINGS_TO_ZERO / -math.log2(max(decays.values())))
+    steps_before = F.coalesce(F.sum("_steps").over(_earlier_slices(keys)), F.lit(0))
+    remembered = Window.partitionBy(*keys).orderBy("_steps_before").rangeBetween(-memory, -1)
+    earlier = F.collect_list(F.struct("_steps", *decays)).over(remembered)
 
     def left_behind(name: str) -> Column:
         return F.aggregate(
             "_earlier", F.lit(0.0), lambda y, end: y * F.pow(decays[name], end._steps) + end[name]
         )
 
-    starts = ends.withColumn("_earlier", earlier).select(
-        *keys, SLICE, *(left_behind(name).alias(f"_start_{name}") for name in decays)
+    starts = (
+        ends.withColumn("_steps_before", steps_before)
+        .withColumn("_earlier", earlier)
+        .select(*keys, SLICE, *(left_behind(name).alias(f"_start_{name}") for name in decays))
     )
     return (
         join_null_safe(local, starts, [*keys, SLICE])
