@@ -1,5 +1,6 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.messages import NOTICES, WIRE_TYPES, land, message, notice, rows_of, seconds
 from ticksieve.cli import main
@@ -19,11 +20,14 @@ def test_a_day_of_operations(spark, tmp_path, capsys):
     run("stream", "rule_metrics")
     run("reconcile")
     run("correct", notices)
+    run("restate", notices)
     run("backfill", backfill)
     run("backfill", backfill, "--notices", notices)
     for command in ("repair", "compact", "pair-candles", "unique-trades", "report", "summary"):
         run(command)
     run("upkeep", notices, backfill)
+    with pytest.raises(RuntimeError, match="run pair-candles"):
+        run("restate", notices)
 
     assert "compacted: 2024-03-13" in capsys.readouterr().out
     gold = spark.table("desk.candles_1m")

@@ -104,6 +104,8 @@ def pair_candles(namespace: Namespace, options: argparse.Namespace) -> DataFrame
 
 def restate(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
     """Restate just those minute candles per pair that corrections change."""
+    if not namespace.table(SILVER).read().where("backfilled").isEmpty():
+        raise RuntimeError("restating reads bronze, which lacks the backfills; run pair-candles")
     messages = enrich(namespace.table(BRONZE).read())
     notices = namespace.spark.read.parquet(options.notices)
     return corrections.restate_candles(messages, notices, namespace).groupBy().count()

@@ -38,6 +38,13 @@ def is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """``LOCAL_SETTINGS``, except where the session has its own values; nothing on a cluster."""
+    if not is_local(spark.sparkContext.master):
+        return {}
+    return {key: spark.conf.get(key, value) for key, value in LOCAL_SETTINGS.items()}
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.functions.times import millis
 from ticksieve.operators.joins import shuffle_partitions
-from ticksieve.session import overridden
+from ticksieve.session import local_defaults, overridden
 from ticksieve.sources.storage import Folder
 from ticksieve.tables.catalog import Namespace, Table
 
@@ -112,7 +112,7 @@ def start_stream(
         writer = writer.trigger(processingTime=f"{millis(interval)} milliseconds")
     # The stream keeps a copy of the settings that it starts under.
     small_caches = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with overridden(namespace.spark, small_caches):
+    with overridden(namespace.spark, small_caches | local_defaults(namespace.spark)):
         return writer.start()
 
 
