@@ -38,6 +38,16 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return [name for name in names if not name.startswith(("_", "."))]
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a small file into the folder, and return its URI."""
+        file = self / name
+        stream = self._file_system.create(file._hadoop_path)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+        return file.uri()
+
     def move_to(self, target: "Folder") -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
