@@ -40,8 +40,11 @@ class Settings:
     max_examples: int = 100_000
     max_terms: int = 4096
     # A term needs this G statistic, and to be this many times likelier in a toxic example.
-    min_significance: float = 12.0
+    min_significance: float = 16.0
     min_lift: float = 5.0
+    # All other words of a text count as one term of this weight, which no other text has. So
+    # texts that share a single telling word are not yet close.
+    rest_weight: float = 12.0
     # A vote weighs its cosine to this power. An imaginary harmless neighbour weighs ``doubt``.
     sharpness: float = 2.0
     doubt: float = 0.1
@@ -63,12 +66,13 @@ class _Voters:
         if len(terms) == 0:
             return 0.0, []
         k = self.settings.neighbours
+        weights = _unit(terms, counts, self.idf, self.settings)
         # One text can be an example under each of the two labels.
-        voters, cosines = self.index.nearest(terms, _unit(terms, counts, self.idf), k + 2)
+        voters, cosines = self.index.nearest(terms, weights, k + 2)
         present = np.flatnonzero(self.text_hashes[voters] != absent)[:k]
         voters, cosines = voters[present], cosines[present]
-        weights = cosines**self.settings.sharpness
-        vote = weights @ self.labels[voters] / (weights.sum() + self.settings.doubt)
+        says = cosines**self.settings.sharpness
+        vote = says @ self.labels[voters] / (says.sum() + self.settings.doubt)
         ids = (self.doc_ids[voter] for voter in voters)
         return vote, list(zip(ids, self.labels[voters].tolist(), cosines.tolist()))
 
@@ -184,9 +188,9 @@ def _idf(vectors: DataFrame, n_terms: int) -> np.ndarray:
     return 1 + np.log((1 + vectors.count()) / (1 + frequencies))
 
 
-def _unit(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+def _unit(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray, settings: Settings) -> np.ndarray:
     weights = (1 + np.log(counts)) * idf[terms]
-    return weights / np.sqrt(weights @ weights)
+    return weights / np.sqrt(weights @ weights + settings.rest_weight**2)
 
 
 def _vectors(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -198,7 +202,7 @@ def _vectors(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.
 
 def _voters(example_vectors: DataFrame, idf: np.ndarray, settings: Settings) -> _Voters:
     examples = example_vectors.where("size(terms) > 0").toArrow().sort_by("text_hash")
-    vectors = [(terms, _unit(terms, counts, idf)) for terms, counts in _vectors(examples)]
+    vectors = [(terms, _unit(terms, counts, idf, settings)) for terms, counts in _vectors(examples)]
     # Examples with the same heaviest term, and about its weight, make blocks with tight bounds.
     heaviest = [(terms[weights.argmax()], -weights.max()) for terms, weights in vectors]
     order = sorted(range(len(vectors)), key=heaviest.__getitem__)
