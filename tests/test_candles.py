@@ -106,3 +106,12 @@ def test_value_bars_count_exact_cents_even_after_a_huge_trade(spark, many_slices
         (10**11 + 1, 1),
         (10**11 + 2, 1),
     ]
+
+
+@pytest.mark.parametrize(
+    ("price", "size", "next_bar"),
+    [(1e9, 1e9, 2 * 10**13), (4e23, 1.0, 8 * 10**18), (5e23, 1.0, None), (1e200, 1e200, None)],
+)
+def test_a_vast_trade_moves_the_bar_number_exactly_or_makes_it_null(spark, price, size, next_bar):
+    trades = enriched(spark, [message(0, p=price, s=size), message(1), message(2)])
+    assert set(rows_of(value_bars(trades), "bar_no", "trade_count")) == {(0, 1), (next_bar, 2)}

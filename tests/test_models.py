@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.messages import enriched, message, rows_of, seconds
-from ticksieve.functions.times import HOUR, MINUTE, period_no, period_start
+from ticksieve.functions.times import DAY, HOUR, MINUTE, period_no, period_start
 from ticksieve.models.activity import forecast_activity
 from ticksieve.models.anomalies import score_candles
 from ticksieve.models.regimes import find_regimes
-from ticksieve.models.sides import predict_sides
+from ticksieve.models.sides import predict_sides, tick_features
 from ticksieve.operators.outliers import bad_ticks
 from ticksieve.plans import learning
 from ticksieve.plans.inputs import market_trades
@@ -132,3 +132,21 @@ def test_most_candles_with_a_bad_tick_are_called_feed_faults(spark, folder):
     found = faults.join(spoilt, spoilt.columns, "left_semi").count()
     assert found > 0.75 * scored.join(spoilt, spoilt.columns, "left_semi").count()
     assert found > 0.75 * faults.count()
+
+
+def test_side_features_do_not_depend_on_the_slices(spark):
+    rng = random.Random(0)
+    prices, exchanges = [99.0, 100.0, 101.0], [1, 2, None]
+    rows = [
+        message(rng.randrange(40) * 200, p=rng.choice(prices), x=rng.choice(exchanges))
+        for _ in range(80)
+    ]
+    trades = enriched(spark, rows).withColumn("known_side", F.lit("buy"))
+    whole, sliced = (tick_features(trades, F.lit(False), width) for width in (DAY, MINUTE))
+    assert_same_rows(sliced, whole)
+    rising = enriched(spark, [message(0), message(3_600, p=101.0)])
+    rising = rising.withColumn("known_side", F.lit("buy"))
+    assert rows_of(tick_features(rising, F.lit(False)), seconds("trade_time"), "next_here") == [
+        (0, 1),
+        (3_600, 0),
+    ]

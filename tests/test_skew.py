@@ -138,3 +138,19 @@ def test_clipping_by_jobs_equals_clipping_in_tasks(spark):
     in_tasks = clipped_prices(trades)
     assert in_tasks.agg(F.max("rounds")).first()[0] >= 3
     assert_same_rows(clipped_prices(trades, levels_per_task=10), in_tasks)
+
+
+@pytest.mark.parametrize("levels_per_task", [100, 1])
+def test_a_price_exactly_at_the_clipping_bound_stays_on_both_paths(spark, levels_per_task):
+    # Four trades against 49 lie exactly 3.5 deviations from the mean; against 50, beyond that.
+    rng = random.Random(0)
+    rows = [
+        message(pair=f"{usual}-{n}", p=price)
+        for n in range(20)
+        for usual in (49, 50)
+        for level in [round(rng.uniform(1, 500), 2)]
+        for price in [level] * usual + [level * 1.1] * 4
+    ]
+    clipped = clipped_prices(enriched(spark, rows), levels_per_task=levels_per_task).collect()
+    found = {(row.trade_count, row.kept_count, row.rounds) for row in clipped}
+    assert found == {(53, 53, 0), (54, 50, 1)}

@@ -32,3 +32,9 @@ def sum_if(condition: Column, value: Column | str) -> Column:
     """The sum of ``value`` over the rows that meet ``condition``; 0 if none does."""
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+
+def shortest_decimal(value: Column) -> Column:
+    """A double as text of the fewest digits that stand for it; Java's own can have one too many."""
+    forms = (F.format_string(f"%.{digits}e", value) for digits in (14, 15, 16))
+    return F.coalesce(*(F.when(form.cast("double") == value, form) for form in forms))

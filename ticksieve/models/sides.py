@@ -5,9 +5,11 @@ and Ready, 1991). A logistic regression weighs that against the moves before and
 works on *ticks*, a market's trades of one millisecond, which are nearly always one order's fills.
 """
 
+from datetime import timedelta
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ticksieve.functions.times import HOUR, MINUTE, period_no
@@ -30,13 +32,15 @@ def predict_sides(trades: DataFrame, hold_out_every: int = 5) -> DataFrame:
     held_out = F.pmod(period_no("trade_time", HOUR), hold_out_every) == 0
     to_predict = held_out | F.isnull("known_side")
     trades = trades.select(*IDENTITY, "trade_time", "price", side().alias("known_side"))
-    ticks = materialize(_ticks(trades, to_predict))
+    ticks = materialize(tick_features(trades, to_predict))
     predicted = F.when(_fit(ticks) >= 0, "buy").otherwise("sell").alias("predicted_side")
     predictions = Lookup(ticks.where("to_predict").select(*_TICK, predicted), _TICK)
     return predictions.join(trades.where(to_predict))
 
 
-def _ticks(trades: DataFrame, to_predict: Column) -> DataFrame:
+def tick_features(
+    trades: DataFrame, to_predict: Column, slice_width: timedelta = 5 * MINUTE
+) -> DataFrame:
     """One row per tick: its training labels, counted, and the direction of the moves around it."""
     label = F.when(~to_predict, F.col("known_side"))
     ticks = trades.groupBy(*_TICK).agg(
@@ -58,15 +62,21 @@ def _ticks(trades: DataFrame, to_predict: Column) -> DataFrame:
             "from_other_exchange": F.coalesce(*map(F.when, elsewhere, rises)),
         }
 
-    # The next move matters less, so the last tick of a slice does without it.
-    in_slice = Window.partitionBy(*PAIR, SLICE).orderBy(*order)
-    next_move = F.signum(F.lead(price).over(in_slice) - price)
-    stays = F.lead(exchange).over(in_slice) == exchange
-    sliced = ticks.withColumn(SLICE, period_no("trade_time", 5 * MINUTE)).withColumns(
-        {"next_here": F.when(stays, next_move), "next_elsewhere": F.when(~stays, next_move)}
-    )
+    def move_after(reversed_series: WindowSpec) -> dict[str, Column]:
+        next_move = F.signum(F.lag(price).over(reversed_series) - price)
+        stays = F.lag(exchange).over(reversed_series) == exchange
+        return {"next_here": F.when(stays, next_move), "next_elsewhere": F.when(~stays, next_move)}
+
+    slice_no = period_no("trade_time", slice_width)
+    backwards = {
+        "earlier": -F.unix_micros("trade_time"),
+        "lacks_exchange": exchange.isNull(),
+        "lower_exchange": -exchange.cast("bigint"),
+    }
+    reversed_ticks = ticks.withColumns({**backwards, SLICE: -slice_no})
+    with_next = look_back(reversed_ticks, PAIR, list(backwards), move_after)
     return (
-        look_back(sliced, PAIR, order, moves_before, reach=_TICKS_BACK)
+        look_back(with_next.withColumn(SLICE, slice_no), PAIR, order, moves_before, _TICKS_BACK)
         .fillna(0.0, list(_FEATURES))
         .select(*_TICK, *_FEATURES, "buys", "sells", "to_predict")
     )

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticksieve.functions.numbers import to_cents
+from ticksieve.functions.numbers import shortest_decimal, to_cents
 from ticksieve.functions.times import DAY, HOUR, MINUTE, millis, period_no, period_start, shifted
 from ticksieve.functions.trades import PAIR, TRADE_ORDER, turnover
 from ticksieve.operators.ordered import SLICE, look_back, running_sums
@@ -174,24 +174,30 @@ def value_bars(trades: DataFrame, dollars: int = 50_000) -> DataFrame:
     """Candles that each span ``dollars`` of a pair's turnover instead of a fixed time.
 
     A trade goes, unsplit, to the bar in which the turnover before it falls. That is summed
-    exactly, as whole bars and remaining cents. So that a nonsensical amount can't overflow the
-    sums and fail the job, one trade advances the count by a trillion bars at most.
+    exactly, as whole bars and remaining cents. Once a nonsensical amount has taken the number past
+    what 64 bits hold, the pair's later trades are reported together under a null ``bar_no``.
     """
     bar, value = 100 * dollars, F.col("trade_value_usd")
     # Up to here a double tells all cents apart; beyond, they come from its decimal form.
-    is_moderate = value < 1e13
-    moderate = F.rint(value * 100).cast("bigint")
-    huge = F.least(value, F.lit(1e12 * dollars)).cast("decimal(32, 2)") * 100
-
-    def part(operator: str) -> Column:
-        small, large = (F.call_function(operator, cents, F.lit(bar)) for cents in (moderate, huge))
-        return F.when(is_moderate, small).otherwise(large.cast("bigint"))
-
+    is_moderate, is_countable = value < 1e13, value < 2.0**64 * dollars
+    cents = F.when(is_moderate, F.rint(value * 100).cast("bigint"))
+    exact = shortest_decimal(value).cast("decimal(34, 2)")
+    huge_cents = F.when(~is_moderate & is_countable, exact * 100)
+    huge_bars = (huge_cents - huge_cents % bar) / bar
+    parts = {
+        "bars": F.coalesce(F.call_function("div", cents, F.lit(bar)), huge_bars, F.lit(0)).cast(
+            "decimal(20, 0)"
+        ),
+        "cents": F.coalesce(cents % bar, (huge_cents % bar).cast("bigint"), F.lit(0)),
+        "uncountable": (~is_countable).cast("int"),
+        "trades": F.lit(1),
+    }
     order = (*TRADE_ORDER, "size")
-    parts = {"bars": part("div"), "cents": part("mod"), "trades": F.lit(1)}
     split = trades.select(*PAIR, *order, value).withColumns(parts)
     summed = running_sums(split, PAIR, order, list(parts))
-    bar_no = F.expr(f"bars_so_far - bars + (cents_so_far - cents) DIV {bar}")
+    bars_before = F.expr(f"bars_so_far - bars + (cents_so_far - cents) DIV {bar}")
+    is_counted = F.col("uncountable_so_far") == F.col("uncountable")
+    bar_no = F.when(is_counted, bars_before).try_cast("bigint")
     return summed.groupBy(*PAIR, bar_no.alias("bar_no")).agg(
         F.min("trade_time").alias("first_trade"),
         F.max("trade_time").alias("last_trade"),

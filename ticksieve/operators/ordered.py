@@ -39,7 +39,7 @@ def sliced_evenly(rows: DataFrame, keys: Names, order: Names, unique: bool = Fal
 def number_rows(rows: DataFrame, keys: Names, order: Names, name: str, keep: Names) -> DataFrame:
     """``keys``, each row's number in its series, from 1, and the columns in ``keep``.
 
-    The rows come sorted, unless there are too many series to broadcast their offsets.
+    The rows come sorted, within each partition and from one to the next.
     """
     ranged = _cut(rows, keys, order, unique=False).sortWithinPartitions(*keys, *order)
     place = F.monotonically_increasing_id().alias("_place")
@@ -49,7 +49,10 @@ def number_rows(rows: DataFrame, keys: Names, order: Names, name: str, keep: Nam
     )
     earlier_rows = F.coalesce(F.sum("_rows").over(_earlier_slices(keys)), F.lit(0))
     shifts = runs.select(*keys, SLICE, (earlier_rows - F.col("_first") + 1).alias("_shift"))
-    numbered = Lookup(shifts, [*keys, SLICE]).join(placed)
+    lookup = Lookup(shifts, [*keys, SLICE])
+    numbered = lookup.join(placed)
+    if not lookup.is_small:
+        numbered = _slice_per_task(numbered, unique=False).sortWithinPartitions("_place")
     return numbered.select(*keys, (F.col("_place") + F.col("_shift")).alias(name), *keep)
 
 

@@ -1,19 +1,32 @@
 """Prices that pass the quality rules but lie far from the market, and prices that resist them."""
 
+import sys
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksieve.functions.numbers import is_finite
 from ticksieve.functions.times import HOUR, period_start
-from ticksieve.functions.trades import MARKET, PAIR, turnover
-from ticksieve.operators.joins import Lookup, stack
+from ticksieve.functions.trades import MARKET, PAIR
+from ticksieve.operators.joins import Lookup
 from ticksieve.operators.ordered import running_sums
 from ticksieve.sources.storage import materialize
 
+# Executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Number = TypeVar("Number", Column, np.ndarray)
+
 PAIR_HOUR = (*PAIR, "hour_start")
 
+# Sums come out a little differently in another order. This keeps a price that is exactly at the
+# bound, as it should be, however they fall.
+_ROUNDING = 1e-9
+
 _CLIPPED = (
     "trade_count bigint, kept_count bigint, rounds int, reference_price double, low double,"
     " high double"
@@ -59,6 +72,7 @@ def clipped_prices(
     """
     if deviations < 1:
         raise ValueError("under one deviation, a pass could remove every trade")
+    reach = deviations * (1 + _ROUNDING)
     hourly = _by_hour(trades).select(*PAIR_HOUR, "price", "size")
     levels = materialize(
         hourly.groupBy(*PAIR_HOUR, "price").agg(
@@ -68,10 +82,10 @@ def clipped_prices(
     sizes = levels.groupBy(*PAIR_HOUR).count()
     crowded_hours = sizes.where(F.col("count") > levels_per_task).drop("count")
     if crowded_hours.isEmpty():
-        return _clip_in_tasks(levels, deviations)
+        return _clip_in_tasks(levels, reach)
     crowded = Lookup(crowded_hours, PAIR_HOUR)
-    return _clip_in_tasks(crowded.join(levels, "left_anti"), deviations).unionByName(
-        _clip_by_jobs(materialize(crowded.join(hourly, "left_semi")), deviations)
+    return _clip_in_tasks(crowded.join(levels, "left_anti"), reach).unionByName(
+        _clip_by_jobs(materialize(crowded.join(levels, "left_semi")), reach)
     )
 
 
@@ -79,7 +93,11 @@ def _by_hour(trades: DataFrame) -> DataFrame:
     return trades.withColumn("hour_start", period_start("trade_time", HOUR))
 
 
-def _clip_in_tasks(levels: DataFrame, deviations: float) -> DataFrame:
+def _kept_range(mean: Number, spread: Number, reach: float) -> tuple[Number, Number]:
+    return mean - reach * spread, mean + reach * spread
+
+
+def _clip_in_tasks(levels: DataFrame, reach: float) -> DataFrame:
     @F.arrow_udf(_CLIPPED)
     def clip(hours: pa.Array) -> pa.Array:
         """Clip all hours of an Arrow batch side by side; each is a list sorted by price."""
@@ -89,9 +107,10 @@ def _clip_in_tasks(levels: DataFrame, deviations: float) -> DataFrame:
         passes = np.zeros(len(hours), np.int32)
         while True:
             kept_count = np.bincount(hour, count)
-            distance = np.abs(price - (np.bincount(hour, count * price) / kept_count)[hour])
-            spread = np.sqrt(np.bincount(hour, count * distance**2) / kept_count)
-            far = (distance > deviations * spread[hour]) & (spread[hour] > 0)
+            mean = np.bincount(hour, count * price) / kept_count
+            spread = np.sqrt(np.bincount(hour, count * (price - mean[hour]) ** 2) / kept_count)
+            floor, ceiling = _kept_range(mean, spread, reach)
+            far = ((price < floor[hour]) | (price > ceiling[hour])) & (spread[hour] > 0)
             if not far.any():
                 break
             passes[np.unique(hour[far])] += 1
@@ -112,35 +131,40 @@ def _clip_in_tasks(levels: DataFrame, deviations: float) -> DataFrame:
     return hours.select(*PAIR_HOUR, clip("levels").alias("clipped")).select(*PAIR_HOUR, "clipped.*")
 
 
-def _clip_by_jobs(trades: DataFrame, deviations: float) -> DataFrame:
+def _clip_by_jobs(levels: DataFrame, reach: float) -> DataFrame:
     """Narrow each hour's range of kept prices until it holds no outlier. Only ranges are stored."""
-    price, low, high = F.col("price"), F.col("low"), F.col("high")
-    reach = deviations * F.stddev_pop(price)
-    has_outlier = (low < F.col("floor")) | (high > F.col("ceiling"))
-    removes = is_finite(F.col("ceiling")) & (low < high) & has_outlier
-    remaining = trades.withColumn("trade_count", F.lit(None).cast("bigint"))
-    settled = []
+    price, count, low, high = (F.col(name) for name in ("price", "trades", "low", "high"))
+    hours = levels.groupBy(*PAIR_HOUR).agg(
+        F.sum(count).cast("bigint").alias("trade_count"),
+        F.lit(0).alias("rounds"),
+        F.min(price).alias("floor"),
+        F.max(price).alias("ceiling"),
+    )
     while True:
-        hours = materialize(
-            remaining.groupBy(*PAIR_HOUR).agg(
-                F.coalesce(F.max("trade_count"), F.count("*")).alias("trade_count"),
-                F.count("*").alias("kept_count"),
-                F.lit(len(settled)).alias("rounds"),
-                (F.sum(turnover()) / F.sum("size")).alias("reference_price"),
+        is_kept = price.between(F.col("floor"), F.col("ceiling"))
+        kept = Lookup(hours, PAIR_HOUR).join(levels).where(is_kept)
+        means = kept.groupBy(*PAIR_HOUR).agg((F.sum(count * price) / F.sum(count)).alias("mean"))
+        spread = F.sqrt(F.sum(count * (price - F.col("mean")) ** 2) / F.sum(count))
+        passed = materialize(
+            Lookup(means, PAIR_HOUR)
+            .join(kept)
+            .groupBy(*PAIR_HOUR, "trade_count", "rounds", "mean")
+            .agg(
+                F.sum(count).cast("bigint").alias("kept_count"),
+                (F.sum(price * F.col("volume")) / F.sum("volume")).alias("reference_price"),
                 F.min(price).alias("low"),
                 F.max(price).alias("high"),
-                (F.avg(price) - reach).alias("floor"),
-                (F.avg(price) + reach).alias("ceiling"),
+                spread.alias("spread"),
             )
         )
-        settled.append(hours.where(~removes).drop("floor", "ceiling"))
-        narrowed = hours.where(removes).select(
+        floor, ceiling = _kept_range(F.col("mean"), F.col("spread"), reach)
+        removes = is_finite(ceiling) & (F.col("spread") > 0) & ((low < floor) | (high > ceiling))
+        if passed.where(removes).isEmpty():
+            return passed.drop("mean", "spread")
+        hours = passed.select(
             *PAIR_HOUR,
             "trade_count",
-            F.greatest(low, "floor").alias("floor"),
-            F.least(high, "ceiling").alias("ceiling"),
+            (F.col("rounds") + removes.cast("int")).alias("rounds"),
+            F.when(removes, F.greatest(low, floor)).otherwise(low).alias("floor"),
+            F.when(removes, F.least(high, ceiling)).otherwise(high).alias("ceiling"),
         )
-        if narrowed.isEmpty():
-            return stack(settled)
-        remaining = Lookup(narrowed, PAIR_HOUR).join(trades)
-        remaining = remaining.where(price.between(F.col("floor"), F.col("ceiling")))
