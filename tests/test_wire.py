@@ -9,7 +9,9 @@ from tests.messages import frame, land, message, rows_of
 from ticksieve.functions.json_lines import line_problem
 from ticksieve.operators.trades import select_channel
 from ticksieve.operators.wire_audit import key_drift, malformed_lines
-from ticksieve.sources.wire import WIRE_FIELDS, read_landed
+from ticksieve.sources.wire import WIRE_FIELDS, read_landed, stream_landed
+from ticksieve.streaming.medallion import start_bronze
+from ticksieve.tables.layers import BRONZE
 
 FIELD_TYPES = {key: kind for key, (kind, _) in WIRE_FIELDS.items()}
 
@@ -39,6 +41,35 @@ def test_quoted_nan_is_a_number(spark, tmp_path):
     assert math.isnan(decoded(spark, tmp_path, ['{"p": "NaN"}'])[0]["p"])
 
 
+# Each line, with the trade ids and prices that it decodes to and what the audit says of it.
+ODD_LINES = [
+    ('{"i": "a", "p": "Infinity"}', [("a", "Infinity")], "wrong_type"),
+    ('{"i": "b", "p": "+INF"}', [("b", "Infinity")], "wrong_type"),
+    ('{"i": "c", "p": "-Infinity"}', [("c", "-Infinity")], "wrong_type"),
+    ('{"i": "d", "p": NaN}', [("d", "NaN")], "not_json"),
+    ('{"i": "e", "p": +Infinity}', [("e", "Infinity")], "not_json"),
+    ('{"i": "f", "p": -INF}', [("f", "-Infinity")], "not_json"),
+    ('{"i": "g", "p": 1} junk', [("g", "1.0")], "not_json"),
+    ('{"i": "h", "p": 1}{"i": "lost", "p": 2}', [("h", "1.0")], "not_json"),
+    ('{"i": "j",\r"p": 1}', [("j", "1.0")], None),
+    ('{"i": "k", "p": 1}\r', [("k", "1.0")], None),
+    ("\r", [], None),
+]
+
+
+def test_odd_lines_decode_alike_in_batch_and_stream_and_the_audit_reports_each_loss(
+    spark, tmp_path, namespace
+):
+    lines, rows, problems = zip(*ODD_LINES)
+    land(tmp_path, lines)
+    start_bronze(stream_landed(spark, str(tmp_path)), namespace).awaitTermination()
+    bronze, batch = namespace.table(BRONZE).read(), read_landed(spark, str(tmp_path))
+    assert rows_of(batch, "i", batch.p.cast("string")) == sum(rows, [])
+    assert rows_of(bronze, "trade_id", bronze.price.cast("string")) == sum(rows, [])
+    reported = rows_of(malformed_lines(as_lines(spark, lines)), "line_id", "problem")
+    assert reported == [(number, problem) for number, problem in enumerate(problems) if problem]
+
+
 def test_arrays_are_unpacked_and_blank_lines_give_no_row(spark, tmp_path):
     lines = ['[{"i": "a", "p": "bad"}, {"i": "b"}]', "", "  ", "[]", "link down"]
     assert decoded(spark, tmp_path, lines) == [{"i": "a"}, {"i": "b"}, {}]
@@ -79,6 +110,9 @@ def test_a_channel_is_split_at_its_first_dot(spark):
         ('{"p": 1} and more', "not_json"),
         ('{"p": NaN}', "not_json"),
         ("[" * 100_000, "not_json"),
+        ('{"extra": ' + '[{"a": ' * 50_000 + '"]"' + "}]" * 50_000 + "}", None),
+        ('{"extra": ' + "[" * 50_000 + "1 2" + "]" * 50_000 + "}", "not_json"),
+        ('{"c": ' + "[" * 50_000 + "]" * 50_000 + "}", "wrong_type"),
         ("null", "not_message"),
         ("[{}, []]", "not_message"),
         ('{"t": 1.0}', "wrong_type"),

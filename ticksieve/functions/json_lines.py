@@ -5,6 +5,7 @@ which is what these checks are about. So they run in Python, on the unusual line
 """
 
 import json
+import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
@@ -24,6 +25,9 @@ _JSON_TYPES = {
     dict: "object",
     type(None): "null",
 }
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]', re.DOTALL)
+# An array of messages, a message, and its list of conditions.
+_MEANINGFUL_DEPTH = 3
 _INTEGER_BITS = {"int": 32, "bigint": 64}
 
 
@@ -33,7 +37,7 @@ def line_problem(line: str, field_types: dict[str, str]) -> str | None:
         return None
     try:
         items = _items(line)
-    except (ValueError, RecursionError):
+    except ValueError:
         return "not_json"
     if any(type(item) is not dict for item in items):
         return "not_message"
@@ -48,7 +52,7 @@ def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for upload, line, copies in zip(*(column.to_pylist() for column in batch.columns)):
             try:
                 items = _items(line)
-            except (ValueError, RecursionError):
+            except ValueError:
                 continue
             for item in items:
                 if type(item) is dict:
@@ -66,10 +70,39 @@ def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _items(line: str) -> list:
-    value = json.loads(line, parse_constant=_refuse, parse_int=_integer)
+    try:
+        value = _parse(line)
+    except RecursionError:
+        value = _parse(_without_deep_values(line))
     return value if type(value) is list else [value]
 
 
+def _parse(text: str) -> object:
+    return json.loads(text, parse_constant=_refuse, parse_int=_integer)
+
+
+def _without_deep_values(line: str) -> str:
+    """The line with deeply nested arrays and objects checked, from the inside out, and emptied."""
+    levels: list[list[str]] = [[]]
+    done = 0
+    for token in _STRING_OR_BRACKET.finditer(line):
+        mark = token.group()
+        levels[-1].append(line[done : token.start()])
+        done = token.end()
+        if mark in ("[", "{"):
+            levels.append([])
+        levels[-1].append(mark)
+        if mark in ("]", "}") and len(levels) > 1:
+            value = "".join(levels.pop())
+            if len(levels) > _MEANINGFUL_DEPTH:
+                _parse(value)
+                value = value[0] + value[-1]
+            levels[-1].append(value)
+    if len(levels) > 1:
+        raise ValueError("a bracket is never closed")
+    return "".join([*levels[0], line[done:]])
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 

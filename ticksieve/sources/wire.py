@@ -18,15 +18,22 @@ WIRE_FIELDS = {
 WIRE_SCHEMA = ", ".join(f"{key} {kind}" for key, (kind, _) in WIRE_FIELDS.items())
 UPLOAD_SCHEMA = f"{WIRE_SCHEMA}, batch_no int"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": False, "recursiveFileLookup": True}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": False,
+    # By default a carriage return ends a line too, though in JSON it is only white space.
+    "lineSep": "\n",
+    "recursiveFileLookup": True,
+}
 
 
 def read_landed(spark: SparkSession, landing: str, keep_corrupt: bool = False) -> DataFrame:
     """The messages of all JSON-lines files under ``landing``.
 
     An object gives one row and an array of objects one row each. A value of the wrong type is
-    null, and a line that isn't JSON is a row of nulls, so no line can fail the read. With
-    ``keep_corrupt``, ``_corrupt_record`` holds the text of such lines.
+    null, and a line that isn't JSON is a row of nulls, so no line can fail the read. Text after
+    a line's first value is ignored, and doubles also take NaN and the infinities, quoted or not.
+    With ``keep_corrupt``, ``_corrupt_record`` holds the text of the lines that lost something.
     """
     schema = f"{WIRE_SCHEMA}, _corrupt_record string" if keep_corrupt else WIRE_SCHEMA
     return _with_origin(spark.read.schema(schema).options(**_JSON_OPTIONS).json(landing))
