@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from ticksieve.plans import charts, feed, layers, market, quality
+from ticksieve.models import activity
+from ticksieve.plans import charts, feed, layers, learning, market, quality
 
 
 @pytest.fixture
@@ -32,6 +33,16 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "ReadSchema: struct<x:int,r:bigint>" in plan(feed.feed_silences)
 
 
+def test_the_forecast_reads_only_its_own_hours(plan, monkeypatch):
+    def explained(rows):
+        rows.explain("formatted")
+        return rows.checkpoint()
+
+    monkeypatch.setattr(activity, "materialize", explained)
+    bounds = r"GreaterThanOrEqual\(t,1741392000000\), LessThanOrEqual\(t,1741651199999\)"
+    assert re.search(f"PushedFilters: .*{bounds}", plan(learning.activity_forecast))
+
+
 @pytest.mark.parametrize("query", [layers.quarantine_trades, charts.price_volume_points])
 def test_row_level_queries_do_not_shuffle(plan, query):
     assert nodes(plan(query), "Exchange") == 0

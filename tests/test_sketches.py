@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.messages import enriched, message
@@ -114,3 +115,25 @@ def test_the_sample_has_the_right_size_and_shape_despite_copies(trades, exact):
 def test_the_sample_does_not_depend_on_the_order_of_the_input(trades):
     reordered = trades.repartitionByRange(3, "price")
     assert_same_rows(*map(sketches.sample_per_exchange, (trades, reordered)))
+
+
+def test_the_sample_shuffles_few_trades_and_the_cut_changes_nothing(spark, monkeypatch):
+    number = F.when(F.col("id") % 3 == 0, F.col("id") % 30).otherwise(F.col("id"))
+    many = spark.range(300_000).select(
+        F.lit(1).alias("exchange_id"),
+        F.lit("X:BTC-USD").alias("crypto_pair"),
+        number.cast("string").alias("trade_id"),
+        F.timestamp_seconds(number).alias("trade_time"),
+        *(F.lit(1.0).alias(name) for name in ("price", "size")),
+    )
+    contenders, shuffled = sketches._contenders, []
+
+    def counted(rows, size):
+        shuffled.append(contenders(rows, size).distinct().count())
+        return contenders(rows, size)
+
+    monkeypatch.setattr(sketches, "_contenders", counted)
+    cut = sketches.sample_per_exchange(many, size=50)
+    assert shuffled[0] < 300_000 / 7
+    monkeypatch.setattr(sketches, "_contenders", lambda rows, size: rows)
+    assert_same_rows(cut, sketches.sample_per_exchange(many, size=50))

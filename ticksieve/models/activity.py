@@ -32,10 +32,11 @@ def forecast_activity(
         raise ValueError(f"training needs more than {_RECENT_HOURS} hours")
     start = (day - date(1970, 1, 1)).days * 24
     first, last = start - training_hours, start + 23
-    hour = F.col("hour")
+    hour, hour_ms = F.col("hour"), millis(HOUR)
     counts = (
-        trades.select(*PAIR, period_no("trade_time", HOUR).alias("hour"))
-        .where(hour.between(first, last))
+        # A bound on the stored milliseconds reaches the scan; one on the derived hour would not.
+        trades.where(F.col("trade_timestamp_ms").between(first * hour_ms, (last + 1) * hour_ms - 1))
+        .select(*PAIR, period_no("trade_time", HOUR).alias("hour"))
         .groupBy(*PAIR, hour)
         .agg(F.count("*").alias("trade_count"))
     )

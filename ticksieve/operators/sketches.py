@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticksieve.functions.times import HOUR, from_epoch_ms, period_start, utc_date
 from ticksieve.functions.trades import PAIR, has_identity, turnover
-from ticksieve.operators.joins import join_null_safe
+from ticksieve.operators.joins import Lookup
 from ticksieve.operators.ordered import top_rows
 
 # A quantile's rank is off by at most the group's size divided by this.
@@ -14,6 +14,10 @@ _QUANTILE_ACCURACY = 4_000
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 
+# A trade with enough copies to win despite its draw is expected this often in a thin sample.
+_EXPECTED_SIGHTINGS = 60
+_MIN_SIGHTINGS = 10
+
 
 def value_quantiles(trades: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of each pair's trade values."""
@@ -78,35 +82,54 @@ def frequent_sizes(trades: DataFrame, one_in: int = 100, min_trades: int = 200)
 def sample_per_exchange(trades: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
     """A uniform sample of ``size`` trades per exchange, each with the ``weight`` it stands for.
 
-    Every trade draws a number from a hash of its contents, and the lowest draws win, so the
-    sample doesn't depend on the order or the partitioning of the input. Copies of a trade draw
-    independently. Of more than ``size`` copies, only the lowest ``size`` draws can matter: they
-    are uniform below the next lowest, which is a sum of exponential spacings (Renyi, 1953).
+    Every trade draws an exponential number from a hash of its contents, and the lowest draws win,
+    so the sample doesn't depend on the order or the partitioning of the input. Copies of a trade
+    draw independently: the lowest of ``n`` draws is one draw divided by ``n``, and the others lie
+    exponentially above it. Of very many copies only the lowest ``size`` can matter; they are
+    uniform below the next, which is a sum of exponential spacings (Renyi, 1953).
     """
     details = ("exchange_id", *PAIR, "trade_id", "trade_time", "price", "size")
-    copies = F.col("copies")
-
-    def uniform(number: Column) -> Column:
-        return (F.shiftrightunsigned(F.xxhash64("contents", number), 12) + 0.5) / 2.0**52
-
+    copies, copy_no = F.col("copies"), F.col("copy_no")
+    counts = Lookup(trades.groupBy("exchange_id").count(), ["exchange_id"])
+    contents = F.xxhash64(F.lit(seed), *details).alias("contents")
+    hashed = counts.join(trades.select(*details, contents))
     spacings = F.aggregate(
-        F.sequence(F.lit(0), F.lit(size)),
+        F.sequence(F.lit(1), F.lit(size + 1)),
         F.lit(0.0),
-        lambda total, n: total - F.ln(uniform(-n)) / (copies - n),
+        lambda total, n: total - F.ln(_uniform(-n)) / (copies - n),
     )
+    above_lowest = F.when(copy_no > 0, -F.log1p(-F.col("ceiling") * _uniform(copy_no))).otherwise(0)
     draws = (
-        trades.groupBy(*details)
+        _contenders(hashed, size)
+        .groupBy(*details, "contents", "count")
         .agg(F.count("*").alias("copies"))
-        .withColumn("contents", F.xxhash64(F.lit(seed), *details))
-        .withColumn("ceiling", F.when(copies > size, -F.expm1(-spacings)).otherwise(1.0))
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .select(*details, (F.col("ceiling") * uniform(F.col("copy_no"))).alias("draw"))
+        .withColumn("ceiling", F.when(copies > size + 1, -F.expm1(-spacings)).otherwise(1.0))
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.least(copies - 1, F.lit(size)))))
+        .withColumn("draw", -F.ln(_uniform(F.lit(0))) / copies + above_lowest)
     )
     chosen = top_rows(draws, ["exchange_id"], ["draw", *details[1:]], size, "place")
-    weights = trades.groupBy("exchange_id").agg(
-        (F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight")
-    )
-    return join_null_safe(chosen, weights, ["exchange_id"]).select(*details, "weight")
+    weight = F.col("count") / F.least("count", F.lit(size))
+    return chosen.select(*details, weight.alias("weight"))
+
+
+def _uniform(number: Column) -> Column:
+    """The ``number``-th uniform draw of a trade's ``contents``."""
+    return (F.shiftrightunsigned(F.xxhash64("contents", number), 12) + 0.5) / 2.0**52
+
+
+def _contenders(hashed: DataFrame, size: int) -> DataFrame:
+    """The trades that can win, which for ``count`` trades are about ``sqrt(count * size)``.
+
+    The winners draw under ``2 * size + 100`` over ``count``. A trade with a high first draw gets
+    there only by many copies, and then a thin random sample shows it. Either bound fails less
+    often than once in 10**15 times, so the cut doesn't change the result.
+    """
+    rate = F.sqrt(_EXPECTED_SIGHTINGS * (2 * size + 100) / F.col("count"))
+    sighted = hashed.where((rate < 1) & (F.rand(0) < rate)).groupBy("contents").count()
+    frequent = sighted.where(f"count >= {_MIN_SIGHTINGS}").withColumnRenamed("count", "sightings")
+    draws_low = (rate >= 1) | (-F.ln(_uniform(F.lit(0))) < rate)
+    marked = Lookup(frequent, ["contents"]).join(hashed, "left")
+    return marked.where(draws_low | F.isnotnull("sightings"))
 
 
 def _quantiles(value: Column, shares: dict[str, float]) -> list[Column]:
