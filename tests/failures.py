@@ -6,6 +6,7 @@ from itertools import count
 
 import pytest
 
+from ticksieve.sources.storage import Folder
 from ticksieve.tables.catalog import Table, TableSpec
 
 INTERRUPTION = "interrupted for the test"
@@ -28,3 +29,22 @@ def interrupted(spec: TableSpec, skip: int = 0) -> Iterator[None]:
         patch.setattr(Table, "append", failing(Table.append))
         patch.setattr(Table, "overwrite", failing(Table.overwrite))
         yield
+
+
+@contextmanager
+def dying_at(step: int) -> Iterator[None]:
+    """Expect the block to die just after its ``step``-th rename or emptying of a partition."""
+    steps = count()
+
+    def failing(method):
+        def change(*arguments) -> None:
+            method(*arguments)
+            if next(steps) >= step:
+                raise OSError(INTERRUPTION)
+
+        return change
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=INTERRUPTION):
+        patch.setattr(Folder, "move_to", failing(Folder.move_to))
+        patch.setattr(Table, "drop", failing(Table.drop))
+        yield

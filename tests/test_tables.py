@@ -1,9 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.failures import dying_at
 from tests.messages import rows_of
 from ticksieve.session import overridden
 from ticksieve.sources.storage import shared_root, temporary_folder
@@ -68,6 +70,32 @@ def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, namespace):
     assert stored(table) == [("a", 0, 1)]
 
 
+@pytest.mark.parametrize("step", range(6))
+def test_an_overwrite_that_dies_while_it_moves_files_is_finished_later(spark, namespace, step):
+    table = namespace.table(NOTES)
+    table.append(notes(spark, ("a", 0, 1), ("b", 1, 2), ("c", 2, 3), ("d", 3, 4)))
+    changed = notes(spark, ("a", 1, 10), ("b", 1, 20), ("c", 2, 30)).repartition(1)
+    with dying_at(step):
+        table.overwrite(changed, clear=["1970-01-01"])
+    reopened = Namespace(spark, namespace.name).table(NOTES)
+    expected = [("a", 1, 10), ("b", 1, 20), ("c", 2, 30), ("d", 3, 4)]
+    assert stored(reopened) == expected
+    reopened.overwrite(reopened.read(["1970-01-02"]))
+    assert stored(reopened) == expected
+    assert spark.table(reopened.name).count() == 4
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_an_overwrite_needs_no_setting_and_keeps_no_old_file(spark, namespace, mode):
+    table = namespace.table(NOTES)
+    table.append(notes(spark, ("a", 0, 1), ("b", 1, 2)))
+    with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
+        table.overwrite(notes(spark, ("c", 1, 3)))
+    assert stored(table) == [("a", 0, 1), ("c", 1, 3)]
+    folder = Path(namespace.folder.path.removeprefix("file:"))
+    assert len(list(folder.rglob("*.parquet"))) == 2
+
+
 def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, namespace):
     table = namespace.table(NOTES)
     finished_task = f"{namespace.folder.path}/notes/_temporary/0/task_1_0000_m_000000"

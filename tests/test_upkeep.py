@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.failures import interrupted
+from tests.failures import dying_at, interrupted
 from tests.messages import NOTICES, START_MS, enriched, frame, message, notice, rows_of, seconds
 from ticksieve.jobs import compaction
 from ticksieve.jobs.backfill import merge_backfill
@@ -12,6 +12,8 @@ from ticksieve.jobs.load import store_split
 from ticksieve.jobs.repair import repair_gold
 from ticksieve.jobs.report import write_report
 from ticksieve.jobs.upkeep import bring_up_to_date
+from ticksieve.operators import joins
+from ticksieve.session import overridden
 from ticksieve.sources.storage import Folder
 from ticksieve.tables.catalog import Namespace
 from ticksieve.tables.layers import GOLD, QUARANTINE, SILVER
@@ -47,6 +49,18 @@ def test_merging_corrections_survives_an_interruption_and_a_second_run(spark, na
     assert other_day and other_day <= set(namespace.table(SILVER).read().inputFiles())
 
 
+@pytest.mark.parametrize("step", [0, 1, 2])
+def test_corrections_that_die_while_files_are_moved_lose_no_row(spark, namespace, step):
+    store_split(enriched(spark, [message(0), message(DAY), *[message(1, p=None)] * 2]), namespace)
+    changes = [notice(1, "at0", new_t=START_MS + 1000 * DAY), notice(2, "at1", new_s=2.0)]
+    notices = frame(spark, changes, NOTICES)
+    for job in (merge_into_silver, reprocess_quarantine):
+        with dying_at(step):
+            job(notices, namespace)
+    assert silver(namespace) == [("at0", DAY, 100, 1), (f"at{DAY}", DAY, 100, 1)]
+    assert quarantined(namespace) == [("at1", "Invalid price")] * 2
+
+
 def test_a_later_amendment_starts_from_the_trade_as_received(spark, namespace):
     store_split(enriched(spark, [message(0)]), namespace)
     changes = [notice(1, "at0", new_p=7.0), notice(2, "at0", new_s=3.0)]
@@ -157,6 +171,20 @@ def test_the_report_is_stored_and_replaced_even_without_quarantined_rows(spark,
     assert rows_of(series, "point_no", seconds("trade_time")) == [(1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [2**20, -1])
+def test_the_series_are_stored_oldest_first(
+    spark, namespace, many_slices, monkeypatch, max_broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    store_split(enriched(spark, [message(n * 37 % 200) for n in range(200)]), namespace)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        write_report(namespace)
+    for name in ("price", "volume"):
+        files = sorted(spark.table(f"{namespace.name}.chart_{name}_series").inputFiles())
+        parts = [pq.read_table(path.removeprefix("file:"))["point_no"] for path in files]
+        assert [n for part in parts for n in part.to_pylist()] == list(range(1, 201))
+
+
 @pytest.fixture
 def fragmented(spark, namespace):
     table = namespace.table(SILVER)
@@ -176,7 +204,15 @@ def test_compaction_keeps_every_row_in_one_file_per_day(namespace, fragmented):
     assert compaction.compact(namespace) == []
 
 
-@pytest.mark.parametrize("renames", range(4))
+def test_a_day_of_mostly_large_files_is_not_written_again(spark, namespace, monkeypatch):
+    table = namespace.table(SILVER)
+    for trades in (2000, 2000, 2000, 1, 1):
+        table.append(enriched(spark, map(message, range(trades))).coalesce(1))
+    monkeypatch.setattr(compaction, "SMALL_FILE_BYTES", 15_000)
+    assert compaction.compact(namespace) == []
+
+
+@pytest.mark.parametrize("renames", range(3))
 def test_compaction_can_be_interrupted_at_any_rename(spark, namespace, fragmented, renames):
     before = fragmented.contents().toArrow()
     move_to, allowed = Folder.move_to, iter(range(renames))

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,14 @@ from ticksieve.jobs.backfill import merge_backfill
 from ticksieve.jobs.compaction import compact
 from ticksieve.jobs.repair import repair_gold
 from ticksieve.jobs.report import write_report
+from ticksieve.jobs.retention import expire
 from ticksieve.jobs.upkeep import bring_up_to_date
 from ticksieve.operators.quality import FINITE_NUMBERS, NOT_AHEAD
 from ticksieve.operators.trades import enrich
 from ticksieve.plans.directory import QUERIES
 from ticksieve.session import build_session
 from ticksieve.streaming import medallion
+from ticksieve.streaming.runner import stream_table
 from ticksieve.streaming.side_streams import SIDE_STREAMS, start_side_stream
 from ticksieve.tables.catalog import Namespace
 from ticksieve.tables.layers import BRONZE, SILVER
@@ -69,6 +71,7 @@ def report(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
 def correct(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
     """Merge amendments and cancellations into silver, and retry the quarantined rows."""
     notices, rules = namespace.spark.read.parquet(options.notices), _settings(options).rules
+    medallion.catch_up(namespace, _settings(options))
     corrections.merge_into_silver(notices, namespace, rules)
     return corrections.reprocess_quarantine(notices, namespace, rules).groupBy("outcome").count()
 
@@ -94,9 +97,15 @@ def upkeep(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
 
 def compact_silver(namespace: Namespace, options: argparse.Namespace) -> None:
     """Rewrite the days of silver that consist of small files."""
+    medallion.catch_up(namespace, _settings(options))
     print("compacted:", ", ".join(compact(namespace)) or "nothing")
 
 
+def expire_rows(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
+    """Remove old rows from bronze, silver and quarantine, and keep all of gold."""
+    return expire(namespace, options.trades_before, options.uploads_before, _settings(options))
+
+
 def pair_candles(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
     """Rebuild the minute candles per pair from silver."""
     return derived.write_pair_candles(namespace.table(SILVER).read(), namespace).groupBy().count()
@@ -120,7 +129,7 @@ def side_stream(namespace: Namespace, options: argparse.Namespace) -> None:
     """Run a side stream on the new rows of bronze."""
     # Files that landed outside an upload's folder count as one upload per bronze micro-batch.
     upload = F.coalesce("batch_no", F.col("stream_batch").cast("int"))
-    bronze = namespace.table(BRONZE).read_stream().withColumn("batch_no", upload)
+    bronze = stream_table(namespace, BRONZE, options.name).withColumn("batch_no", upload)
     interval = None if options.every is None else timedelta(seconds=options.every)
     start_side_stream(options.name, bronze, namespace, interval).awaitTermination()
 
@@ -129,7 +138,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return
     spark = SparkSession.getActiveSession() or build_session(options.master)
     if options.command == "query":
@@ -196,7 +205,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("notices", help="all corrections so far, as Parquet")
     command.add_argument("messages", help="the backfill, as Parquet")
     command.add_argument("--days", nargs="+", metavar="YYYY-MM-DD", help="repair only these")
-    add("compact", compact_silver, tables)
+    add("compact", compact_silver, settings)
+    command = add("expire", expire_rows, settings)
+    command.add_argument("trades_before", type=datetime.fromisoformat, help="for silver, in UTC")
+    command.add_argument("uploads_before", type=int, help="for bronze and quarantine")
     add("pair-candles", pair_candles, tables)
     add("restate", restate, tables).add_argument("notices", help="Parquet file or folder")
     add("unique-trades", unique_trades, tables)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticksieve.functions.hashes import row_hash
 from ticksieve.session import overridden
-from ticksieve.streaming.runner import require_idle
+from ticksieve.streaming.runner import require_read
 from ticksieve.tables.catalog import Namespace, TableSpec
 from ticksieve.tables.layers import SILVER
 
@@ -22,16 +22,22 @@ def compact(
     spec: TableSpec = SILVER,
     sort_by: Sequence[str] = ("crypto_pair", "trade_time"),
 ) -> list[str]:
-    """Compact the partitions that have several small files, and return their names.
+    """Compact the partitions that consist mostly of small files, and return their names.
+
+    A few late appends thus don't cause a large day to be written again. Streams that read the
+    table must have caught up (see ``medallion.catch_up``).
 
     The new files are written aside and compared with the table before they replace anything, so
     a failed or interrupted run leaves every row readable. Sorting within the files lets a reader
     of one pair skip the pages of the others.
     """
-    require_idle(namespace)
+    require_read(namespace, spec)
     table = namespace.table(spec)
-    small_files = table.files().where(F.col("length") < SMALL_FILE_BYTES)
-    fragmented = small_files.groupBy("partition").count().where(F.col("count") > 1)
+    small = F.when(F.col("length") < SMALL_FILE_BYTES, F.col("length"))
+    sizes = table.files().groupBy("partition").agg(
+        F.count(small).alias("small_files"), F.count("*").alias("files")
+    )
+    fragmented = sizes.where("small_files > 1 AND 2 * small_files >= files")
     partitions = sorted(row["partition"] for row in fragmented.collect())
     if not partitions:
         return []
@@ -43,7 +49,7 @@ def compact(
 
     task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_BYTES}
     with overridden(namespace.spark, task_size):
-        table.swap_in(table.packed(rows).sortWithinPartitions(partition, *sort_by), check)
+        table.overwrite(table.packed(rows), sort_by=sort_by, check=check)
     return partitions
 
 

@@ -26,7 +26,7 @@ from ticksieve.operators.quality import (
     quarantine,
 )
 from ticksieve.sources.storage import materialize
-from ticksieve.streaming.runner import require_idle
+from ticksieve.streaming.runner import require_read
 from ticksieve.tables.catalog import Namespace
 from ticksieve.tables.layers import QUARANTINE, SILVER
 
@@ -36,9 +36,10 @@ def merge_into_silver(
 ) -> None:
     """Update and delete silver's rows, and quarantine those that an amendment makes invalid.
 
-    Only the days that hold a changed row, before or after, are rewritten.
+    Only the days that hold a changed row, before or after, are rewritten. The gold stream must
+    have caught up (see ``medallion.catch_up``).
     """
-    require_idle(namespace)
+    require_read(namespace, SILVER)
     silver, quarantined = namespace.table(SILVER), namespace.table(QUARANTINE)
     in_force = latest_notices(notices)
     notice, applied = F.col("notice_id"), F.col("correction_id")
@@ -69,7 +70,7 @@ def reprocess_quarantine(
     still bad ones with their new values and reason. A recovered row is not added if that would
     double a backfilled trade.
     """
-    require_idle(namespace)
+    require_read(namespace, QUARANTINE)
     silver, quarantined = namespace.table(SILVER), namespace.table(QUARANTINE)
     stored = quarantined.read()
     kind, outcome = F.col("notice_kind"), F.col("outcome")

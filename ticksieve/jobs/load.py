@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticksieve.jobs.retention import expired_before_ms
 from ticksieve.operators.candles import gold_candles
 from ticksieve.operators.joins import Lookup, stack
 from ticksieve.operators.quality import TRADE_RULES, Rule, keep_valid, quarantine, reconcile
@@ -13,7 +14,7 @@ from ticksieve.operators.trades import enrich, normalize
 from ticksieve.sources.wire import read_landed
 from ticksieve.streaming import medallion
 from ticksieve.streaming.medallion import Settings
-from ticksieve.streaming.runner import has_run, require_idle
+from ticksieve.streaming.runner import has_run, require_idle, require_read
 from ticksieve.tables.catalog import Namespace
 from ticksieve.tables.layers import BRONZE, GOLD, LAYERS, QUARANTINE, SILVER
 
@@ -22,8 +23,10 @@ def full_refresh(landing: str, namespace: Namespace, settings: Settings = Settin
     """Rebuild all four tables from the landed files. Gold then has every minute, whole.
 
     Where the streaming job has run, it first catches up, and only the files that it has read
-    are taken. So it can resume afterwards without bringing any of them a second time.
+    are taken. So it can resume afterwards without bringing any of them a second time. After an
+    expiry the tables no longer say which files those are, so the refresh is refused.
     """
+    _require_whole_history(namespace)
     messages = settings.subscribed(read_landed(namespace.spark, landing))
     if has_run(namespace, "bronze"):
         medallion.run_available(landing, namespace, replace(settings, max_files=None))
@@ -37,7 +40,8 @@ def load_messages(
     messages: DataFrame, namespace: Namespace, rules: Sequence[Rule] = TRADE_RULES
 ) -> None:
     """Replace bronze by wire ``messages``, and silver and quarantine by their split."""
-    require_idle(namespace)
+    require_read(namespace, BRONZE)
+    require_read(namespace, SILVER)
     bronze = namespace.table(BRONZE)
     bronze.replace(normalize(messages))
     store_split(enrich(bronze.read()), namespace, rules)
@@ -47,7 +51,7 @@ def store_split(
     enriched: DataFrame, namespace: Namespace, rules: Sequence[Rule] = TRADE_RULES
 ) -> None:
     """Replace silver by the rows that pass all ``rules``, and quarantine by the others."""
-    require_idle(namespace)
+    require_read(namespace, SILVER)
     namespace.table(SILVER).replace(keep_valid(enriched, rules))
     namespace.table(QUARANTINE).replace(quarantine(enriched, rules))
 
@@ -55,6 +59,7 @@ def store_split(
 def rebuild_gold(namespace: Namespace, settings: Settings = Settings()) -> None:
     """Replace gold by the candles of all of silver, open minutes included."""
     require_idle(namespace)
+    _require_whole_history(namespace)
     silver, gold = namespace.table(SILVER), namespace.table(GOLD)
     gold.replace(gold.packed(gold_candles(silver.read(), settings.candle_width)))
 
@@ -64,14 +69,18 @@ def reconcile_layers(namespace: Namespace) -> DataFrame:
     return reconcile(*(namespace.table(spec).read() for spec in (BRONZE, SILVER, QUARANTINE)))
 
 
-def layer_counts(namespace: Namespace) -> DataFrame:
-    """Per layer tag: its rows, the messages they stand for, and its rows' share of bronze's."""
+def layer_counts(namespace: Namespace, candles: Column | None = None) -> DataFrame:
+    """Per layer tag: its rows, the messages they stand for, and its rows' share of bronze's.
+
+    Of gold, only the rows that meet the condition ``candles`` count.
+    """
     counts = []
     for spec in LAYERS:
         table = namespace.table(spec)
         messages = F.sum("trade_count") if spec is GOLD else F.count("*")
+        rows = table.read()
         counts.append(
-            table.read().agg(
+            (rows.where(candles) if spec is GOLD and candles is not None else rows).agg(
                 F.lit(table.quality()).alias("layer"),
                 F.count("*").alias("row_count"),
                 F.coalesce(messages, F.lit(0)).alias("message_count"),
@@ -81,3 +90,8 @@ def layer_counts(namespace: Namespace) -> DataFrame:
     # The window sees the four counts.
     in_bronze = F.max(F.when(F.col("layer") == BRONZE.quality, rows)).over(Window.partitionBy())
     return stack(counts).withColumn("share_of_bronze", F.try_divide(rows, in_bronze))
+
+
+def _require_whole_history(namespace: Namespace) -> None:
+    if expired_before_ms(namespace) is not None:
+        raise RuntimeError("rows have expired, so gold would lose history; use a new namespace")

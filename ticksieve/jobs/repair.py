@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksieve.functions.times import FIRST_MS, millis, shifted
+from ticksieve.jobs.retention import expired_before_ms
 from ticksieve.operators.candles import GOLD_COLUMNS, PRICES, gold_candles
 from ticksieve.sources.storage import materialize
 from ticksieve.streaming.medallion import Settings
@@ -23,13 +24,15 @@ def repair_gold(
 
     Returns them with ``late_count``, the trades that gold lacked, and ``upsert_kind``:
     ``insert``, ``update``, or ``delete`` for a candle whose trades are all gone. Candles that
-    the stream still holds open are left to it.
+    the stream still holds open are left to it, and those with expired trades stay as they are.
     """
     require_idle(namespace)
     silver, gold = namespace.table(SILVER), namespace.table(GOLD)
     newest = silver.newest("trade_time")
     watermark = FIRST_MS if newest is None else newest - millis(settings.watermark_delay)
     stored = gold.read(days).select("candle_start", F.struct(*GOLD_COLUMNS).alias("stored"))
+    expired_ms = expired_before_ms(namespace)
+    is_whole = F.lit(True) if expired_ms is None else F.unix_millis("candle_start") >= expired_ms
     kind = (
         F.when(F.col("stored").isNull(), "insert")
         .when(F.col("trade_count").isNull(), "delete")
@@ -42,7 +45,7 @@ def repair_gold(
         .join(stored, "candle_start", "full")
         .where(F.col("stored").isNotNull() | (F.unix_millis(end) <= watermark))
         .withColumns({"candle_end": end, "late_count": late, "upsert_kind": kind})
-        .where(F.col("upsert_kind").isNotNull())
+        .where(F.col("upsert_kind").isNotNull() & is_whole)
         .select(*GOLD_COLUMNS, "late_count", "upsert_kind")
     )
     gold.upsert(repairs, ["candle_start"], delete=F.col("upsert_kind") == "delete")

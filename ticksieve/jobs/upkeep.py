@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ticksieve.jobs.backfill import merge_backfill
 from ticksieve.jobs.corrections import merge_into_silver, reprocess_quarantine
 from ticksieve.jobs.repair import repair_gold
-from ticksieve.streaming.medallion import Settings
+from ticksieve.streaming.medallion import Settings, catch_up
 from ticksieve.tables.catalog import Namespace
 
 
@@ -23,6 +23,7 @@ def bring_up_to_date(
     Corrections come first, so that the backfill adds only the trades that are missing even then.
     Every step can be repeated, so an interrupted run is simply started again.
     """
+    catch_up(namespace, settings)
     merge_into_silver(notices, namespace, settings.rules)
     reprocess_quarantine(notices, namespace, settings.rules)
     merge_backfill(backfill, namespace, settings.rules, notices)

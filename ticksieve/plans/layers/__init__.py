@@ -1,10 +1,14 @@
 """The path from landed files to gold, as a whole and hop by hop."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksieve.functions.times import FIRST_MS
+from ticksieve.functions.times import FIRST_MS, millis
+from ticksieve.jobs.compaction import compact
 from ticksieve.jobs.load import full_refresh, layer_counts
+from ticksieve.jobs.retention import expire
 from ticksieve.operators.candles import gold_candles
 from ticksieve.operators.joins import stack
 from ticksieve.operators.quality import quarantine
@@ -48,6 +52,42 @@ def medallion_restart(spark: SparkSession, folder: str, stop_after_upload: int =
     return stack(counts)
 
 
+def medallion_resume_after_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of each layer after a compaction or a refresh that began while gold was behind."""
+
+    def compaction(landing: str, namespace: Namespace, settings: medallion.Settings) -> None:
+        medallion.catch_up(namespace, settings)
+        compact(namespace)
+
+    counts = []
+    for upkeep in (compaction, full_refresh):
+        namespace = Namespace.scratch(spark, "resume")
+        with replay_lines(Capture(spark, folder).lines()) as replay:
+            medallion.run_available(replay.land(up_to=4), namespace, BACKLOG)
+            messages = stream_landed(spark, replay.land(up_to=8), BACKLOG.max_files)
+            medallion.start_bronze(messages, namespace).awaitTermination()
+            medallion.start_split(namespace, BACKLOG).awaitTermination()
+            upkeep(replay.landing, namespace, BACKLOG)
+            medallion.run_available(replay.landing, namespace, BACKLOG)
+            medallion.run_available(replay.land(), namespace, BACKLOG)
+        # A refresh also writes the minutes that are still open.
+        newest = namespace.table(SILVER).newest("trade_time") or 0
+        is_closed = F.unix_millis("candle_end") <= newest - millis(BACKLOG.watermark_delay)
+        sizes = layer_counts(namespace, is_closed).drop("share_of_bronze")
+        counts.append(sizes.select(F.lit(upkeep.__name__).alias("upkeep"), "*"))
+    return stack(counts)
+
+
+def medallion_retention(
+    spark: SparkSession,
+    folder: str,
+    trades_before: datetime = datetime(2025, 3, 10),
+    uploads_before: int = 9,
+) -> DataFrame:
+    """The rows that an expiry removes from each layer of the streaming job, and those it leaves."""
+    return expire(_streamed_at_once(spark, folder), trades_before, uploads_before, BACKLOG)
+
+
 def medallion_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all layers in batch and return gold, late trades and open minutes included."""
     namespace = Namespace.scratch(spark, "refresh")

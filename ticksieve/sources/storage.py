@@ -1,9 +1,10 @@
 """Folders on whatever file system the cluster uses, and the shared scratch space on it."""
 
+import copy
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,10 @@ class Folder:
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        child._hadoop_path = self._hadoop_path.suffix(f"/{name}")
+        return child
 
     def uri(self) -> str:
         """The absolute path, with its file system's scheme."""
@@ -52,6 +56,12 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def merge_into(self, target: "Folder") -> None:
+        """Move the visible entries into ``target``, which is made if need be."""
+        target.create()
+        for name in self.names():
+            (self / name).move_to(target / name)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder, visible to all executors, that the cluster names in ``spark.checkpoint.dir``.
@@ -78,9 +88,14 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, f"{shared_root(spark)}/ticksieve/{label}-{uuid.uuid4().hex}").create()
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[Folder]:
     """A scratch folder that is removed when the block succeeds, and kept when it fails."""
-    folder = scratch_folder(spark, label)
+    return temporary_folder_in(Folder(spark, f"{shared_root(spark)}/ticksieve"), f"{label}-")
+
+
+@contextmanager
+def temporary_folder_in(parent: Folder, prefix: str = "") -> Iterator[Folder]:
+    """Like ``temporary_folder``, but a new folder inside ``parent``."""
+    folder = (parent / f"{prefix}{uuid.uuid4().hex}").create()
     yield folder
     folder._file_system.delete(folder._hadoop_path, True)

@@ -1,5 +1,6 @@
 """Start streams whose micro-batches are written to the tables of a namespace exactly once."""
 
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -11,13 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.functions.times import millis
 from ticksieve.operators.joins import shuffle_partitions
-from ticksieve.session import local_defaults, overridden
+from ticksieve.session import overridden
 from ticksieve.sources.storage import Folder
-from ticksieve.tables.catalog import Namespace, Table
+from ticksieve.tables.catalog import Namespace, Table, TableSpec
 
 # As an interval: start the next micro-batch as soon as the last one is done.
 AT_ONCE = timedelta(0)
 
+# The session setting for the state partitions of a new stream that has few groups.
+STATE_PARTITIONS = "spark.ticksieve.statePartitions"
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -75,6 +79,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def stream_table(namespace: Namespace, spec: TableSpec, reader: str) -> DataFrame:
+    """The rows of a table for the stream ``reader``: all that it has now, and all appended later.
+
+    The stream is recorded as a reader of the table, so that ``require_read`` can look after it.
+    """
+    record = (_readers_folder(namespace, spec) / reader).create()
+    if not has_run(namespace, reader):
+        namespace.table(spec).finish_swaps()
+        (record / str(time.time_ns() // 10**6)).create()
+    return namespace.table(spec).read_stream(_began_ms(record))
+
+
 def start_stream(
     namespace: Namespace,
     name: str,
@@ -112,7 +128,7 @@ def start_stream(
         writer = writer.trigger(processingTime=f"{millis(interval)} milliseconds")
     # The stream keeps a copy of the settings that it starts under.
     small_caches = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with overridden(namespace.spark, small_caches | local_defaults(namespace.spark)):
+    with overridden(namespace.spark, small_caches):
         return writer.start()
 
 
@@ -120,9 +136,11 @@ def small_state(rows: DataFrame) -> AbstractContextManager[None]:
     """Start a stream within this block if it aggregates ``rows`` into a few thousand groups.
 
     Every state partition writes files in every micro-batch, and Spark can't merge them later. So
-    such a stream gets a small fraction of the session's shuffle partitions.
+    such a stream gets ``STATE_PARTITIONS``, by default a small fraction of the session's shuffle
+    partitions.
     """
-    partitions = max(2, shuffle_partitions(rows) // 64)
+    default = max(2, shuffle_partitions(rows) // 64)
+    partitions = rows.sparkSession.conf.get(STATE_PARTITIONS, str(default))
     return overridden(rows.sparkSession, {"spark.sql.shuffle.partitions": partitions})
 
 
@@ -161,6 +179,42 @@ def require_idle(namespace: Namespace) -> None:
             raise RuntimeError(f"let the stream {name} of {namespace.name} catch up and stop first")
 
 
+def require_read(namespace: Namespace, spec: TableSpec) -> None:
+    """Fail unless all streams are idle, and those that read the table have read all of it.
+
+    A stream skips rewritten rows, so a rewrite of rows that it has yet to read would hide them.
+    """
+    require_idle(namespace)
+    namespace.table(spec).finish_swaps()
+    readers = _readers_folder(namespace, spec)
+    for reader in readers.names():
+        if has_run(namespace, reader) and _has_unread_rows(namespace, spec, reader):
+            raise RuntimeError(f"let the stream {reader} catch up on {spec.name} first")
+
+
+def _has_unread_rows(namespace: Namespace, spec: TableSpec, reader: str) -> bool:
+    table = namespace.table(spec)
+    began_ms = _began_ms(_readers_folder(namespace, spec) / reader)
+    files = table.read().where(table.is_streamed(began_ms)).select("_metadata.file_path").distinct()
+    # Spark's own list of the files that the stream has taken. A file's name has a random part.
+    log = _progress_folder(namespace) / reader / "sources" / "0"
+    taken = namespace.spark.read.schema("path string").json(log.path)
+
+    def in_partition(path: str) -> Column:
+        return F.substring_index(path, "=", -1)
+
+    unread = files.join(taken, in_partition("file_path") == in_partition("path"), "left_anti")
+    return not unread.isEmpty()
+
+
+def _readers_folder(namespace: Namespace, spec: TableSpec) -> Folder:
+    return _progress_folder(namespace) / "_readers" / spec.name
+
+
+def _began_ms(record: Folder) -> int:
+    return max(map(int, record.names()), default=0)
+
+
 def _progress_folder(namespace: Namespace) -> Folder:
     return namespace.folder / "_progress"
 

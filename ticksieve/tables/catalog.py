@@ -1,9 +1,10 @@
 """Partitioned Parquet tables in Spark's catalog, shared by the streams and the batch jobs.
 
 Streams append through ``foreachBatch`` and not through Spark's file sink, because the sink's
-log would hide whatever a batch job later corrects or compacts in the same folder. Rows change
-by ``INSERT INTO`` or dynamic ``INSERT OVERWRITE``, which Spark publishes only when all of its
-tasks have succeeded. A table must have one writer at a time.
+log would hide whatever a batch job later corrects or compacts in the same folder. Rows are added
+by ``INSERT INTO``, which Spark publishes only when all of its tasks have succeeded. To change
+rows, whole partitions are written aside and then swapped in. A table must have one writer at a
+time.
 """
 
 import re
@@ -11,18 +12,18 @@ import secrets
 import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from datetime import date, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticksieve.functions.times import FIRST_MS, utc_date
+from ticksieve.functions.times import HOUR, millis, period_no, utc_date
 from ticksieve.operators.joins import join_null_safe
 from ticksieve.session import overridden
-from ticksieve.sources.storage import Folder, materialize, scratch_folder
+from ticksieve.sources.storage import Folder, materialize, scratch_folder, temporary_folder_in
 
 # Every table records the micro-batch that wrote a row, and when its partition was rewritten.
 _BOOKKEEPING = "stream_batch bigint, rewritten_at timestamp"
@@ -39,10 +40,21 @@ class ByDate:
     def value(self) -> Column:
         return utc_date(self.time)
 
+
+@dataclass(frozen=True)
+class ByHour:
+    """Partition a table by the hours since 1970 of ``time``, for streams that revise their rows."""
+
+    name: str
+    time: str
+    kind = "int"
+
+    def value(self) -> Column:
+        return period_no(self.time, HOUR).cast(self.kind)
+
     @staticmethod
-    def of_ms(epoch_ms: int) -> str:
-        """The partition that holds an epoch millisecond; the first one for any before year 1."""
-        return (date(1970, 1, 1) + timedelta(milliseconds=max(epoch_ms, FIRST_MS))).isoformat()
+    def of_ms(epoch_ms: int) -> int:
+        return epoch_ms // millis(HOUR)
 
 
 @dataclass(frozen=True)
@@ -64,7 +76,7 @@ class TableSpec:
     name: str
     comment: str
     quality: str
-    partition: ByDate | ByNumber
+    partition: ByDate | ByHour | ByNumber
     columns: str
     optional: str = ""
 
@@ -120,7 +132,6 @@ class Table:
         self.name = f"{namespace.name}.{spec.name}"
         self._folder = (namespace.folder / spec.name).create()
         self._swaps = namespace.folder / "_swaps" / spec.name
-        self._finish_swaps()
         optional = ", ".join(filter(None, [spec.optional, _BOOKKEEPING]))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name}"
@@ -138,6 +149,10 @@ class Table:
         """The rows as they are now, of the given partitions or of all."""
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
+        for swap in self._unfinished_swaps():
+            superseded = set(_values(swap / "new")).difference(_values(swap / "emptied"))
+            waiting = self.spark.read.schema(rows.schema).parquet((swap / "new").path)
+            rows = rows.where(~self.holds(superseded)).unionByName(waiting)
         return rows if partitions is None else rows.where(self.holds(partitions))
 
     def holds(self, partitions: Collection[str]) -> Column:
@@ -146,12 +161,18 @@ class Table:
         values = ", ".join(f"CAST({_quoted(value)} AS {partition.kind})" for value in partitions)
         return F.expr(f"{partition.name} IN ({values})") if values else F.lit(False)
 
-    def read_stream(self) -> DataFrame:
-        """A stream of appended rows. Rewrites make new files too, but those hold nothing new."""
-        return self.spark.readStream.table(self.name).where(F.col("rewritten_at").isNull())
+    def read_stream(self, began_ms: int) -> DataFrame:
+        """A stream of the rows that were there at ``began_ms``, and of those appended since."""
+        return self.spark.readStream.table(self.name).where(self.is_streamed(began_ms))
+
+    @staticmethod
+    def is_streamed(began_ms: int) -> Column:
+        """A rewrite makes new files too, but they hold nothing new for a stream that had begun."""
+        rewritten_at = F.col("rewritten_at")
+        return rewritten_at.isNull() | (rewritten_at < F.timestamp_millis(F.lit(began_ms)))
 
     def newest(self, column: str, among: Column | None = None) -> int | None:
-        """The greatest time in ``column``, in epoch milliseconds; it must rise with the date."""
+        """The greatest time in ``column``, in epoch milliseconds; it rises with the partition."""
         for partition in reversed(self.partitions()):
             rows = self.read([partition]).where(F.lit(True) if among is None else among)
             newest = rows.agg(F.unix_millis(F.max(column))).first()[0]
@@ -180,11 +201,13 @@ class Table:
         return self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('quality')").first()["value"]
 
     def partitions(self) -> list[str]:
-        """The partitions that have been written to."""
-        return sorted(name.partition("=")[2] for name in self._folder.names())
+        """The partitions that have been written to, in ascending order."""
+        folders = [self._folder, *(swap / "new" for swap in self._unfinished_swaps())]
+        values = {value for folder in folders for value in _values(folder)}
+        return sorted(values, key=int if self.spec.partition.kind == "int" else str)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong in; the calendar bounds the list, not the rows."""
+        """The partitions that ``rows`` belong in; one value each, however many rows."""
         values = rows.select(self.spec.partition.value().alias("value")).distinct()
         return sorted(row[0] for row in values.select(F.col("value").cast("string")).collect())
 
@@ -202,20 +225,50 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``; streams that read the table will see them as new."""
-        self._insert(rows.drop("rewritten_at"), overwrite=False)
-
-    def overwrite(self, rows: DataFrame, clear: Collection[str] = ()) -> None:
-        """Replace the partitions that ``rows`` belong in, and empty any others in ``clear``."""
-        stamp = _now()
-        self._insert(rows.withColumn("rewritten_at", stamp), overwrite=True)
-        if clear:
-            stale = self.read(clear).where(~F.col("rewritten_at").eqNullSafe(stamp))
-            nothing = ", ".join("NULL" for _ in self._fields)
-            for value in self.partitions_of(stale):
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.name} PARTITION"
-                    f" ({self.spec.partition.name} = {_quoted(value)}) SELECT {nothing} WHERE false"
-                )
+        self.finish_swaps()
+        with _own_attempt(rows.sparkSession):
+            self._conform(rows.drop("rewritten_at")).write.insertInto(self.name)
+        # A stream writes through a session of its own, and the caller's caches file listings.
+        self.spark.catalog.refreshTable(self.name)
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        clear: Collection[str] = (),
+        sort_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace the partitions that ``rows`` belong in, and empty any others in ``clear``.
+
+        The rows are written aside, each file in the order ``sort_by``, and ``check`` may still
+        refuse them. Until then the table is untouched. From then on the change is certain: if the
+        application dies while the files are moved in, readers find the rest where it waits, and
+        the next writer moves it in.
+        """
+        partition = self.spec.partition.name
+        stamped = self._conform(rows.withColumn("rewritten_at", _now()))
+        with temporary_folder_in(self._swaps) as swap:
+            new = swap / "new"
+            ordered = stamped.sortWithinPartitions(partition, *sort_by)
+            ordered.write.partitionBy(partition).parquet(new.path)
+            if check is not None:
+                check(self.spark.read.schema(stamped.schema).parquet(new.path))
+            self.finish_swaps()
+            for value in set(clear).intersection(self.partitions()):
+                (new / f"{partition}={value}").create()
+            (swap / "ready").create()
+            self.finish_swaps()
+
+    def drop(self, partitions: Collection[str]) -> None:
+        """Have Spark empty ``partitions``, each by a static overwrite, which no setting affects."""
+        nothing = ", ".join("NULL" for _ in self._fields)
+        for value in partitions:
+            if (self._folder / f"{self.spec.partition.name}={value}").names():
+                with _own_attempt(self.spark):
+                    self.spark.sql(
+                        f"INSERT OVERWRITE {self.name} {self._clause(value)}"
+                        f" SELECT {nothing} WHERE false"
+                    )
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all contents; the description and the layer tag stay."""
@@ -235,60 +288,57 @@ class Table:
         merged = self._conform(remaining).unionByName(untouched)
         self.overwrite(self.packed(merged), clear=() if delete is None else partitions)
 
-    def swap_in(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
-        """Write rearranged ``rows`` of the table aside, ``check`` them, and then put them in place.
-
-        Each partition changes by two renames, and its old files are kept under ``_swaps``. If the
-        application dies between the two, the next one to open the table makes the second.
-        """
-        swap = self._swaps / uuid.uuid4().hex
-        new, old = swap / "new", (swap / "old").create()
-        stamped = rows.withColumn("rewritten_at", _now())
-        stamped.write.partitionBy(self.spec.partition.name).parquet(new.path)
-        check(self.spark.read.schema(stamped.schema).parquet(new.path))
-        try:
-            for name in new.names():
-                (self._folder / name).move_to(old / name)
-                (new / name).move_to(self._folder / name)
-        finally:
-            self._finish_swaps()
-            self.spark.catalog.refreshTable(self.name)
-
     def packed(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled to make few files per partition; Spark splits the large partitions."""
         partition = self.spec.partition
         return rows.withColumn(partition.name, partition.value()).hint("rebalance", partition.name)
 
-    def _finish_swaps(self) -> None:
-        for swap in self._swaps.names():
-            new, old = (self._swaps / swap / side for side in ("new", "old"))
-            for name in set(new.names()).intersection(old.names()).difference(self._folder.names()):
-                (new / name).move_to(self._folder / name)
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        settings = {
-            "spark.sql.sources.partitionOverwriteMode": "dynamic",
-            # Under the default attempt id, an append would also publish the finished tasks of an
-            # earlier one whose application was killed.
-            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
-        }
-        with overridden(rows.sparkSession, settings):
-            self._conform(rows).write.insertInto(self.name, overwrite)
-        # A stream writes through a session of its own, and the caller's caches file listings.
-        self.spark.catalog.refreshTable(self.name)
+    def finish_swaps(self) -> None:
+        """As the table's writer, move in what waits aside. Every step may be taken again."""
+        column = self.spec.partition.name
+        for swap in self._unfinished_swaps():
+            new, emptied = swap / "new", swap / "emptied"
+            values = _values(new)
+            for value in set(values).difference(_values(emptied)):
+                self.drop([value])
+                (emptied / f"{column}={value}").create()
+            filled = [value for value in values if (new / f"{column}={value}").names()]
+            if filled:
+                added = " ".join(map(self._clause, filled))
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+            for value in filled:
+                (new / f"{column}={value}").merge_into(self._folder / f"{column}={value}")
+            self.spark.catalog.refreshTable(self.name)
+            (swap / "ready").move_to(swap / "done")
+
+    def _unfinished_swaps(self) -> list[Folder]:
+        swaps = (self._swaps / name for name in self._swaps.names())
+        return [swap for swap in swaps if "ready" in swap.names()]
+
+    def _clause(self, value: str) -> str:
+        return f"PARTITION ({self.spec.partition.name} = {_quoted(value)})"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         absent = self._optional.difference(rows.columns)
         columns = (
-            f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
-            if field.name in absent
-            else field.name
+            f"CAST({'NULL' if field.name in absent else field.name}"
+            f" AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self._fields
         )
         partition = self.spec.partition
         return rows.selectExpr(*columns).withColumn(partition.name, partition.value())
 
 
+def _values(folder: Folder) -> list[str]:
+    """The values that the partition folders in ``folder`` are named by."""
+    return [name.partition("=")[2] for name in folder.names()]
+
+
+def _own_attempt(spark: SparkSession) -> AbstractContextManager[None]:
+    """Under the default attempt id, a write would also publish what a killed one left behind."""
+    return overridden(spark, {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)})
+
+
 def _now() -> Column:
     """The time in whole milliseconds, which every Parquet timestamp type stores unchanged."""
     return F.timestamp_millis(F.lit(time.time_ns() // 10**6))
