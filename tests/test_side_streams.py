@@ -1,9 +1,12 @@
 """The side streams give the same result however they are stopped, resumed and interrupted."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_rows
-from tests.failures import interrupted
+from tests.failures import dying_at, interrupted
 from tests.messages import frame, message, rows_of, seconds
 from tests.odd_capture import UPLOADS
 from ticksieve.operators.trades import normalize
@@ -28,7 +31,10 @@ STREAMS = {
     "live_candles": ("stream_live_candles", [live_candles.LIVE_CANDLES]),
     "ticker": ("stream_latest_prices", [ticker.TICKER]),
     "rule_metrics": ("stream_rule_metrics", [rule_metrics.RULE_METRICS]),
-    "price_jumps": ("stream_price_jumps", [price_jumps.PRICE_JUMPS, price_jumps.LAST_PRICES]),
+    "price_jumps": (
+        "stream_price_jumps",
+        [price_jumps.PRICE_JUMPS, price_jumps.LAST_PRICES, price_jumps.OPEN_UPLOAD],
+    ),
     "sliding_vwap": ("stream_sliding_vwap", [sliding_vwap.MINUTE_SUMS, sliding_vwap.SLIDING_VWAP]),
     "bursts": ("stream_trade_bursts", [bursts.RUNS]),
 }
@@ -72,6 +78,64 @@ def test_price_jumps_are_the_same_when_markets_are_sliced(
     assert_same_rows(RESULTS["price_jumps"](namespace), expected)
 
 
+@pytest.mark.parametrize("name", ["rule_metrics", "price_jumps"])
+def test_an_upload_may_be_spread_over_micro_batches(spark, odd_folder, namespace, tmp_path, name):
+    query, tables = STREAMS[name]
+    messages = Capture(spark, odd_folder).messages()
+    upload, part = F.col("batch_no"), F.pmod(F.hash("i", "t"), F.lit(3))
+    middle = upload == UPLOADS[1]
+    arrivals = [
+        (upload < UPLOADS[1]) | (middle & (part == 0)),
+        middle & (part == 1),
+        (middle & (part == 2)) | (upload > UPLOADS[1]),
+    ]
+    for number, arrival in enumerate(arrivals):
+        messages.where(arrival).write.parquet(str(tmp_path / str(number)))
+        if number == 2:
+            with interrupted(tables[0]):
+                catch_up(name, str(tmp_path), namespace)
+        catch_up(name, str(tmp_path), namespace)
+    assert_same_rows(RESULTS[name](namespace), duckdb_rows(odd_folder, expected_sql(query)))
+
+
+@pytest.mark.parametrize("name", ["dedup", "live_candles", "sliding_vwap", "bursts"])
+def test_a_batch_neither_reads_nor_writes_the_hours_that_it_does_not_touch(spark, namespace, name):
+    hour = 3_600
+    uploads = [(1000, 1), (4 * hour + 1000, 1), (4 * hour + 1500, 1), (4 * hour + 2000, 2)]
+    rows = [message(second, batch_no=upload) for second, upload in uploads]
+    tables = [namespace.table(spec) for spec in STREAMS[name][1]]
+    with replay_messages(frame(spark, rows)) as replay:
+        catch_up(name, replay.land(up_to=1), namespace)
+        first_hour = [
+            Path(path.removeprefix("file:"))
+            for table in tables
+            for path in table.read(table.partitions()[:1]).select("_metadata.file_path").first()
+        ]
+        contents = [path.read_bytes() for path in first_hour]
+        # Spoilt on purpose, so that reading them would fail.
+        for path in first_hour:
+            path.write_bytes(bytes(path.stat().st_size))
+        catch_up(name, replay.land(), namespace)
+    for path, content in zip(first_hour, contents):
+        assert path.read_bytes() == bytes(len(content))
+        path.write_bytes(content)
+    assert not tables[-1].read().where("stream_batch = 1").isEmpty()
+    if name == "sliding_vwap":
+        assert not tables[-1].was_rewritten()
+
+
+@pytest.mark.parametrize("step", [0, 2])
+def test_a_fold_that_dies_while_files_are_moved_counts_each_trade_once(spark, namespace, step):
+    rows = [message(second, batch_no=upload) for upload in (1, 2) for second in (0, 3_600)]
+    with replay_messages(frame(spark, rows)) as replay:
+        catch_up("live_candles", replay.land(up_to=1), namespace)
+        replay.land()
+        with dying_at(step):
+            catch_up("live_candles", replay.landing, namespace)
+        catch_up("live_candles", replay.landing, namespace)
+    assert rows_of(live_candles.read(namespace), "trade_count") == [(2,), (2,)]
+
+
 def test_a_late_trade_joins_two_bursts_across_midnight(spark, namespace):
     midnight = 8 * 3_600
     times = [midnight + offset for offset in (*range(-6, -1), *range(0, 5))]

@@ -2,8 +2,8 @@
 
 A session window would drop late trades and sort all of a market's trades in one task. Here
 trades are reduced to one row per second, and the runs that these form are stored, short ones
-too, since a late trade can join two of them. Stored runs end at midnight, so that a micro-batch
-touches only its own days; ``read`` joins them across it.
+too, since a late trade can join two of them. Stored runs end with the hour, so that a micro-batch
+touches only its own hours; ``read`` joins them across the seams.
 """
 
 from collections.abc import Sequence
@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticksieve.functions.times import DAY, SECOND, period_no, shifted
+from ticksieve.functions.times import HOUR, SECOND, period_no, shifted
 from ticksieve.functions.trades import MARKET
 from ticksieve.streaming.runner import MicroBatch, newest_batch, start_stream
-from ticksieve.tables.catalog import ByDate, Namespace, TableSpec
+from ticksieve.tables.catalog import ByHour, Namespace, TableSpec
 
 MAX_PAUSE = SECOND
 
 RUNS = TableSpec(
     name="trade_runs",
-    comment="Runs of trades without a pause of over a second, cut at midnight.",
+    comment="Runs of trades without a pause of over a second, cut at every full hour.",
     quality="gold",
-    partition=ByDate("trade_date", "first_trade"),
+    partition=ByHour("trade_hour", "first_trade"),
     columns=(
         "crypto_pair string, exchange_id int, first_trade timestamp, last_trade timestamp,"
         " trade_count bigint, volume double, low double, high double"
@@ -39,8 +39,8 @@ def start(
     table = namespace.table(RUNS)
 
     def merge(runs: DataFrame) -> DataFrame:
-        # A market has at most 86,400 stored and 86,400 new rows in a day.
-        return _join_runs(runs.withColumn("day", period_no("first_trade", DAY)), ["day"])
+        # A market has at most 3,600 stored and 3,600 new rows in an hour.
+        return _join_runs(runs.withColumn("hour", period_no("first_trade", HOUR)), ["hour"])
 
     def write(batch: MicroBatch) -> None:
         second = period_no("trade_time", MAX_PAUSE).alias("second")
@@ -63,10 +63,10 @@ def read(namespace: Namespace, min_trades: int = 10) -> DataFrame:
     table = namespace.table(RUNS)
     runs = table.read()
     reach = (shifted("first_trade", -MAX_PAUSE), shifted("last_trade", MAX_PAUSE))
-    near_midnight = period_no(reach[0], DAY) != period_no(reach[1], DAY)
-    # At most two runs per market and day go through the join.
-    joined = _join_runs(runs.where(near_midnight), [])
-    whole = runs.where(~near_midnight).select(joined.columns).unionByName(joined)
+    at_seam = period_no(reach[0], HOUR) != period_no(reach[1], HOUR)
+    # At most two runs per market and hour go through the join.
+    joined = _join_runs(runs.where(at_seam), [])
+    whole = runs.where(~at_seam).select(joined.columns).unionByName(joined)
     return whole.where(F.col("trade_count") >= min_trades).drop("stream_batch")
 
 

@@ -10,13 +10,13 @@ from ticksieve.functions.trades import IDENTITY
 from ticksieve.operators.duplicates import VERSION
 from ticksieve.operators.joins import Lookup, join_null_safe
 from ticksieve.streaming.runner import MicroBatch, start_stream
-from ticksieve.tables.catalog import ByDate, Namespace, TableSpec
+from ticksieve.tables.catalog import ByHour, Namespace, TableSpec
 
 FIRST_COPIES = TableSpec(
     name="trades_first_copies",
     comment="Each version of a clean trade once, with the upload that first brought it.",
     quality="silver",
-    partition=ByDate("trade_date", "trade_time"),
+    partition=ByHour("trade_hour", "trade_time"),
     columns=(
         "exchange_id int, crypto_pair string, trade_id string, trade_time timestamp,"
         " price double, size double, batch_no int"
@@ -31,7 +31,7 @@ def start(
 
     ``dropDuplicates`` would have to keep every trade in its state for good, and would send all
     copies of one to the same task. Here copies are reduced before the shuffle, and the table is
-    the memory: a repeat has its original's time, so only the days of the new trades are read.
+    the memory: a repeat has its original's time, so only the hours of the new trades are read.
     That also makes a replayed micro-batch harmless.
     """
     table = namespace.table(FIRST_COPIES)
@@ -41,9 +41,10 @@ def start(
         fresh = Lookup(batch.rows.groupBy(*keys).agg(F.min("batch_no").alias("batch_no")), keys)
         seen = table.read(table.partitions_of(fresh.table)).select(*keys)
         if fresh.is_small:
-            # A live micro-batch is tiny beside its day, which then needn't be shuffled.
+            # A live micro-batch is tiny beside its hours, which then needn't be shuffled.
             seen = fresh.join(seen, "left_semi")
-        table.append(batch.stamped(join_null_safe(fresh.table, seen, keys, "left_anti")))
+        unseen = join_null_safe(fresh.table, seen, keys, "left_anti")
+        table.append(table.packed(batch.stamped(unseen)))
 
     rows = trades.select(*keys, "batch_no")
     return start_stream(namespace, "dedup", rows, write, [table], interval)

@@ -10,7 +10,7 @@ from ticksieve.functions.times import MINUTE, period_start
 from ticksieve.functions.trades import MARKET, TRADE_ORDER
 from ticksieve.operators.candles import PRICES, finished, merge_tallies, tally_trades
 from ticksieve.streaming.runner import MicroBatch, newest_batch, start_stream
-from ticksieve.tables.catalog import ByDate, Namespace, TableSpec
+from ticksieve.tables.catalog import ByHour, Namespace, TableSpec
 
 _POSITION = "struct<trade_time: timestamp, trade_id: string, price: double>"
 
@@ -18,7 +18,7 @@ LIVE_CANDLES = TableSpec(
     name="candles_live",
     comment="Minute candles per pair and exchange, revised as trades arrive.",
     quality="gold",
-    partition=ByDate("trade_date", "candle_start"),
+    partition=ByHour("trade_hour", "candle_start"),
     columns=(
         "crypto_pair string, exchange_id int, candle_start timestamp, open double, high double,"
         " low double, close double, volume double, volume_usd double, trade_count bigint,"
@@ -30,7 +30,7 @@ LIVE_CANDLES = TableSpec(
 def start(
     trades: DataFrame, namespace: Namespace, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Tally each micro-batch and merge it into the stored candles of the days it touches."""
+    """Tally each micro-batch and merge it into the stored candles of the hours it touches."""
     table = namespace.table(LIVE_CANDLES)
 
     def merge(tallies: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ticksieve.functions.trades import MARKET, TRADE_ORDER
 from ticksieve.operators.joins import Lookup
 from ticksieve.operators.ordered import look_back, sliced_evenly
+from ticksieve.sources.storage import materialize
 from ticksieve.streaming.runner import MicroBatch, start_stream
-from ticksieve.tables.catalog import ByDate, ByNumber, Namespace, TableSpec
+from ticksieve.tables.catalog import ByDate, ByNumber, Namespace, Table, TableSpec
 
 PRICE_JUMPS = TableSpec(
     name="price_jumps",
@@ -26,10 +27,24 @@ PRICE_JUMPS = TableSpec(
 # Micro-batches write to the two slots in turn, so a replay still finds what it started from.
 LAST_PRICES = TableSpec(
     name="price_jumps_state",
-    comment="The newest trade of each market after the last two micro-batches.",
+    comment="The newest trade of each market, with and without the newest upload.",
     quality="state",
     partition=ByNumber("slot", "stream_batch % 2"),
-    columns="crypto_pair string, exchange_id int, trade_time timestamp, price double",
+    columns=(
+        "crypto_pair string, exchange_id int, trade_time timestamp, price double,"
+        " time_without timestamp, price_without double"
+    ),
+)
+
+OPEN_UPLOAD = TableSpec(
+    name="price_jumps_upload",
+    comment="The trades of the newest upload, of which more may come.",
+    quality="state",
+    partition=ByNumber("upload", "batch_no"),
+    columns=(
+        "crypto_pair string, exchange_id int, batch_no int, trade_time timestamp,"
+        " trade_id string, price double"
+    ),
 )
 
 # A market's trades in one upload. What the state remembers is the one group that isn't new.
@@ -51,29 +66,80 @@ def start(
     A trade older than one that an earlier upload brought for its market is stale and is skipped.
     The state lives in a table because ``applyInPandasWithState`` would pass all of a market's
     trades through one task.
+
+    An upload may be spread over several micro-batches, and a later part may have trades that fall
+    between those of an earlier one. So the newest upload is held, and if more of it comes, it is
+    judged again as a whole and its alerts are replaced. Trades without an upload number take that
+    of their micro-batch.
     """
-    alerts, state = namespace.table(PRICE_JUMPS), namespace.table(LAST_PRICES)
-    ratio = F.col("price") / F.col("previous_price")
-    is_jump = ~ratio.between(low_ratio, high_ratio)
-    is_stale = F.coalesce(F.col("trade_time") < F.col("time_before"), F.lit(False))
+    alerts, state, held = map(namespace.table, (PRICE_JUMPS, LAST_PRICES, OPEN_UPLOAD))
+    upload = F.col("batch_no")
 
-    def write(batch: MicroBatch) -> None:
-        new = batch.rows.withColumn("is_new", F.lit(True))
-        groups = Lookup(_group_ends(new, state.read([str((batch.number - 1) % 2)])), _GROUP)
+    def jumps(new: DataFrame, groups: Lookup) -> DataFrame:
+        ratio = F.col("price") / F.col("previous_price")
+        is_jump = ~ratio.between(low_ratio, high_ratio)
+        is_stale = F.coalesce(F.col("trade_time") < F.col("time_before"), F.lit(False))
         current = groups.join(new).where(~is_stale).select(*_GROUP, *TRADE_ORDER, "price_before")
         if groups.table.where(F.col("trades") > MAX_TRADES_PER_TASK).isEmpty():
             whole_group = Window.partitionBy(*_GROUP).orderBy(*TRADE_ORDER)
-            jumps = current.withColumns(_previous(whole_group)).where(is_jump)
+            found = current.withColumns(_previous(whole_group)).where(is_jump)
         else:
             # A trade that follows its own copy is no jump, so copies can go before the slicing.
             sliced = sliced_evenly(current.distinct(), _GROUP, TRADE_ORDER, unique=True)
-            jumps = look_back(sliced, _GROUP, TRADE_ORDER, _previous, keep=is_jump)
-        batch.append(alerts, jumps.withColumn("price_ratio", ratio))
-        after = {"time_after": "trade_time", "price_after": "price"}
-        state.overwrite(batch.stamped(groups.table.where("is_last").withColumnsRenamed(after)))
+            found = look_back(sliced, _GROUP, TRADE_ORDER, _previous, keep=is_jump)
+        return found.withColumn("price_ratio", ratio)
+
+    def write(batch: MicroBatch) -> None:
+        arrived = batch.rows.fillna({"batch_no": batch.number})
+        first, last = arrived.agg(F.min(upload), F.max(upload)).first()
+        remembered = state.read([str((batch.number - 1) % 2)])
+        if last is None:
+            state.overwrite(batch.stamped(remembered))
+            return
+        new, uploads = arrived, held.partitions()
+        earlier_parts = held.read([str(first)]).where(F.col("stream_batch") < batch.number)
+        continues = str(first) in uploads and not earlier_parts.isEmpty()
+        if continues:
+            new = new.unionByName(earlier_parts.select(new.columns))
+            without = {"trade_time": F.col("time_without"), "price": F.col("price_without")}
+            remembered = remembered.withColumns(without).dropna(subset="trade_time")
+        new = new.withColumn("is_new", F.lit(True))
+        groups = Lookup(_group_ends(new, remembered), _GROUP)
+        if continues:
+            _replace_alerts(alerts, materialize(batch.stamped(jumps(new, groups))), first)
+        else:
+            batch.append(alerts, jumps(new, groups))
+        state.overwrite(batch.stamped(_last_prices(groups.table, last)))
+        batch.append(held, arrived.where(upload == last))
+        # The batch's first upload stays, since a replay would need it.
+        held.drop([name for name in uploads if int(name) < first])
 
     rows = trades.where(F.col("exchange_id").isNotNull()).select(*MARKET, "batch_no", *TRADE_ORDER)
-    return start_stream(namespace, "price_jumps", rows, write, [alerts, state], interval)
+    return start_stream(namespace, "price_jumps", rows, write, [alerts, state, held], interval)
+
+
+def _replace_alerts(alerts: Table, found: DataFrame, from_upload: int) -> None:
+    is_replaced = F.col("batch_no") >= from_upload
+    days = {*alerts.partitions_of(alerts.read().where(is_replaced)), *alerts.partitions_of(found)}
+    columns = [*alerts.contents().columns, "stream_batch"]
+    others = alerts.read(days).where(~is_replaced)
+    alerts.overwrite(others.select(columns).union(found.select(columns)), clear=days)
+
+
+def _last_prices(groups: DataFrame, newest_upload: int) -> DataFrame:
+    """Each market's newest trade, and its newest one before ``newest_upload``."""
+    is_newest = F.col("batch_no") == newest_upload
+    return groups.where("is_last").select(
+        *MARKET,
+        F.col("time_after").alias("trade_time"),
+        F.col("price_after").alias("price"),
+        *(
+            F.when(is_newest, F.col(f"{name}_before"))
+            .otherwise(F.col(f"{name}_after"))
+            .alias(f"{name}_without")
+            for name in ("time", "price")
+        ),
+    )
 
 
 def _previous(series: WindowSpec) -> dict[str, Column]:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.operators.quality import TRADE_RULES, Rule, rule_report
-from ticksieve.streaming.runner import MicroBatch, start_stream
+from ticksieve.sources.storage import materialize
+from ticksieve.streaming.runner import MicroBatch, cached, start_stream
 from ticksieve.tables.catalog import ByNumber, Namespace, TableSpec
 
 RULE_METRICS = TableSpec(
@@ -32,27 +33,34 @@ def start(
 ) -> StreamingQuery:
     """Append one row per upload and rule, taking the uploads in ascending order.
 
-    An upload that is spread over several micro-batches gets a row from each.
+    If a micro-batch brings more of an upload that is logged already, its rows are restated, and
+    so are the running counts after them.
     """
     table = namespace.table(RULE_METRICS)
     failed, passed = F.col("failed_count"), F.col("passed_count")
-    # One row per upload of the micro-batch, after one for all that are logged already.
-    so_far = Window.partitionBy("rule_name").orderBy(passed.isNotNull(), "batch_no")
+    keys = ["batch_no", "rule_name"]
+    # The log has one row per upload for each rule.
+    so_far = Window.partitionBy("rule_name").orderBy("batch_no")
 
     def write(batch: MicroBatch) -> None:
-        logged = (
-            table.read()
-            .where(F.col("stream_batch") < batch.number)
-            .groupBy("rule_name")
-            .agg(F.sum(failed).alias("failed_count"))
-        )
-        metrics = (
-            rule_report(batch.rows, rules, keys=["batch_no"])
-            .unionByName(logged, allowMissingColumns=True)
-            .withColumn("running_failed_count", F.sum(failed).over(so_far))
-            .where(passed.isNotNull())
-            .withColumn("alert", failed * 100 > (failed + passed) * alert_percent)
-        )
-        batch.append(table, metrics)
+        stored = table.read()
+        is_own = F.col("stream_batch") == batch.number
+        if batch.replayed and not stored.where(is_own & F.isnotnull("rewritten_at")).isEmpty():
+            return
+        logged = stored.where(~is_own).select(*keys, passed, failed)
+        with cached(rule_report(batch.rows, rules, keys=["batch_no"])) as counts:
+            is_affected = F.col("batch_no") >= F.lit(counts.agg(F.min("batch_no")).first()[0])
+            metrics = (
+                logged.unionByName(counts.select(logged.columns))
+                .groupBy(*keys)
+                .agg(F.sum(passed).alias("passed_count"), F.sum(failed).alias("failed_count"))
+                .withColumn("running_failed_count", F.sum(failed).over(so_far))
+                .withColumn("alert", failed * 100 > (failed + passed) * alert_percent)
+                .where(is_affected)
+            )
+            if logged.where(is_affected).isEmpty():
+                batch.append(table, metrics)
+            else:
+                table.upsert(materialize(batch.stamped(metrics)), keys)
 
     return start_stream(namespace, "rule_metrics", messages, write, [table], interval)

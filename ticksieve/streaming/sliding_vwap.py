@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.functions.times import MINUTE, millis, period_start
 from ticksieve.functions.trades import PAIR, turnover
-from ticksieve.streaming.runner import MicroBatch, cached, newest_batch, start_stream
-from ticksieve.tables.catalog import ByDate, Namespace, Table, TableSpec
+from ticksieve.sources.storage import materialize
+from ticksieve.streaming.runner import MicroBatch, newest_batch, start_stream
+from ticksieve.tables.catalog import ByHour, Namespace, Table, TableSpec
 
 WIDTH = 5 * MINUTE
 STEP = MINUTE
@@ -26,7 +27,7 @@ MINUTE_SUMS = TableSpec(
     name="vwap_minutes",
     comment="Trades summed per pair and minute, from which the sliding windows are made.",
     quality="state",
-    partition=ByDate("trade_date", "minute"),
+    partition=ByHour("trade_hour", "minute"),
     columns=(
         "crypto_pair string, minute timestamp, trade_count bigint, volume double,"
         " turnover double, newest_trade timestamp"
@@ -37,7 +38,7 @@ SLIDING_VWAP = TableSpec(
     name="vwap_5m",
     comment="The volume-weighted price of each pair in closed five-minute windows.",
     quality="gold",
-    partition=ByDate("end_date", "window_end"),
+    partition=ByHour("end_hour", "window_end"),
     columns=(
         "crypto_pair string, window_start timestamp, window_end timestamp, trade_count bigint,"
         " volume double, vwap double"
@@ -48,7 +49,10 @@ SLIDING_VWAP = TableSpec(
 def start(
     trades: DataFrame, namespace: Namespace, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Fold each micro-batch into the minute sums, then write the windows it closes or changes."""
+    """Fold each micro-batch into the minute sums, and append the windows that it closes.
+
+    Only an hour with a window that a late trade changes is written again.
+    """
     minutes, windows = namespace.table(MINUTE_SUMS), namespace.table(SLIDING_VWAP)
 
     def merge(sums: DataFrame) -> DataFrame:
@@ -66,9 +70,13 @@ def start(
             F.max("trade_time").alias("newest_trade"),
         )
         touched = batch.fold(minutes, sums, merge)
-        if touched:
-            with cached(batch.stamped(_due(minutes, windows, touched, batch.number))) as due:
-                windows.upsert(due, [*PAIR, "window_start"])
+        if not touched:
+            return
+        due = materialize(batch.stamped(_due(minutes, windows, touched, batch.number)))
+        # A replay can sum in another order, so its windows are recognised by their keys.
+        is_known = F.lit(True) if batch.replayed else ~F.col("is_new")
+        windows.upsert(due.where(is_known), [*PAIR, "window_start"])
+        windows.append(windows.packed(due.where(~is_known)))
 
     rows = trades.select(*PAIR, "trade_time", "price", "size")
     return start_stream(namespace, "sliding_vwap", rows, write, [minutes, windows], interval)
@@ -79,18 +87,18 @@ def _due(minutes: Table, windows: Table, touched: list[str], batch_number: int)
     closed_until = F.timestamp_millis(F.lit(minutes.newest("newest_trade") - millis(DELAY)))
     written = windows.newest("window_end", among=F.col("stream_batch") < batch_number)
     end = F.col("window.end")
-    is_due = F.lit(True)
-    days = minutes.partitions()
+    is_new = F.lit(True)
+    hours = minutes.partitions()
     if written is not None:
         is_new = F.unix_millis(end) > written
-        is_due = is_new | (F.col("stream_batch") == batch_number)
-        first_open_day = minutes.spec.partition.of_ms(written - millis(WIDTH))
-        # A window that crosses midnight also needs the minutes of the neighbouring day.
-        near = {n + step for n, day in enumerate(days) if day in touched for step in (-1, 0, 1)}
-        days = [day for n, day in enumerate(days) if n in near or day >= first_open_day]
+        first_open = ByHour.of_ms(written - millis(WIDTH))
+        # A window that crosses the full hour also needs the minutes of the neighbouring one.
+        near = {int(hour) + step for hour in touched for step in (-1, 0, 1)}
+        hours = [hour for hour in hours if int(hour) in near or int(hour) >= first_open]
+    is_due = is_new | (F.col("stream_batch") == batch_number)
     durations = (f"{millis(duration)} milliseconds" for duration in (WIDTH, STEP))
     return (
-        minutes.read(days)
+        minutes.read(hours)
         .groupBy(*PAIR, F.window("minute", *durations))
         .agg(*(F.sum(name).alias(name) for name in _SUMS), newest_batch())
         .where((end <= closed_until) & is_due)
@@ -101,5 +109,6 @@ def _due(minutes: Table, windows: Table, touched: list[str], batch_number: int)
             "trade_count",
             "volume",
             (F.col("turnover") / F.col("volume")).alias("vwap"),
+            is_new.alias("is_new"),
         )
     )
