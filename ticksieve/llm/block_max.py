@@ -29,7 +29,7 @@ class BlockMaxIndex:
 
     @classmethod
     def build(cls, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int) -> "BlockMaxIndex":
-        """Index vectors of terms and positive weights, divided by their norm; similar ones adjacent."""
+        """Index normalised vectors of terms and positive weights. Keep similar ones together."""
         examples = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])
         terms = np.concatenate([np.zeros(0, np.int64), *(terms for terms, _ in vectors)])
         weights = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])

@@ -30,11 +30,15 @@ _FIELDS = ["url_key", "file", "offset", "length"]
 _SHARD_SCHEMA = "first_key string, last_key string, file string, offset long, length long"
 _LAST_CHARACTER = chr(0x10FFFF)
 _ROWS_PER_BATCH = 10_000
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)(:[0-9]*)?([^?#]*)\??([^#]*)"
+# After any scheme and user: the host, the port, the path and the query.
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?"
+    r"(\[[^\]]*\]|[^/?#:]*)(:[0-9]*)?([^?#]*)\??([^#]*)"
+)
 
 
 def url_key(url: Column) -> Column:
-    """The sort key of a URL: ``https://www.Example.org/a?y=1&x=2#top`` is ``org,example)/a?x=2&y=1``.
+    """The sort key: ``https://www.Example.org/a?y=1&x=2#top`` gives ``org,example)/a?x=2&y=1``.
 
     Case, scheme, user, ``www.``, a default port, the order of parameters and the fragment don't
     count. Null is taken as the empty URL.
@@ -121,7 +125,7 @@ def _write_shard(
 
 
 def _overlapping(entries: list, low: str, high: str) -> range:
-    """Which of the sorted ``entries``, each a first key, a last key and more, reach into a range."""
+    """Which of the sorted ``entries``, each led by a first and a last key, reach into a range."""
     start = bisect_left(entries, low, key=lambda entry: entry[1])
     return range(start, bisect_right(entries, high, start, key=lambda entry: entry[0]))
 

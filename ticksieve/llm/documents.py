@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticksieve.llm.scratch import store
+from ticksieve.llm.scratch import Keep
 from ticksieve.operators.joins import Lookup
 
 # These two tell rows apart even where an id is null or is used for two texts.
@@ -47,7 +47,9 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max((F.col("label") > 0).cast("int")).alias("label"))
 
 
-def sample_examples(labelled: DataFrame, max_rows: int, balanced: bool = False) -> DataFrame:
+def sample_examples(
+    labelled: DataFrame, max_rows: int, keep: Keep, balanced: bool = False
+) -> DataFrame:
     """At most ``max_rows`` distinct pairs of ``text_hash`` and ``label``.
 
     The choice is by the text's hash, so it doesn't depend on ids or on the order of the rows. If
@@ -56,11 +58,10 @@ def sample_examples(labelled: DataFrame, max_rows: int, balanced: bool = False)
     distinct = labelled.select("text_hash", "label").distinct()
     rank = F.abs(F.col("text_hash").cast("double"))
     if balanced:
-        sizes = distinct.groupBy("label").count()
-        distinct = distinct.join(store(sizes, "label-sizes"), "label")
+        distinct = distinct.join(keep(distinct.groupBy("label").count()), "label")
         rank = rank * F.col("count")
     chosen = distinct.orderBy(rank, "text_hash", "label").limit(max_rows)
-    return store(chosen.select("text_hash", "label"), "examples")
+    return keep(chosen.select("text_hash", "label"))
 
 
 def example_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:

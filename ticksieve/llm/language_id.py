@@ -70,8 +70,12 @@ class LanguageModel:
         empty one, is ``und`` with score 0, and so is every text if the model knows no language.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        schema = "language string, score double, rejected boolean"
-        return map_texts(texts(docs), lambda batch: shared.value._predict(batch), schema, _SCORING_BYTES)
+        return map_texts(
+            texts(docs),
+            lambda batch: shared.value._predict(batch),
+            "language string, score double, rejected boolean",
+            _SCORING_BYTES,
+        )
 
     def _predict(self, batch: pa.Array) -> Columns:
         is_known = pc.match_substring_regex(batch, _LETTER).to_numpy(zero_copy_only=False)
@@ -106,7 +110,7 @@ def fit_language_model(labelled: DataFrame, settings: Settings = Settings()) ->
     usable = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(_LETTER))
     with workspace(labelled.sparkSession, "language-model") as keep:
         keys = keep(usable.select(*identity(), F.col("lang").cast("string").alias("label")))
-        sample = sample_examples(keys, settings.max_examples, balanced=True)
+        sample = sample_examples(keys, settings.max_examples, keep, balanced=True)
         sizes = dict(sample.groupBy("label").count().collect())
         model = _untrained(tuple(sorted(sizes)), settings)
         if not sizes:
@@ -159,11 +163,10 @@ def _subword_shares(examples: DataFrame, n_buckets: int) -> DataFrame:
 
 
 def _examples(rows: pa.Table | pa.RecordBatch, languages: tuple[str, ...]) -> list[tuple]:
+    columns = (rows[name].to_pylist() for name in ("buckets", "shares", "label"))
     return [
-        (np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32), languages.index(label))
-        for buckets, shares, label in zip(
-            *(rows[name].to_pylist() for name in ("buckets", "shares", "label"))
-        )
+        (np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32), languages.index(name))
+        for buckets, shares, name in zip(*columns)
     ]
 
 
@@ -184,7 +187,8 @@ def _train_round(
     def descend(shard: pa.Table) -> Columns:
         start = shared.value
         embeddings, output = np.array(start.embeddings, order="C"), start.output.copy()
-        examples = _examples(shard.sort_by([("text_hash", "ascending"), ("label", "ascending")]), start.languages)
+        ordered = shard.sort_by([("text_hash", "ascending"), ("label", "ascending")])
+        examples = _examples(ordered, start.languages)
         random = np.random.default_rng([settings.seed, number])
         for rate, pick in zip(rates.tolist(), random.integers(len(examples), size=len(rates))):
             buckets, shares, language = examples[pick]
@@ -214,7 +218,8 @@ def _calibrated(model: LanguageModel, examples: DataFrame, precision: float) ->
     def job(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             own = _examples(batch, model.languages)
-            logits = [shares @ model.embeddings[buckets] @ model.output for buckets, shares, _ in own]
+            averages = (shares @ model.embeddings[buckets] for buckets, shares, _ in own)
+            logits = [average @ model.output for average in averages]
             yield {"truth": [language for *_, language in own], "logits": logits}
 
     rows = sorted(map_batches(examples, job, "truth int, logits array<float>").collect())

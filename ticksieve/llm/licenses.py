@@ -20,8 +20,10 @@ MAX_TEMPLATE_BYTES = 8 * 2**20
 
 # A passage of an ordinary file is only compared if it has one of these, in any case.
 _CUES = ("licen", "copyright", "permission", "redistribut", "released under", "public domain")
-_LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)([._-][^/]*)?$"
+_LICENSE_FILE = r"(?i)(^|[/\\])(un)?(licen[sc]e|copying)([._-][^/\\]*)?$"
 _COMMENT_OR_BLANK = r"^\s*(#|//|/\*|\*|--|;|%|<!--|$)"
+# What a file's own licence depends on.
+_TEXT = ["text_hash", "is_license_file"]
 
 
 def scan_licenses(
@@ -43,8 +45,7 @@ def scan_licenses(
     with workspace(spark, "licenses") as keep:
         scanned = keep(_with_passages(files))
         stated = _stated_licenses(scanned, _template_terms(spark, templates), min_cosine, keep)
-        own = Lookup(stated, ["text_hash", "is_license_file"]).join(scanned.drop("passages"), "left")
-        own = keep(own)
+        own = keep(Lookup(stated, _TEXT).join(scanned.drop("passages"), "left"))
         inherited = Lookup(_folder_licenses(own, keep), ["folder"]).join(own, "left")
         is_own = F.col("license").isNotNull()
         result = inherited.select(
@@ -68,13 +69,12 @@ def _has_cue(text: Column) -> Column:
 def _with_passages(files: DataFrame) -> DataFrame:
     path, text = F.col("path").cast("string"), F.col("text")
     steps = F.filter(F.split(path, r"[/\\]"), lambda step: ~step.isin("", "."))
+    folder = F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/")
     rows = files.select(
         *identity(),
         path.alias("path"),
-        F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/").alias("folder"),
-        F.coalesce(F.replace(path, F.lit("\\"), F.lit("/")).rlike(_LICENSE_FILE), F.lit(False)).alias(
-            "is_license_file"
-        ),
+        folder.alias("folder"),
+        F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         whole_text().alias("text"),
     )
     lines = F.split(text, "\n")
@@ -125,8 +125,7 @@ def _stated_licenses(
     scanned: DataFrame, template_terms: DataFrame, min_cosine: float, keep: Keep
 ) -> DataFrame:
     """The ``license`` and ``cosine`` of the best passage of each text that has a good one."""
-    text = ["text_hash", "is_license_file"]
-    uses = scanned.select(*text, F.explode("passages").alias("passage"))
+    uses = scanned.select(*_TEXT, F.explode("passages").alias("passage"))
     uses = uses.withColumn("passage_id", F.xxhash64("passage"))
     # A notice that a million files have is compared once.
     passages = uses.select("passage_id", "passage").distinct().repartition("passage_id")
@@ -148,12 +147,12 @@ def _stated_licenses(
         .where(F.col("cosine") >= min_cosine)
     )
     matched = Lookup(_best(cosines, ["passage_id"]), ["passage_id"]).join(uses.drop("passage"))
-    return _best(matched, text)
+    return _best(matched, _TEXT)
 
 
 def _best(matches: DataFrame, keys: list[str]) -> DataFrame:
-    best = F.min(F.struct(-F.col("cosine"), "license", "cosine"))
-    return matches.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.license", "best.cosine")
+    best = F.min(F.struct(-F.col("cosine"), "license", "cosine")).alias("best")
+    return matches.groupBy(*keys).agg(best).select(*keys, "best.license", "best.cosine")
 
 
 def _folder_licenses(files: DataFrame, keep: Keep) -> DataFrame:

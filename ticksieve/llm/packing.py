@@ -119,12 +119,9 @@ def pack(pieces: DataFrame, fit: BestFit = BestFit(), shard_pieces: int = 10_000
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed ``token_pieces``: its ``ids``, and its pieces' ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("parts.offset").alias("offsets"),
-        )
+        .select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
     )

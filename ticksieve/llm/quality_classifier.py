@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ticksieve.llm.calibration import Calibration, fit_isotonic
 from ticksieve.llm.documents import IDENTITY, binary_labels
-from ticksieve.llm.scratch import store
+from ticksieve.llm.scratch import store, workspace
 from ticksieve.llm.tasks import Columns, map_batches
 from ticksieve.llm.text_statistics import share, text_statistics
 from ticksieve.llm.words import lists
@@ -106,9 +106,13 @@ def fit_quality_classifier(
     """
     features = FourierFeatures.draw(*_centre_and_spread(described), n_features, bandwidth, seed)
     # Copies of a text share a fold, so none is scored by a model that has seen it.
-    examples = described.join(store(binary_labels(labels), "labels"), "doc_id").select(
-        "traits", "label", F.pmod("text_hash", F.lit(_FOLDS)).alias("fold")
-    )
+    fold = F.pmod("text_hash", F.lit(_FOLDS)).alias("fold")
+    with workspace(described.sparkSession, "quality-examples") as keep:
+        labelled = described.join(keep(binary_labels(labels)), "doc_id")
+        return _fit(keep(labelled.select("traits", "label", fold)), features, ridge)
+
+
+def _fit(examples: DataFrame, features: FourierFeatures, ridge: float) -> QualityClassifier:
     equations = _normal_equations(examples, features)
     total = equations.sum(axis=0)
     fold_weights = np.stack([_solve(total - own, ridge) for own in equations])

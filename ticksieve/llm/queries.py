@@ -49,14 +49,15 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi"
     )
     resolved = Lookup(revisited.distinct(), ["refers_to_record"]).join(revisits, "left")
-    return responses.unionByName(resolved).select(
-        "page_id", "payload_bytes", F.col("sha256").alias("payload_digest"), "record_type", "refers_to"
-    )
+    digest = F.col("sha256").alias("payload_digest")
+    pages_read = responses.unionByName(resolved)
+    return pages_read.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, with a quarter held out of training; flagged from 0.3."""
-    scored = score_toxicity(table(spark, folder, "documents"), _training_labels(spark, folder, "toxic"))
+    labels = _training_labels(spark, folder, "toxic")
+    scored = score_toxicity(table(spark, folder, "documents"), labels)
     return scored.select(*_verdict(0.3), "terms", "evidence")
 
 
@@ -79,7 +80,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(plain, lambda finding: finding["kind"] == kind)).cast("long")
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(findings, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spans, ",")
 
     return scan_secrets(table(spark, folder, "documents")).select(
@@ -107,9 +108,9 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, with a third held out of training."""
     docs = table(spark, folder, "documents")
     held_out = _is_held_out(folds=3, fold=1)
-    return identify_languages(docs, docs.where(~held_out)).select(
-        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected"
-    )
+    found = identify_languages(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+    language = F.col("language").alias("lang_pred")
+    return found.select("doc_id", "held_out", language, "score", "rejected")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,21 +13,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksieve.llm.block_max import BlockMaxIndex
-from ticksieve.llm.calibration import fit_isotonic
-from ticksieve.llm.documents import (
-    IDENTITY,
-    binary_labels,
-    identity,
-    sample_examples,
-    texts,
-)
-from ticksieve.llm.scratch import store
+from ticksieve.llm.calibration import Calibration, fit_isotonic
+from ticksieve.llm.documents import IDENTITY, binary_labels, identity, sample_examples, texts
+from ticksieve.llm.scratch import Keep, store, workspace
 from ticksieve.llm.tasks import BATCH_BYTES, Columns, map_batches, map_texts, small_batches
 from ticksieve.llm.words import ALPHANUMERIC_FOLDED, lists, split_words
+from ticksieve.operators.joins import shuffle_partitions
 
 _EVIDENCE = "array<struct<doc_id: long, label: int, cosine: double>>"
 
@@ -77,7 +73,9 @@ class _Voters:
         return vote, list(zip(ids, self.labels[voters].tolist(), cosines.tolist()))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
     """``doc_id``, ``text_hash``, ``score``, ``terms`` and ``evidence`` for every whole text.
 
     ``labels`` has a ``label`` of 0 or 1 per ``doc_id``; null ones are ignored. Examples are a
@@ -86,24 +84,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     words, as a null or empty one, has no neighbours and gets the share of toxic examples among
     texts like it. Without any label, every score is 0.
     """
-    labelled = docs.select(*identity()).join(store(binary_labels(labels), "labels"), "doc_id")
-    labelled = store(labelled, "labelled")
-    sample = sample_examples(labelled, settings.max_examples)
-    named = labelled.join(F.broadcast(sample), ["text_hash", "label"])
-    examples = store(named.groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id")), "examples")
-    vocabulary = _telling_terms(texts(docs).join(F.broadcast(examples), IDENTITY), settings)
-    vectors = store(_term_counts(texts(docs), vocabulary), "term-counts")
-    example_vectors = vectors.join(F.broadcast(examples), IDENTITY).dropDuplicates([*IDENTITY, "label"])
-    voters = _voters(example_vectors, _idf(vectors, len(vocabulary)), settings)
-    shared = docs.sparkSession.sparkContext.broadcast(voters)
-
-    def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            own = zip(_vectors(batch), batch["text_hash"].to_pylist())
-            votes = [shared.value.poll(*vector, text_hash)[0] for vector, text_hash in own]
-            yield {"raw": votes, "label": batch["label"]}
-
-    calibrate = fit_isotonic(map_batches(example_vectors, leave_one_out, "raw double, label int"), 0.0)
+    spark = docs.sparkSession
+    with workspace(spark, "toxicity") as keep:
+        examples = F.broadcast(_examples(docs, labels, settings.max_examples, keep))
+        vocabulary = _telling_terms(texts(docs).join(examples, IDENTITY), settings, keep)
+        vectors = store(_term_counts(texts(docs), vocabulary), "term-counts")
+        labelled = keep(vectors.join(examples, IDENTITY).dropDuplicates([*IDENTITY, "label"]))
+        voters = _voters(labelled, _idf(vectors, len(vocabulary)), settings)
+        shared = spark.sparkContext.broadcast(voters)
+        calibrate = _calibration(labelled, shared)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -120,7 +109,29 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     return map_batches(vectors, score, schema)
 
 
-def _telling_terms(examples: DataFrame, settings: Settings) -> pa.Array:
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, keep: Keep) -> DataFrame:
+    """``IDENTITY`` and ``label`` of the sample; of copies, the one with the smallest id."""
+    labelled = keep(docs.select(*identity()).join(keep(binary_labels(labels)), "doc_id"))
+    example = ["text_hash", "label"]
+    sampled = labelled.join(F.broadcast(sample_examples(labelled, max_examples, keep)), example)
+    return keep(sampled.groupBy(*example).agg(F.min("doc_id").alias("doc_id")))
+
+
+def _calibration(examples: DataFrame, voters: Broadcast) -> Calibration:
+    """Fitted to the vote that each example gets from the others."""
+
+    def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            own = zip(_vectors(batch), batch["text_hash"].to_pylist())
+            votes = [voters.value.poll(*vector, text_hash)[0] for vector, text_hash in own]
+            yield {"raw": votes, "label": batch["label"]}
+
+    # The rows are tiny beside the work on them, so Spark would leave them to a few tasks.
+    spread = examples.repartition(shuffle_partitions(examples), "text_hash")
+    return fit_isotonic(map_batches(spread, leave_one_out, "raw double, label int"), fallback=0.0)
+
+
+def _telling_terms(examples: DataFrame, settings: Settings, keep: Keep) -> pa.Array:
     """The terms that go most surely with toxic examples. The empty term counts the examples."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -130,13 +141,15 @@ def _telling_terms(examples: DataFrame, settings: Settings) -> pa.Array:
             is_toxic = batch["label"].to_numpy() == 1
             tally = {"toxic": is_toxic, "harmless": ~is_toxic}
             size = len(words.vocabulary)
-            counts = {name: np.bincount(terms[own[owners]], minlength=size) for name, own in tally.items()}
+            counts = {
+                name: np.bincount(terms[own[owners]], minlength=size) for name, own in tally.items()
+            }
             yield {"term": words.vocabulary, **counts}
             yield {"term": [""], **{name: [int(own.sum())] for name, own in tally.items()}}
 
     partial = map_batches(examples, count, "term string, toxic long, harmless long")
     sums = (F.sum(name).alias(name) for name in ("toxic", "harmless"))
-    counts = store(partial.groupBy("term").agg(*sums), "term-labels")
+    counts = keep(partial.groupBy("term").agg(*sums))
     totals = counts.where("term = ''").first()
     if totals is None or not totals.toxic:
         return pa.array([], pa.string())
