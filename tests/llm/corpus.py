@@ -11,9 +11,10 @@ Row = tuple[int | None, str | None]
 
 # Names that operators use for columns of their own.
 CLASHING = ("text_hash", "row", "label", "score", "length", "n_words", "_salt", "shard", "votes")
+SYLLABLES = "ba be di do fu ga ki lo mu na pe ra si tu"
 
 
-def prose(seed: int, n_words: int, syllables: str = "ba be di do fu ga ki lo mu na pe ra si tu") -> str:
+def prose(seed: int, n_words: int, syllables: str = SYLLABLES) -> str:
     """Sentences of invented words, five to a line."""
     draw, parts = random.Random(seed), syllables.split()
     words = ["".join(draw.choices(parts, k=draw.randint(2, 4))) for _ in range(n_words)]

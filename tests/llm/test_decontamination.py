@@ -41,7 +41,8 @@ def summary(found) -> list[tuple]:
 def test_hits_equal_those_of_a_plain_search(spark):
     item = prose(1, 30)
     words = item.split()
-    items = [(2, item), (10, item), (3, "One"), (4, None), (5, "?!"), (None, prose(2, 12)), (2, "x y")]
+    items = [(2, item), (10, item), (3, "One"), (4, None), (5, "?!"), (2, "x y")]
+    items.append((None, prose(2, 12)))
     texts = [
         f"{prose(3, 20)} {item.upper()} {prose(4, 20)}",
         " ".join(words[:9]),
@@ -60,7 +61,8 @@ def test_a_stored_index_with_many_shards_is_searched_in_blocks(spark, tmp_path):
     draw = random.Random(0)
 
     def babble(count: int, longest: int) -> list[tuple]:
-        return [(n, " ".join(draw.choices("abcd", k=draw.randint(0, longest)))) for n in range(count)]
+        lengths = [draw.randint(0, longest) for _ in range(count)]
+        return [(n, " ".join(draw.choices("abcd", k=length))) for n, length in enumerate(lengths)]
 
     rows, items = babble(80, 25), babble(12, 9)
     PositionalIndex.build(documents(spark, rows), str(tmp_path / "index"), shard_bytes=200)
@@ -93,7 +95,8 @@ def test_the_report_on_a_recorded_corpus(spark, data_dir):
     rows = queries.table(spark, folder, "documents").select("doc_id", "text").collect()
     items = queries.table(spark, folder, "benchmark").select("item_id", "text").collect()
     expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
+        (doc_id, n_words, n_hit, len(ids), digest.hexdigest(), n_hit > 0)
         for doc_id, n_words, n_hit, ids in brute_force(rows, items)
+        for digest in [hashlib.sha256(",".join(ids).encode())]
     ]
     assert unordered(queries.benchmark_overlap(spark, folder).collect()) == unordered(expected)

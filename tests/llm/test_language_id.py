@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, unordered
 from ticksieve.llm import queries
@@ -18,7 +17,7 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     sizes = {"aa": 600, "bb": 120, "cc": 110}
-    rows = [(n, prose(n, 30, LANGUAGES[name]), name) for name, size in sizes.items() for n in range(size)]
+    rows = [(n, prose(n, 30, LANGUAGES[name]), name) for name in sizes for n in range(sizes[name])]
     rows += [(1, None, "dd"), (2, "123", "dd"), (None, "some words", None), *rows[:1] * 300]
     return fit_language_model(labelled(spark, rows), QUICK)
 
@@ -54,5 +53,5 @@ def test_one_language_none_and_no_documents(spark):
 def test_held_out_accuracy_on_a_recorded_corpus(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     truth = queries.table(spark, folder, "documents").select("doc_id", "lang")
-    rows = queries.language_predictions(spark, folder).join(truth, "doc_id").where(F.col("held_out"))
+    rows = queries.language_predictions(spark, folder).join(truth, "doc_id").where("held_out")
     assert np.mean([row.lang_pred == row.lang for row in rows.collect()]) >= 0.98

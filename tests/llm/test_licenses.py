@@ -14,7 +14,7 @@ CLAUSES = dict(reversed(TEMPLATES))
 
 def files(spark, rows):
     table = spark.createDataFrame(rows, "doc_id long, path string, text string")
-    return table.withColumns({name: F.lit(1) for name in ("license", "folder", "passages", "cosine")})
+    return table.withColumns(dict.fromkeys(["license", "folder", "passages", "cosine"], F.lit(1)))
 
 
 def commented(text: str) -> str:
@@ -23,6 +23,8 @@ def commented(text: str) -> str:
 
 
 def test_own_licences_come_first_and_others_are_inherited_from_the_nearest_folder(spark):
+    long_text = prose(0, 50_000) + "\nLicensed under CC BY-NC 4.0."
+    tagged = "// SPDX-License-Identifier: BSD-3-Clause\nfn f() {}"
     cases = [
         ("a/LICENSE", f"Copyright 2020 Nobody\n\n{CLAUSES['MIT']}", "MIT", "own", None),
         ("a/main.py", "print(1)", "MIT", "inherited", "a"),
@@ -33,8 +35,8 @@ def test_own_licences_come_first_and_others_are_inherited_from_the_nearest_folde
         ("a/vendored/other.py", "x", "MIT", "inherited", "a"),
         ("a/odd/LICENSE", "Ask us first.", "MIT", "inherited", "a"),
         ("ab/notes.txt", "I lost my driving license yesterday.", None, "none", None),
-        ("b/long.txt", prose(0, 50_000) + "\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "own", None),
-        ("b/tag.rs", "// SPDX-License-Identifier: BSD-3-Clause\nfn f() {}", "BSD-3-Clause", "own", None),
+        ("b/long.txt", long_text, "CC-BY-NC-4.0", "own", None),
+        ("b/tag.rs", tagged, "BSD-3-Clause", "own", None),
         ("c/LICENSE-MIT", "Released under the MIT License.", "MIT", "own", None),
         ("c/LICENSE-ISC", "Released under the ISC License.", "ISC", "own", None),
         *[("c/tied.py", "x", "ISC", "inherited", "c")] * 2,

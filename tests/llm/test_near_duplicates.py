@@ -90,7 +90,8 @@ def test_sketch_distances_never_exceed_the_symmetric_difference(only_a, common,
     similarity = Similarity(words=1)
     texts = [numbered(0, only_a + common), numbered(only_a, only_a + common + only_b)]
     a, b = similarity.shingle_sets(pa.array(texts))
-    assert np.bitwise_count((bit_sketch(a, 1) ^ bit_sketch(b, 1)).view(np.uint64)).sum() <= only_a + only_b
+    flipped = bit_sketch(a, 1) ^ bit_sketch(b, 1)
+    assert np.unpackbits(flipped.view(np.uint8)).sum() <= only_a + only_b
     keys_a, keys_b = (set(similarity.segment_keys(own, 1, 0)) for own in (a, b))
     assert len(keys_a - keys_b) <= only_a + only_b
 
@@ -103,7 +104,8 @@ def test_sets_that_fill_too_few_segments_share_a_key():
 
 def test_components_of_a_long_path_spread_over_tasks(spark, many_slices):
     nodes = random.Random(0).sample(range(1000), 60)
-    edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (2000, 2001), (5000, 5000)], "a long, b long")
+    pairs = [*zip(nodes, nodes[1:]), (2000, 2001), (5000, 5000)]
+    edges = spark.createDataFrame(pairs, "a long, b long")
     with workspace(spark, "test") as keep:
         components = dict(connected_components(edges.repartition(7), keep).collect())
     assert components == {**{node: min(nodes) for node in nodes if node != min(nodes)}, 2001: 2000}
@@ -111,8 +113,8 @@ def test_components_of_a_long_path_spread_over_tasks(spark, many_slices):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (3, edited(text, 0, 1)), (None, text), (7, other), (7, other), (8, ""), (9, None)]
-    docs = documents(spark, rows)
+    rows = [(5, text), (3, edited(text, 0, 1)), (None, text), (7, other), (7, other)]
+    docs = documents(spark, [*rows, (8, ""), (9, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [3, 7, 8, 9]

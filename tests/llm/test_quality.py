@@ -35,7 +35,8 @@ def base_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if re.search(r"[^ \t-\r]", line)]
     triples = list(zip(words, words[1:], words[2:]))
     seen = Counter(triples)
-    repeats = len({at + n for at, triple in enumerate(triples) if seen[triple] > 1 for n in range(3)})
+    starts = [at for at, triple in enumerate(triples) if seen[triple] > 1]
+    repeats = len({at + step for at in starts for step in range(3)})
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -43,7 +44,8 @@ def base_counts(text: str | None) -> tuple:
 
 def test_counts_equal_a_plain_count_and_junk_is_rejected(spark):
     half_repeated = "a b c d e " * 5 + prose(1, 25)
-    edges = [prose(1, 49), prose(1, 50), half_repeated, half_repeated + " a b c", "x\n\nx\nx \n \n "]
+    edges = [prose(1, 49), prose(1, 50), half_repeated, half_repeated + " a b c"]
+    edges.append("x\n\nx\nx \n \n ")
     rows = [*mixed_rows(100), *enumerate(edges, 500), *odd_rows()]
     judged = judge_quality(documents(spark, rows)).collect()
     found = [(row.doc_id, *(row[name] for name in BASE)) for row in judged]

@@ -84,7 +84,8 @@ def test_depth_has_no_limit_and_the_same_blob_counts_in_each_place():
     for _ in range(25):
         blob = encoded(zlib.compress(blob.encode()))
     found = find_secrets(f"{blob} {blob}")
-    assert [(finding.start, len(finding.encodings)) for finding in found] == [(0, 50), (len(blob) + 1, 50)]
+    depths = [(finding.start, len(finding.encodings)) for finding in found]
+    assert depths == [(0, 50), (len(blob) + 1, 50)]
 
 
 def test_a_layer_that_holds_itself_ends(monkeypatch):
@@ -98,6 +99,8 @@ def test_a_layer_that_holds_itself_ends(monkeypatch):
 def test_a_bomb_is_reported_and_a_broken_stream_is_not():
     bomb = encoded(gzip.compress(b"." * 100_000))
     assert [found[:3] for found in find_secrets(bomb, 10_000)] == [("opaque", 0, len(bomb))]
+    endless = "%" + "25" * 2000
+    assert ("opaque", 0, len(endless)) in [found[:3] for found in find_secrets(endless, 10_000)]
     # A gzip header followed by nonsense, on purpose.
     assert find_secrets(encoded(b"\x1f\x8b" + bytes(range(200, 240)))) == []
 

@@ -69,7 +69,8 @@ def test_insults_are_caught_with_evidence_even_at_the_end_of_a_long_text(spark):
 
 def test_the_examples_are_bounded(spark):
     known = labels(spark, [(n, int(n % 4 == 0)) for n in range(400)])
-    scored = score_toxicity(documents(spark, rows_with_insults(400)), known, Settings(max_examples=120))
+    docs = documents(spark, rows_with_insults(400))
+    scored = score_toxicity(docs, known, Settings(max_examples=120))
     voters = {voter.doc_id for row in scored.collect() for voter in row.evidence}
     assert 0 < len(voters) < 60
 

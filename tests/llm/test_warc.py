@@ -29,6 +29,10 @@ def table(spark, rows):
     return pages.withColumns({name: F.lit(1) for name in ("digest", "payload", "first_id", "file")})
 
 
+def response_of(page_id: int | None, html: str | None) -> int | None:
+    return 101 if html == SHARED and page_id != 101 else None
+
+
 def urls(spark, *wanted):
     return spark.createDataFrame([(url,) for url in wanted], "url string")
 
@@ -43,7 +47,7 @@ def archive_path(spark, tmp_path_factory):
 def test_every_page_comes_back_and_a_shared_payload_is_stored_once(spark, archive_path):
     pages = Archive.open(spark, str(archive_path)).pages(table(spark, PAGES)).collect()
     expected = [
-        (page_id, url or "about:blank", html or "", 101 if html == SHARED and page_id != 101 else None)
+        (page_id, url or "about:blank", html or "", response_of(page_id, html))
         for page_id, url, html in PAGES
     ]
     found = [(row.page_id, row.url, row.payload.decode(), row.refers_to) for row in pages]
@@ -57,7 +61,8 @@ def test_the_files_are_plain_warc(archive_path):
     for file in (archive_path / "records").glob("*.warc.gz"):
         with gzip.open(file) as stream:
             while stream.readline() == b"WARC/1.1\r\n":
-                headers = dict(line.rstrip().split(b": ", 1) for line in iter(stream.readline, b"\r\n"))
+                lines = iter(stream.readline, b"\r\n")
+                headers = dict(line.rstrip().split(b": ", 1) for line in lines)
                 stream.read(int(headers[b"Content-Length"]))
                 assert stream.read(4) == b"\r\n\r\n"
                 kinds.append(headers[b"WARC-Type"])
@@ -68,14 +73,15 @@ def test_the_files_are_plain_warc(archive_path):
 
 def test_lookups_by_url_and_by_host(spark, archive_path):
     index = Archive.open(spark, str(archive_path)).index
-    assert index.find(urls(spark, "busy.example.org", "HTTP://www.busy.example.org:80/#x")).count() == 40
-    assert index.find(urls(spark, "http://aaa.aaa/", "http://example.org/sm", "http://z.zz/")).isEmpty()
+    same = urls(spark, "busy.example.org", "HTTP://www.busy.example.org:80/#x")
+    assert index.find(same).count() == 40
+    assert index.find(urls(spark, "a.example", "http://example.org/sm", "z.test")).isEmpty()
     assert index.find_under(urls(spark, "http://site1.example.org/")).count() == 10
 
 
 def test_url_keys(spark):
-    given = ["https://u:p@www2.Example.org:8080/A?y=1&x=2#top", "example.org", "http://[::1]/", None]
-    keys = [row[0] for row in urls(spark, *given).select(url_key(F.col("url"))).collect()]
+    given = ["https://u:p@www2.Example.org:8080/A?y=1&x=2#top", "example.org", "http://[::1]/"]
+    keys = [row[0] for row in urls(spark, *given, None).select(url_key(F.col("url"))).collect()]
     assert keys == ["org,example:8080)/a?x=2&y=1", "org,example)/", "[::1])/", ")/"]
 
 
@@ -92,7 +98,8 @@ def test_the_report(spark, tmp_path):
     table(spark, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     expected = []
     for page_id, _, html in PAGES:
-        payload, revisits = (html or "").encode(), html == SHARED and page_id != 101
-        kind = ("revisit", 101) if revisits else ("response", None)
+        payload, response = (html or "").encode(), response_of(page_id, html)
+        kind = ("revisit" if response else "response", response)
         expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
-    assert unordered(queries.archive_round_trip(spark, str(tmp_path)).collect()) == unordered(expected)
+    found = queries.archive_round_trip(spark, str(tmp_path)).collect()
+    assert unordered(found) == unordered(expected)

@@ -10,6 +10,7 @@ import hashlib
 import re
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -60,12 +61,13 @@ def find_secrets(text: str, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> lis
     """The findings in one text, by start and then kind; each span once, with the fewest layers.
 
     The depth has no limit. A layer is skipped if the same content has already come from the same
-    place, which ends cycles such as an archive that unpacks to itself.
+    place, which ends cycles such as an archive that unpacks to itself. Once the layers exceed
+    ``max_unpacked_bytes`` and ten times the text, what is still wrapped is reported as opaque.
     """
     found: dict[tuple[int, int, int], Finding] = {}
     seen: set[tuple[bytes, tuple[int, int]]] = set()
     worklist = deque([Layer(text)])
-    allowance = max_unpacked_bytes
+    allowance = max_unpacked_bytes + 10 * len(text)
 
     def report(kind: str, layer: Layer, span: tuple[int, int]) -> None:
         start, end = layer.origin(*span)
@@ -77,15 +79,16 @@ def find_secrets(text: str, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> lis
         for kind, span in _matches(layer.text):
             report(kind, layer, span)
         try:
-            contents = list(unpacked(layer, max(allowance, 0)))
+            inside = chain(unescaped(layer), base64_contents(layer), unpacked(layer, allowance))
+            for inner in inside:
+                if len(inner.text) > allowance:
+                    raise TooLarge
+                if inner.text and (mark := _fingerprint(inner)) not in seen:
+                    seen.add(mark)
+                    worklist.append(inner)
+                    allowance -= len(inner.text)
         except TooLarge:
-            contents = []
             report("opaque", layer, (0, len(layer.text)))
-        for inner in (*contents, *unescaped(layer), *base64_contents(layer)):
-            if inner.text and (mark := _fingerprint(inner)) not in seen:
-                seen.add(mark)
-                worklist.append(inner)
-                allowance -= len(inner.text) if inner in contents else 0
     return [found[place] for place in sorted(found)]
 
 
