@@ -17,7 +17,7 @@ from ticksieve.llm.documents import without
 from ticksieve.llm.near_duplicates import drop_near_duplicates
 from ticksieve.llm.quality_rules import judge_quality
 from ticksieve.llm.queries import packing_plan, table
-from ticksieve.llm.scratch import store
+from ticksieve.llm.scratch import store, workspace
 from ticksieve.llm.secret_scan import redact_secrets
 from ticksieve.session import build_session
 
@@ -62,12 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, each written as Parquet to the shared folder."""
+    """Take ``documents`` through all stages, each written as Parquet to the shared folder.
+
+    Only the last stage's result stays there.
+    """
     docs = table(spark, sf_dir, "documents")
     *cleaning, (last_name, last_stage) = STAGES
-    for name, stage in cleaning:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return store(last_stage(spark, docs, sf_dir), last_name)
+    with workspace(spark, "stages") as keep:
+        for _, stage in cleaning:
+            docs = keep(stage(spark, docs, sf_dir))
+        return store(last_stage(spark, docs, sf_dir), last_name)
 
 
 if __name__ == "__main__":
