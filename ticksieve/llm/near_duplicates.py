@@ -7,10 +7,12 @@
 3. *Verify.* A candidate pair must pass the Hamming bound of its bit sketches, and then the exact
    comparison of its shingles.
 
-A group of near copies is never expanded into all its pairs. Its members are first compared with
-one leader per segment. After that, only texts that are still in different groups are compared,
-all of them, so the groups are those of the full join. Shingles and texts are told apart by 64-bit
-hashes.
+A group of near copies is never expanded into all its pairs. Its members are compared with one
+leader per segment, which settles most texts. Those that still share a segment with another group
+are *contested*: typically heavy edits of a common original, or short texts around a common passage.
+They are joined again on the finest sketch, in which every shingle is a segment, since that also
+bounds their overlap. There, every remaining pair of texts in different groups is compared, so the
+groups are those of the full join. Shingles and texts are told apart by 64-bit hashes.
 """
 
 import math
@@ -36,9 +38,14 @@ _MIN_BUCKETS = 64
 _KEYS_PER_FLUSH = 1_000_000
 # Stands for the owner of a key that several texts have.
 _SHARED = 0
-_LEADER_ROUNDS = 2
+# Leaders are tried first where a posting would otherwise meet more texts than this, on average.
+_PAIRS_PER_POSTING = 1
 _TEXTS_PER_BLOCK = 256
 
+_POSTING = ("key", "node", "band", "size", "alone", "largest")
+# Leaders are chosen in this order.
+_TEXT = ("alone", "node", "band", "size", "largest", "component")
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``text_hash`` for every row.
@@ -171,12 +178,13 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
         bands = pa.StructArray.from_arrays(list(entries.values()), list(entries))
         return {
             "size": list(map(len, sets)),
-            "shingles": [shingles.tobytes() for shingles in sets],
+            "shingles": [shingles.view(np.int64) for shingles in sets],
             "bands": lists(bands, bounds_of(list(map(len, places)))),
         }
 
     entry = "band: int, max_difference: long, keys: array<long>, bits: array<long>"
-    sketched = map_texts(rows, sketch, f"size long, shingles binary, bands array<struct<{entry}>>")
+    schema = f"size long, shingles array<long>, bands array<struct<{entry}>>"
+    sketched = map_texts(rows, sketch, schema)
     return sketched.select("*", F.posexplode("bands")).select(
         F.col("text_hash").alias("node"),
         "size",
@@ -185,104 +193,122 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _postings(sketches: DataFrame, keep: Keep) -> DataFrame:
-    """Each text's rarest keys per band, without those that no other text has.
+def _components(sketches: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """``node``, ``size`` and ``component`` for the texts that link with a smaller node."""
+    components = sketches.select("node", F.col("node").alias("component")).limit(0)
+
+    def contested(postings: DataFrame) -> DataFrame:
+        members = postings.select(*_POSTING).join(components, "node", "left")
+        members = members.withColumn("component", F.coalesce("component", "node"))
+        return members.join(keep(_contested_keys(members)), "key")
+
+    def merged(pairs: DataFrame, one_each: bool) -> DataFrame:
+        links = _verify(pairs, one_each, sketches, similarity, keep)
+        return connected_components(links.union(components), keep)
+
+    postings = keep(_segment_postings(sketches, similarity, keep))
+    components = merged(_leader_pairs(contested(postings)), one_each=True)
+    unsettled = keep(contested(postings).select("node").distinct())
+    if not unsettled.isEmpty():
+        postings = keep(_shingle_postings(sketches.join(unsettled, "node"), similarity, keep))
+        members = keep(contested(postings))
+        if (members.agg(F.avg("outsiders")).first()[0] or 0) > _PAIRS_PER_POSTING:
+            components = merged(_leader_pairs(members), one_each=True)
+            members = keep(contested(members))
+        components = merged(_remaining_pairs(members), one_each=False)
+    return components.join(sketches.select("node", "size").distinct(), "node")
+
+
+def _ranked_keys(sketches: DataFrame, column: str, keep: Keep) -> DataFrame:
+    """The keys in ``column`` that several texts have, in each text's order of rarest first.
 
-    ``rarer`` counts the keys before this one; ``alone`` counts those that are the text's alone.
+    ``rarer`` counts the text's keys before this one, ``alone`` those that no other text has, and
+    ``smallest`` is the size of the smallest text with the key.
     """
-    keys = sketches.select(
-        "node", "band", "size", "max_difference", F.size("keys").alias("n_keys"),
-        F.explode("keys").alias("key"),
-    )
-    shared = keep(keys.groupBy("key").count().where("count > 1"))
+    described = sketches.select("node", "band", "size", "max_difference", column)
+    keys = described.withColumns({"n_keys": F.size(column), "key": F.explode(column)}).drop(column)
+    holders = keys.groupBy("key").agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
     own = Window.partitionBy("node", "band").orderBy("count", "key")
     everything = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        keys.join(shared, "key")
-        .withColumn("alone", F.col("n_keys") - F.count("*").over(everything))
-        .withColumn("rarer", F.col("alone") + F.row_number().over(own) - 1)
-        .where("rarer <= max_difference")
-        .select("key", "node", "band", "size", "alone", "rarer")
+    return keys.join(keep(holders.where("count > 1")), "key").withColumns(
+        {
+            "alone": F.col("n_keys") - F.count("*").over(everything),
+            "rarer": F.col("n_keys") - F.count("*").over(everything) + F.row_number().over(own) - 1,
+        }
     )
 
 
-def _components(sketches: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """``node``, ``size`` and ``component`` for the texts that link with a smaller node."""
-    verify = partial(_verify, sketches=sketches, similarity=similarity, keep=keep)
-    members = keep(_postings(sketches, keep)).withColumn("component", F.col("node"))
-    components = members.select("node", "component").limit(0)
-    for step in range(_LEADER_ROUNDS + 1):
-        members = keep(_with_leaders(members, keep))
-        if members.isEmpty():
-            break
-        if step < _LEADER_ROUNDS:
-            links = verify(_leader_pairs(members, similarity), one_each=True)
-        else:
-            links = verify(_remaining_pairs(members, similarity), one_each=False)
-        components = connected_components(links.union(components), keep)
-        members = (
-            members.drop("component", "leader", "outsiders")
-            .join(components, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
-    return components.join(sketches.select("node", "size").distinct(), "node")
+def _segment_postings(sketches: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Each text's rarest segments per band, with the size of its ``largest`` possible partner."""
+    ranked = _ranked_keys(sketches, "keys", keep).where("rarer <= max_difference")
+    largest = F.expr(f"size * 100 DIV {similarity.percent}")
+    return ranked.withColumn("largest", largest).select(*_POSTING)
+
+
+def _shingle_postings(sketches: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Each text's rarest shingles.
+
+    If a shingle is the rarest that two texts share, their overlap is at most the number of
+    shingles from that one on. So the later it comes, the smaller the ``largest`` partner is.
+    """
+    percent = similarity.percent
+    largest = F.least(
+        F.expr(f"size * 100 DIV {percent}"),
+        F.expr(f"(size - rarer) * {100 + percent} DIV {percent} - size"),
+    )
+    return (
+        _ranked_keys(sketches.where("shingles IS NOT NULL"), "shingles", keep)
+        .withColumn("largest", largest)
+        .where(f"largest >= smallest AND 100 * largest >= {percent} * size")
+        .select(*_POSTING)
+    )
 
 
-def _with_leaders(members: DataFrame, keep: Keep) -> DataFrame:
-    """The postings of the keys that span several components, each with its key's ``leader``.
+def _contested_keys(members: DataFrame) -> DataFrame:
+    """The keys that span several components, with their ``leader`` and number of ``outsiders``.
 
     The leader is in the component that has most of the key's postings. There it is the text with
-    the fewest segments of its own, which is the original if the others are edited copies of it.
+    the fewest keys of its own, which is the original if the others are edited copies of it.
     """
-    text = F.struct("alone", "node", "size", "rarer", "component")
     parts = members.groupBy("key", "component").agg(
-        F.count("*").alias("texts"), F.min(text).alias("text")
+        F.count("*").alias("texts"), F.min(F.struct(*_TEXT)).alias("text")
     )
     leaders = parts.groupBy("key").agg(
         F.min(F.struct(-F.col("texts"), "text"))["text"].alias("leader"),
         (F.sum("texts") - F.max("texts")).alias("outsiders"),
     )
-    return members.join(keep(leaders.where("outsiders > 0")), "key")
+    return leaders.where("outsiders > 0")
 
 
-def _leader_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.where("component != leader.component").select(
-        "band", F.struct("node", "size", "rarer").alias("a"), F.col("leader").alias("b")
-    )
-    return pairs.where(_may_link(similarity)).select(
-        "band", F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("b.alone").alias("rank")
-    )
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    outsiders = members.where("component != leader.component")
+    return _candidates(outsiders.select(F.struct(*_TEXT).alias("a"), F.col("leader").alias("b")))
 
 
-def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_pairs(members: DataFrame) -> DataFrame:
     """All pairs that share a key and no component. A crowded key is split into blocks."""
     blocks = F.ceil(F.col("outsiders") / _TEXTS_PER_BLOCK)
     is_outsider = F.col("component") != F.col("leader.component")
-    text = F.struct("node", "size", "rarer", "component", is_outsider.alias("is_outsider"))
+    text = F.struct(*_TEXT, is_outsider.alias("is_outsider"))
     outsiders = members.where(is_outsider).select(
-        "key", "band", F.pmod("node", blocks).alias("block"), text.alias("a")
+        "key", F.pmod("node", blocks).alias("block"), text.alias("a")
     )
     everyone = members.select(
         "key", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), text.alias("b")
     )
-    pairs = outsiders.join(everyone, ["key", "block"]).where(
-        "a.component != b.component AND (NOT b.is_outsider OR a.node < b.node)"
-    )
-    return pairs.where(_may_link(similarity)).select(
-        "band", F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.lit(0).alias("rank")
-    )
-
-
-def _may_link(similarity: Similarity) -> Column:
-    """Bounds from the sizes, and from the keys before the first common one, which all differ."""
-    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    return (100 * smaller >= similarity.percent * larger) & _is_within_reach(
-        F.greatest("a.rarer", "b.rarer") - 1, smaller + larger, similarity
+    return _candidates(
+        outsiders.join(everyone, ["key", "block"]).where(
+            "a.component != b.component AND (NOT b.is_outsider OR a.node < b.node)"
+        )
     )
 
 
-def _is_within_reach(difference: Column, both_sizes: Column, similarity: Similarity) -> Column:
-    return difference * (100 + similarity.percent) <= both_sizes * (100 - similarity.percent)
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs whose sizes allow a link, with the band in which both have a sketch."""
+    possible = pairs.where("a.size <= b.largest AND b.size <= a.largest")
+    return possible.selectExpr(
+        "greatest(a.band, b.band) AS band", "a.node AS a", "b.node AS b", "b.alone AS rank"
+    ).distinct()
 
 
 def _verify(
@@ -293,33 +319,24 @@ def _verify(
     def side(name: str, *columns: str) -> list[Column]:
         return [F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns)]
 
-    close = keep(pairs.distinct())
+    def links(difference: Column) -> Column:
+        both_sizes = F.col("size_a") + F.col("size_b")
+        return difference * (100 + similarity.percent) <= both_sizes * (100 - similarity.percent)
+
+    close = pairs
     for name in "ab":
         close = close.join(sketches.select("band", *side(name, "size", "bits")), [name, "band"])
     flipped = F.zip_with("bits_a", "bits_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     hamming = F.aggregate(flipped, F.lit(0).cast("long"), lambda total, bits: total + bits)
-    close = close.where(_is_within_reach(hamming, F.col("size_a") + F.col("size_b"), similarity))
+    close = close.where(links(hamming))
     if one_each:
         close = close.groupBy("a").agg(F.min(F.struct("rank", "b"))["b"].alias("b"))
-    close = keep(close.select("a", "b").distinct())
+    close = keep(close.select("a", "b"))
     sets = sketches.where("shingles IS NOT NULL")
     for name in "ab":
-        close = close.join(sets.select(*side(name, "shingles")), name)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            both = zip(batch["shingles_a"], batch["shingles_b"])
-            links = [_links(a.as_buffer(), b.as_buffer(), similarity.percent) for a, b in both]
-            yield {name: batch[name].filter(pa.array(links, pa.bool_())) for name in "ab"}
-
-    return keep(map_batches(close, compare, "a long, b long"))
-
-
-def _links(first: pa.Buffer, second: pa.Buffer, percent: int) -> bool:
-    merged = np.concatenate([np.frombuffer(side, np.uint64) for side in (first, second)])
-    merged.sort(kind="stable")
-    common = int(np.count_nonzero(merged[1:] == merged[:-1]))
-    return 100 * common >= percent * (len(merged) - common)
+        close = close.join(sets.select(*side(name, "size", "shingles")), name)
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return close.where(links(F.col("size_a") + F.col("size_b") - 2 * common)).select("a", "b")
 
 
 def _name_groups(sizes: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
