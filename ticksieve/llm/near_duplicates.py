@@ -29,13 +29,13 @@ from ticksieve.llm.documents import IDENTITY, one_of_each, texts, without
 from ticksieve.llm.parity_sketch import Similarity, bit_sketch
 from ticksieve.llm.scratch import Keep, store, workspace
 from ticksieve.llm.tasks import Columns, map_batches, map_groups, map_texts, small_batches
-from ticksieve.llm.words import bounds_of, lists, number_values, strings, text_bytes
+from ticksieve.llm.words import bounds_of, lists, run_starts, strings, text_bytes
 from ticksieve.operators.joins import Lookup
 
 # The screen deals its keys into buckets of about this many, and into enough to keep cores busy.
 _KEYS_PER_BUCKET = 2_000_000
 _MIN_BUCKETS = 64
-_KEYS_PER_FLUSH = 1_000_000
+_KEYS_PER_FLUSH = 500_000
 # Stands for the owner of a key that several texts have.
 _SHARED = 0
 # Leaders are tried first where a posting would otherwise meet more texts than this, on average.
@@ -154,11 +154,15 @@ def _count_own_keys(claims: pa.Table) -> Columns:
 
 def _settle(keys: np.ndarray, claimants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, each with its only claimant or with ``_SHARED``."""
-    distinct, numbers = number_values(keys)
-    owners = np.empty(len(distinct), np.int64)
-    owners[numbers] = claimants
-    owners[numbers[owners[numbers] != claimants]] = _SHARED
-    return distinct, owners
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    claims = claimants[order]
+    is_shared = np.minimum.reduceat(claims, starts) != np.maximum.reduceat(claims, starts)
+    # In their first order, an owner's keys stay together, which compresses well.
+    is_chosen, is_own = np.zeros((2, len(keys)), bool)
+    is_chosen[order[starts]] = True
+    is_own[order[starts[~is_shared]]] = True
+    return keys[is_chosen], np.where(is_own, claimants, _SHARED)[is_chosen]
 
 
 def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,12 +182,12 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
         bands = pa.StructArray.from_arrays(list(entries.values()), list(entries))
         return {
             "size": list(map(len, sets)),
-            "shingles": [shingles.view(np.int64) for shingles in sets],
+            "shingles": [shingles.tobytes() for shingles in sets],
             "bands": lists(bands, bounds_of(list(map(len, places)))),
         }
 
     entry = "band: int, max_difference: long, keys: array<long>, bits: array<long>"
-    schema = f"size long, shingles array<long>, bands array<struct<{entry}>>"
+    schema = f"size long, shingles binary, bands array<struct<{entry}>>"
     sketched = map_texts(rows, sketch, schema)
     return sketched.select("*", F.posexplode("bands")).select(
         F.col("text_hash").alias("node"),
@@ -219,14 +223,16 @@ def _components(sketches: DataFrame, similarity: Similarity, keep: Keep) -> Data
     return components.join(sketches.select("node", "size").distinct(), "node")
 
 
-def _ranked_keys(sketches: DataFrame, column: str, keep: Keep) -> DataFrame:
-    """The keys in ``column`` that several texts have, in each text's order of rarest first.
+def _ranked_keys(sketches: DataFrame, keep: Keep) -> DataFrame:
+    """The ``keys`` that several texts have, in each text's order of rarest first.
 
     ``rarer`` counts the text's keys before this one, ``alone`` those that no other text has, and
     ``smallest`` is the size of the smallest text with the key.
     """
-    described = sketches.select("node", "band", "size", "max_difference", column)
-    keys = described.withColumns({"n_keys": F.size(column), "key": F.explode(column)}).drop(column)
+    # Counted before the explosion, so that the array isn't carried along with each of its keys.
+    counted = sketches.withColumn("n_keys", F.size("keys"))
+    described = ["node", "band", "size", "max_difference", "n_keys"]
+    keys = counted.select(*described, F.explode("keys").alias("key"))
     holders = keys.groupBy("key").agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
     own = Window.partitionBy("node", "band").orderBy("count", "key")
     everything = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -240,7 +246,7 @@ def _ranked_keys(sketches: DataFrame, column: str, keep: Keep) -> DataFrame:
 
 def _segment_postings(sketches: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """Each text's rarest segments per band, with the size of its ``largest`` possible partner."""
-    ranked = _ranked_keys(sketches, "keys", keep).where("rarer <= max_difference")
+    ranked = _ranked_keys(sketches, keep).where("rarer <= max_difference")
     largest = F.expr(f"size * 100 DIV {similarity.percent}")
     return ranked.withColumn("largest", largest).select(*_POSTING)
 
@@ -256,8 +262,18 @@ def _shingle_postings(sketches: DataFrame, similarity: Similarity, keep: Keep) -
         F.expr(f"size * 100 DIV {percent}"),
         F.expr(f"(size - rarer) * {100 + percent} DIV {percent} - size"),
     )
+    described = ["node", "band", "size", "max_difference"]
+
+    def as_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            data, bounds = text_bytes(batch["shingles"])
+            keys = lists(data.view(np.int64), bounds // 8)
+            yield {**{name: batch[name] for name in described}, "keys": keys}
+
+    sets = sketches.where("shingles IS NOT NULL").select(*described, "shingles")
+    schema = "node long, band int, size long, max_difference long, keys array<long>"
     return (
-        _ranked_keys(sketches.where("shingles IS NOT NULL"), "shingles", keep)
+        _ranked_keys(map_batches(sets, as_keys, schema), keep)
         .withColumn("largest", largest)
         .where(f"largest >= smallest AND 100 * largest >= {percent} * size")
         .select(*_POSTING)
@@ -319,24 +335,27 @@ def _verify(
     def side(name: str, *columns: str) -> list[Column]:
         return [F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns)]
 
-    def links(difference: Column) -> Column:
-        both_sizes = F.col("size_a") + F.col("size_b")
-        return difference * (100 + similarity.percent) <= both_sizes * (100 - similarity.percent)
-
     close = pairs
     for name in "ab":
         close = close.join(sketches.select("band", *side(name, "size", "bits")), [name, "band"])
     flipped = F.zip_with("bits_a", "bits_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     hamming = F.aggregate(flipped, F.lit(0).cast("long"), lambda total, bits: total + bits)
-    close = close.where(links(hamming))
+    both_sizes, percent = F.col("size_a") + F.col("size_b"), similarity.percent
+    close = close.where(hamming * (100 + percent) <= both_sizes * (100 - percent))
     if one_each:
         close = close.groupBy("a").agg(F.min(F.struct("rank", "b"))["b"].alias("b"))
     close = keep(close.select("a", "b"))
     sets = sketches.where("shingles IS NOT NULL")
     for name in "ab":
-        close = close.join(sets.select(*side(name, "size", "shingles")), name)
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return close.where(links(F.col("size_a") + F.col("size_b") - 2 * common)).select("a", "b")
+        close = close.join(sets.select(*side(name, "shingles")), name)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            both = zip(batch["shingles_a"], batch["shingles_b"])
+            linked = [similarity.links(a.as_buffer(), b.as_buffer()) for a, b in both]
+            yield {name: batch[name].filter(pa.array(linked, pa.bool_())) for name in "ab"}
+
+    return keep(map_batches(close, compare, "a long, b long"))
 
 
 def _name_groups(sizes: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from ticksieve.llm.words import BETWEEN_SPACES_FOLDED, scramble, split_words
+from ticksieve.llm.words import BETWEEN_SPACES_FOLDED, run_starts, scramble, split_words
 
 _FIRST_BAND_BITS = 9
 
@@ -37,7 +37,7 @@ class Similarity:
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The sorted, distinct shingle hashes of each text. A shorter text is one shingle."""
         words = split_words(texts, BETWEEN_SPACES_FOLDED)
-        vocabulary = words.vocabulary.cast(pa.binary()).to_pylist()
+        vocabulary = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
         # Zeros after each text keep shingles from reaching into the next.
         gap = self.words - 1
@@ -50,7 +50,14 @@ class Similarity:
         counts = np.maximum(words.counts - gap, np.minimum(words.counts, 1))
         for start, count in zip(starts.tolist(), counts.tolist()):
             ordered = np.sort(shingles[start : start + count])
-            yield ordered[_run_starts(ordered)]
+            yield ordered[run_starts(ordered)]
+
+    def links(self, first: pa.Buffer, second: pa.Buffer) -> bool:
+        """Whether two of ``shingle_sets``, given as their bytes, are similar enough."""
+        merged = np.concatenate([np.frombuffer(side, np.uint64) for side in (first, second)])
+        merged.sort(kind="stable")
+        common = int(np.count_nonzero(merged[1:] == merged[:-1]))
+        return 100 * common >= self.percent * (len(merged) - common)
 
     def bands(self, size: int) -> list[tuple[int, int]]:
         """The bands that a set takes part in, each with the most shingles a partner may differ by.
@@ -79,7 +86,7 @@ class Similarity:
         # Two shingles to a segment at the top of the band, and fewer where the threshold is low.
         bits = _FIRST_BAND_BITS + band - 1 + (0 if self.percent >= 70 else 2)
         places = shingles >> np.uint64(64 - bits)
-        starts = _run_starts(places)
+        starts = run_starts(places)
         keys = np.bitwise_xor.reduceat(shingles, starts) + places[starts]
         if len(keys) <= max_difference:
             keys = np.append(keys, np.uint64(0))
@@ -95,9 +102,3 @@ def bit_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
 
 def _band(size: int) -> int:
     return max((size - 1).bit_length() - _FIRST_BAND_BITS, 0)
-
-
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    is_first = np.ones(len(ordered), bool)
-    is_first[1:] = ordered[1:] != ordered[:-1]
-    return np.flatnonzero(is_first)

@@ -28,7 +28,7 @@ from ticksieve.llm.words import (
     text_bytes,
 )
 
-SHARD_BYTES = 8 * 2**20
+SHARD_BYTES = 12 * 2**20
 MATCH_SCHEMA = "shard long, slot int, query long, start long, end long"
 
 # A shard's last row has no term, and lists its documents.

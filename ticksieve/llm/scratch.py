@@ -11,14 +11,18 @@ from ticksieve.sources.storage import scratch_folder, temporary_folder
 
 Keep = Callable[[DataFrame], DataFrame]
 
-# Once a table is written, nothing reads the shuffle files that led to it.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written, nothing reads the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold a batch outside the heap, and texts make large ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to ``path``, which must be new, and read them back."""
     spark = rows.sparkSession
-    with overridden(spark, _FREE_SHUFFLES):
+    with overridden(spark, _WHILE_WRITING):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -112,6 +112,13 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_first = np.ones(len(ordered), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_first)
+
+
 def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order of appearance, and the number of each value among them."""
     encoded = pa.array(values).dictionary_encode()
