@@ -36,6 +36,7 @@ _SCHEMA = (
     "shard long, term string, positions binary,"
     " documents array<struct<doc_id: long, text_hash: long, n_words: long>>"
 )
+_LISTS_DOCUMENTS = "documents IS NOT NULL"
 _CANDIDATES_PER_STEP = 1_000_000
 _NO_TERM = -1
 
@@ -83,7 +84,7 @@ class PositionalIndex:
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``text_hash`` and ``n_words`` of each row, by its ``shard`` and ``slot``."""
-        listed = self.table.where("documents IS NOT NULL").select("shard", F.posexplode("documents"))
+        listed = self.table.where(_LISTS_DOCUMENTS).select("shard", F.posexplode("documents"))
         return listed.select("shard", F.col("pos").alias("slot"), "col.*")
 
     def search(self, phrases: Phrases, slop: int = 0) -> DataFrame:
@@ -96,7 +97,7 @@ class PositionalIndex:
         spark = self.table.sparkSession
         terms = spark.createDataFrame(pa.table({"term": phrases.vocabulary}))
         postings = self.table.join(F.broadcast(terms), "term", "left_semi")
-        needed = postings.unionByName(self.table.where("documents IS NOT NULL"))
+        needed = postings.unionByName(self.table.where(_LISTS_DOCUMENTS))
         shared = spark.sparkContext.broadcast(phrases)
         return map_groups(
             needed, "shard", lambda rows: _Shard(rows, shared.value).search(slop), MATCH_SCHEMA

@@ -1,8 +1,8 @@
 """A quality classifier: kernel ridge regression on a text's statistics, made linear.
 
 Random Fourier features stand in for a Gaussian kernel. Each task sums the normal equations of its
-own labelled rows, Spark adds up those sums, and the driver solves a system whose size depends on
-the number of features alone. So every labelled row is used. Isotonic regression on scores from
+own labelled rows, and Spark adds those sums up to one system, whose size depends on the number
+of features alone. So every labelled row is used. Isotonic regression on scores from
 models that haven't seen the row then turns ridge scores into probabilities.
 """
 
