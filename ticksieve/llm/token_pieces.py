@@ -57,7 +57,8 @@ class Encoder:
             is_cut[1:-1] |= _ends_word(data)[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
         cuts = np.flatnonzero(is_cut)
         chunks = strings(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids(chunks.dictionary.to_pylist()), pa.binary())
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._ids(distinct), pa.binary())
         ids, bounds = text_bytes(encoded.take(chunks.indices))
         return ids.view("<u4"), bounds[np.searchsorted(cuts, offsets)] // ID_BYTES
 
