@@ -17,7 +17,7 @@ from ticksieve.llm.capture_index import CaptureIndex
 from ticksieve.llm.range_files import MemberWriter, read_members
 from ticksieve.llm.scratch import store, workspace
 from ticksieve.llm.tasks import Columns, map_batches
-from ticksieve.operators.joins import Lookup
+from ticksieve.operators.joins import Lookup, shuffle_partitions
 from ticksieve.sources.storage import Folder
 
 RECORD_SCHEMA = (
@@ -68,8 +68,8 @@ class Archive:
         )
         originals = Lookup(_originals(rows, layout.min_revisit_bytes), ["digest"])
         is_revisit = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("page_id"))
-        records = originals.join(rows, "left").withColumns(
-            {"first_id": F.when(is_revisit, F.col("first_id")), "payload": F.when(~is_revisit, F.col("payload"))}
+        records = originals.join(rows, "left").withColumn(
+            "payload", F.when(~is_revisit, F.col("payload"))
         )
         with workspace(spark, "captures") as keep:
             captures = keep(
@@ -101,10 +101,11 @@ class Archive:
 
 
 def read_records(captures: DataFrame) -> DataFrame:
-    """Read and parse the record at each ``file``, ``offset`` and ``length``, as ``RECORD_SCHEMA``."""
+    """The record at each ``file``, ``offset`` and ``length``, parsed into ``RECORD_SCHEMA``."""
     addresses = captures.select("file", "offset", "length")
-    # Neighbouring records go to one task, and a large file to many.
-    dealt = addresses.repartition("file", F.shiftright("offset", 20))
+    # Neighbouring records go to one task, and a large file to many. The number of tasks is fixed,
+    # or Spark would size them by the addresses and not by the far larger records.
+    dealt = addresses.repartition(shuffle_partitions(captures), "file", F.shiftright("offset", 20))
     return map_batches(dealt.sortWithinPartitions("file", "offset"), _parse_batches, RECORD_SCHEMA)
 
 
@@ -121,7 +122,7 @@ def _originals(rows: DataFrame, min_bytes: int) -> DataFrame:
         .groupBy("digest")
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .select("digest", F.col("first.page_id").alias("first_id"), F.col("first.url").alias("first_url"))
+        .selectExpr("digest", "first.page_id AS first_id", "first.url AS first_url")
     )
 
 
