@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ticksieve.models import activity
+from ticksieve.operators import ordered
 from ticksieve.plans import charts, feed, layers, learning, market, quality
 
 
@@ -43,6 +44,21 @@ def test_the_forecast_reads_only_its_own_hours(plan, monkeypatch):
     assert re.search(f"PushedFilters: .*{bounds}", plan(learning.activity_forecast))
 
 
+@pytest.mark.parametrize("query", [charts.price_series, charts.volume_series])
+def test_a_series_is_shuffled_once_and_stores_only_its_cuts(plan, monkeypatch, query):
+    stored = []
+
+    def counted(rows):
+        stored.append(rows.count())
+        return rows.checkpoint()
+
+    monkeypatch.setattr(ordered, "materialize", counted)
+    series = plan(query)
+    assert stored == [3]
+    assert series.count("REPARTITION_BY_NUM") == 1
+    assert not re.search("rangepartitioning|SortMergeJoin", series)
+
+
 @pytest.mark.parametrize("query", [layers.quarantine_trades, charts.price_volume_points])
 def test_row_level_queries_do_not_shuffle(plan, query):
     assert nodes(plan(query), "Exchange") == 0

@@ -51,6 +51,27 @@ def test_row_numbers(series):
     assert_same_rows(ordered.number_rows(series, ["key"], ["at"], "n", ["value"]), expected)
 
 
+@pytest.mark.parametrize("slices", [1, 2, 7, 33])
+def test_row_numbers_come_in_order_among_copies_nulls_and_nan(spark, slices):
+    rng = random.Random(3)
+    odd = [None, float("nan"), float("inf"), 1.0, 2.0]
+    rows = [(rng.choice(["a", "b", None]), rng.randrange(40), rng.choice(odd)) for _ in range(600)]
+    rows += [("a", 7, float("nan"))] * 500 + [(None, None, None)] * 300 + [("b", 39, 9.0)] * 200
+    given = spark.createDataFrame(rows, "key string, at bigint, value double")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("at", "value")).cast("bigint")
+    expected = given.select("key", number.alias("n"), "at", "value").orderBy("key", "n").collect()
+    with overridden(spark, {"spark.sql.shuffle.partitions": slices}):
+        found = ordered.number_rows(given, ["key"], ["at"], "n", ["at", "value"]).collect()
+    assert repr(found) == repr(expected)
+
+
+def test_numbering_spreads_the_copies_of_a_row_over_tasks(half_copies):
+    numbered = ordered.number_rows(half_copies, ["key"], ["at"], "n", ["at"]).checkpoint()
+    copies = numbered.where("key = 0").agg(F.count_distinct("n"), F.min("n"), F.max("n"))
+    assert tuple(copies.first()) == (20_000, 1, 20_000)
+    assert largest_share(numbered, F.spark_partition_id()) < 0.3
+
+
 @pytest.mark.parametrize("unique", [False, True])
 def test_running_sums(series, unique):
     expected = series.withColumns(
@@ -120,6 +141,11 @@ def test_a_lookup_equals_a_plain_join(series, monkeypatch, how, max_bytes):
     assert_same_rows(lookup.join(series, how), join_null_safe(series, table, ["key"], how))
 
 
+def test_a_lookup_counts_binary_values_at_their_length(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    assert not Lookup(spark.range(1).withColumn("payload", F.lit(bytes(1_000))), ["id"]).is_small
+
+
 def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, half_copies, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

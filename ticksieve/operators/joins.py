@@ -6,7 +6,7 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from ticksieve.sources.storage import materialize
 
@@ -41,7 +41,7 @@ class Lookup:
 
     The table is computed once and measured. If it is small, it is broadcast. If not, both sides
     are shuffled, with the rows of hot keys salted over many tasks. Null keys match each other.
-    Columns must be strings or of fixed width.
+    Columns must be strings, binary or of fixed width.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -89,6 +89,7 @@ class Lookup:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    kinds = StringType | BinaryType
+    varying = (field for field in table.schema if isinstance(field.dataType, kinds))
+    lengths = (F.coalesce(F.octet_length(field.name), F.lit(0)) for field in varying)
     return sum(lengths, F.lit(8 * (len(table.columns) + 2)))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticksieve.operators.joins import Lookup, join_null_safe, shuffle_partitions
+from ticksieve.operators.joins import join_null_safe, shuffle_partitions
 from ticksieve.sources.storage import materialize
 
 SLICE = "_slice"
@@ -20,6 +20,9 @@ Names = Sequence[str]
 
 # Halved this often, the largest double is zero, even if a whole slice's decay is left out.
 _HALVINGS_TO_ZERO = 3_200
+# The size of the sample that places the cuts. One task sorts it; it affects only their balance.
+_SAMPLE_PER_SLICE = 100
+_MAX_SAMPLE = 2_000_000
 
 
 def sliced_evenly(rows: DataFrame, keys: Names, order: Names, unique: bool = False) -> DataFrame:
@@ -39,21 +42,21 @@ def sliced_evenly(rows: DataFrame, keys: Names, order: Names, unique: bool = Fal
 def number_rows(rows: DataFrame, keys: Names, order: Names, name: str, keep: Names) -> DataFrame:
     """``keys``, each row's number in its series, from 1, and the columns in ``keep``.
 
-    The rows come sorted, within each partition and from one to the next.
+    The rows come sorted, within each partition and from one to the next. They are shuffled once
+    and never stored: a row's slice follows from its values, so a separate scan can count what
+    lies before each slice. ``rows`` must therefore give the same rows whenever it is read.
     """
-    ranged = _cut(rows, keys, order, unique=False).sortWithinPartitions(*keys, *order)
-    place = F.monotonically_increasing_id().alias("_place")
-    placed = materialize(ranged.select(*keys, *keep, SLICE, place))
-    runs = placed.groupBy(*keys, SLICE).agg(
-        F.count("*").alias("_rows"), F.min("_place").alias("_first")
-    )
-    earlier_rows = F.coalesce(F.sum("_rows").over(_earlier_slices(keys)), F.lit(0))
-    shifts = runs.select(*keys, SLICE, (earlier_rows - F.col("_first") + 1).alias("_shift"))
-    lookup = Lookup(shifts, [*keys, SLICE])
-    numbered = lookup.join(placed)
-    if not lookup.is_small:
-        numbered = _slice_per_task(numbered, unique=False).sortWithinPartitions("_place")
-    return numbered.select(*keys, (F.col("_place") + F.col("_shift")).alias(name), *keep)
+    columns = list(dict.fromkeys([*keys, *order, *keep]))
+    sliced = _sliced_by_value(rows.select(columns))
+    before = F.sum("_copies").over(_earlier_slices(keys)).alias("_before")
+    counts = sliced.groupBy(*keys, SLICE).agg(F.sum("_copies").alias("_copies"))
+    # Only the first series of a slice can have begun in another: one row per task.
+    carries = F.broadcast(counts.select(*keys, SLICE, before).where("_before > 0"))
+    in_slice = F.sum("_copies").over(_so_far(_within_slice(keys, columns[len(keys) :])))
+    counted = _slice_per_task(sliced, unique=False).withColumn("_so_far", in_slice)
+    last = F.coalesce("_before", F.lit(0)) + F.col("_so_far")
+    numbers = F.explode(F.sequence(last - F.col("_copies") + 1, last)).alias(name)
+    return join_null_safe(counted, carries, [*keys, SLICE], "left").select(*keys, numbers, *keep)
 
 
 def running_sums(
@@ -204,6 +207,43 @@ def _cut(rows: DataFrame, keys: Names, order: Names, unique: bool) -> DataFrame:
     return ranged.drop("_origin").withColumn(SLICE, F.spark_partition_id())
 
 
+def _sampled_cuts(rows: DataFrame, slices: int) -> DataFrame:
+    """The last row of each ``SLICE`` but the final one, in the order of all columns."""
+    wanted = min(_SAMPLE_PER_SLICE * slices, _MAX_SAMPLE)
+    sample = rows.sample(min(wanted / max(rows.count(), 1), 1.0), seed=0)
+    tiles = sample.withColumn(SLICE, F.ntile(slices).over(Window.orderBy(*rows.columns)) - 1)
+    ends = tiles.groupBy(SLICE).agg(F.max(F.struct(*rows.columns)).alias("_end"))
+    return materialize(ends.where(F.col(SLICE) < slices - 1).select(SLICE, "_end.*"))
+
+
+def _sliced_by_value(rows: DataFrame) -> DataFrame:
+    """Add a ``SLICE`` that is the same on every read, and the ``_copies`` that a row stands for.
+
+    A row that ends several slices has too many copies for one task. Those are only counted, and
+    each of its slices gets one row that stands for an equal share of them.
+    """
+    columns, slices = rows.columns, shuffle_partitions(rows)
+    cuts = _sampled_cuts(rows, slices)
+    spans = cuts.groupBy(columns).agg(F.min(SLICE).alias("_first"), F.count("*").alias("_slices"))
+    crowded = F.broadcast(spans.where("_slices > 1"))
+    shares = (
+        join_null_safe(rows, crowded, columns)
+        .groupBy(*columns, "_first", "_slices")
+        .count()
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+        .withColumn(SLICE, (F.col("_first") + F.col("_part")).cast("int"))
+        .select(*columns, SLICE, F.expr("(count + _part) DIV _slices").alias("_copies"))
+        .where("_copies > 0")
+    )
+    ends = cuts.agg(F.sort_array(F.collect_list(F.struct(*columns)))).scalar()
+    single = join_null_safe(rows, crowded, columns, "left_anti").withColumn(SLICE, F.lit(0))
+    # A binary search for the number of cuts below the row, unrolled so that Spark compiles it.
+    for step in (2**power for power in reversed(range((slices - 1).bit_length()))):
+        is_past = F.get(ends, F.col(SLICE) + step - 1) < F.struct(*columns)
+        single = single.withColumn(SLICE, F.col(SLICE) + F.when(is_past, step).otherwise(0))
+    return single.withColumn("_copies", F.lit(1).cast("long")).unionByName(shares)
+
+
 def _slice_per_task(sliced: DataFrame, unique: bool) -> DataFrame:
     """Prepare for windows within the slices; unique rows are left to Spark's own shuffle."""
     return sliced if unique else sliced.repartitionById(shuffle_partitions(sliced), SLICE)
