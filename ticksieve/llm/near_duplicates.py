@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ticksieve.llm.components import connected_components
 from ticksieve.llm.documents import IDENTITY, one_of_each, texts, without
-from ticksieve.llm.parity_sketch import Similarity, bit_sketch
+from ticksieve.llm.parity_sketch import Similarity, bit_sketch, overlap
 from ticksieve.llm.scratch import Keep, store, workspace
 from ticksieve.llm.tasks import Columns, map_batches, map_groups, map_texts, small_batches
 from ticksieve.llm.words import bounds_of, lists, run_starts, strings, text_bytes
@@ -71,15 +71,37 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept if repeated.isEmpty() else kept.union(one_of_each(docs, repeated))
 
 
+def text_links(docs: DataFrame, similarity: Similarity, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``IDENTITY`` and ``n_shingles``, and every link between two different texts.
+
+    A link has the texts' hashes ``a`` and ``b``, the smaller first, and their ``jaccard`` index.
+    """
+    sizes, sketches = _screened_sketches(docs, similarity, keep)
+    members = keep(_segment_postings(sketches, similarity, keep))
+    members = members.withColumn("component", F.col("node"))
+    members = keep(members.join(keep(_contested_keys(members)), "key"))
+    # A pair comes up in either order, depending on which of the two leads the key.
+    ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = _remaining_pairs(members).select("band", *ends).distinct()
+    return sizes, _verify(pairs, False, sketches, similarity, keep)
+
+
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    rows = texts(docs)
     with workspace(docs.sparkSession, "near-duplicates") as keep:
-        sizes = keep(_sizes(rows, similarity))
-        suspects = Lookup(_screen(rows, sizes, similarity), ["text_hash"])
-        suspect_texts = suspects.join(rows.drop("doc_id"), "left_semi")
-        sketches = keep(_sketches(suspect_texts.dropDuplicates(["text_hash"]), similarity))
+        sizes, sketches = _screened_sketches(docs, similarity, keep)
         components = _components(sketches, similarity, keep)
-        return store(_name_groups(sizes.drop("bands"), components, keep), "near-duplicates")
+        return store(_name_groups(sizes, components, keep), "near-duplicates")
+
+
+def _screened_sketches(
+    docs: DataFrame, similarity: Similarity, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """The ``n_shingles`` of all rows, and the sketches of the texts that may have a partner."""
+    rows = texts(docs)
+    sizes = keep(_sizes(rows, similarity))
+    suspects = Lookup(_screen(rows, sizes, similarity), ["text_hash"])
+    suspect_texts = suspects.join(rows.drop("doc_id"), "left_semi").dropDuplicates(["text_hash"])
+    return sizes.drop("bands"), keep(_sketches(suspect_texts, similarity))
 
 
 def _sizes(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -208,7 +230,7 @@ def _components(sketches: DataFrame, similarity: Similarity, keep: Keep) -> Data
 
     def merged(pairs: DataFrame, one_each: bool) -> DataFrame:
         links = _verify(pairs, one_each, sketches, similarity, keep)
-        return connected_components(links.union(components), keep)
+        return connected_components(links.select("a", "b").union(components), keep)
 
     postings = keep(_segment_postings(sketches, similarity, keep))
     components = merged(_leader_pairs(contested(postings)), one_each=True)
@@ -330,7 +352,7 @@ def _candidates(pairs: DataFrame) -> DataFrame:
 def _verify(
     pairs: DataFrame, one_each: bool, sketches: DataFrame, similarity: Similarity, keep: Keep
 ) -> DataFrame:
-    """The pairs ``a``, ``b`` that link. With ``one_each``, only an ``a``'s best bet is tried."""
+    """``a``, ``b`` and ``jaccard`` of the links. ``one_each`` tries only an ``a``'s best bet."""
 
     def side(name: str, *columns: str) -> list[Column]:
         return [F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns)]
@@ -352,10 +374,13 @@ def _verify(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             both = zip(batch["shingles_a"], batch["shingles_b"])
-            linked = [similarity.links(a.as_buffer(), b.as_buffer()) for a, b in both]
-            yield {name: batch[name].filter(pa.array(linked, pa.bool_())) for name in "ab"}
+            overlaps = [overlap(a.as_buffer(), b.as_buffer()) for a, b in both]
+            shared, either = np.array(overlaps, np.int64).reshape(-1, 2).T
+            linked = similarity.links(shared, either)
+            ends = {name: batch[name].filter(pa.array(linked)) for name in "ab"}
+            yield {**ends, "jaccard": shared[linked] / either[linked]}
 
-    return keep(map_batches(close, compare, "a long, b long"))
+    return keep(map_batches(close, compare, "a long, b long, jaccard double"))
 
 
 def _name_groups(sizes: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:

@@ -52,12 +52,9 @@ class Similarity:
             ordered = np.sort(shingles[start : start + count])
             yield ordered[run_starts(ordered)]
 
-    def links(self, first: pa.Buffer, second: pa.Buffer) -> bool:
-        """Whether two of ``shingle_sets``, given as their bytes, are similar enough."""
-        merged = np.concatenate([np.frombuffer(side, np.uint64) for side in (first, second)])
-        merged.sort(kind="stable")
-        common = int(np.count_nonzero(merged[1:] == merged[:-1]))
-        return 100 * common >= self.percent * (len(merged) - common)
+    def links(self, shared: np.ndarray, either: np.ndarray) -> np.ndarray:
+        """Whether sets with these ``overlap``s are similar enough."""
+        return 100 * shared >= self.percent * either
 
     def bands(self, size: int) -> list[tuple[int, int]]:
         """The bands that a set takes part in, each with the most shingles a partner may differ by.
@@ -93,6 +90,14 @@ class Similarity:
         return scramble(keys ^ np.uint64(band)).view(np.int64)
 
 
+def overlap(first: pa.Buffer, second: pa.Buffer) -> tuple[int, int]:
+    """The sizes of the intersection and the union of two of ``shingle_sets``, given as bytes."""
+    merged = np.concatenate([np.frombuffer(side, np.uint64) for side in (first, second)])
+    merged.sort(kind="stable")
+    shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
+    return shared, len(merged) - shared
+
+
 def bit_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
     """The parity bits of a set, two for each shingle at the top of the band, in 64-bit words."""
     width = 2 << (_FIRST_BAND_BITS + band)
