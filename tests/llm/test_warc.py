@@ -8,6 +8,7 @@ from tests.llm.corpus import prose, unordered
 from ticksieve.llm import queries
 from ticksieve.llm.capture_index import url_key
 from ticksieve.llm.warc import Archive, Layout, parse_record
+from ticksieve.operators import joins
 
 SHARED = "<p>" + "é" * 47 + "</p"
 PAGES = [
@@ -44,7 +45,11 @@ def archive_path(spark, tmp_path_factory):
     return path
 
 
-def test_every_page_comes_back_and_a_shared_payload_is_stored_once(spark, archive_path):
+@pytest.mark.parametrize("max_broadcast_bytes", [2**20, -1])
+def test_every_page_comes_back_and_a_shared_payload_is_stored_once(
+    spark, archive_path, monkeypatch, max_broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     pages = Archive.open(spark, str(archive_path)).pages(table(spark, PAGES)).collect()
     expected = [
         (page_id, url or "about:blank", html or "", response_of(page_id, html))

@@ -95,8 +95,9 @@ class Archive:
         revisits = records.where("record_type = 'revisit'")
         originals = self.records(revisits.select(F.col("refers_to_url").alias("url")))
         payloads = originals.select(F.col("record_id").alias("refers_to_record"), "payload")
-        payloads = store(payloads.dropDuplicates(["refers_to_record"]), "payloads")
-        resolved = revisits.drop("payload").join(payloads, "refers_to_record")
+        # One payload, such as an error page, may be what a third of all pages revisit.
+        by_record = Lookup(payloads.dropDuplicates(["refers_to_record"]), ["refers_to_record"])
+        resolved = by_record.join(revisits.drop("payload"))
         return records.where("record_type = 'response'").unionByName(resolved)
 
 
