@@ -20,6 +20,8 @@ def test_links_and_their_counts_equal_those_of_all_pairs(spark, monkeypatch):
         # Sets of 480 and 640 shingles just link, across two bands; 479 and 640 just don't.
         *(numbered(6000, 6004 + size) for size in (479, 640)),
         *(numbered(7000, 7004 + size) for size in (480, 640)),
+        # Both of these take part in the same two bands.
+        *(edited(numbered(8000, 8860), seed, 10) for seed in range(2)),
         *("Short text", "short\tTEXT", "short text too", "", ""),
         *[prose(4, 70)] * 30,
         edited(prose(4, 70), 0, 1),

@@ -80,9 +80,9 @@ def text_links(docs: DataFrame, similarity: Similarity, keep: Keep) -> tuple[Dat
     members = keep(_segment_postings(sketches, similarity, keep))
     members = members.withColumn("component", F.col("node"))
     members = keep(members.join(keep(_contested_keys(members)), "key"))
-    # A pair comes up in either order, depending on which of the two leads the key.
+    # A pair comes up in either order, and in every band that both texts take part in.
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = _remaining_pairs(members).select("band", *ends).distinct()
+    pairs = _remaining_pairs(members).groupBy(*ends).agg(F.min("band").alias("band"))
     return sizes, _verify(pairs, False, sketches, similarity, keep)
 
 
