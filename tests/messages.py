@@ -63,15 +63,15 @@ def enriched(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return enrich(normalize(frame(spark, rows)))
 
 
-def land(folder: Path, lines: Iterable[dict | str]) -> None:
-    """Add a JSON-lines file that is newer than all others in ``folder``."""
+def land(folder: Path, lines: Iterable[dict | str], days_old: int = 0) -> Path:
+    """Add a JSON-lines file that is newer than all others in ``folder``, or else ``days_old``."""
     folder.mkdir(parents=True, exist_ok=True)
     number = sum(1 for _ in folder.iterdir())
     hidden = folder / f".{number}.json"
     text = "".join((line if isinstance(line, str) else json.dumps(line)) + "\n" for line in lines)
     hidden.write_text(text, encoding="utf-8")
-    os.utime(hidden, (1_700_000_000 + number,) * 2)
-    hidden.rename(folder / f"{number}.json")
+    os.utime(hidden, (1_700_000_000 + number - days_old * 86_400,) * 2)
+    return hidden.rename(folder / f"{number}.json")
 
 
 def seconds(column: str):

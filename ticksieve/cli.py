@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ticksieve.jobs import corrections, derived, load
 from ticksieve.jobs.backfill import merge_backfill
 from ticksieve.jobs.compaction import compact
+from ticksieve.jobs.landing import IN_ORDER, check_files
 from ticksieve.jobs.repair import repair_gold
 from ticksieve.jobs.report import write_report
 from ticksieve.jobs.retention import expire
@@ -53,6 +54,16 @@ def refresh(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
     return load.layer_counts(namespace)
 
 
+def check_landing(namespace: Namespace, options: argparse.Namespace) -> None:
+    """List the landed files that bronze doesn't hold exactly once, and fail if there are any."""
+    files = check_files(options.landing, namespace, _settings(options), options.uploads)
+    faulty = files.where(F.col("status") != IN_ORDER)
+    if count := faulty.count():
+        faulty.orderBy("batch_no", "source_file").show(options.rows, truncate=False)
+        raise SystemExit(f"{count} of {files.count()} files don't agree with bronze")
+    print(f"all {files.count()} files agree with bronze")
+
+
 def summary(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
     """Count the rows of each layer."""
     return load.layer_counts(namespace)
@@ -193,6 +204,9 @@ def _parser() -> argparse.ArgumentParser:
         "--every", type=float, default=10, help="seconds between micro-batches"
     )
     add("refresh", refresh, files)
+    add("check-landing", check_landing, files).add_argument(
+        "--uploads", nargs="+", type=int, metavar="N", help="check only these"
+    )
     add("summary", summary, tables)
     add("reconcile", reconcile, tables)
     add("report", report, tables)

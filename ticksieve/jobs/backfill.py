@@ -12,6 +12,7 @@ from ticksieve.operators.trades import enrich, normalize
 from ticksieve.sources.storage import materialize
 from ticksieve.streaming.runner import require_idle
 from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.expiry import Expiry
 from ticksieve.tables.layers import QUARANTINE, SILVER
 
 
@@ -25,7 +26,8 @@ def merge_backfill(
 
     Failures go to quarantine. Both tables are only appended to, and the same backfill adds
     nothing to either a second time. If corrections have been merged, pass their ``notices``: a
-    cancelled trade is missing from silver too, and would otherwise come back.
+    cancelled trade is missing from silver too, and would otherwise come back. Trades from before
+    silver's expiry are missing on purpose, and are passed over.
     """
     require_idle(namespace)
     silver, quarantined = namespace.table(SILVER), namespace.table(QUARANTINE)
@@ -39,6 +41,6 @@ def merge_backfill(
     quarantined.append(quarantine(failures.withColumns(stamps), rules))
 
     missed = missed_trades(keep_valid(unstamped, rules), known=silver.read())
-    inserted = materialize(missed.withColumns(stamps))
+    inserted = materialize(missed.where(Expiry.of(namespace).spares_time()).withColumns(stamps))
     silver.append(silver.packed(inserted))
     return inserted

@@ -2,7 +2,8 @@
 
 Each job takes all notices issued so far. A row that changes tables is first added to the new
 one, unless it is there already, and then removed from the old one; so a job that was
-interrupted, or is run twice, neither loses nor doubles it.
+interrupted, or is run twice, neither loses nor doubles it. A row whose corrected time lies before
+silver's expiry is not put into silver: it expires at once.
 """
 
 from collections.abc import Sequence
@@ -28,6 +29,7 @@ from ticksieve.operators.quality import (
 from ticksieve.sources.storage import materialize
 from ticksieve.streaming.runner import require_read
 from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.expiry import Expiry
 from ticksieve.tables.layers import QUARANTINE, SILVER
 
 
@@ -49,7 +51,7 @@ def merge_into_silver(
     if not old_days:
         return
     amended = amend(changing.where(F.col("notice_kind") == AMEND))
-    valid = keep_valid(amended, rules)
+    valid = keep_valid(amended, rules).where(Expiry.of(namespace).spares_time())
 
     invalid = quarantined.missing(amended.where(~is_valid(rules)), among=applied.isNotNull())
     quarantined.append(quarantine(invalid, rules))
@@ -84,7 +86,8 @@ def reprocess_quarantine(
         )
     )
     is_recovered = outcome == "recovered"
-    recovered = _not_doubled_by_backfill(retried.where(is_recovered), silver.read())
+    is_wanted = is_recovered & Expiry.of(namespace).spares_time()
+    recovered = _not_doubled_by_backfill(retried.where(is_wanted), silver.read())
     silver.append(silver.missing(recovered, among=F.col("correction_id").isNotNull()))
 
     days = quarantined.partitions_of(retried.where(kind == AMEND))

@@ -6,32 +6,33 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticksieve.jobs.retention import expired_before_ms
 from ticksieve.operators.candles import gold_candles
 from ticksieve.operators.joins import Lookup, stack
 from ticksieve.operators.quality import TRADE_RULES, Rule, keep_valid, quarantine, reconcile
 from ticksieve.operators.trades import enrich, normalize
-from ticksieve.sources.wire import read_landed
+from ticksieve.sources.wire import landed_files, read_landed
 from ticksieve.streaming import medallion
 from ticksieve.streaming.medallion import Settings
 from ticksieve.streaming.runner import has_run, require_idle, require_read
 from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.expiry import Expiry
 from ticksieve.tables.layers import BRONZE, GOLD, LAYERS, QUARANTINE, SILVER
 
 
 def full_refresh(landing: str, namespace: Namespace, settings: Settings = Settings()) -> None:
     """Rebuild all four tables from the landed files. Gold then has every minute, whole.
 
-    Where the streaming job has run, it first catches up, and only the files that it has read
-    are taken. So it can resume afterwards without bringing any of them a second time. After an
-    expiry the tables no longer say which files those are, so the refresh is refused.
+    Every file that has landed when the refresh begins is taken, whatever its age. Where the
+    streaming job has run, it first catches up on them, so that it can resume afterwards without
+    bringing one a second time; files that land later than that are left to it. A refresh would
+    bring expired rows back, so it is refused after an expiry.
     """
-    _require_whole_history(namespace)
+    if Expiry.of(namespace) != Expiry():
+        raise RuntimeError("rows have expired, and would come back; use a new namespace")
+    streamed = _catch_up_on(landing, namespace, settings) if has_run(namespace, "bronze") else None
     messages = settings.subscribed(read_landed(namespace.spark, landing))
-    if has_run(namespace, "bronze"):
-        medallion.run_available(landing, namespace, replace(settings, max_files=None))
-        streamed = namespace.table(BRONZE).read().select("source_file").distinct()
-        messages = Lookup(streamed, ["source_file"]).join(messages, "left_semi")
+    if streamed is not None:
+        messages = streamed.join(messages, "left_semi")
     load_messages(messages, namespace, settings.rules)
     rebuild_gold(namespace, settings)
 
@@ -65,8 +66,14 @@ def rebuild_gold(namespace: Namespace, settings: Settings = Settings()) -> None:
 
 
 def reconcile_layers(namespace: Namespace) -> DataFrame:
-    """Compare the stored bronze with the stored silver and quarantine, upload by upload."""
-    return reconcile(*(namespace.table(spec).read() for spec in (BRONZE, SILVER, QUARANTINE)))
+    """Compare the stored bronze with the stored silver and quarantine, upload by upload.
+
+    The tables expire by different cut-offs, so only the messages that neither reaches count.
+    """
+    expiry = Expiry.of(namespace)
+    in_all = expiry.spares_time() & expiry.spares_upload()
+    layers = (BRONZE, SILVER, QUARANTINE)
+    return reconcile(*(namespace.table(spec).read().where(in_all) for spec in layers))
 
 
 def layer_counts(namespace: Namespace, candles: Column | None = None) -> DataFrame:
@@ -92,6 +99,15 @@ def layer_counts(namespace: Namespace, candles: Column | None = None) -> DataFra
     return stack(counts).withColumn("share_of_bronze", F.try_divide(rows, in_bronze))
 
 
+def _catch_up_on(landing: str, namespace: Namespace, settings: Settings) -> Lookup:
+    """Run the streaming job, and return the files that it will not read again."""
+    # Bronze alone doesn't name them all: a file may have had no message of the old subscription.
+    waiting = landed_files(namespace.spark, landing).select("source_file")
+    medallion.run_available(landing, namespace, replace(settings, max_files=None))
+    ingested = namespace.table(BRONZE).read().select("source_file")
+    return Lookup(waiting.union(ingested).distinct(), ["source_file"])
+
+
 def _require_whole_history(namespace: Namespace) -> None:
-    if expired_before_ms(namespace) is not None:
+    if Expiry.of(namespace).trades_before_ms is not None:
         raise RuntimeError("rows have expired, so gold would lose history; use a new namespace")

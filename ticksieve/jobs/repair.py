@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksieve.functions.times import FIRST_MS, millis, shifted
-from ticksieve.jobs.retention import expired_before_ms
 from ticksieve.operators.candles import GOLD_COLUMNS, PRICES, gold_candles
 from ticksieve.sources.storage import materialize
 from ticksieve.streaming.medallion import Settings
 from ticksieve.streaming.runner import require_idle
 from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.expiry import Expiry
 from ticksieve.tables.layers import GOLD, SILVER
 
 
@@ -31,8 +31,7 @@ def repair_gold(
     newest = silver.newest("trade_time")
     watermark = FIRST_MS if newest is None else newest - millis(settings.watermark_delay)
     stored = gold.read(days).select("candle_start", F.struct(*GOLD_COLUMNS).alias("stored"))
-    expired_ms = expired_before_ms(namespace)
-    is_whole = F.lit(True) if expired_ms is None else F.unix_millis("candle_start") >= expired_ms
+    is_whole = Expiry.of(namespace).spares_time("candle_start")
     kind = (
         F.when(F.col("stored").isNull(), "insert")
         .when(F.col("trade_count").isNull(), "delete")

@@ -2,13 +2,13 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticksieve.sources.storage import Folder
 from ticksieve.streaming.medallion import Settings, catch_up
 from ticksieve.streaming.runner import has_run, require_read
-from ticksieve.tables.catalog import Namespace, Table, TableSpec
+from ticksieve.tables.catalog import Namespace, TableSpec
+from ticksieve.tables.expiry import Expiry
 from ticksieve.tables.layers import BRONZE, GOLD, LAYERS, QUARANTINE, SILVER
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -27,6 +27,9 @@ def expire(
     below ``uploads_before``; rows without an upload number stay. The job's streams first catch
     up, and nothing is removed from a table while the next layer or a side stream has yet to read
     it. Only partitions that also have rows to keep are written again.
+
+    A cut-off that removes rows is recorded as the namespace's ``Expiry``. From then on backfills
+    and corrections put no older trade into silver, and reconciliations leave the expired rows out.
     """
     catch_up(namespace, settings)
     for spec, reader in ((BRONZE, "split"), (SILVER, "gold")):
@@ -34,37 +37,30 @@ def expire(
         _require_next_layer(namespace, spec, reader)
     cut_off = trades_before if trades_before.tzinfo else trades_before.replace(tzinfo=UTC)
     cut_off_ms = -((_EPOCH - cut_off) // timedelta(milliseconds=1))
-    # Recorded first, so that no repair takes the missing trades for cancelled ones.
-    (_record(namespace) / str(cut_off_ms)).create()
-    is_old = {
-        BRONZE: F.col("batch_no") < uploads_before,
-        SILVER: F.col("trade_time") < F.timestamp_millis(F.lit(cut_off_ms)),
-        QUARANTINE: F.col("batch_no") < uploads_before,
-    }
+    by_upload, by_time = Expiry(uploads_before=uploads_before), Expiry(trades_before_ms=cut_off_ms)
+    expiries = {BRONZE: by_upload, SILVER: by_time, QUARANTINE: by_upload}
     counts = []
     for spec in LAYERS:
         table = namespace.table(spec)
-        expired = 0 if spec is GOLD else _remove(table, is_old[spec])
+        expired = 0 if spec is GOLD else _remove(namespace, spec, expiries[spec])
         counts.append((table.quality(), expired, table.read().count()))
     schema = "layer string, expired_count bigint, row_count bigint"
     return namespace.spark.createDataFrame(counts, schema)
 
 
-def expired_before_ms(namespace: Namespace) -> int | None:
-    """The time, in epoch milliseconds, before which silver's trades have expired, if any have."""
-    return max(map(int, _record(namespace).names()), default=None)
-
-
-def _remove(table: Table, is_old: Column) -> int:
-    is_old = F.coalesce(is_old, F.lit(False))
-    partition = F.col(table.spec.partition.name).cast("string").alias("partition")
+def _remove(namespace: Namespace, spec: TableSpec, expiry: Expiry) -> int:
+    table = namespace.table(spec)
+    stays = expiry.spares_time() & expiry.spares_upload()
+    partition = F.col(spec.partition.name).cast("string").alias("partition")
     sizes = table.read().groupBy(partition).agg(
-        F.count_if(is_old).alias("old"), F.count_if(~is_old).alias("kept")
+        F.count_if(~stays).alias("old"), F.count_if(stays).alias("kept")
     )
     aged = sizes.where("old > 0").collect()
     if aged:
+        # Recorded first, so that no other job takes the missing rows for lost or cancelled ones.
+        expiry.record(namespace)
         mixed = [row.partition for row in aged if row.kept]
-        table.overwrite(table.read(mixed).where(~is_old), clear=[row.partition for row in aged])
+        table.overwrite(table.read(mixed).where(stays), clear=[row.partition for row in aged])
     return sum(row.old for row in aged)
 
 
@@ -73,7 +69,3 @@ def _require_next_layer(namespace: Namespace, spec: TableSpec, reader: str) -> N
     streamed = namespace.table(spec).read().where("stream_batch IS NOT NULL")
     if not has_run(namespace, reader) and not streamed.isEmpty():
         raise RuntimeError(f"let the stream {reader} catch up on {spec.name} first")
-
-
-def _record(namespace: Namespace) -> Folder:
-    return namespace.folder / "_expired_before"

@@ -9,12 +9,10 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticksieve.functions.hashes import row_hash
-from ticksieve.functions.numbers import sum_if
 from ticksieve.functions.times import MINUTE, from_epoch_ms, period_start, shifted
-from ticksieve.operators.joins import Lookup, join_null_safe, stack
-from ticksieve.operators.trades import MESSAGE_COLUMNS, stamp
-from ticksieve.sources.storage import materialize
+from ticksieve.operators.joins import Lookup
+from ticksieve.operators.reconciliation import compare_messages
+from ticksieve.operators.trades import stamp
 
 
 @dataclass(frozen=True)
@@ -147,38 +145,9 @@ def quarantine_alerts(
 
 
 def reconcile(bronze: DataFrame, silver: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Per upload, the size of each table and the messages that the split lost or invented.
-
-    Whole messages are compared, copy for copy, so a loss and a surplus can't cancel out. A
-    checksum clears the uploads that are in order, and only the others are shuffled.
-    """
+    """Per upload, the size of each table and the messages that the split lost or invented."""
     tables = {"bronze_count": bronze, "silver_count": silver, "quarantine_count": quarantined}
-    messages = stack(
-        table.select("batch_no", *MESSAGE_COLUMNS, F.lit(place).alias("place"))
-        for place, table in enumerate(tables.values())
-    )
-    counts = [F.count_if(F.col("place") == place).alias(name) for place, name in enumerate(tables)]
-    unmatched = F.col("bronze_count") - F.col("silver_count") - F.col("quarantine_count")
-    hashed = row_hash(messages.select(*MESSAGE_COLUMNS).schema)
-    balance = F.sum(F.when(F.col("place") == 0, hashed).otherwise(-hashed))
-    uploads = materialize(messages.groupBy("batch_no").agg(*counts, balance.alias("balance")))
-    suspects = uploads.where((unmatched != 0) | (F.col("balance") != 0)).select("batch_no")
-    if suspects.isEmpty():
-        none = F.lit(0).cast("bigint")
-        return uploads.withColumns({"lost_count": none, "surplus_count": none}).drop("balance")
-    differences = (
-        Lookup(suspects, ["batch_no"])
-        .join(messages, "left_semi")
-        .groupBy("batch_no", *MESSAGE_COLUMNS)
-        .agg(*counts)
-        .groupBy("batch_no")
-        .agg(
-            sum_if(unmatched > 0, unmatched).alias("lost_count"),
-            sum_if(unmatched < 0, -unmatched).alias("surplus_count"),
-        )
-    )
-    compared = join_null_safe(uploads.drop("balance"), differences, ["batch_no"], "left")
-    return compared.fillna(0, ["lost_count", "surplus_count"])
+    return compare_messages(tables, ["batch_no"])
 
 
 def _all_of(rules: Sequence[Rule]) -> Column:

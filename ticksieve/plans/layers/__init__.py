@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksieve.functions.times import FIRST_MS, millis
+from ticksieve.functions.times import DAY, FIRST_MS, millis
 from ticksieve.jobs.compaction import compact
+from ticksieve.jobs.landing import check_uploads
 from ticksieve.jobs.load import full_refresh, layer_counts
 from ticksieve.jobs.retention import expire
 from ticksieve.operators.candles import gold_candles
@@ -64,8 +65,7 @@ def medallion_resume_after_upkeep(spark: SparkSession, folder: str) -> DataFrame
         namespace = Namespace.scratch(spark, "resume")
         with replay_lines(Capture(spark, folder).lines()) as replay:
             medallion.run_available(replay.land(up_to=4), namespace, BACKLOG)
-            messages = stream_landed(spark, replay.land(up_to=8), BACKLOG.max_files)
-            medallion.start_bronze(messages, namespace).awaitTermination()
+            _ingest(replay.land(up_to=8), namespace)
             medallion.start_split(namespace, BACKLOG).awaitTermination()
             upkeep(replay.landing, namespace, BACKLOG)
             medallion.run_available(replay.landing, namespace, BACKLOG)
@@ -109,11 +109,33 @@ def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed files into bronze and return it: one row per message, broken or not."""
     namespace = Namespace.scratch(spark, "bronze")
     with replay_lines(Capture(spark, folder).lines()) as replay:
-        messages = stream_landed(spark, replay.land(), BACKLOG.max_files)
-        medallion.start_bronze(messages, namespace).awaitTermination()
+        _ingest(replay.land(), namespace)
     return namespace.table(BRONZE).contents().drop("ingest_time")
 
 
+def landing_reconciliation(
+    spark: SparkSession, folder: str, streamed_late: int = 3, refreshed_late: int = 4
+) -> DataFrame:
+    """The landing folder against bronze, per upload, while two month-old uploads turn up.
+
+    The first is ``found`` missing, and is in once the stream has ``resumed``. The second is in once
+    the tables have been ``refreshed``.
+    """
+    namespace = Namespace.scratch(spark, "landing")
+    with replay_lines(Capture(spark, folder).lines()) as replay:
+
+        def checked(stage: str) -> DataFrame:
+            return check_uploads(replay.landing, namespace).select(F.lit(stage).alias("stage"), "*")
+
+        _ingest(replay.land(without=(streamed_late, refreshed_late)), namespace)
+        replay.land_backlog(streamed_late, 30 * DAY)
+        found = checked("found")
+        _ingest(replay.landing, namespace)
+        resumed = checked("resumed")
+        full_refresh(replay.land_backlog(refreshed_late, 30 * DAY), namespace, BACKLOG)
+        return stack([found, resumed, checked("refreshed")])
+
+
 def stream_quality_split(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the messages from bronze into silver and quarantine, and return both by ``layer``."""
     namespace = Namespace.scratch(spark, "split")
@@ -169,6 +191,11 @@ def candles_1m(spark: SparkSession, folder: str) -> DataFrame:
     return gold_candles(clean_trades(spark, folder))
 
 
+def _ingest(landing: str, namespace: Namespace) -> None:
+    messages = stream_landed(namespace.spark, landing, BACKLOG.max_files)
+    medallion.start_bronze(messages, namespace).awaitTermination()
+
+
 def _streamed_at_once(spark: SparkSession, folder: str) -> Namespace:
     namespace = Namespace.scratch(spark, "medallion")
     with replay_lines(Capture(spark, folder).lines()) as replay:

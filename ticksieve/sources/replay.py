@@ -1,7 +1,8 @@
 """Play a capture back into a landing folder, upload by upload, as the feed delivered it."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +22,20 @@ class Replay:
     def landing(self) -> str:
         return self._landing.path
 
-    def land(self, up_to: int | None = None) -> str:
-        """Land the waiting uploads numbered ``up_to`` or lower, by default all, at one stroke."""
-        due = [upload for upload in self._pending if up_to is None or upload <= up_to]
-        if due:
-            name = f"through-{due[-1]}"
-            delivery = (self._waiting / name).create()
-            for upload in due:
-                (self._waiting / f"upload={upload}").move_to(delivery / f"upload={upload}")
-            delivery.move_to(self._landing / name)
-            del self._pending[: len(due)]
-        return self.landing
+    def land(self, up_to: int | None = None, without: Collection[int] = ()) -> str:
+        """Land the waiting uploads numbered ``up_to`` or lower, by default all, at one stroke.
+
+        Those in ``without`` go on waiting.
+        """
+        reached = (upload for upload in self._pending if up_to is None or upload <= up_to)
+        return self._deliver([upload for upload in reached if upload not in without])
+
+    def land_backlog(self, upload: int, age: timedelta) -> str:
+        """Land ``upload``, if it is waiting, with files that were written ``age`` earlier."""
+        if upload not in self._pending:
+            return self.landing
+        (self._waiting / f"upload={upload}").backdate_files(age)
+        return self._deliver([upload])
 
     def steps(self, uploads: int = 1) -> Iterator[int]:
         """At each step, land the next ``uploads`` and yield the number of the last."""
@@ -40,6 +44,16 @@ class Replay:
             self.land(up_to=last)
             yield last
 
+    def _deliver(self, due: list[int]) -> str:
+        if due:
+            name = f"through-{due[-1]}"
+            delivery = (self._waiting / name).create()
+            for upload in due:
+                (self._waiting / f"upload={upload}").move_to(delivery / f"upload={upload}")
+            delivery.move_to(self._landing / name)
+            self._pending = sorted(set(self._pending).difference(due))
+        return self.landing
+
 
 def replay_lines(lines: DataFrame) -> AbstractContextManager[Replay]:
     """A replay, for use in ``with``, of ``raw_line`` by ``batch_no`` as JSON-lines files."""

@@ -5,9 +5,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticksieve.functions.times import millis
 from ticksieve.session import is_local
 
 
@@ -52,6 +54,12 @@ class Folder:
             stream.close()
         return file.uri()
 
+    def backdate_files(self, by: timedelta) -> None:
+        """Set the modification times of the files in the folder back."""
+        for entry in self._file_system.listStatus(self._hadoop_path):
+            modified_ms = entry.getModificationTime() - millis(by)
+            self._file_system.setTimes(entry.getPath(), modified_ms, -1)
+
     def move_to(self, target: "Folder") -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")

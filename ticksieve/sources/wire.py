@@ -1,6 +1,6 @@
 """The feed's message format, and readers for folders in which its files land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The keys of a trade message, each with its type and the name of its column in the tables.
@@ -26,6 +26,10 @@ _JSON_OPTIONS = {
     "recursiveFileLookup": True,
 }
 
+# By default a file stream silently skips files that are a week older than the newest it has seen,
+# as those of a backlog that is moved in are. This age covers any modification time.
+ANY_FILE_AGE = {"maxFileAge": f"{10_000 * 366}d"}
+
 
 def read_landed(spark: SparkSession, landing: str, keep_corrupt: bool = False) -> DataFrame:
     """The messages of all JSON-lines files under ``landing``.
@@ -40,8 +44,11 @@ def read_landed(spark: SparkSession, landing: str, keep_corrupt: bool = False) -
 
 
 def stream_landed(spark: SparkSession, landing: str, max_files: int | None = 1) -> DataFrame:
-    """``read_landed`` as a stream of ``max_files`` per micro-batch; None takes all new files."""
-    reader = spark.readStream.schema(WIRE_SCHEMA).options(**_JSON_OPTIONS)
+    """``read_landed`` as a stream of ``max_files`` per micro-batch; None takes all new files.
+
+    A file is new if the stream hasn't read its path, however long ago it was last modified.
+    """
+    reader = spark.readStream.schema(WIRE_SCHEMA).options(**_JSON_OPTIONS, **ANY_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return _with_origin(reader.json(landing))
@@ -54,11 +61,28 @@ def stream_uploads(spark: SparkSession, landing: str) -> DataFrame:
     when it is complete, a micro-batch holds whole uploads.
     """
     reader = spark.readStream.schema(UPLOAD_SCHEMA).option("recursiveFileLookup", True)
-    return reader.parquet(landing)
+    return reader.options(**ANY_FILE_AGE).parquet(landing)
+
+
+def landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """``batch_no``, ``source_file``, ``file_bytes`` and ``modified_at`` of the files there now.
+
+    No file is opened. Like the readers, this passes over hidden files and those without a byte.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
+    return listing.select(
+        *_origin(),
+        F.col("length").alias("file_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
 
 
 def _with_origin(messages: DataFrame) -> DataFrame:
-    """Add each row's file and, if that lies in a folder ``upload=<n>``, its upload number."""
+    return messages.select("*", *_origin())
+
+
+def _origin() -> list[Column]:
+    """A row's file and, if that lies in a folder ``upload=<n>``, its upload number."""
     path = F.col("_metadata.file_path")
     upload = F.substring_index(F.substring_index(path, "/upload=", -1), "/", 1)
-    return messages.select("*", upload.try_cast("int").alias("batch_no"), path.alias("source_file"))
+    return [upload.try_cast("int").alias("batch_no"), path.alias("source_file")]

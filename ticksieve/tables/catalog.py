@@ -24,6 +24,7 @@ from ticksieve.functions.times import HOUR, millis, period_no, utc_date
 from ticksieve.operators.joins import join_null_safe
 from ticksieve.session import overridden
 from ticksieve.sources.storage import Folder, materialize, scratch_folder, temporary_folder_in
+from ticksieve.sources.wire import ANY_FILE_AGE
 
 # Every table records the micro-batch that wrote a row, and when its partition was rewritten.
 _BOOKKEEPING = "stream_batch bigint, rewritten_at timestamp"
@@ -163,7 +164,8 @@ class Table:
 
     def read_stream(self, began_ms: int) -> DataFrame:
         """A stream of the rows that were there at ``began_ms``, and of those appended since."""
-        return self.spark.readStream.table(self.name).where(self.is_streamed(began_ms))
+        rows = self.spark.readStream.options(**ANY_FILE_AGE).table(self.name)
+        return rows.where(self.is_streamed(began_ms))
 
     @staticmethod
     def is_streamed(began_ms: int) -> Column:
