@@ -7,6 +7,15 @@ from tests import odd_capture
 from ticksieve.session import build_session, overridden
 from ticksieve.tables.catalog import Namespace
 
+# Without Hadoop's native library, the defaults start several processes per file on a local disk.
+LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +23,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **LOCAL_DISK,
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(root / "shared"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),

@@ -5,7 +5,6 @@ import re
 import pytest
 
 from ticksieve.models import activity
-from ticksieve.operators import ordered
 from ticksieve.plans import charts, feed, layers, learning, market, quality
 
 
@@ -44,19 +43,34 @@ def test_the_forecast_reads_only_its_own_hours(plan, monkeypatch):
     assert re.search(f"PushedFilters: .*{bounds}", plan(learning.activity_forecast))
 
 
-@pytest.mark.parametrize("query", [charts.price_series, charts.volume_series])
-def test_a_series_is_shuffled_once_and_stores_only_its_cuts(plan, monkeypatch, query):
-    stored = []
+@pytest.fixture
+def with_jobs_explained(spark, monkeypatch):
+    """Also print the plans of the jobs that run while a query is built, and let none store rows."""
+    frames = type(spark.range(0))
+    collect = frames.collect
 
-    def counted(rows):
-        stored.append(rows.count())
-        return rows.checkpoint()
+    def explained(rows):
+        rows.explain("formatted")
+        return collect(rows)
+
+    monkeypatch.setattr(frames, "collect", explained)
+    for action in ("count", "checkpoint", "toArrow", "isEmpty", "persist"):
+        monkeypatch.setattr(frames, action, None)
 
-    monkeypatch.setattr(ordered, "materialize", counted)
-    series = plan(query)
-    assert stored == [3]
-    assert series.count("REPARTITION_BY_NUM") == 1
-    assert not re.search("rangepartitioning|SortMergeJoin", series)
+
+@pytest.mark.parametrize(
+    "query", [charts.price_series, charts.volume_series, market.value_bars, feed.watermark_sizing]
+)
+def test_ordering_the_feed_takes_three_scans_and_stores_nothing(plan, with_jobs_explained, query):
+    jobs = plan(query)
+    assert nodes(jobs, "Scan parquet") == 3
+    assert jobs.count("REPARTITION_BY_NUM") == 1
+    assert not re.search("rangepartitioning|Join", jobs)
+
+
+@pytest.mark.parametrize("query", [charts.price_series, charts.volume_series])
+def test_a_series_is_shuffled_once(plan, query):
+    assert nodes(plan(query), "Exchange") == 1
 
 
 @pytest.mark.parametrize("query", [layers.quarantine_trades, charts.price_volume_points])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.messages import enriched, message
-from ticksieve.operators import joins, ordered
+from ticksieve.operators import charts, joins, ordered
+from ticksieve.operators.cuts import Cuts
 from ticksieve.operators.joins import Lookup, join_null_safe
 from ticksieve.operators.ordered import SLICE
 from ticksieve.operators.outliers import clipped_prices
@@ -72,6 +73,45 @@ def test_numbering_spreads_the_copies_of_a_row_over_tasks(half_copies):
     assert largest_share(numbered, F.spark_partition_id()) < 0.3
 
 
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_cuts_are_even_however_the_rows_lie_in_their_tasks(spark, tasks):
+    # Sorted, so that the thinly sampled end of a task differs from its densely sampled start.
+    rows = spark.range(200_000, numPartitions=tasks).union(spark.range(-300, 0, numPartitions=3))
+    cuts = Cuts.of(rows)
+    assert cuts.slices == 7 and not cuts.repeat()
+    assert largest_share(cuts.slice(rows), F.col(SLICE)) < 1.5 / 7
+
+
+def test_both_series_can_share_their_cuts_even_among_versions_of_one_trade(spark):
+    rng = random.Random(5)
+    rows = [message(rng.randrange(50)) for _ in range(200)]
+    rows += [message(25, p=rng.choice([1.0, 2.0]), s=rng.random()) for _ in range(600)]
+    trades = enriched(spark, rows).checkpoint()
+    cuts = charts.series_cuts(trades)
+    for series, value in ((charts.price_series, "price"), (charts.volume_series, "size")):
+        place = F.row_number().over(Window.orderBy("trade_time", "trade_id", value)).cast("bigint")
+        expected = trades.select("crypto_pair", place.alias("point_no"), "trade_time", value)
+        found = series(trades, cuts).checkpoint()
+        assert found.collect() == expected.collect()
+        assert largest_share(found, F.spark_partition_id()) < 0.35
+
+
+@pytest.mark.parametrize("slices", [2, 40])
+def test_running_totals_among_crowds_of_copies(spark, slices):
+    rng = random.Random(4)
+    rows = [(rng.choice("abc"), at, rng.randrange(-9, 99)) for at in range(300)]
+    rows += [("a", 900, 3)] * 400 + [("b", -1, 50)] * 300 + [("b", 150, 120)] * 500
+    given = spark.createDataFrame(rows, "key string, at bigint, value bigint").checkpoint()
+    whole = Window.partitionBy("key")
+    so_far = whole.orderBy("at", "value").rowsBetween(Window.unboundedPreceding, 0)
+    sums = {"value_so_far": F.sum("value").over(so_far), "value_total": F.sum("value").over(whole)}
+    with overridden(spark, {"spark.sql.shuffle.partitions": slices}):
+        summed = ordered.running_sums(given, ["key"], ["at", "value"], ["value"])
+        topped = ordered.running_max(given, ["key"], ["at", "value"], "value", "top")
+    assert_same_rows(summed, given.withColumns(sums))
+    assert_same_rows(topped, given.withColumn("top", F.max("value").over(so_far)))
+
+
 @pytest.mark.parametrize("unique", [False, True])
 def test_running_sums(series, unique):
     expected = series.withColumns(

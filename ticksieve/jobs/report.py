@@ -16,9 +16,10 @@ def write_report(namespace: Namespace) -> DataFrame:
     """
     silver, quarantined = namespace.table(SILVER).read(), namespace.table(QUARANTINE).read()
     outcomes = silver.select(F.lit(True).alias("clean")).union(quarantined.select(F.lit(False)))
+    cuts = charts.series_cuts(silver)
     datasets = {
-        "price_series": ("Price over time.", charts.price_series(silver)),
-        "volume_series": ("Volume per trade.", charts.volume_series(silver)),
+        "price_series": ("Price over time.", charts.price_series(silver, cuts)),
+        "volume_series": ("Volume per trade.", charts.volume_series(silver, cuts)),
         "value_histogram": ("Distribution of trade values.", charts.value_histogram(silver)),
         "price_volume_points": ("Price versus volume.", charts.price_volume_points(silver)),
         "quality_summary": (

@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from ticksieve.functions.numbers import is_finite
 from ticksieve.functions.times import MINUTE, period_no, utc_date
 from ticksieve.functions.trades import PAIR, TRADE_ORDER
+from ticksieve.operators.cuts import Cuts
 from ticksieve.operators.joins import Lookup
 from ticksieve.operators.ordered import number_rows, running_sums
 
 
-def price_series(trades: DataFrame) -> DataFrame:
-    """Every trade's price, numbered oldest first within its pair."""
-    return _series(trades, "price")
+def series_cuts(trades: DataFrame) -> Cuts:
+    """Cuts for both series, whose orders differ only among messages of one trade and time."""
+    return Cuts.of(trades.select(*PAIR, *TRADE_ORDER, "size"))
 
 
-def volume_series(trades: DataFrame) -> DataFrame:
-    """Every trade's size, numbered oldest first within its pair."""
-    return _series(trades, "size")
+def price_series(trades: DataFrame, cuts: Cuts | None = None) -> DataFrame:
+    """Every trade's price, numbered oldest first within its pair. ``series_cuts`` spare a scan."""
+    return _series(trades, "price", cuts)
+
+
+def volume_series(trades: DataFrame, cuts: Cuts | None = None) -> DataFrame:
+    """Every trade's size, numbered oldest first within its pair. ``series_cuts`` spare a scan."""
+    return _series(trades, "size", cuts)
 
 
 def price_volume_points(trades: DataFrame) -> DataFrame:
@@ -121,6 +127,7 @@ def volume_by_price(trades: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _series(trades: DataFrame, value: str) -> DataFrame:
+def _series(trades: DataFrame, value: str, cuts: Cuts | None) -> DataFrame:
     order = ("trade_time", "trade_id", value)
-    return number_rows(trades.select(*PAIR, *order), PAIR, order, "point_no", ["trade_time", value])
+    own_cuts = cuts and cuts.on([*PAIR, *order])
+    return number_rows(trades, PAIR, order, "point_no", ["trade_time", value], own_cuts)

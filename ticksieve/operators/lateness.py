@@ -54,13 +54,14 @@ def losses_by_delay(
     """For each watermark delay, the trades and candles lost if it advanced with every receipt."""
     if min(delays_seconds) < 0:
         raise ValueError("a delay can't be negative")
-    order = ("received_timestamp_ms", "trade_time")
-    received = trades.select(*order).dropna(subset=["received_timestamp_ms"])
+    order = ("received_timestamp_ms", "time_ms")
+    timed = trades.withColumn("time_ms", F.unix_millis("trade_time"))
+    received = timed.select(*order).dropna(subset=["received_timestamp_ms"])
     # Only earlier receipts set a trade's watermark. Those at the same instant that sort before it
     # are no newer than the trade, so they can't close its candle and needn't be excluded.
-    marked = running_max(received, [], order, "trade_time", "newest")
-    candle = period_no("trade_time", width)
-    closed_for = F.unix_millis("newest") - (candle + 1) * millis(width)
+    marked = running_max(received, [], order, "time_ms", "newest_ms")
+    candle = F.floor(F.col("time_ms") / millis(width))
+    closed_for = F.col("newest_ms") - (candle + 1) * millis(width)
     late = [F.col(f"late_{n}") for n in range(len(delays_seconds))]
     per_candle = marked.groupBy(candle).agg(
         F.count("*").alias("trades"),

@@ -11,18 +11,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ticksieve.operators.carries import MAX, SUM, Carried, Total, slice_with_carries
+from ticksieve.operators.cuts import SLICE, Cuts
 from ticksieve.operators.joins import join_null_safe, shuffle_partitions
 from ticksieve.sources.storage import materialize
 
-SLICE = "_slice"
-
 Names = Sequence[str]
 
 # Halved this often, the largest double is zero, even if a whole slice's decay is left out.
 _HALVINGS_TO_ZERO = 3_200
-# The size of the sample that places the cuts. One task sorts it; it affects only their balance.
-_SAMPLE_PER_SLICE = 100
-_MAX_SAMPLE = 2_000_000
 
 
 def sliced_evenly(rows: DataFrame, keys: Names, order: Names, unique: bool = False) -> DataFrame:
@@ -39,47 +36,51 @@ def sliced_evenly(rows: DataFrame, keys: Names, order: Names, unique: bool = Fal
     return _slice_per_task(_cut(rows, keys, order, unique), unique)
 
 
-def number_rows(rows: DataFrame, keys: Names, order: Names, name: str, keep: Names) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Names, order: Names, name: str, keep: Names, cuts: Cuts | None = None
+) -> DataFrame:
     """``keys``, each row's number in its series, from 1, and the columns in ``keep``.
 
-    The rows come sorted, within each partition and from one to the next. They are shuffled once
-    and never stored: a row's slice follows from its values, so a separate scan can count what
-    lies before each slice. ``rows`` must therefore give the same rows whenever it is read.
+    The rows come sorted, within each partition and from one to the next. They are scanned three
+    times, shuffled once and never stored, so ``rows`` must give the same rows whenever it is read.
+
+    Given ``cuts`` spare the first scan. They must be on ``keys`` and the start of ``order``; unless
+    they cover all columns, rows that they can't tell apart go to one task. Without them, ``keep``
+    breaks the ties.
     """
-    columns = list(dict.fromkeys([*keys, *order, *keep]))
-    sliced = _sliced_by_value(rows.select(columns))
-    before = F.sum("_copies").over(_earlier_slices(keys)).alias("_before")
-    counts = sliced.groupBy(*keys, SLICE).agg(F.sum("_copies").alias("_copies"))
-    # Only the first series of a slice can have begun in another: one row per task.
-    carries = F.broadcast(counts.select(*keys, SLICE, before).where("_before > 0"))
-    in_slice = F.sum("_copies").over(_so_far(_within_slice(keys, columns[len(keys) :])))
-    counted = _slice_per_task(sliced, unique=False).withColumn("_so_far", in_slice)
-    last = F.coalesce("_before", F.lit(0)) + F.col("_so_far")
-    numbers = F.explode(F.sequence(last - F.col("_copies") + 1, last)).alias(name)
-    return join_null_safe(counted, carries, [*keys, SLICE], "left").select(*keys, numbers, *keep)
+    rows = rows.select(*dict.fromkeys([*keys, *order, *keep]))
+    cuts = cuts or Cuts.of(rows)
+    sliced = slice_with_carries(rows, keys, cuts, {name: F.lit(1)}, SUM)
+    within = _within_slice(keys, list(dict.fromkeys([*order, *cuts.columns[len(keys) :]])))
+    before = F.coalesce(sliced.before[name], F.lit(0))
+    return sliced.rows.select(*keys, (before + F.row_number().over(within)).alias(name), *keep)
 
 
 def running_sums(
     rows: DataFrame, keys: Names, order: Names, values: Names, unique: bool = False
 ) -> DataFrame:
-    """For each of ``values``, add ``<value>_so_far``, this row included, and ``<value>_total``."""
-    carried = _with_carries(rows, keys, order, values, F.sum, unique)
+    """For each of ``values``, add ``<value>_so_far``, this row included, and ``<value>_total``.
+
+    Rows that are known to be ``unique`` are taken for the result of an aggregation, and are stored
+    to be computed once. Others are read three times, as in ``number_rows``.
+    """
+    carried = (_stored_slices if unique else _slices_by_value)(rows, keys, order, values, SUM)
     within = _within_slice(keys, order)
     whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {}
     for value in values:
-        before, after = (F.coalesce(f"_{side}.{value}", F.lit(0)) for side in ("before", "after"))
+        before, after = (F.coalesce(side[value], F.lit(0)) for side in carried[1:])
         columns[f"{value}_so_far"] = before + F.sum(value).over(_so_far(within))
         columns[f"{value}_total"] = before + F.sum(value).over(whole_slice) + after
-    return carried.withColumns(columns).drop(SLICE, "_before", "_after")
+    return carried.rows.withColumns(columns).select(*rows.columns, *columns)
 
 
 def running_max(rows: DataFrame, keys: Names, order: Names, value: str, name: str) -> DataFrame:
-    """Add the greatest ``value`` up to and including each row."""
-    carried = _with_carries(rows, keys, order, [value], F.max, unique=False)
+    """Add the greatest of the numbers in ``value`` up to and including each row."""
+    carried = _slices_by_value(rows, keys, order, [value], MAX)
     in_slice = F.max(value).over(_so_far(_within_slice(keys, order)))
-    greatest = F.greatest(f"_before.{value}", in_slice)
-    return carried.withColumn(name, greatest).drop(SLICE, "_before", "_after")
+    greatest = F.greatest(carried.before[value], in_slice)
+    return carried.rows.select(*rows.columns, greatest.alias(name))
 
 
 def look_back(
@@ -207,68 +208,32 @@ def _cut(rows: DataFrame, keys: Names, order: Names, unique: bool) -> DataFrame:
     return ranged.drop("_origin").withColumn(SLICE, F.spark_partition_id())
 
 
-def _sampled_cuts(rows: DataFrame, slices: int) -> DataFrame:
-    """The last row of each ``SLICE`` but the final one, in the order of all columns."""
-    wanted = min(_SAMPLE_PER_SLICE * slices, _MAX_SAMPLE)
-    sample = rows.sample(min(wanted / max(rows.count(), 1), 1.0), seed=0)
-    tiles = sample.withColumn(SLICE, F.ntile(slices).over(Window.orderBy(*rows.columns)) - 1)
-    ends = tiles.groupBy(SLICE).agg(F.max(F.struct(*rows.columns)).alias("_end"))
-    return materialize(ends.where(F.col(SLICE) < slices - 1).select(SLICE, "_end.*"))
-
-
-def _sliced_by_value(rows: DataFrame) -> DataFrame:
-    """Add a ``SLICE`` that is the same on every read, and the ``_copies`` that a row stands for.
-
-    A row that ends several slices has too many copies for one task. Those are only counted, and
-    each of its slices gets one row that stands for an equal share of them.
-    """
-    columns, slices = rows.columns, shuffle_partitions(rows)
-    cuts = _sampled_cuts(rows, slices)
-    spans = cuts.groupBy(columns).agg(F.min(SLICE).alias("_first"), F.count("*").alias("_slices"))
-    crowded = F.broadcast(spans.where("_slices > 1"))
-    shares = (
-        join_null_safe(rows, crowded, columns)
-        .groupBy(*columns, "_first", "_slices")
-        .count()
-        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-        .withColumn(SLICE, (F.col("_first") + F.col("_part")).cast("int"))
-        .select(*columns, SLICE, F.expr("(count + _part) DIV _slices").alias("_copies"))
-        .where("_copies > 0")
-    )
-    ends = cuts.agg(F.sort_array(F.collect_list(F.struct(*columns)))).scalar()
-    single = join_null_safe(rows, crowded, columns, "left_anti").withColumn(SLICE, F.lit(0))
-    # A binary search for the number of cuts below the row, unrolled so that Spark compiles it.
-    for step in (2**power for power in reversed(range((slices - 1).bit_length()))):
-        is_past = F.get(ends, F.col(SLICE) + step - 1) < F.struct(*columns)
-        single = single.withColumn(SLICE, F.col(SLICE) + F.when(is_past, step).otherwise(0))
-    return single.withColumn("_copies", F.lit(1).cast("long")).unionByName(shares)
-
-
 def _slice_per_task(sliced: DataFrame, unique: bool) -> DataFrame:
     """Prepare for windows within the slices; unique rows are left to Spark's own shuffle."""
     return sliced if unique else sliced.repartitionById(shuffle_partitions(sliced), SLICE)
 
 
-def _with_carries(
-    rows: DataFrame,
-    keys: Names,
-    order: Names,
-    values: Names,
-    aggregate: Callable[[str], Column],
-    unique: bool,
-) -> DataFrame:
-    """Slice ``rows`` and add the ``aggregate`` of the slices ``_before`` and ``_after`` each."""
-    sliced = materialize(_cut(rows, keys, order, unique))
+def _slices_by_value(
+    rows: DataFrame, keys: Names, order: Names, values: Names, total: Total
+) -> Carried:
+    cuts = Cuts.of(rows.select(*dict.fromkeys([*keys, *order, *rows.columns])))
+    return slice_with_carries(rows, keys, cuts, {name: F.col(name) for name in values}, total)
+
+
+def _stored_slices(
+    rows: DataFrame, keys: Names, order: Names, values: Names, total: Total
+) -> Carried:
+    sliced = materialize(_cut(rows, keys, order, unique=True))
     later_slices = (
         Window.partitionBy(*keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     )
 
     def over(slices: WindowSpec) -> Column:
-        return F.struct(*(aggregate(value).over(slices).alias(value) for value in values))
+        return F.struct(*(total.of(value).over(slices).alias(value) for value in values))
 
     carries = (
         sliced.groupBy(*keys, SLICE)
-        .agg(*(aggregate(value).alias(value) for value in values))
+        .agg(*(total.of(value).alias(value) for value in values))
         .select(
             *keys,
             SLICE,
@@ -279,4 +244,5 @@ def _with_carries(
     )
     # Only the first and the last series of a slice can go on in another: two rows per task.
     crossing = F.broadcast(carries.where(F.col("_slices") > 1).drop("_slices"))
-    return join_null_safe(_slice_per_task(sliced, unique), crossing, [*keys, SLICE], "left")
+    joined = join_null_safe(sliced, crossing, [*keys, SLICE], "left")
+    return Carried(joined, F.col("_before"), F.col("_after"))
