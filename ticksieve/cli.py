@@ -15,11 +15,13 @@ from ticksieve.jobs.landing import IN_ORDER, check_files
 from ticksieve.jobs.repair import repair_gold
 from ticksieve.jobs.report import write_report
 from ticksieve.jobs.retention import expire
+from ticksieve.jobs.upgrade import add_fields
 from ticksieve.jobs.upkeep import bring_up_to_date
 from ticksieve.operators.quality import FINITE_NUMBERS, NOT_AHEAD
 from ticksieve.operators.trades import enrich
 from ticksieve.plans.directory import QUERIES
 from ticksieve.session import build_session
+from ticksieve.sources.wire import Field
 from ticksieve.streaming import medallion
 from ticksieve.streaming.runner import stream_table
 from ticksieve.streaming.side_streams import SIDE_STREAMS, start_side_stream
@@ -64,6 +66,12 @@ def check_landing(namespace: Namespace, options: argparse.Namespace) -> None:
     print(f"all {files.count()} files agree with bronze")
 
 
+def add_field(namespace: Namespace, options: argparse.Namespace) -> None:
+    """Decode a further key of the messages from now on, into a new column."""
+    added = add_fields(namespace, [Field(options.key, options.column, options.type)])
+    print(options.column, "was added" if added else "was there already")
+
+
 def summary(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
     """Count the rows of each layer."""
     return load.layer_counts(namespace)
@@ -207,6 +215,10 @@ def _parser() -> argparse.ArgumentParser:
     add("check-landing", check_landing, files).add_argument(
         "--uploads", nargs="+", type=int, metavar="N", help="check only these"
     )
+    command = add("add-field", add_field, tables)
+    command.add_argument("key", help="as the feed spells it")
+    command.add_argument("column", help="its name in the tables")
+    command.add_argument("type", help="in SQL, such as bigint or array<string>")
     add("summary", summary, tables)
     add("reconcile", reconcile, tables)
     add("report", report, tables)

@@ -32,8 +32,10 @@ def merge_backfill(
     require_idle(namespace)
     silver, quarantined = namespace.table(SILVER), namespace.table(QUARANTINE)
     stamps = dict.fromkeys(("ingest_time", "enriched_at"), F.current_timestamp())
+    added = {field.key: field.column for field in namespace.added_fields.read()}
+    named = normalize(messages.withColumnsRenamed(added))
     # Stamped only at the end, so that the failures of an earlier run are recognised.
-    unstamped = enrich(normalize(messages)).drop(*stamps).withColumn("backfilled", F.lit(True))
+    unstamped = enrich(named).drop(*stamps).withColumn("backfilled", F.lit(True))
     if notices is not None:
         unstamped = corrected(unstamped, notices)
 

@@ -30,7 +30,8 @@ def full_refresh(landing: str, namespace: Namespace, settings: Settings = Settin
     if Expiry.of(namespace) != Expiry():
         raise RuntimeError("rows have expired, and would come back; use a new namespace")
     streamed = _catch_up_on(landing, namespace, settings) if has_run(namespace, "bronze") else None
-    messages = settings.subscribed(read_landed(namespace.spark, landing))
+    added = namespace.added_fields.read()
+    messages = settings.subscribed(read_landed(namespace.spark, landing, added=added))
     if streamed is not None:
         messages = streamed.join(messages, "left_semi")
     load_messages(messages, namespace, settings.rules)

@@ -1,15 +1,18 @@
 """The path from landed files to gold, as a whole and hop by hop."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksieve.functions.times import DAY, FIRST_MS, millis
+from ticksieve.functions.trades import IDENTITY
 from ticksieve.jobs.compaction import compact
 from ticksieve.jobs.landing import check_uploads
 from ticksieve.jobs.load import full_refresh, layer_counts
 from ticksieve.jobs.retention import expire
+from ticksieve.jobs.upgrade import add_fields
 from ticksieve.operators.candles import gold_candles
 from ticksieve.operators.joins import stack
 from ticksieve.operators.quality import quarantine
@@ -18,7 +21,7 @@ from ticksieve.plans.inputs import all_messages, clean_trades
 from ticksieve.sources.capture import Capture
 from ticksieve.sources.replay import replay_lines, replay_messages
 from ticksieve.sources.storage import materialize, scratch_folder
-from ticksieve.sources.wire import WIRE_FIELDS, read_landed, stream_landed, stream_uploads
+from ticksieve.sources.wire import WIRE_FIELDS, Field, read_landed, stream_uploads
 from ticksieve.streaming import medallion
 from ticksieve.streaming.runner import AT_ONCE, follow
 from ticksieve.tables.catalog import Namespace
@@ -88,6 +91,22 @@ def medallion_retention(
     return expire(_streamed_at_once(spark, folder), trades_before, uploads_before, BACKLOG)
 
 
+def medallion_schema_upgrade(
+    spark: SparkSession,
+    folder: str,
+    fields: Sequence[Field] = (Field("seq", "feed_seq", "bigint"),),
+    after_upload: int = 10,
+) -> DataFrame:
+    """Silver and quarantine of a job that was stopped, given further fields, and resumed."""
+    namespace = Namespace.scratch(spark, "upgrade")
+    with replay_lines(Capture(spark, folder).lines()) as replay:
+        medallion.run_available(replay.land(up_to=after_upload), namespace, BACKLOG)
+        add_fields(namespace, fields)
+        medallion.run_available(replay.land(), namespace, BACKLOG)
+    added = (field.column for field in fields)
+    return _both_sides(namespace).select("layer", *IDENTITY, "price", "size", "trade_time", *added)
+
+
 def medallion_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all layers in batch and return gold, late trades and open minutes included."""
     namespace = Namespace.scratch(spark, "refresh")
@@ -142,12 +161,7 @@ def stream_quality_split(spark: SparkSession, folder: str) -> DataFrame:
     with replay_messages(Capture(spark, folder).messages()) as replay:
         medallion.start_bronze(stream_uploads(spark, replay.land()), namespace).awaitTermination()
     medallion.start_split(namespace).awaitTermination()
-    silver, quarantined = (
-        table.read().withColumn("layer", F.lit(table.quality()))
-        for table in map(namespace.table, (SILVER, QUARANTINE))
-    )
-    both = silver.unionByName(quarantined, allowMissingColumns=True)
-    return both.select("layer", *_TRADE_COLUMNS, "quarantine_reason")
+    return _both_sides(namespace).select("layer", *_TRADE_COLUMNS, "quarantine_reason")
 
 
 def stream_gold_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,8 +205,16 @@ def candles_1m(spark: SparkSession, folder: str) -> DataFrame:
     return gold_candles(clean_trades(spark, folder))
 
 
+def _both_sides(namespace: Namespace) -> DataFrame:
+    silver, quarantined = (
+        table.read().withColumn("layer", F.lit(table.quality()))
+        for table in map(namespace.table, (SILVER, QUARANTINE))
+    )
+    return silver.unionByName(quarantined, allowMissingColumns=True)
+
+
 def _ingest(landing: str, namespace: Namespace) -> None:
-    messages = stream_landed(namespace.spark, landing, BACKLOG.max_files)
+    messages = medallion.new_messages(landing, namespace, BACKLOG)
     medallion.start_bronze(messages, namespace).awaitTermination()
 
 

@@ -54,6 +54,14 @@ class Folder:
             stream.close()
         return file.uri()
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        stream = self._file_system.open((self / name)._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def backdate_files(self, by: timedelta) -> None:
         """Set the modification times of the files in the folder back."""
         for entry in self._file_system.listStatus(self._hadoop_path):

@@ -1,5 +1,8 @@
 """The feed's message format, and readers for folders in which its files land."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ WIRE_FIELDS = {
 }
 WIRE_SCHEMA = ", ".join(f"{key} {kind}" for key, (kind, _) in WIRE_FIELDS.items())
 UPLOAD_SCHEMA = f"{WIRE_SCHEMA}, batch_no int"
+CORRUPT_TEXT = "_corrupt_record"
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -31,27 +35,41 @@ _JSON_OPTIONS = {
 ANY_FILE_AGE = {"maxFileAge": f"{10_000 * 366}d"}
 
 
-def read_landed(spark: SparkSession, landing: str, keep_corrupt: bool = False) -> DataFrame:
-    """The messages of all JSON-lines files under ``landing``.
+@dataclass(frozen=True)
+class Field:
+    """A further ``key`` of the messages, with the name and the SQL type of its column."""
+
+    key: str
+    column: str
+    kind: str
+
+
+def read_landed(
+    spark: SparkSession, landing: str, keep_corrupt: bool = False, added: Sequence[Field] = ()
+) -> DataFrame:
+    """The messages of all JSON-lines files under ``landing``, ``added`` fields by their columns.
 
     An object gives one row and an array of objects one row each. A value of the wrong type is
     null, and a line that isn't JSON is a row of nulls, so no line can fail the read. Text after
     a line's first value is ignored, and doubles also take NaN and the infinities, quoted or not.
     With ``keep_corrupt``, ``_corrupt_record`` holds the text of the lines that lost something.
     """
-    schema = f"{WIRE_SCHEMA}, _corrupt_record string" if keep_corrupt else WIRE_SCHEMA
-    return _with_origin(spark.read.schema(schema).options(**_JSON_OPTIONS).json(landing))
+    if keep_corrupt:
+        added = [*added, Field(CORRUPT_TEXT, CORRUPT_TEXT, "string")]
+    return _named(spark.read.schema(_schema(added)).options(**_JSON_OPTIONS).json(landing), added)
 
 
-def stream_landed(spark: SparkSession, landing: str, max_files: int | None = 1) -> DataFrame:
+def stream_landed(
+    spark: SparkSession, landing: str, max_files: int | None = 1, added: Sequence[Field] = ()
+) -> DataFrame:
     """``read_landed`` as a stream of ``max_files`` per micro-batch; None takes all new files.
 
     A file is new if the stream hasn't read its path, however long ago it was last modified.
     """
-    reader = spark.readStream.schema(WIRE_SCHEMA).options(**_JSON_OPTIONS, **ANY_FILE_AGE)
+    reader = spark.readStream.schema(_schema(added)).options(**_JSON_OPTIONS, **ANY_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_origin(reader.json(landing))
+    return _named(reader.json(landing), added)
 
 
 def stream_uploads(spark: SparkSession, landing: str) -> DataFrame:
@@ -77,8 +95,17 @@ def landed_files(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def _with_origin(messages: DataFrame) -> DataFrame:
-    return messages.select("*", *_origin())
+def _schema(added: Sequence[Field]) -> str:
+    return ", ".join([WIRE_SCHEMA, *(f"{_quoted(field.key)} {field.kind}" for field in added)])
+
+
+def _named(messages: DataFrame, added: Sequence[Field]) -> DataFrame:
+    further = (F.col(_quoted(field.key)).alias(field.column) for field in added)
+    return messages.select(*WIRE_FIELDS, *further, *_origin())
+
+
+def _quoted(key: str) -> str:
+    return "`" + key.replace("`", "``") + "`"
 
 
 def _origin() -> list[Column]:

@@ -24,7 +24,8 @@ from ticksieve.functions.times import HOUR, millis, period_no, utc_date
 from ticksieve.operators.joins import join_null_safe
 from ticksieve.session import overridden
 from ticksieve.sources.storage import Folder, materialize, scratch_folder, temporary_folder_in
-from ticksieve.sources.wire import ANY_FILE_AGE
+from ticksieve.sources.wire import ANY_FILE_AGE, Field
+from ticksieve.tables.added_fields import AddedFields
 
 # Every table records the micro-batch that wrote a row, and when its partition was rewritten.
 _BOOKKEEPING = "stream_batch bigint, rewritten_at timestamp"
@@ -80,6 +81,8 @@ class TableSpec:
     partition: ByDate | ByHour | ByNumber
     columns: str
     optional: str = ""
+    # Whether its rows are messages, so that it also has the namespace's added fields.
+    holds_messages: bool = False
 
 
 class Namespace:
@@ -100,6 +103,7 @@ class Namespace:
         self.folder = Folder(spark, unquote(spark.catalog.getDatabase(name).locationUri))
         if wanted and wanted != self.folder.uri():
             raise ValueError(f"the database {name} already lies in {self.folder.path}")
+        self.added_fields = AddedFields(self.folder / "_added_fields")
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -145,6 +149,16 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
         self._fields = self.spark.table(self.name).schema.fields[:-1]
         self._optional = set(StructType.fromDDL(optional).names)
+        if spec.holds_messages:
+            self.widen(namespace.added_fields.read())
+
+    def widen(self, fields: Sequence[Field]) -> None:
+        """Add optional columns for the ``fields`` that have none. Stored rows read them as null."""
+        present = {field.name for field in self._fields}
+        if new := [f"{own.column} {own.kind}" for own in fields if own.column not in present]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(new)})")
+            self._fields = self.spark.table(self.name).schema.fields[:-1]
+        self._optional.update(field.column for field in fields)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of the given partitions or of all."""

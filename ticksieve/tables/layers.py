@@ -27,6 +27,7 @@ BRONZE = TableSpec(
         " received_timestamp_ms bigint, trade_time timestamp, ingest_time timestamp"
     ),
     optional="batch_no int, source_file string",
+    holds_messages=True,
 )
 
 SILVER = TableSpec(
@@ -36,6 +37,7 @@ SILVER = TableSpec(
     partition=ByDate("trade_date", "trade_time"),
     columns=_ENRICHED,
     optional=_HISTORY,
+    holds_messages=True,
 )
 
 # Partitioned by ingestion, because the trade time may be the very fault.
@@ -49,6 +51,7 @@ QUARANTINE = TableSpec(
         " failed_rules array<string>"
     ),
     optional=_HISTORY,
+    holds_messages=True,
 )
 
 GOLD = TableSpec(
