@@ -21,6 +21,7 @@ USING_LOOKUPS = [
     "silver_corrections_merge",
     "stream_dedup",
     "trade_conflicts",
+    "trade_history",
 ]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ticksieve.jobs import corrections, derived, load
 from ticksieve.jobs.backfill import merge_backfill
 from ticksieve.jobs.compaction import compact
+from ticksieve.jobs.history import read_as_of, write_history
 from ticksieve.jobs.landing import IN_ORDER, check_files
 from ticksieve.jobs.repair import repair_gold
 from ticksieve.jobs.report import write_report
@@ -144,6 +145,18 @@ def unique_trades(namespace: Namespace, options: argparse.Namespace) -> DataFram
     return derived.write_unique_trades(namespace.table(SILVER).read(), namespace).groupBy().count()
 
 
+def history(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
+    """Rebuild the table of every version of bronze's trades."""
+    messages = enrich(namespace.table(BRONZE).read())
+    notices, rules = namespace.spark.read.parquet(options.notices), _settings(options).rules
+    return write_history(messages, notices, namespace, rules).groupBy().count()
+
+
+def as_of(namespace: Namespace, options: argparse.Namespace) -> None:
+    """Write out the trades as corrected up to a moment, from the history table."""
+    read_as_of(namespace, options.moment, options.days).write.parquet(options.output)
+
+
 def side_stream(namespace: Namespace, options: argparse.Namespace) -> None:
     """Run a side stream on the new rows of bronze."""
     # Files that landed outside an upload's folder count as one upload per bronze micro-batch.
@@ -238,6 +251,11 @@ def _parser() -> argparse.ArgumentParser:
     add("pair-candles", pair_candles, tables)
     add("restate", restate, tables).add_argument("notices", help="Parquet file or folder")
     add("unique-trades", unique_trades, tables)
+    add("history", history, settings).add_argument("notices", help="all corrections, as Parquet")
+    command = add("as-of", as_of, tables)
+    command.add_argument("moment", type=datetime.fromisoformat, help="in UTC")
+    command.add_argument("output", help="new folder to write the trades to, as Parquet")
+    command.add_argument("--days", nargs="+", metavar="YYYY-MM-DD", help="read only these")
     command = add("stream", side_stream, tables)
     command.add_argument("name", choices=SIDE_STREAMS)
     command.add_argument("--every", type=float, help="keep running, with seconds between batches")

@@ -1,6 +1,6 @@
 """Time arithmetic in UTC. It works on epoch offsets, so the session time zone plays no part."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,18 @@ def from_epoch_ms(ms: Column) -> Column:
     return F.when(ms.between(FIRST_MS, LAST_MS), F.timestamp_millis(ms))
 
 
+def since_epoch(moment: datetime) -> timedelta:
+    """How long after the epoch ``moment`` is, which is in UTC unless it has a time zone."""
+    zoned = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return zoned - datetime(1970, 1, 1, tzinfo=UTC)
+
+
+def from_utc_clock(reading: Column | str) -> Column:
+    """The timestamp at which a clock in UTC shows ``reading``, a timestamp without a zone."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, reading))
+
+
 def shifted(time: Column | str, duration: timedelta) -> Column:
     """``time`` plus ``duration``, unaffected by daylight saving."""
     return F.timestamp_millis(F.unix_millis(time) + millis(duration))

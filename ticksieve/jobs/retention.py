@@ -1,18 +1,17 @@
 """Expire old rows from bronze, silver and quarantine. Gold keeps its whole history."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticksieve.functions.times import millis, since_epoch
 from ticksieve.streaming.medallion import Settings, catch_up
 from ticksieve.streaming.runner import has_run, require_read
 from ticksieve.tables.catalog import Namespace, TableSpec
 from ticksieve.tables.expiry import Expiry
 from ticksieve.tables.layers import BRONZE, GOLD, LAYERS, QUARANTINE, SILVER
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 def expire(
     namespace: Namespace,
@@ -35,8 +34,7 @@ def expire(
     for spec, reader in ((BRONZE, "split"), (SILVER, "gold")):
         require_read(namespace, spec)
         _require_next_layer(namespace, spec, reader)
-    cut_off = trades_before if trades_before.tzinfo else trades_before.replace(tzinfo=UTC)
-    cut_off_ms = -((_EPOCH - cut_off) // timedelta(milliseconds=1))
+    cut_off_ms = -millis(-since_epoch(trades_before))
     by_upload, by_time = Expiry(uploads_before=uploads_before), Expiry(trades_before_ms=cut_off_ms)
     expiries = {BRONZE: by_upload, SILVER: by_time, QUARANTINE: by_upload}
     counts = []

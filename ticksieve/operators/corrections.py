@@ -18,6 +18,19 @@ AMENDABLE = {
     "size": "new_s",
     "trade_timestamp_ms": "new_t",
 }
+# A notice's own columns. The first two give the order of a trade's notices.
+NOTICE = ("issued_at", "notice_id", "notice_kind", *AMENDABLE.values())
+
+
+def usable_notices(notices: DataFrame) -> DataFrame:
+    """The notices that name a trade and amend or cancel it, in the columns that ``amend`` reads."""
+    return (
+        notices.withColumnsRenamed(dict(zip(("x", "pair", "i"), IDENTITY)))
+        .where(F.col("kind").isin(AMEND, CANCEL))
+        .dropna(subset=list(IDENTITY))
+        .withColumnsRenamed({"correction_id": "notice_id", "kind": "notice_kind"})
+        .select(*IDENTITY, *NOTICE)
+    )
 
 
 def latest_notices(notices: DataFrame) -> Lookup:
@@ -25,20 +38,8 @@ def latest_notices(notices: DataFrame) -> Lookup:
 
     Joining it adds ``notice_id``, ``notice_kind`` and the new values.
     """
-    notice = F.struct(
-        "issued_at",
-        F.col("correction_id").alias("notice_id"),
-        F.col("kind").alias("notice_kind"),
-        *AMENDABLE.values(),
-    )
-    latest = (
-        notices.withColumnsRenamed(dict(zip(("x", "pair", "i"), IDENTITY)))
-        .where(F.col("kind").isin(AMEND, CANCEL))
-        .dropna(subset=list(IDENTITY))
-        .groupBy(*IDENTITY)
-        .agg(F.max(notice).alias("notice"))
-    )
-    return Lookup(latest.select(*IDENTITY, "notice.*").drop("issued_at"), IDENTITY)
+    latest = usable_notices(notices).groupBy(*IDENTITY).agg(F.max(F.struct(*NOTICE)).alias("last"))
+    return Lookup(latest.select(*IDENTITY, "last.*").drop("issued_at"), IDENTITY)
 
 
 def corrected(trades: DataFrame, notices: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ticksieve.sources.storage import materialize
 
@@ -41,7 +41,6 @@ class Lookup:
 
     The table is computed once and measured. If it is small, it is broadcast. If not, both sides
     are shuffled, with the rows of hot keys salted over many tasks. Null keys match each other.
-    Columns must be strings, binary or of fixed width.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -89,7 +88,17 @@ class Lookup:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    kinds = StringType | BinaryType
-    varying = (field for field in table.schema if isinstance(field.dataType, kinds))
-    lengths = (F.coalesce(F.octet_length(field.name), F.lit(0)) for field in varying)
-    return sum(lengths, F.lit(8 * (len(table.columns) + 2)))
+    return sum((_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(16))
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About what a value of any type but a map takes in Spark's rows."""
+    own = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, ArrayType):
+        whole = F.aggregate(value, own, lambda total, item: total + _bytes(item, kind.elementType))
+        return F.coalesce(whole, own)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(own + F.octet_length(value), own)
+    return own

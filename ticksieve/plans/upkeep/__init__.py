@@ -1,5 +1,7 @@
 """Jobs that change stored tables. Each query stores the tables first, then runs its job."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from ticksieve.jobs import corrections
 from ticksieve.jobs.backfill import merge_backfill
 from ticksieve.jobs.compaction import compact
 from ticksieve.jobs.derived import write_pair_candles, write_unique_trades
+from ticksieve.jobs.history import TRADE_HISTORY, read_as_of, write_history
 from ticksieve.jobs.load import rebuild_gold, store_split
 from ticksieve.jobs.upkeep import bring_up_to_date
 from ticksieve.operators.duplicates import VERSION
@@ -53,6 +56,19 @@ def candles_restated(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.restate_candles(messages, Capture(spark, folder).corrections(), namespace)
 
 
+def trade_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A table of every clean version of each trade, with the period in which it held."""
+    versions = _history(spark, folder).table(TRADE_HISTORY).contents()
+    return versions.drop("event_type", "trade_value_usd")
+
+
+def trades_as_of(
+    spark: SparkSession, folder: str, moment: datetime = datetime(2025, 3, 10)
+) -> DataFrame:
+    """The clean trades as corrected up to a moment, read from the history table."""
+    return read_as_of(_history(spark, folder), moment)
+
+
 def silver_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Append silver upload by upload, compact it, and describe each of its days."""
     namespace = Namespace.scratch(spark, "compaction")
@@ -77,6 +93,12 @@ def silver_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return write_unique_trades(clean_trades(spark, folder), Namespace.scratch(spark, "unique"))
 
 
+def _history(spark: SparkSession, folder: str) -> Namespace:
+    namespace = Namespace.scratch(spark, "history")
+    write_history(all_messages(spark, folder), Capture(spark, folder).corrections(), namespace)
+    return namespace
+
+
 def _split(spark: SparkSession, folder: str) -> Namespace:
     namespace = Namespace.scratch(spark, "upkeep")
     store_split(all_messages(spark, folder), namespace)
