@@ -66,6 +66,7 @@ _ODD_LINES = [
     '{"ev": "XT", "p": "1.5", "s": 2, "t": 1741564800000}',
     '{"ev": "XT", "P": 1.5, "s": 2e0, "t": 1741564800000.5, "c": 3, "i": 77}',
     '{"ev": "XT", "p": 7, "s": 1, "t": 1741564800000, "x": 3000000000, "c": [1, "a"]}',
+    '{"ev": "XT", "p": "+INF", "s": NaN, "t": 1741564800000}',
     '{"e\\u0076": "XT", "p": true, "meta": {"p": [1]}, "fresh": false}',
 ]
 

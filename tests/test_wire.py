@@ -43,12 +43,13 @@ def test_quoted_nan_is_a_number(spark, tmp_path):
 
 # Each line, with the trade ids and prices that it decodes to and what the audit says of it.
 ODD_LINES = [
-    ('{"i": "a", "p": "Infinity"}', [("a", "Infinity")], "wrong_type"),
-    ('{"i": "b", "p": "+INF"}', [("b", "Infinity")], "wrong_type"),
-    ('{"i": "c", "p": "-Infinity"}', [("c", "-Infinity")], "wrong_type"),
-    ('{"i": "d", "p": NaN}', [("d", "NaN")], "not_json"),
-    ('{"i": "e", "p": +Infinity}', [("e", "Infinity")], "not_json"),
-    ('{"i": "f", "p": -INF}', [("f", "-Infinity")], "not_json"),
+    ('{"i": "a", "p": "Infinity"}', [("a", "Infinity")], None),
+    ('{"i": "b", "p": "+INF"}', [("b", "Infinity")], None),
+    ('{"i": "c", "p": "-Infinity"}', [("c", "-Infinity")], None),
+    ('{"i": "d", "p": NaN}', [("d", "NaN")], None),
+    ('{"i": "e", "p": +Infinity}', [("e", "Infinity")], None),
+    ('{"i": "f", "p": -INF}', [("f", "-Infinity")], None),
+    ('{"i": "ff", "p": "INF"}', [("ff", None)], "wrong_type"),
     ('{"i": "g", "p": 1} junk', [("g", "1.0")], "not_json"),
     ('{"i": "h", "p": 1}{"i": "lost", "p": 2}', [("h", "1.0")], "not_json"),
     ('{"i": "j",\r"p": 1}', [("j", "1.0")], None),
@@ -108,7 +109,11 @@ def test_a_channel_is_split_at_its_first_dot(spark):
         ("[]", None),
         ('{"ev": 5, "p": "NaN", "s": 1e999, "c": [null, -2147483648], "t": -0}', None),
         ('{"p": 1} and more', "not_json"),
-        ('{"p": NaN}', "not_json"),
+        ('{"p": NaN, "s": "-INF", "i": +INF, "NaN \\" Infinity": 1}', None),
+        ('{"p": -NaN}', "not_json"),
+        ('{"p": nan}', "not_json"),
+        ('{"t": NaN}', "wrong_type"),
+        ("Infinity", "not_message"),
         ("[" * 100_000, "not_json"),
         ('{"extra": ' + '[{"a": ' * 50_000 + '"]"' + "}]" * 50_000 + "}", None),
         ('{"extra": ' + "[" * 50_000 + "1 2" + "]" * 50_000 + "}", "not_json"),
@@ -120,7 +125,7 @@ def test_a_channel_is_split_at_its_first_dot(spark):
         ('{"t": 9223372036854775808}', "wrong_type"),
         ('{"t": ' + "9" * 5_000 + "}", "wrong_type"),
         ('{"x": true}', "wrong_type"),
-        ('{"s": "Infinity"}', "wrong_type"),
+        ('{"s": "infinity"}', "wrong_type"),
         ('[{}, {"c": [2147483648]}]', "wrong_type"),
     ],
     ids=lambda value: str(value)[:30],

@@ -25,7 +25,11 @@ _JSON_TYPES = {
     dict: "object",
     type(None): "null",
 }
-_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]', re.DOTALL)
+# The words that Spark's reader takes for doubles, bare or quoted.
+_NUMBER_WORDS = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_STRING_OR_BRACKET = re.compile(_STRING + "|[][{}]", re.DOTALL)
+_STRING_OR_WORD = re.compile("|".join([f"({_STRING})", *map(re.escape, _NUMBER_WORDS)]), re.DOTALL)
 # An array of messages, a message, and its list of conditions.
 _MEANINGFUL_DEPTH = 3
 _INTEGER_BITS = {"int": 32, "bigint": 64}
@@ -36,7 +40,7 @@ def line_problem(line: str, field_types: dict[str, str]) -> str | None:
     if not line.strip(" \t\r\n"):
         return None
     try:
-        items = _items(line)
+        items = _items(_STRING_OR_WORD.sub(lambda token: token[1] or " 0.5 ", line))
     except ValueError:
         return "not_json"
     if any(type(item) is not dict for item in items):
@@ -116,7 +120,7 @@ def _fits(value: object, kind: str) -> bool:
     if value is None or kind == "string":
         return True
     if kind == "double":
-        return type(value) in (int, float) or value == "NaN"
+        return type(value) in (int, float) or value in _NUMBER_WORDS
     if kind == "array<int>":
         return type(value) is list and all(_fits(element, "int") for element in value)
     bound = 2 ** (_INTEGER_BITS[kind] - 1)

@@ -26,7 +26,8 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that lose something when decoded, each with its ``problem``.
 
     A line is ``not_json``, or ``not_message`` if it is neither an object nor an array of them,
-    or has a value of the ``wrong_type``. Missing and unknown keys are no fault.
+    or has a value of the ``wrong_type``. Missing and unknown keys are no fault, and neither are
+    the words for NaN and the infinities that the reader takes.
     """
     field_types = _FIELD_TYPES
 

@@ -14,9 +14,11 @@ WITH documents AS (
 ), decoded AS (
     SELECT
         line_id, item, batch_no, item ->> 'ev' AS ev, item ->> 'pair' AS pair, item ->> 'i' AS i,
-        CASE WHEN json_type(item -> 'p') IN ('DOUBLE', 'BIGINT', 'UBIGINT') OR (item ->> 'p') = 'NaN'
+        CASE WHEN json_type(item -> 'p') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  OR (item ->> 'p') IN ('NaN', 'Infinity', '+Infinity', '-Infinity', '+INF', '-INF')
              THEN TRY_CAST(item ->> 'p' AS DOUBLE) END AS p,
-        CASE WHEN json_type(item -> 's') IN ('DOUBLE', 'BIGINT', 'UBIGINT') OR (item ->> 's') = 'NaN'
+        CASE WHEN json_type(item -> 's') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  OR (item ->> 's') IN ('NaN', 'Infinity', '+Infinity', '-Infinity', '+INF', '-INF')
              THEN TRY_CAST(item ->> 's' AS DOUBLE) END AS s,
         CASE WHEN json_type(item -> 't') LIKE '%BIGINT' THEN TRY_CAST(item ->> 't' AS BIGINT) END AS t,
         CASE WHEN json_type(item -> 'r') LIKE '%BIGINT' THEN TRY_CAST(item ->> 'r' AS BIGINT) END AS r,
