@@ -40,7 +40,7 @@ def line_problem(line: str, field_types: dict[str, str]) -> str | None:
     if not line.strip(" \t\r\n"):
         return None
     try:
-        items = _items(_STRING_OR_WORD.sub(lambda token: token[1] or " 0.5 ", line))
+        items = _items(line)
     except ValueError:
         return "not_json"
     if any(type(item) is not dict for item in items):
@@ -74,6 +74,7 @@ def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _items(line: str) -> list:
+    line = _STRING_OR_WORD.sub(lambda token: token[1] or " 0.5 ", line)
     try:
         value = _parse(line)
     except RecursionError:
@@ -82,7 +83,7 @@ def _items(line: str) -> list:
 
 
 def _parse(text: str) -> object:
-    return json.loads(text, parse_constant=_refuse, parse_int=_integer)
+    return json.loads(text, parse_int=_integer)
 
 
 def _without_deep_values(line: str) -> str:
@@ -107,10 +108,6 @@ def _without_deep_values(line: str) -> str:
     return "".join([*levels[0], line[done:]])
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
 def _integer(digits: str) -> int | float:
     """Python refuses integers of thousands of digits, and none over 20 fits a column anyway."""
     return int(digits) if len(digits) <= 20 else float(digits)
