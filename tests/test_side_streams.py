@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_rows
-from tests.failures import dying_at, interrupted
+from tests.failures import INTERRUPTION, dying_at, interrupted
 from tests.messages import frame, message, rows_of, seconds
 from tests.odd_capture import UPLOADS
 from ticksieve.operators.trades import normalize
@@ -21,9 +21,11 @@ from ticksieve.streaming import (
     price_jumps,
     rule_metrics,
     sliding_vwap,
+    tallies,
     ticker,
 )
 from ticksieve.streaming.side_streams import start_side_stream
+from ticksieve.tables.catalog import Table
 
 # Each stream's query, and its tables in the order in which it writes them.
 STREAMS = {
@@ -124,16 +126,56 @@ def test_a_batch_neither_reads_nor_writes_the_hours_that_it_does_not_touch(spark
         assert not tables[-1].was_rewritten()
 
 
+@pytest.mark.parametrize("name", ["live_candles", "sliding_vwap", "bursts"])
+def test_late_trades_and_merging_for_good_take_no_statement_per_hour(
+    spark, odd_folder, namespace, monkeypatch, name
+):
+    query, tables = STREAMS[name]
+    monkeypatch.setattr(tallies, "CONSOLIDATE_EVERY", 3)
+    monkeypatch.delattr(Table, "drop")
+    with replay_messages(Capture(spark, odd_folder).messages()) as replay:
+        for _ in replay.steps():
+            catch_up(name, replay.landing, namespace)
+    assert all(namespace.table(spec).was_rewritten() for spec in tables)
+    assert_same_rows(RESULTS[name](namespace), duckdb_rows(odd_folder, expected_sql(query)))
+
+
 @pytest.mark.parametrize("step", [0, 2])
-def test_a_fold_that_dies_while_files_are_moved_counts_each_trade_once(spark, namespace, step):
-    rows = [message(second, batch_no=upload) for upload in (1, 2) for second in (0, 3_600)]
+def test_merging_that_dies_twice_midway_counts_each_trade_once(spark, namespace, monkeypatch, step):
+    def empty_an_hour_and_die(table: Table, *arguments) -> None:
+        table.drop(table.partitions()[:1])
+        raise OSError(INTERRUPTION)
+
+    monkeypatch.setattr(tallies, "CONSOLIDATE_EVERY", 3)
+    monkeypatch.setattr(Table, "_copy_in", empty_an_hour_and_die)
+    rows = [message(second, batch_no=upload) for upload in (1, 2, 3) for second in (0, 3_600)]
     with replay_messages(frame(spark, rows)) as replay:
-        catch_up("live_candles", replay.land(up_to=1), namespace)
-        replay.land()
-        with dying_at(step):
-            catch_up("live_candles", replay.landing, namespace)
+        for upload in (1, 2):
+            catch_up("live_candles", replay.land(up_to=upload), namespace)
+        for death in (pytest.raises(Exception, match=INTERRUPTION), dying_at(step)):
+            replay.land()
+            with death:
+                catch_up("live_candles", replay.landing, namespace)
+            assert rows_of(live_candles.read(namespace), "trade_count") == [(2,), (2,)]
         catch_up("live_candles", replay.landing, namespace)
-    assert rows_of(live_candles.read(namespace), "trade_count") == [(2,), (2,)]
+    assert rows_of(live_candles.read(namespace), "trade_count") == [(3,), (3,)]
+
+
+def test_a_further_part_of_an_upload_reopens_only_the_trades_that_it_comes_before(
+    spark, namespace, tmp_path
+):
+    parts = [
+        [message(0, p=100.0), message(1, p=200.0), message(3, p=300.0), message(0, x=2)],
+        [message(4, p=400.0), message(5, p=500.0, x=2)],
+        [message(2, p=295.0)],
+    ]
+    for number, part in enumerate(parts):
+        frame(spark, part).fillna({"batch_no": 1}).write.parquet(str(tmp_path / str(number)))
+        catch_up("price_jumps", str(tmp_path), namespace)
+        assert namespace.table(price_jumps.PRICE_JUMPS).was_rewritten() == (number == 2)
+    alerts = namespace.table(price_jumps.PRICE_JUMPS).read()
+    found = rows_of(alerts, "price", "previous_price", "stream_batch")
+    assert found == [(200, 100, 0), (295, 200, 2), (400, 300, 2), (500, 100, 1)]
 
 
 def test_a_late_trade_joins_two_bursts_across_midnight(spark, namespace):

@@ -1,28 +1,28 @@
 """Bursts: runs of trades in a pair on one exchange with no pause of over a second.
 
 A session window would drop late trades and sort all of a market's trades in one task. Here
-trades are reduced to one row per second, and the runs that these form are stored, short ones
-too, since a late trade can join two of them. Stored runs end with the hour, so that a micro-batch
-touches only its own hours; ``read`` joins them across the seams.
+trades are reduced to one row per second, and these are merged into runs, short ones too, since a
+late trade can join two of them. Stored runs end with the hour, which bounds what a task sorts;
+``read`` joins them across the seams.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.functions.times import HOUR, SECOND, period_no, shifted
 from ticksieve.functions.trades import MARKET
-from ticksieve.streaming.runner import MicroBatch, newest_batch, start_stream
+from ticksieve.streaming.runner import MicroBatch, start_stream
+from ticksieve.streaming.tallies import Tallies, newest_batch
 from ticksieve.tables.catalog import ByHour, Namespace, TableSpec
 
 MAX_PAUSE = SECOND
 
 RUNS = TableSpec(
     name="trade_runs",
-    comment="Runs of trades without a pause of over a second, cut at every full hour.",
+    comment="Pieces of the runs of trades without a pause of over a second.",
     quality="gold",
     partition=ByHour("trade_hour", "first_trade"),
     columns=(
@@ -32,15 +32,18 @@ RUNS = TableSpec(
 )
 
 
+def _merge(pieces: DataFrame) -> DataFrame:
+    """A market has at most 3,600 pieces in an hour from each batch that is not yet merged."""
+    return _join_runs(pieces, period_no("first_trade", HOUR))
+
+
+TALLIES = Tallies(RUNS, (*MARKET, "first_trade"), _merge)
+
+
 def start(
     trades: DataFrame, namespace: Namespace, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Merge each micro-batch into the stored runs."""
-    table = namespace.table(RUNS)
-
-    def merge(runs: DataFrame) -> DataFrame:
-        # A market has at most 3,600 stored and 3,600 new rows in an hour.
-        return _join_runs(runs.withColumn("hour", period_no("first_trade", HOUR)), ["hour"])
+    """Add each micro-batch's seconds to the stored runs."""
 
     def write(batch: MicroBatch) -> None:
         second = period_no("trade_time", MAX_PAUSE).alias("second")
@@ -52,33 +55,33 @@ def start(
             F.min("price").alias("low"),
             F.max("price").alias("high"),
         )
-        batch.fold(table, seconds.drop("second"), merge)
+        TALLIES.add(namespace, batch, seconds)
 
     rows = trades.select(*MARKET, "trade_time", "price", "size")
-    return start_stream(namespace, "bursts", rows, write, [table], interval)
+    return start_stream(namespace, "bursts", rows, write, [namespace.table(RUNS)], interval)
 
 
 def read(namespace: Namespace, min_trades: int = 10) -> DataFrame:
     """The bursts of at least ``min_trades`` so far, those still going on included."""
-    table = namespace.table(RUNS)
-    runs = table.read()
+    is_burst = F.col("trade_count") >= min_trades
     reach = (shifted("first_trade", -MAX_PAUSE), shifted("last_trade", MAX_PAUSE))
     at_seam = period_no(reach[0], HOUR) != period_no(reach[1], HOUR)
-    # At most two runs per market and hour go through the join.
-    joined = _join_runs(runs.where(at_seam), [])
-    whole = runs.where(~at_seam).select(joined.columns).unionByName(joined)
-    return whole.where(F.col("trade_count") >= min_trades).drop("stream_batch")
+    runs = TALLIES.read(namespace).where(is_burst | at_seam)
+    # At most two runs per market and hour meet those of other hours.
+    joined = _join_runs(runs, F.when(~at_seam, period_no("first_trade", HOUR)))
+    return joined.where(is_burst).drop("stream_batch")
 
 
-def _join_runs(runs: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Merge the runs of a market that overlap or nearly touch."""
-    in_order = Window.partitionBy(*MARKET, *within).orderBy("first_trade", "last_trade")
+def _join_runs(runs: DataFrame, within: Column) -> DataFrame:
+    """Merge the runs of a market that overlap or nearly touch, and agree on ``within``."""
+    in_order = Window.partitionBy(*MARKET, "within").orderBy("first_trade", "last_trade")
     reached = F.max("last_trade").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_anew = F.col("first_trade") > shifted(reached, MAX_PAUSE)
     return (
-        runs.withColumn("starts_anew", starts_anew)
+        runs.withColumn("within", within)
+        .withColumn("starts_anew", starts_anew)
         .withColumn("run_no", F.count_if("starts_anew").over(in_order))
-        .groupBy(*MARKET, *within, "run_no")
+        .groupBy(*MARKET, "within", "run_no")
         .agg(
             F.min("first_trade").alias("first_trade"),
             F.max("last_trade").alias("last_trade"),
@@ -88,5 +91,5 @@ def _join_runs(runs: DataFrame, within: Sequence[str]) -> DataFrame:
             F.max("high").alias("high"),
             newest_batch(),
         )
-        .drop(*within, "run_no")
+        .drop("within", "run_no")
     )

@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ticksieve.functions.times import MINUTE, period_start
 from ticksieve.functions.trades import MARKET, TRADE_ORDER
 from ticksieve.operators.candles import PRICES, finished, merge_tallies, tally_trades
-from ticksieve.streaming.runner import MicroBatch, newest_batch, start_stream
+from ticksieve.streaming.runner import MicroBatch, start_stream
+from ticksieve.streaming.tallies import Tallies, newest_batch
 from ticksieve.tables.catalog import ByHour, Namespace, TableSpec
 
+_CANDLE = ("candle_start", *MARKET)
 _POSITION = "struct<trade_time: timestamp, trade_id: string, price: double>"
 
 LIVE_CANDLES = TableSpec(
     name="candles_live",
-    comment="Minute candles per pair and exchange, revised as trades arrive.",
+    comment="Minute candles per pair and exchange, each as one or more tallies to be merged.",
     quality="gold",
     partition=ByHour("trade_hour", "candle_start"),
     columns=(
@@ -27,28 +29,31 @@ LIVE_CANDLES = TableSpec(
 )
 
 
+def _merge(tallies: DataFrame) -> DataFrame:
+    last_batch = F.max("last_batch").alias("last_batch")
+    return finished(tallies.groupBy(*_CANDLE).agg(*merge_tallies(), last_batch, newest_batch()))
+
+
+TALLIES = Tallies(LIVE_CANDLES, _CANDLE, _merge)
+
+
 def start(
     trades: DataFrame, namespace: Namespace, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Tally each micro-batch and merge it into the stored candles of the hours it touches."""
-    table = namespace.table(LIVE_CANDLES)
-
-    def merge(tallies: DataFrame) -> DataFrame:
-        by_candle = tallies.groupBy("candle_start", *MARKET)
-        last_batch = F.max("last_batch").alias("last_batch")
-        return finished(by_candle.agg(*merge_tallies(), last_batch, newest_batch()))
+    """Upsert the candles that each micro-batch changes, by adding its tallies to theirs."""
 
     def write(batch: MicroBatch) -> None:
         minute = period_start("trade_time", MINUTE).alias("candle_start")
         last_batch = F.max("batch_no").alias("last_batch")
         tallies = batch.rows.groupBy(minute, *MARKET).agg(*tally_trades(), last_batch)
-        batch.fold(table, tallies, merge)
+        TALLIES.add(namespace, batch, finished(tallies))
 
     rows = trades.select(*MARKET, *TRADE_ORDER, "size", "trade_value_usd", "batch_no")
+    table = namespace.table(LIVE_CANDLES)
     return start_stream(namespace, "live_candles", rows, write, [table], interval)
 
 
 def read(namespace: Namespace) -> DataFrame:
-    """The current candles, without the columns that only merging needs."""
+    """The current candles, one row each, without the columns that only merging needs."""
     columns = ("candle_start", *PRICES, "volume", "volume_usd", "trade_count", "last_batch")
-    return namespace.table(LIVE_CANDLES).read().select(*MARKET, *columns)
+    return TALLIES.read(namespace).select(*MARKET, *columns)

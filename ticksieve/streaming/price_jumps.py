@@ -9,15 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ticksieve.functions.trades import MARKET, TRADE_ORDER
 from ticksieve.operators.joins import Lookup
 from ticksieve.operators.ordered import look_back, sliced_evenly
-from ticksieve.sources.storage import materialize
 from ticksieve.streaming.runner import MicroBatch, start_stream
-from ticksieve.tables.catalog import ByDate, ByNumber, Namespace, Table, TableSpec
+from ticksieve.tables.catalog import ByNumber, Namespace, Table, TableSpec
 
 PRICE_JUMPS = TableSpec(
     name="price_jumps",
     comment="Trades whose price jumped from that of the trade before.",
     quality="alerts",
-    partition=ByDate("trade_date", "trade_time"),
+    partition=ByNumber("upload", "batch_no"),
     columns=(
         "crypto_pair string, exchange_id int, batch_no int, trade_id string,"
         " trade_time timestamp, price double, previous_price double, price_ratio double"
@@ -49,6 +48,7 @@ OPEN_UPLOAD = TableSpec(
 
 # A market's trades in one upload. What the state remembers is the one group that isn't new.
 _GROUP = (*MARKET, "is_new", "batch_no")
+_WITHOUT = ("time_without", "price_without")
 
 # Up to this size a group is sorted whole, which spares a live micro-batch three shuffles.
 MAX_TRADES_PER_TASK = 50_000
@@ -68,9 +68,9 @@ def start(
     trades through one task.
 
     An upload may be spread over several micro-batches, and a later part may have trades that fall
-    between those of an earlier one. So the newest upload is held, and if more of it comes, it is
-    judged again as a whole and its alerts are replaced. Trades without an upload number take that
-    of their micro-batch.
+    between those of an earlier one. So the newest upload is held. Where a part reaches back in a
+    market, just the held trades from that time on are judged again, and their alerts are replaced.
+    Trades without an upload number take that of their micro-batch.
     """
     alerts, state, held = map(namespace.table, (PRICE_JUMPS, LAST_PRICES, OPEN_UPLOAD))
     upload = F.col("batch_no")
@@ -96,20 +96,25 @@ def start(
         if last is None:
             state.overwrite(batch.stamped(remembered))
             return
-        new, uploads = arrived, held.partitions()
+        uploads = held.partitions()
         earlier_parts = held.read([str(first)]).where(F.col("stream_batch") < batch.number)
         continues = str(first) in uploads and not earlier_parts.isEmpty()
-        if continues:
-            new = new.unionByName(earlier_parts.select(new.columns))
-            without = {"trade_time": F.col("time_without"), "price": F.col("price_without")}
-            remembered = remembered.withColumns(without).dropna(subset="trade_time")
+        overlaps = _overlaps(arrived.where(upload == first), remembered) if continues else None
+        new, known = arrived, remembered
+        if overlaps is not None:
+            reopened, known = _rewind(earlier_parts, remembered, overlaps)
+            new = new.unionByName(reopened.select(new.columns))
         new = new.withColumn("is_new", F.lit(True))
-        groups = Lookup(_group_ends(new, remembered), _GROUP)
-        if continues:
-            _replace_alerts(alerts, materialize(batch.stamped(jumps(new, groups))), first)
-        else:
+        groups = Lookup(_group_ends(new, known), _GROUP)
+        if overlaps is None:
             batch.append(alerts, jumps(new, groups))
-        state.overwrite(batch.stamped(_last_prices(groups.table, last)))
+        else:
+            _replace_alerts(alerts, batch, jumps(new, groups), first, overlaps)
+        prices = _last_prices(groups.table, last)
+        if continues and first == last:
+            without = remembered.select(*MARKET, *_WITHOUT)
+            prices = prices.drop(*_WITHOUT).join(without, list(MARKET), "left")
+        state.overwrite(batch.stamped(prices))
         batch.append(held, arrived.where(upload == last))
         # The batch's first upload stays, since a replay would need it.
         held.drop([name for name in uploads if int(name) < first])
@@ -118,12 +123,53 @@ def start(
     return start_stream(namespace, "price_jumps", rows, write, [alerts, state, held], interval)
 
 
-def _replace_alerts(alerts: Table, found: DataFrame, from_upload: int) -> None:
-    is_replaced = F.col("batch_no") >= from_upload
-    days = {*alerts.partitions_of(alerts.read().where(is_replaced)), *alerts.partitions_of(found)}
+def _overlaps(part: DataFrame, remembered: DataFrame) -> Lookup | None:
+    """The markets, if any, in which a further part of an upload reaches back, ``since`` when."""
+    newest = remembered.select(*MARKET, F.col("trade_time").alias("newest"), "time_without")
+    older = Lookup(newest, MARKET).join(part).where(_is_fresh()).where("trade_time <= newest")
+    since = older.groupBy(*MARKET, "time_without").agg(F.min("trade_time").alias("since"))
+    overlaps = Lookup(since, MARKET)
+    return None if overlaps.table.isEmpty() else overlaps
+
+
+def _rewind(
+    held: DataFrame, remembered: DataFrame, overlaps: Lookup
+) -> tuple[DataFrame, DataFrame]:
+    """The held trades to judge again, and each market's newest trade before those."""
+    affected, is_reopened = overlaps.join(held), F.col("trade_time") >= F.col("since")
+    standing = (
+        affected.where(_is_fresh() & ~is_reopened)
+        .groupBy(*MARKET)
+        .agg(F.max(F.struct(*TRADE_ORDER)).alias("last"))
+    )
+    rewound = (
+        overlaps.join(remembered, "left_semi")
+        .join(standing, list(MARKET), "left")
+        .select(
+            *MARKET,
+            F.coalesce("last.trade_time", "time_without").alias("trade_time"),
+            F.coalesce("last.price", "price_without").alias("price"),
+        )
+        .dropna(subset="trade_time")
+    )
+    others = overlaps.join(remembered, "left_anti").select(rewound.columns)
+    return affected.where(is_reopened), rewound.union(others)
+
+
+def _is_fresh() -> Column:
+    """Whether a trade of the newest upload is no older than its market's trades in earlier ones."""
+    return F.isnull("time_without") | (F.col("trade_time") >= F.col("time_without"))
+
+
+def _replace_alerts(
+    alerts: Table, batch: MicroBatch, found: DataFrame, upload: int, overlaps: Lookup
+) -> None:
+    """Write the partitions of the batch's uploads anew; ``upload`` keeps the alerts that stand."""
+    earlier = alerts.read([str(upload)]).where(F.col("stream_batch") < batch.number)
+    standing = overlaps.join(earlier, "left").where("since IS NULL OR trade_time < since")
     columns = [*alerts.contents().columns, "stream_batch"]
-    others = alerts.read(days).where(~is_replaced)
-    alerts.overwrite(others.select(columns).union(found.select(columns)), clear=days)
+    both = standing.select(columns).union(batch.stamped(found).select(columns))
+    alerts.overwrite(both, clear=[str(upload)])
 
 
 def _last_prices(groups: DataFrame, newest_upload: int) -> DataFrame:

@@ -38,37 +38,10 @@ class MicroBatch:
             rows = table.missing(rows, among=F.col("stream_batch") == self.number)
         table.append(rows)
 
-    def fold(
-        self, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> list[str]:
-        """Merge ``rows`` into the partitions that they belong in, and return those partitions.
-
-        ``merge`` gets the stored and the new rows together and must keep ``newest_batch()``. The
-        table is thus the stream's state, so no trade is ever too late and nothing stays in
-        memory. A partition is replaced as a whole, and is skipped if it has this batch already.
-        """
-        with cached(self.stamped(rows)) as fresh:
-            touched = table.partitions_of(fresh)
-            done = []
-            if self.replayed:
-                merged_before = table.read(touched).where(F.col("stream_batch") == self.number)
-                done = table.partitions_of(merged_before)
-            todo = [partition for partition in touched if partition not in done]
-            if todo:
-                undone = fresh.where(~table.spec.partition.value().cast("string").isin(done))
-                stored = table.read(todo).select(fresh.columns)
-                table.overwrite(table.packed(merge(undone.unionByName(stored))))
-        return touched
-
     def stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("stream_batch", F.lit(self.number).cast("bigint"))
 
 
-def newest_batch() -> Column:
-    """The aggregate that carries ``stream_batch`` through a merge."""
-    return F.max("stream_batch").alias("stream_batch")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a micro-batch reads several times; lost blocks are recomputed."""

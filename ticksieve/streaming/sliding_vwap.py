@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ticksieve.functions.times import MINUTE, millis, period_start
 from ticksieve.functions.trades import PAIR, turnover
 from ticksieve.sources.storage import materialize
-from ticksieve.streaming.runner import MicroBatch, newest_batch, start_stream
+from ticksieve.streaming.runner import MicroBatch, cached, start_stream
+from ticksieve.streaming.tallies import Tallies, newest_batch
 from ticksieve.tables.catalog import ByHour, Namespace, Table, TableSpec
 
 WIDTH = 5 * MINUTE
@@ -46,22 +47,26 @@ SLIDING_VWAP = TableSpec(
 )
 
 
+def _merge(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*PAIR, "minute").agg(
+        *(F.sum(name).alias(name) for name in _SUMS),
+        F.max("newest_trade").alias("newest_trade"),
+        newest_batch(),
+    )
+
+
+TALLIES = Tallies(MINUTE_SUMS, (*PAIR, "minute"), _merge)
+
+
 def start(
     trades: DataFrame, namespace: Namespace, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Fold each micro-batch into the minute sums, and append the windows that it closes.
+    """Add each micro-batch to the minute sums, and append the windows that it closes.
 
-    Only an hour with a window that a late trade changes is written again.
+    Only an hour with a window that a late trade changes is written again, all in one statement.
     """
     minutes, windows = namespace.table(MINUTE_SUMS), namespace.table(SLIDING_VWAP)
 
-    def merge(sums: DataFrame) -> DataFrame:
-        return sums.groupBy(*PAIR, "minute").agg(
-            *(F.sum(name).alias(name) for name in _SUMS),
-            F.max("newest_trade").alias("newest_trade"),
-            newest_batch(),
-        )
-
     def write(batch: MicroBatch) -> None:
         sums = batch.rows.groupBy(*PAIR, period_start("trade_time", STEP).alias("minute")).agg(
             F.count("*").alias("trade_count"),
@@ -69,7 +74,9 @@ def start(
             F.sum(turnover()).alias("turnover"),
             F.max("trade_time").alias("newest_trade"),
         )
-        touched = batch.fold(minutes, sums, merge)
+        with cached(sums):
+            touched = minutes.partitions_of(sums)
+            TALLIES.add(namespace, batch, sums)
         if not touched:
             return
         due = materialize(batch.stamped(_due(minutes, windows, touched, batch.number)))

@@ -253,6 +253,7 @@ class Table:
         clear: Collection[str] = (),
         sort_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
+        copy_in: bool = False,
     ) -> None:
         """Replace the partitions that ``rows`` belong in, and empty any others in ``clear``.
 
@@ -260,6 +261,9 @@ class Table:
         refuse them. Until then the table is untouched. From then on the change is certain: if the
         application dies while the files are moved in, readers find the rest where it waits, and
         the next writer moves it in.
+
+        Moving takes a statement per partition. ``copy_in`` takes one for all, and writes the rows
+        a second time, which suits the small partitions that a stream revises.
         """
         partition = self.spec.partition.name
         stamped = self._conform(rows.withColumn("rewritten_at", _now()))
@@ -273,6 +277,8 @@ class Table:
             for value in set(clear).intersection(self.partitions()):
                 (new / f"{partition}={value}").create()
             (swap / "ready").create()
+            if copy_in and not clear:
+                self._copy_in(swap, stamped.schema)
             self.finish_swaps()
 
     def drop(self, partitions: Collection[str]) -> None:
@@ -302,7 +308,8 @@ class Table:
         untouched = join_null_safe(self.read(partitions), rows.select(*keys), keys, "left_anti")
         remaining = rows if delete is None else rows.where(~delete)
         merged = self._conform(remaining).unionByName(untouched)
-        self.overwrite(self.packed(merged), clear=() if delete is None else partitions)
+        emptied = () if delete is None else partitions
+        self.overwrite(self.packed(merged), clear=emptied, copy_in=len(partitions) > 1)
 
     def packed(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled to make few files per partition; Spark splits the large partitions."""
@@ -319,14 +326,25 @@ class Table:
                 self.drop([value])
                 (emptied / f"{column}={value}").create()
             filled = [value for value in values if (new / f"{column}={value}").names()]
-            if filled:
-                added = " ".join(map(self._clause, filled))
-                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+            self._register(filled)
             for value in filled:
                 (new / f"{column}={value}").merge_into(self._folder / f"{column}={value}")
             self.spark.catalog.refreshTable(self.name)
             (swap / "ready").move_to(swap / "done")
 
+    def _copy_in(self, swap: Folder, schema: StructType) -> None:
+        writer = self.spark.read.schema(schema).parquet((swap / "new").path).write
+        dynamic = writer.option("partitionOverwriteMode", "dynamic")
+        dynamic.parquet(self._folder.path, "overwrite", self.spec.partition.name)
+        self._register(_values(swap / "new"))
+        self.spark.catalog.refreshTable(self.name)
+        (swap / "ready").move_to(swap / "done")
+
+    def _register(self, partitions: Collection[str]) -> None:
+        if partitions:
+            added = " ".join(map(self._clause, partitions))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+
     def _unfinished_swaps(self) -> list[Folder]:
         swaps = (self._swaps / name for name in self._swaps.names())
         return [swap for swap in swaps if "ready" in swap.names()]
