@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -204,12 +206,24 @@ def test_compaction_keeps_every_row_in_one_file_per_day(namespace, fragmented):
     assert compaction.compact(namespace) == []
 
 
-def test_a_day_of_mostly_large_files_is_not_written_again(spark, namespace, monkeypatch):
+@pytest.mark.parametrize("deaths", [[], [0], [2], [3]])
+def test_compaction_leaves_large_files_as_they_are(spark, namespace, monkeypatch, deaths):
+    def large_files() -> set[tuple]:
+        paths = (Path(path.removeprefix("file:")) for path in table.read().inputFiles())
+        return {(path, path.stat().st_mtime_ns) for path in paths if path.stat().st_size >= 15_000}
+
     table = namespace.table(SILVER)
-    for trades in (2000, 2000, 2000, 1, 1):
+    for trades in (2000, 2000, 1, 1):
         table.append(enriched(spark, map(message, range(trades))).coalesce(1))
     monkeypatch.setattr(compaction, "SMALL_FILE_BYTES", 15_000)
-    assert compaction.compact(namespace) == []
+    rows, large = table.contents().toArrow(), large_files()
+    for step in deaths:
+        with dying_at(step):
+            compaction.compact(namespace)
+        assert_same_rows(table.contents(), rows)
+    assert compaction.compact(namespace) == ([] if deaths else ["2024-03-13"])
+    assert_same_rows(table.contents(), rows)
+    assert len(large) == 2 and large_files() == large and table.files().count() == 3
 
 
 @pytest.mark.parametrize("renames", range(3))

@@ -22,10 +22,10 @@ def compact(
     spec: TableSpec = SILVER,
     sort_by: Sequence[str] = ("crypto_pair", "trade_time"),
 ) -> list[str]:
-    """Compact the partitions that consist mostly of small files, and return their names.
+    """Merge the small files of each partition that has several, and return those partitions.
 
-    A few late appends thus don't cause a large day to be written again. Streams that read the
-    table must have caught up (see ``medallion.catch_up``).
+    Large files are neither read nor written again, so the work follows what has been appended, not
+    the size of a day. Streams that read the table must have caught up (see ``medallion.catch_up``).
 
     The new files are written aside and compared with the table before they replace anything, so
     a failed or interrupted run leaves every row readable. Sorting within the files lets a reader
@@ -33,15 +33,13 @@ def compact(
     """
     require_read(namespace, spec)
     table = namespace.table(spec)
-    small = F.when(F.col("length") < SMALL_FILE_BYTES, F.col("length"))
-    sizes = table.files().groupBy("partition").agg(
-        F.count(small).alias("small_files"), F.count("*").alias("files")
-    )
-    fragmented = sizes.where("small_files > 1 AND 2 * small_files >= files")
+    small_files = table.files().where(F.col("length") < SMALL_FILE_BYTES)
+    fragmented = small_files.groupBy("partition").count().where("count > 1")
     partitions = sorted(row["partition"] for row in fragmented.collect())
     if not partitions:
         return []
-    rows, partition = table.read(partitions), spec.partition.name
+    rows = table.read(partitions).where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+    partition = spec.partition.name
 
     def check(rewritten: DataFrame) -> None:
         if _fingerprint(rewritten, partition) != _fingerprint(rows, partition):
@@ -49,7 +47,8 @@ def compact(
 
     task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_BYTES}
     with overridden(namespace.spark, task_size):
-        table.overwrite(table.packed(rows), sort_by=sort_by, check=check)
+        merged = table.packed(rows)
+        table.overwrite(merged, sort_by=sort_by, check=check, spare_bytes=SMALL_FILE_BYTES)
     return partitions
 
 

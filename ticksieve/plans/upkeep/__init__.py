@@ -14,8 +14,12 @@ from ticksieve.jobs.history import TRADE_HISTORY, read_as_of, write_history
 from ticksieve.jobs.load import rebuild_gold, store_split
 from ticksieve.jobs.upkeep import bring_up_to_date
 from ticksieve.operators.duplicates import VERSION
+from ticksieve.operators.quality import keep_valid
+from ticksieve.operators.trades import enrich, normalize
 from ticksieve.plans.inputs import all_messages, clean_trades
 from ticksieve.sources.capture import Capture
+from ticksieve.sources.replay import replay_messages
+from ticksieve.sources.wire import UPLOAD_SCHEMA
 from ticksieve.tables.catalog import Namespace
 from ticksieve.tables.layers import GOLD, SILVER
 
@@ -72,9 +76,11 @@ def trades_as_of(
 def silver_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Append silver upload by upload, compact it, and describe each of its days."""
     namespace = Namespace.scratch(spark, "compaction")
-    silver, clean = namespace.table(SILVER), clean_trades(spark, folder)
-    for upload in clean.select("batch_no").distinct().orderBy("batch_no").collect():
-        silver.append(clean.where(F.col("batch_no") == upload.batch_no))
+    silver = namespace.table(SILVER)
+    with replay_messages(Capture(spark, folder).messages()) as replay:
+        for upload in replay.waiting():
+            messages = spark.read.schema(UPLOAD_SCHEMA).parquet(upload)
+            silver.append(keep_valid(enrich(normalize(messages))))
     compact(namespace)
     return (
         silver.read()

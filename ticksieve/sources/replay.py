@@ -22,6 +22,10 @@ class Replay:
     def landing(self) -> str:
         return self._landing.path
 
+    def waiting(self) -> list[str]:
+        """The folders of the uploads that have yet to land, in their order."""
+        return [(self._waiting / f"upload={upload}").path for upload in self._pending]
+
     def land(self, up_to: int | None = None, without: Collection[int] = ()) -> str:
         """Land the waiting uploads numbered ``up_to`` or lower, by default all, at one stroke.
 

@@ -36,12 +36,13 @@ class Folder:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
-    def names(self) -> list[str]:
-        """The names of the visible entries; none if the folder doesn't exist."""
+    def names(self, min_bytes: int = 0) -> list[str]:
+        """The names of the visible entries of at least that size; none if there is no folder."""
         if not self._file_system.exists(self._hadoop_path):
             return []
         entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        large = (entry for entry in entries if not min_bytes or entry.getLen() >= min_bytes)
+        names = (entry.getPath().getName() for entry in large)
         return [name for name in names if not name.startswith(("_", "."))]
 
     def write_file(self, name: str, content: bytes) -> str:
@@ -72,10 +73,10 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def merge_into(self, target: "Folder") -> None:
-        """Move the visible entries into ``target``, which is made if need be."""
+    def merge_into(self, target: "Folder", min_bytes: int = 0) -> None:
+        """Move the visible entries of at least that size into ``target``, made if need be."""
         target.create()
-        for name in self.names():
+        for name in self.names(min_bytes):
             (self / name).move_to(target / name)
 
 

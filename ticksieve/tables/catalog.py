@@ -167,7 +167,10 @@ class Table:
         for swap in self._unfinished_swaps():
             superseded = set(_values(swap / "new")).difference(_values(swap / "emptied"))
             waiting = self.spark.read.schema(rows.schema).parquet((swap / "new").path)
-            rows = rows.where(~self.holds(superseded)).unionByName(waiting)
+            stays = ~self.holds(superseded)
+            for size in (swap / "spared").names():
+                stays |= F.col("_metadata.file_size") >= int(size)
+            rows = rows.where(stays).unionByName(waiting)
         return rows if partitions is None else rows.where(self.holds(partitions))
 
     def holds(self, partitions: Collection[str]) -> Column:
@@ -254,13 +257,14 @@ class Table:
         sort_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
         copy_in: bool = False,
+        spare_bytes: int | None = None,
     ) -> None:
         """Replace the partitions that ``rows`` belong in, and empty any others in ``clear``.
 
         The rows are written aside, each file in the order ``sort_by``, and ``check`` may still
         refuse them. Until then the table is untouched. From then on the change is certain: if the
         application dies while the files are moved in, readers find the rest where it waits, and
-        the next writer moves it in.
+        the next writer moves it in. Files of at least ``spare_bytes`` stay, beside the new ones.
 
         Moving takes a statement per partition. ``copy_in`` takes one for all, and writes the rows
         a second time, which suits the small partitions that a stream revises.
@@ -276,8 +280,10 @@ class Table:
             self.finish_swaps()
             for value in set(clear).intersection(self.partitions()):
                 (new / f"{partition}={value}").create()
+            if spare_bytes is not None:
+                (swap / "spared" / str(spare_bytes)).create()
             (swap / "ready").create()
-            if copy_in and not clear:
+            if copy_in and not clear and spare_bytes is None:
                 self._copy_in(swap, stamped.schema)
             self.finish_swaps()
 
@@ -323,6 +329,8 @@ class Table:
             new, emptied = swap / "new", swap / "emptied"
             values = _values(new)
             for value in set(values).difference(_values(emptied)):
+                for size in map(int, (swap / "spared").names()):
+                    (self._folder / f"{column}={value}").merge_into(new / f"{column}={value}", size)
                 self.drop([value])
                 (emptied / f"{column}={value}").create()
             filled = [value for value in values if (new / f"{column}={value}").names()]
