@@ -34,6 +34,7 @@ class Tallies:
         """Append the batch's ``tallies``, or those that an earlier attempt didn't get to."""
         table = namespace.table(self.spec)
         if batch.replayed:
+            table.finish_swaps()
             # A replay can sum in another order, so its tallies are recognised by their keys.
             written = table.read().where(F.col("stream_batch") == batch.number).select(*self.keys)
             tallies = join_null_safe(tallies, written, self.keys, "left_anti")
