@@ -1,20 +1,26 @@
-"""Ready-made reports on a corpus: a folder of ``documents``, ``pages``, ``benchmark``, ``labels``.
+"""Ready-made reports on a corpus: a folder of Parquet tables, such as ``documents``.
 
 Each applies one operator to a whole table, with the settings for production, and reduces bulky
 outputs such as token ids and payloads to checksums that two runs can be compared by.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticksieve.llm.clustering import cluster_vectors, quantize
 from ticksieve.llm.decontamination import find_contamination
+from ticksieve.llm.documents import whole_text
 from ticksieve.llm.language_id import identify_languages
 from ticksieve.llm.near_duplicates import near_duplicate_groups
 from ticksieve.llm.packing import pack
+from ticksieve.llm.prefix_trie import prefix_trie, with_end_digests
 from ticksieve.llm.quality_classifier import score_quality
 from ticksieve.llm.quality_rules import judge_quality
 from ticksieve.llm.scratch import store
 from ticksieve.llm.secret_scan import scan_secrets
+from ticksieve.llm.sharding import shuffle_into_shards
 from ticksieve.llm.token_pieces import token_pieces
 from ticksieve.llm.toxicity import score_toxicity
 from ticksieve.llm.warc import Archive
@@ -120,6 +126,47 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard, of 16 with equal counts of rows, and the slot of every document."""
+    _, placed = shuffle_into_shards(table(spark, folder, "documents"), n_shards=16)
+    return placed.select(
+        "doc_id",
+        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "row_number",
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster, of 16 after three rounds, of every 64-dimensional embedding."""
+    vectors = quantize(table(spark, folder, "embeddings"), dimensions=64, scale=64)
+    clustering = cluster_vectors(vectors, k=16, rounds=3, seed=1)
+    inertias = clustering.inertias()
+    spelt = (",".join(map(str, centroid)) for centroid in clustering.centroids)
+    digests = [hashlib.sha256(centroid.encode()).hexdigest() for centroid in spelt]
+
+    def as_long(number: int | None) -> Column:
+        return F.lit(number if number is not None and number < 2**63 else None).cast("long")
+
+    cluster = F.col("cluster")
+    return clustering.assignments.withColumns(
+        {
+            "cluster_inertia": F.array(*map(as_long, inertias)).cast("array<long>")[cluster],
+            "inertia": as_long(None if None in inertias else sum(inertias)),
+            "centroid_sha256": F.lit(digests).cast("array<string>")[cluster],
+        }
+    )
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct opening of the conversations, with what sharing it saves."""
+    return with_end_digests(prefix_trie(table(spark, folder, "conversations")))
+
+
 def _is_held_out(folds: int = 4, fold: int = 2) -> Column:
     """Whether a row is in the fold that models don't learn from; null without an id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
