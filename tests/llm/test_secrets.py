@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import lzma
 import re
+import tracemalloc
 import zlib
 from urllib.parse import quote
 
@@ -15,7 +16,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, odd_rows, prose, unordered
-from ticksieve.llm import queries, secret_scan
+from ticksieve.llm import decoders, escapes, queries, secret_layers, secret_scan
 from ticksieve.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 
 SECRET = 'password = "made-up-value"'
@@ -89,31 +90,83 @@ def test_depth_has_no_limit_and_the_same_blob_counts_in_each_place():
 
 
 def test_a_layer_that_holds_itself_ends(monkeypatch):
-    def itself(layer, max_bytes):
-        yield layer.inner(layer.text, "gzip", lambda start, end: (start, end))
+    def itself(layer):
+        yield layer.inner("gzip", layer.chunks, lambda start, end: (start, end))
+        yield layer.inner("gzip", lambda: iter(["and another"]))
 
     monkeypatch.setattr(secret_scan, "unpacked", itself)
+    monkeypatch.setattr(secret_scan, "_REMEMBERED_LAYERS", 1)
     assert len(find_secrets(SECRET)) == 1
 
 
-def test_a_bomb_is_reported_and_a_broken_stream_is_not():
-    bomb = encoded(gzip.compress(b"." * 100_000))
-    assert [found[:3] for found in find_secrets(bomb, 10_000)] == [("opaque", 0, len(bomb))]
-    endless = "%" + "25" * 2000
-    assert ("opaque", 0, len(endless)) in [found[:3] for found in find_secrets(endless, 10_000)]
-    # A gzip header followed by nonsense, on purpose.
+@pytest.mark.parametrize(
+    "equals_sign",
+    ["&" + "amp;" * 44 + "#61;", "&" + "amp;#37;26" * 20_000 + "#61;", "%" + "%3" * 300 + "3D"],
+    ids=["short chain", "long chain", "nested"],
+)
+def test_deep_escapes_are_found_in_a_long_text_too(equals_sign):
+    text = f"{PADDED[:1000] * 1000} token{equals_sign}made-up-value"
+    assert [found[:3] for found in find_secrets(text)] == [("assign", len(text) - 13, len(text))]
+
+
+@given(st.lists(st.sampled_from([*FRAGMENTS, "%20", "%25", "3D", "a b", "\u200b"]), max_size=16))
+def test_unescaping_in_windows_finds_what_unescaping_everything_does(fragments):
+    text = "some more words " + "".join(fragments) + "0123abcd"
+    in_windows = [found[:3] for found in find_secrets(text)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(escapes, "windows", lambda own: [(0, len(own))])
+        assert in_windows == [found[:3] for found in find_secrets(text)]
+
+
+def test_a_stream_of_any_size_is_scanned_to_its_end_in_bounded_memory():
+    access = "AKIA" + "0" * 16
+    blob = encoded(gzip.compress(f"{SECRET}\n{'.' * 34 * 2**20} {access}".encode(), 1))
+    tracemalloc.start()
+    found = find_secrets(f"a {blob} b")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [own[:3] for own in found] == [(kind, 2, 2 + len(blob)) for kind in ("assign", "access")]
+    assert peak < 24 * 2**20
+
+
+@pytest.mark.parametrize(
+    "wrap",
+    [
+        lambda plain: plain,
+        lambda plain: plain.replace(b" = ", b" " * 9000 + b"="),
+        lambda plain: plain.decode().encode("utf-16-le"),
+        lambda plain: bz2.compress(lzma.compress(zstandard.compress(plain))),
+        lambda plain: b"the key\n" + base64.encodebytes(zlib.compress(plain)) + b"and more",
+        lambda plain: quote(encoded(gzip.compress(plain)), safe="").encode(),
+    ],
+)
+def test_nothing_is_lost_between_the_pieces_of_a_stream(monkeypatch, wrap):
+    monkeypatch.setattr(secret_layers, "PIECE", 1000)
+    monkeypatch.setattr(secret_layers, "OVERLAP", 200)
+    monkeypatch.setattr(decoders, "_CHUNK", 500)
+    for length in range(19_975, 20_001, 5):
+        blob = encoded(gzip.compress(wrap(f"{prose(1, 4000)[:length]} {SECRET} end".encode())))
+        assert ("assign", 0, len(blob)) in [found[:3] for found in find_secrets(blob)]
+
+
+def test_a_broken_stream_is_scanned_as_far_as_it_goes():
+    # Cut off, or a gzip header followed by nonsense, on purpose.
+    assert len(find_secrets(encoded(gzip.compress(f"{SECRET} {PADDED}".encode())[:-99]))) == 1
     assert find_secrets(encoded(b"\x1f\x8b" + bytes(range(200, 240)))) == []
 
 
 def test_scanning_and_redacting_a_table(spark):
     key = "0123456789abcdef" * 2
     secrets = [(1, f"{prose(1, 30_000)} token='{key}' end"), (2, f"a {encoded(SECRET.encode())} b")]
+    deep = f"{prose(1, 30_000) * 15} token&{'amp;' * 44}#61;"
+    secrets.append((3, f"{deep}made-up-value"))
     docs = documents(spark, [*secrets, *odd_rows()])
     found = scan_secrets(docs).where("size(findings) > 0").selectExpr("doc_id", "findings.kind")
-    assert unordered(found.collect()) == [(1, ["assign", "hex"]), (2, ["assign"])]
+    assert unordered(found.collect()) == [(1, ["assign", "hex"]), (2, ["assign"]), (3, ["assign"])]
 
     redacted = redact_secrets(docs)
     expected = [(1, secrets[0][1].replace(key, "[REDACTED]")), (2, "a [REDACTED] b"), *odd_rows()]
+    expected.append((3, f"{deep}[REDACTED]"))
     assert redacted.columns == docs.columns
     assert unordered(redacted.select("doc_id", "text").collect()) == unordered(expected)
     assert scan_secrets(documents(spark, [])).isEmpty()

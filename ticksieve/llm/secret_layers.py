@@ -1,184 +1,158 @@
 """Peeling one layer of encoding off a text, while keeping track of where each part came from."""
 
-import base64
-import binascii
-import bz2
-import io
-import lzma
+import hashlib
 import re
-import unicodedata
-import zlib
-from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
-import zstandard
+from ticksieve.llm import decoders, escapes
+from ticksieve.llm.escapes import Span
 
-Span = tuple[int, int]
-
-# Percent, backslash and HTML escapes, and characters that are invisible or stand in for ASCII.
-ESCAPE = (
-    r"(?:%[0-9A-Fa-f]{2})+|%u[0-9A-Fa-f]{4}"
-    r"|\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\[\x22'/]"
-    r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:quot|apos|amp);"
-    "|[\u00a0\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
-)
 # The shortest secret, "token=" and eight characters, takes 19 characters of base64.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{19,}"
+# What unpacks to more than this is never held whole, but scanned in overlapping pieces.
+PIECE = 2**22
+OVERLAP = 2**16
 
-_ESCAPES = re.compile(ESCAPE)
 _BASE64_RUNS = re.compile(BASE64_RUN + r"={0,2}")
 _WRAPPED_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+={0,2}")
-_ENTITIES = {"&quot;": '"', "&apos;": "'", "&amp;": "&"}
-_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
-_TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "=\r\n")
+_OPEN_RUN = re.compile(r"[A-Za-z0-9+/_\r\n-]*")
 _READABLE = re.compile(r"[\x20-\x7e]{14}")
+_SPACES = re.compile("  +")
+_MAGIC = tuple(magic for beginnings, _ in decoders.FORMATS.values() for magic in beginnings)
+
+Chunks = Callable[[], Iterator[str]]
+Fingerprint = tuple[bytes, Span]
+
 
+@dataclass(frozen=True, eq=False, slots=True)
+class Step:
+    """One decoding, from a layer of which only the fingerprint and the map of spans are kept."""
 
-class TooLarge(Exception):
-    """A layer unpacks to more bytes than are allowed."""
+    encoding: str
+    source: Fingerprint
+    to_source: Callable[[int, int], Span] | None
+    before: "Step | None"
+
+    def back_to_the_document(self) -> Iterator["Step"]:
+        step = self
+        while step is not None:
+            yield step
+            step = step.before
 
 
 @dataclass(frozen=True, eq=False)
 class Layer:
-    """A text, the encodings that hid it, and a map from its spans to those of the document.
+    """A ``text`` and the last ``step`` that led to it.
 
-    Bytes are held as the characters 0 to 255, so that every layer is scanned alike.
+    Of a layer that is too long to hold, ``text`` is the start, and ``stream`` decodes all of it
+    anew whenever it is called.
     """
 
     text: str
-    encodings: tuple[str, ...] = ()
-    parent: "Layer | None" = None
-    to_parent: Callable[[int, int], Span] | None = None
+    step: Step | None = None
+    stream: Chunks | None = None
+
+    def chunks(self) -> Iterator[str]:
+        return self.stream() if self.stream else iter([self.text])
+
+    def steps(self) -> Iterator[Step]:
+        return self.step.back_to_the_document() if self.step else iter(())
 
     def origin(self, start: int, end: int) -> Span:
-        layer = self
-        while layer.parent is not None:
-            start, end = layer.to_parent(start, end)
-            layer = layer.parent
+        """The span of the document that holds a span of this layer."""
+        for step in self.steps():
+            if step.to_source is None:
+                return step.source[1]
+            start, end = step.to_source(start, end)
         return start, end
 
-    def inner(self, text: str, encoding: str, to_parent: Callable[[int, int], Span]) -> "Layer":
-        return Layer(text, (*self.encodings, encoding), self, to_parent)
+    @cached_property
+    def fingerprint(self) -> Fingerprint:
+        digest = hashlib.sha256()
+        for chunk in self.chunks():
+            digest.update(chunk.encode())
+        return digest.digest(), self.origin(0, len(self.text))
+
+    def inner(
+        self, encoding: str, chunks: Chunks, to_source: Callable[[int, int], Span] | None = None
+    ) -> "Layer":
+        """The layer that ``chunks`` decode; without a map, its spans stand for all of this one."""
+        step, start, length = Step(encoding, self.fingerprint, to_source, self.step), [], 0
+        for chunk in chunks():
+            if length >= PIECE:
+                return Layer("".join(start), step, chunks)
+            start.append(chunk)
+            length += len(chunk)
+        return Layer("".join(start), step)
 
 
 def unescaped(layer: Layer) -> Iterator[Layer]:
-    """The layer with each escape replaced once, if it has any. Spans map back exactly."""
-    parts: list[str] = []
-    starts: list[int] = []
-    sources: list[tuple[int, int, bool]] = []
-    length = done = 0
-
-    def add(part: str, start: int, end: int, is_literal: bool) -> None:
-        nonlocal length
-        if part:
-            parts.append(part)
-            starts.append(length)
-            sources.append((start, end, is_literal))
-            length += len(part)
-
-    for start, end, character in _escapes(layer.text):
-        add(layer.text[done:start], done, start, True)
-        add(character, start, end, False)
-        done = end
-    if not done:
-        return
-    add(layer.text[done:], done, len(layer.text), True)
-
-    def source(place: int) -> Span:
-        part = bisect_right(starts, place) - 1
-        start, end, is_literal = sources[part]
-        exact = start + place - starts[part]
-        return (exact, exact + 1) if is_literal else (start, end)
-
-    if parts:
-        yield layer.inner("".join(parts), "escape", lambda a, b: (source(a)[0], source(b - 1)[1]))
-
-
-def _escapes(text: str) -> Iterator[tuple[int, int, str]]:
-    for match in _ESCAPES.finditer(text):
-        escape = match.group()
-        if escape[0] == "%" and escape[1] != "u":
-            for start in range(match.start(), match.end(), 3):
-                yield start, start + 3, chr(int(text[start + 1 : start + 3], 16))
-        else:
-            yield match.start(), match.end(), _character(escape)
-
-
-def _character(escape: str) -> str:
-    if len(escape) == 1:
-        return "" if escape in _INVISIBLE else unicodedata.normalize("NFKC", escape)
-    if len(escape) == 2:
-        return escape[1]
-    if escape in _ENTITIES:
-        return _ENTITIES[escape]
-    if escape[0] != "&":
-        code = int(escape[2:], 16)
-    else:
-        code = int(escape[3:-1], 16) if escape[2] in "xX" else int(escape[2:-1])
-    return chr(code) if code < 0xD800 or 0xDFFF < code <= 0x10FFFF else "\ufffd"
+    """The surroundings of the layer's escapes, with each replaced once. Spans map back exactly."""
+    for window in escapes.windows(layer.text):
+        text, to_source = escapes.unescape(layer.text, *window)
+        yield Layer(text, Step("escape", layer.fingerprint, to_source, layer.step))
 
 
 def base64_contents(layer: Layer) -> Iterator[Layer]:
-    """What each run of base64 holds, if that is readable or compressed.
-
-    A run may begin with other characters of the alphabet, such as a path, so all four alignments
-    are tried. Any span inside maps back to the whole run.
-    """
+    """What each run of base64 holds. Any span inside maps back to the whole run."""
     for pattern in (_BASE64_RUNS, _WRAPPED_BASE64):
-        for match in pattern.finditer(layer.text):
-            run = match.group().translate(_TO_STANDARD_BASE64)
-            for skipped in range(4):
-                content = _decode_base64(run[skipped:])
-                if content.startswith(_MAGIC) or _READABLE.search(content.replace("\0", "")):
-                    yield layer.inner(content, "base64", lambda *_, run=match.span(): run)
+        for run in pattern.finditer(layer.text):
+            chunks = partial(iter, [run.group()])
+            yield from _aligned(layer, chunks, 0, lambda *_, span=run.span(): span)
 
 
-def _decode_base64(run: str) -> str:
-    usable = run[:-1] if len(run) % 4 == 1 else run
-    try:
-        return base64.b64decode(usable + "==").decode("latin-1")
-    except binascii.Error:
-        return ""
+def unpacked(layer: Layer) -> Iterator[Layer]:
+    """The content of a layer that is a compressed stream, or that is ASCII written as UTF-16."""
+    if layer.step and layer.text.count("\0") * 3 >= len(layer.text):
+        yield layer.inner("utf-16", lambda: decoders.from_utf16(layer.chunks()))
+    for name, (beginnings, _) in decoders.FORMATS.items():
+        if layer.text.startswith(beginnings):
+            yield layer.inner(name, lambda name=name: decoders.decompressed(layer.chunks(), name))
 
 
-def _inflate(data: bytes, limit: int) -> bytes:
-    """All members of a gzip or zlib stream."""
-    content = b""
-    while data and len(content) < limit:
-        member = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        content += member.decompress(data, limit - len(content))
-        data = member.unused_data if member.unused_data.startswith(b"\x1f\x8b") else b""
-    return content
+def pieces(layer: Layer) -> Iterator[Layer]:
+    """A streamed layer in overlapping pieces, and the decodings of what is longer than the overlap.
 
+    That can only be spaces, which are squeezed out, or base64, which may itself be escaped.
+    """
 
-def _unzstd(data: bytes, limit: int) -> bytes:
-    reader = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data), read_across_frames=True)
-    return reader.read(limit)
+    def squeezed() -> Iterator[str]:
+        return (_SPACES.sub(" ", chunk) for chunk in layer.chunks())
 
+    piece, offset, hides_a_run = "", 0, False
+    for chunk in squeezed():
+        if len(piece) >= PIECE:
+            yield Layer(piece, layer.step)
+            run = _OPEN_RUN.match(piece[::-1]).end()
+            if run >= OVERLAP and (run < len(piece) or not offset):
+                for start in _possible_starts(piece, len(piece) - run):
+                    yield from _aligned(layer, squeezed, offset + start)
+            piece, offset = piece[-OVERLAP:], offset + len(piece) - OVERLAP
+            hides_a_run |= " " not in piece and bool(escapes.ESCAPES.search(piece))
+        piece += chunk
+    yield Layer(piece, layer.step)
+    if hides_a_run:
+        yield layer.inner("escape", lambda: decoders.from_escapes(squeezed()))
 
-# How each compressed format begins, and how to unpack at most so many bytes of it.
-_FORMATS: dict[str, tuple[tuple[str, ...], Callable[[bytes, int], bytes]]] = {
-    "gzip": (("\x1f\x8b",), _inflate),
-    "zlib": (("x\x01", "x^", "x\x9c", "x\xda"), _inflate),
-    "bzip2": (("BZh",), lambda data, limit: bz2.BZ2Decompressor().decompress(data, limit)),
-    "xz": (("\xfd7zXZ",), lambda data, limit: lzma.LZMADecompressor().decompress(data, limit)),
-    "zstd": (("(\xb5/\xfd",), _unzstd),
-}
-_MAGIC = tuple(magic for beginnings, _ in _FORMATS.values() for magic in beginnings)
 
+def _possible_starts(text: str, run: int) -> set[int]:
+    """A run of base64 and line breaks may begin with the last words of earlier lines."""
+    first_line = _BASE64_RUNS.search(text, run)
+    return {run, first_line.start() if first_line else run}
 
-def unpacked(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """The content of a layer that is a compressed stream, or that is ASCII written as UTF-16."""
-    whole = (0, len(layer.text))
-    if layer.encodings and layer.text.count("\0") * 3 >= len(layer.text) > 0:
-        yield layer.inner(layer.text.replace("\0", ""), "utf-16", lambda *_: whole)
-    for name, (beginnings, unpack) in _FORMATS.items():
-        if layer.text.startswith(beginnings):
-            try:
-                content = unpack(layer.text.encode("latin-1", "replace"), max_bytes + 1)
-            except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError):
-                continue
-            if len(content) > max_bytes:
-                raise TooLarge
-            yield layer.inner(content.decode("latin-1"), name, lambda *_: whole)
+
+def _aligned(
+    layer: Layer, chunks: Chunks, start: int, to_source: Callable[[int, int], Span] | None = None
+) -> Iterator[Layer]:
+    """The decodings of the base64 at ``start`` that are readable or compressed.
+
+    A run may begin with other characters of the alphabet, such as a path, so all four alignments
+    are tried.
+    """
+    for first in range(start, start + 4):
+        inner = layer.inner("base64", lambda n=first: decoders.from_base64(chunks(), n), to_source)
+        readable = (_READABLE.search(text.replace("\0", "")) for text in inner.chunks())
+        if inner.text.startswith(_MAGIC) or any(readable):
+            yield inner

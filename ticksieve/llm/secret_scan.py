@@ -6,9 +6,7 @@ mapped back to the characters of the document that hold them. There is no shuffl
 a finite automaton over each batch spares most texts the worklist.
 """
 
-import hashlib
 import re
-from collections import deque
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -19,18 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksieve.llm.documents import texts, whole_text
+from ticksieve.llm.escapes import ESCAPE
 from ticksieve.llm.secret_layers import (
     BASE64_RUN,
-    ESCAPE,
+    OVERLAP,
+    Fingerprint,
     Layer,
-    TooLarge,
     base64_contents,
+    pieces,
     unescaped,
     unpacked,
 )
 from ticksieve.llm.tasks import Columns, map_texts, ship_library
 
-MAX_UNPACKED_BYTES = 32 * 2**20
+# So many layers are remembered in order not to repeat work; forgetting one loses nothing.
+_REMEMBERED_LAYERS = 100_000
 
 _NAMES = "password|passwd|secret|token|api_?key"
 # Per kind: the pattern, whose group 1 is the secret, and the least length of a secret.
@@ -42,7 +43,8 @@ _DETECTORS = {
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 16),
     "hex": (re.compile(r"([0-9a-f]{32,})"), 32),
 }
-# A stream that unpacks to too much to be scanned is reported as "opaque", to be on the safe side.
+# A wrapper that Python's stack is too small for is "opaque": some hundred streams of several
+# megabytes each, one inside the other.
 KINDS = (*_DETECTORS, "opaque")
 _WORTH_A_LOOK = rf"(?i:{_NAMES})|AKIA|{BASE64_RUN}|{ESCAPE}"
 _FINDINGS = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
@@ -57,38 +59,54 @@ class Finding(NamedTuple):
     encodings: tuple[str, ...]
 
 
-def find_secrets(text: str, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> list[Finding]:
+def find_secrets(text: str) -> list[Finding]:
     """The findings in one text, by start and then kind; each span once, with the fewest layers.
 
-    The depth has no limit. A layer is skipped if the same content has already come from the same
-    place, which ends cycles such as an archive that unpacks to itself. Once the layers exceed
-    ``max_unpacked_bytes`` and ten times the text, what is still wrapped is reported as opaque.
+    Neither depth nor size has a limit, so the time follows what the text unpacks to. Memory
+    doesn't: only the surroundings of escapes are copied, a scanned layer is let go, and a long
+    stream is scanned piece by piece. A layer that equals one that it came from is skipped, which
+    ends cycles such as an archive that unpacks to itself.
     """
     found: dict[tuple[int, int, int], Finding] = {}
-    seen: set[tuple[bytes, tuple[int, int]]] = set()
-    worklist = deque([Layer(text)])
-    allowance = max_unpacked_bytes + 10 * len(text)
+    seen: set[Fingerprint] = set()
+    worklist: list[Layer | Iterator[Layer]] = [Layer(text)]
 
     def report(kind: str, layer: Layer, span: tuple[int, int]) -> None:
         start, end = layer.origin(*span)
-        finding = Finding(kind, start, end, layer.encodings)
-        found.setdefault((start, KINDS.index(kind), end), finding)
-
-    while worklist:
-        layer = worklist.popleft()
-        for kind, span in _matches(layer.text):
-            report(kind, layer, span)
+        encodings = tuple(step.encoding for step in layer.steps())[::-1]
+        place = start, KINDS.index(kind), end
+        if place not in found or len(encodings) < len(found[place].encodings):
+            found[place] = Finding(kind, start, end, encodings)
+
+    def is_new(layer: Layer) -> bool:
+        if not layer.text or layer.fingerprint in seen:
+            return False
+        if len(seen) >= _REMEMBERED_LAYERS:
+            seen.clear()
+        seen.add(layer.fingerprint)
+        return all(step.source != layer.fingerprint for step in layer.steps())
+
+    def streamed(layer: Layer) -> Iterator[Layer]:
         try:
-            inside = chain(unescaped(layer), base64_contents(layer), unpacked(layer, allowance))
-            for inner in inside:
-                if len(inner.text) > allowance:
-                    raise TooLarge
-                if inner.text and (mark := _fingerprint(inner)) not in seen:
-                    seen.add(mark)
-                    worklist.append(inner)
-                    allowance -= len(inner.text)
-        except TooLarge:
+            yield from filter(is_new, unpacked(layer))
+            yield from (part for part in pieces(layer) if part.step is layer.step or is_new(part))
+        except RecursionError:
             report("opaque", layer, (0, len(layer.text)))
+
+    while worklist:
+        entry = worklist.pop()
+        if not isinstance(entry, Layer):
+            if inner := next(entry, None):
+                worklist += [entry, inner]
+        elif entry.stream:
+            worklist.append(streamed(entry))
+        elif len(entry.text) > OVERLAP and not any(_are_suspect(pa.array([entry.text]))):
+            worklist += filter(is_new, unpacked(entry))
+        else:
+            for kind, span in _matches(entry.text):
+                report(kind, entry, span)
+            inside = chain(unescaped(entry), base64_contents(entry), unpacked(entry))
+            worklist += filter(is_new, inside)
     return [found[place] for place in sorted(found)]
 
 
@@ -99,27 +117,25 @@ def _matches(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
                 yield kind, match.span(1)
 
 
-def _fingerprint(layer: Layer) -> tuple[bytes, tuple[int, int]]:
-    return hashlib.sha256(layer.text.encode()).digest(), layer.origin(0, len(layer.text))
+def _are_suspect(batch: pa.Array) -> list[bool]:
+    return pc.match_substring_regex(batch, _WORTH_A_LOOK).to_pylist()
 
 
-def _scan(batch: pa.Array, max_unpacked_bytes: int) -> list[list[Finding]]:
-    suspect = pc.match_substring_regex(batch, _WORTH_A_LOOK).to_pylist()
-    return [
-        find_secrets(text.as_py(), max_unpacked_bytes) if is_suspect else []
-        for text, is_suspect in zip(batch, suspect)
-    ]
+def _scan(batch: pa.Array) -> list[list[Finding]]:
+    suspect = zip(batch, _are_suspect(batch))
+    return [find_secrets(text.as_py()) if is_suspect else [] for text, is_suspect in suspect]
 
 
-def scan_secrets(docs: DataFrame, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> DataFrame:
+def scan_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and the array of ``findings`` of every whole text.
 
-    A finding has the fields of ``Finding``; one in plain sight has no ``encodings``. Null and
-    empty texts have none. ``max_unpacked_bytes`` bounds the memory for one document.
+    A finding has the fields of ``Finding``; one in plain sight has no ``encodings``. Findings at
+    one place go in the order of ``KINDS``. Null and empty texts have none, and an empty table gives
+    an empty result.
     """
 
     def scan(batch: pa.Array) -> Columns:
-        return {"findings": _scan(batch, max_unpacked_bytes)}
+        return {"findings": _scan(batch)}
 
     return map_texts(texts(docs), scan, f"findings {_FINDINGS}")
 
@@ -129,7 +145,7 @@ def _redacted(placeholder: str) -> Column:
 
     @F.arrow_udf("string")
     def blank_out(batch: pa.Array) -> pa.Array:
-        findings = _scan(batch, MAX_UNPACKED_BYTES)
+        findings = _scan(batch)
         changed = [
             _replace(text.as_py(), own, placeholder) if own else None
             for text, own in zip(batch, findings)
