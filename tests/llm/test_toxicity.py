@@ -1,12 +1,15 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, labels, odd_rows, prose, unordered
-from ticksieve.llm import queries
-from ticksieve.llm.block_max import BlockMaxIndex
+from ticksieve.llm import block_max, queries
+from ticksieve.llm.block_max import BlockMaxIndex, Vectors
 from ticksieve.llm.toxicity import Settings, score_toxicity
+from ticksieve.llm.words import bounds_of
 
 # Invented words that stand for insults.
 INSULTS = ["grobnik", "zorfle", "wumpish", "klaxor"]
@@ -29,29 +32,59 @@ def sparse_vectors():
     return dense / np.linalg.norm(dense, axis=1, keepdims=True)
 
 
-def sparse(vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.flatnonzero(vector), vector[vector > 0]
+def sparse(dense: np.ndarray) -> Vectors:
+    return Vectors(np.nonzero(dense)[1], dense[dense > 0], bounds_of((dense > 0).sum(axis=1)))
 
 
-def test_block_max_search_is_exact_and_skips_blocks(sparse_vectors, monkeypatch):
-    index = BlockMaxIndex.build(list(map(sparse, sparse_vectors)), 41)
-    scored, score = [], BlockMaxIndex._score
-
-    def counting(self, entries, factors):
-        found = score(self, entries, factors)
-        scored.append(len(found[0]))
-        return found
+@pytest.mark.parametrize("long_lists", [0, 20, 40])
+def test_block_max_search_is_exact_and_skips_blocks(sparse_vectors, monkeypatch, long_lists):
+    def counting(self, block, weights, partial):
+        scored.append(len(weights))
+        return score(self, block, weights, partial)
 
+    scored, score = [], BlockMaxIndex._score
     monkeypatch.setattr(BlockMaxIndex, "_score", counting)
-    sharing = 0
-    for query in sparse_vectors[::20]:
-        cosines = sparse_vectors @ query
-        found, best = index.nearest(*sparse(query), k=5)
-        assert best == pytest.approx(np.sort(cosines)[::-1][:5])
-        assert best == pytest.approx(cosines[found])
-        sharing += np.count_nonzero(cosines)
-    assert sum(scored) < sharing
-    assert len(index.nearest(np.array([40]), np.array([1.0]), k=5)[0]) == 0
+    monkeypatch.setattr(block_max, "_MAX_LONG_LISTS", long_lists)
+    index, asked = BlockMaxIndex.build(sparse(sparse_vectors), 41), sparse_vectors[::20]
+    cosines = (asked @ sparse_vectors.T).round(10)
+    found, best = index.nearest(sparse(asked), k=5)
+    assert (found == np.argsort(-cosines, kind="stable")[:, :5]).all()
+    assert best == pytest.approx(np.take_along_axis(cosines, found, 1))
+    assert sum(scored) < len(asked) * len(index.blocks)
+    assert not index.nearest(sparse(np.eye(41)[40:]), k=5)[1].any()
+
+
+def dense_vectors(rows: list[tuple[int, str]], known: dict[int, int]) -> np.ndarray:
+    """Unit vectors over all words, stressed by the lower end of Wilson's interval."""
+    bags = [Counter(re.findall(r"\w+", text.lower())) for _, text in rows]
+    counts = np.array([[bag[word] for bag in bags] for word in set().union(*bags)]).T
+    has = counts > 0
+    seen, toxic = has[list(known)].sum(axis=0), has[[n for n in known if known[n]]].sum(axis=0)
+    spread = np.sqrt(toxic * (seen - toxic) / np.maximum(seen, 1) + 2.25)
+    usual = np.mean(list(known.values()))
+    lead = np.maximum((toxic + 4.5 - 3 * spread) / (seen + 9) - usual, 0) / (1 - usual)
+    idf = 1 + np.log((1 + len(rows)) / (1 + has.sum(axis=0)))
+    vectors = (has + np.log(np.maximum(counts, 1))) * idf * (1 + 100 * lead**2)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_the_evidence_is_that_of_dense_cosines_over_all_words_ties_included(spark):
+    rows = rows_with_insults(150)
+    # Different texts with one vector, which tie as neighbours.
+    rows[1:30] = [(n, rows[0][1] + "!" * n) for n in range(1, 30)]
+    known = {n: int(n % 4 == 0) for n in range(100)}
+    docs, settings = documents(spark, rows), Settings(common_terms=4000)
+    scored = score_toxicity(docs, labels(spark, known.items()), settings).collect()
+    hashes = {row.doc_id: row.text_hash for row in scored}
+    vectors, votes = dense_vectors(rows, known), []
+    for row in scored:
+        cosines = vectors @ vectors[row.doc_id]
+        nearest = sorted(known, key=lambda n: (-round(cosines[n], 10), hashes[n]))[:15]
+        assert [voter[:2] for voter in row.evidence] == [(n, known[n]) for n in nearest]
+        assert [voter.cosine for voter in row.evidence] == pytest.approx(cosines[nearest])
+        says = cosines[nearest] ** 2
+        votes.append(round(says @ [known[n] for n in nearest] / (says.sum() + 0.1), 8))
+    assert (np.diff([row.score for _, row in sorted(zip(votes, scored))]) > -1e-6).all()
 
 
 def test_insults_are_caught_with_evidence_even_at_the_end_of_a_long_text(spark):
@@ -67,12 +100,12 @@ def test_insults_are_caught_with_evidence_even_at_the_end_of_a_long_text(spark):
     assert all(0 <= row.score <= 1 for row in scored)
 
 
-def test_the_examples_are_bounded(spark):
+def test_the_examples_are_bounded_in_number_and_in_bytes(spark):
     known = labels(spark, [(n, int(n % 4 == 0)) for n in range(400)])
-    docs = documents(spark, rows_with_insults(400))
-    scored = score_toxicity(docs, known, Settings(max_examples=120))
+    docs = documents(spark, [(0, f"{prose(0, 100)} " * 5000), *rows_with_insults(400)[1:]])
+    scored = score_toxicity(docs, known, Settings(max_examples=398, max_example_bytes=2**20))
     voters = {voter.doc_id for row in scored.collect() for voter in row.evidence}
-    assert 0 < len(voters) < 60
+    assert len(voters) == 398 and 0 not in voters
 
 
 def test_no_labels_and_no_documents(spark):

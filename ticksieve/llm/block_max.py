@@ -4,77 +4,137 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ticksieve.llm.words import bounds_of, ranges
+from ticksieve.llm.words import bounds_of, ranges, run_sums
 
-_BLOCK = 64
-_FIRST_BLOCKS = 4
+_BLOCK = 256
+# A term's list counts as long if this share of the examples has it, for at most so many terms.
+_LONG_SHARE = 0.02
+_MAX_LONG_LISTS = 768
+_SCORES_PER_STEP = 2**20
+# Cosines are compared in these steps, so that the order of a sum can't break a tie.
+_STEPS_PER_UNIT = 10**10
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """Vector ``i`` has positive ``weights`` for distinct ``terms`` from ``bounds[i]`` on."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    bounds: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self)), np.diff(self.bounds))
+
+    def squares(self) -> np.ndarray:
+        """The squared length of each vector."""
+        return run_sums(self.weights**2, self.bounds)
+
+    def take(self, chosen: np.ndarray) -> "Vectors":
+        sizes = np.diff(self.bounds)[chosen]
+        entries = ranges(self.bounds[chosen], sizes)
+        return Vectors(self.terms[entries], self.weights[entries], bounds_of(sizes))
+
+    def where(self, is_kept: np.ndarray) -> "Vectors":
+        """The same vectors with only some of their entries."""
+        return Vectors(self.terms[is_kept], self.weights[is_kept], bounds_of(is_kept)[self.bounds])
+
+    def units(self) -> "Vectors":
+        lengths = np.sqrt(self.squares())
+        return Vectors(self.terms, self.weights / lengths[self.owners()], self.bounds)
 
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings by term, cut into blocks of examples, with each block's largest weight.
+    """Every term's list of examples, with the long lists cut into blocks of examples.
 
-    The largest weights bound the cosine of every example in a block. A search takes the blocks
-    from the highest bound down, and stops when no bound reaches the k-th best cosine so far.
+    A search reads its short lists in full. What the long ones can add to any example of a block is
+    bounded by the block's largest weights. So it scores the block with the highest bound first,
+    and then only those whose bound reaches the k-th best cosine so far (Ding and Suel, 2011).
     """
 
-    examples: np.ndarray
-    weights: np.ndarray
-    # Per term, the run of its entries; per entry, a block, its largest weight and its postings.
-    term_bounds: np.ndarray
-    entry_blocks: np.ndarray
-    entry_maxima: np.ndarray
-    entry_bounds: np.ndarray
-    n_blocks: int
+    # Per term, the places of its examples and their weights; empty for the long lists.
+    short_lists: Vectors
+    # Per term, its row in each of the ``blocks`` and in their ``maxima``, or -1.
+    long_rows: np.ndarray
+    blocks: np.ndarray
+    maxima: np.ndarray
+    # The number of the example at each place.
+    numbers: np.ndarray
 
     @classmethod
-    def build(cls, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int) -> "BlockMaxIndex":
-        """Index normalised vectors of terms and positive weights. Keep similar ones together."""
-        examples = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])
-        terms = np.concatenate([np.zeros(0, np.int64), *(terms for terms, _ in vectors)])
-        weights = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])
-        order = np.argsort(terms, kind="stable")
-        examples, terms, weights = examples[order], terms[order], weights[order]
-        n_blocks = len(vectors) // _BLOCK + 1
-        entries, sizes = np.unique(terms * n_blocks + examples // _BLOCK, return_counts=True)
-        bounds = bounds_of(sizes)
+    def build(cls, examples: Vectors, n_terms: int) -> "BlockMaxIndex":
+        """Index all terms of ``examples``, which are numbered below ``n_terms``."""
+        numbers = np.argsort(_main_terms(examples.units(), n_terms), kind="stable")
+        placed = examples.take(numbers).units()
+        terms, places = placed.terms, placed.owners()
+        lengths = np.bincount(terms, minlength=n_terms)
+        longest = np.argsort(-lengths, kind="stable")[:_MAX_LONG_LISTS]
+        longest = longest[lengths[longest] > _LONG_SHARE * len(examples)]
+        long_rows = np.full(n_terms, -1, np.int32)
+        long_rows[longest], lengths[longest] = np.arange(len(longest)), 0
+        is_long = long_rows[terms] >= 0
+        blocks = np.zeros((max(-(-len(examples) // _BLOCK), 1), len(longest), _BLOCK))
+        block, column = np.divmod(places[is_long], _BLOCK)
+        blocks[block, long_rows[terms[is_long]], column] = placed.weights[is_long]
+        short = np.flatnonzero(~is_long)[np.argsort(terms[~is_long], kind="stable")]
         return cls(
-            examples,
-            weights,
-            np.searchsorted(entries // n_blocks, np.arange(n_terms + 1)),
-            entries % n_blocks,
-            np.maximum.reduceat(weights, bounds[:-1]) if len(entries) else weights,
-            bounds,
-            n_blocks,
+            Vectors(places[short].astype(np.int32), placed.weights[short], bounds_of(lengths)),
+            long_rows,
+            blocks,
+            blocks.max(axis=2).T,
+            np.append(numbers, np.arange(len(numbers), len(blocks) * _BLOCK)),
         )
 
-    def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``k`` examples that share a term, and their cosines: best first, ties by number."""
-        starts = self.term_bounds[terms]
-        counts = self.term_bounds[terms + 1] - starts
-        entries, factors = ranges(starts, counts), np.repeat(weights, counts)
-        blocks = self.entry_blocks[entries]
-        ceilings = np.bincount(blocks, factors * self.entry_maxima[entries], self.n_blocks)
-        waiting = np.argsort(-ceilings, kind="stable")[: np.count_nonzero(ceilings)]
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        step = _FIRST_BLOCKS
-        while len(waiting):
-            is_due = np.zeros(self.n_blocks, bool)
-            is_due[waiting[:step]] = True
-            found, scores = self._score(entries[is_due[blocks]], factors[is_due[blocks]])
-            best, cosines = np.append(best, found), np.append(cosines, scores)
-            top = np.lexsort((best, -cosines))[:k]
-            best, cosines = best[top], cosines[top]
-            waiting, step = waiting[step:], 4 * step
-            if len(best) == k:
-                waiting = waiting[ceilings[waiting] >= cosines[-1]]
-        return best, cosines
-
-    def _score(self, entries: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts = self.entry_bounds[entries]
-        counts = self.entry_bounds[entries + 1] - starts
-        postings = ranges(starts, counts)
-        found, places = np.unique(self.examples[postings], return_inverse=True)
-        return found, np.bincount(places, np.repeat(factors, counts) * self.weights[postings])
+    def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, a row of ``k`` examples and one of cosines: best first, ties by number.
+
+        Where fewer examples share a term with it, the rest of the row has a cosine of 0.
+        """
+        size = len(self.numbers)
+        parts = np.array_split(np.arange(len(queries)), len(queries) * size // _SCORES_PER_STEP + 1)
+        best = np.vstack([self._best(queries.take(part).units(), k) for part in parts])
+        steps, from_last = np.divmod(np.sort(best, axis=1)[:, ::-1], size)
+        return size - 1 - from_last, steps / _STEPS_PER_UNIT
+
+    def _best(self, queries: Vectors, k: int) -> np.ndarray:
+        """Each query's ``k`` best examples, as numbers that sort by cosine and then by example."""
+        partial = self._short_scores(queries).reshape(len(queries), len(self.blocks), _BLOCK)
+        in_long = queries.where(self.long_rows[queries.terms] >= 0)
+        weights = np.zeros((len(queries), len(self.maxima)))
+        weights[in_long.owners(), self.long_rows[in_long.terms]] = in_long.weights
+        ceilings = (partial.max(axis=2) + weights @ self.maxima) * _STEPS_PER_UNIT
+        is_highest = ceilings.argmax(axis=1)[:, None] == np.arange(len(self.blocks))
+        best = np.zeros((len(queries), k), np.int64)
+        for is_due in (is_highest, ~is_highest & (ceilings > 0)):
+            for block in range(len(self.blocks)):
+                reaches = ceilings[:, block] + 1 >= best[:, 0] // len(self.numbers)
+                rows = np.flatnonzero(is_due[:, block] & reaches)
+                scored = self._score(block, weights[rows], partial[rows, block])
+                best[rows] = np.partition(np.hstack([best[rows], scored]), -k, axis=1)[:, -k:]
+        return best
+
+    def _short_scores(self, queries: Vectors) -> np.ndarray:
+        starts = self.short_lists.bounds[queries.terms]
+        lengths = self.short_lists.bounds[queries.terms + 1] - starts
+        postings, size = ranges(starts, lengths), len(self.numbers)
+        cells = np.repeat(queries.owners() * size, lengths) + self.short_lists.terms[postings]
+        products = np.repeat(queries.weights, lengths) * self.short_lists.weights[postings]
+        return np.bincount(cells, products, len(queries) * size)
+
+    def _score(self, block: int, weights: np.ndarray, partial: np.ndarray) -> np.ndarray:
+        steps = np.rint((partial + weights @ self.blocks[block]) * _STEPS_PER_UNIT).astype(np.int64)
+        numbers = self.numbers[block * _BLOCK : (block + 1) * _BLOCK]
+        return steps * len(self.numbers) + (len(self.numbers) - 1 - numbers)
+
+
+def _main_terms(units: Vectors, n_terms: int) -> np.ndarray:
+    """The term that ties each example most to the others. Sorting by it tightens the bounds."""
+    ties = units.weights * np.bincount(units.terms, units.weights, n_terms)[units.terms]
+    weakest_first = np.argsort(ties, kind="stable")
+    main = np.zeros(len(units), np.int64)
+    main[units.owners()[weakest_first]] = units.terms[weakest_first]
+    return main

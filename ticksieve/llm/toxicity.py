@@ -1,10 +1,9 @@
 """Toxicity scores from a document's nearest labelled examples, which are returned as evidence.
 
-Abuse is a few words in a long text, so cosines over all words would find neighbours by topic and
-language. The vectors therefore keep only the terms that go with toxic examples, by a G-test. They
-are weighted by TF-IDF, with document frequencies from the whole corpus. The nearest examples vote,
-each by its closeness, and isotonic regression on the examples' own leave-one-out votes turns the
-vote into a probability.
+Texts are compared by the exact cosine of their TF-IDF vectors over all their words, with document
+frequencies from the whole corpus. Abuse is a few words in a long text, so words that go with toxic
+labels are stressed (see ``term_weights``). The nearest examples vote, each by its closeness, and
+isotonic regression on the votes that labelled texts get from others turns that into a probability.
 """
 
 from collections.abc import Iterator
@@ -13,64 +12,106 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticksieve.llm.block_max import BlockMaxIndex
-from ticksieve.llm.calibration import Calibration, fit_isotonic
-from ticksieve.llm.documents import IDENTITY, binary_labels, identity, sample_examples, texts
+from ticksieve.llm.block_max import BlockMaxIndex, Vectors
+from ticksieve.llm.calibration import fit_isotonic
+from ticksieve.llm.documents import IDENTITY, binary_labels, sample_examples, texts
 from ticksieve.llm.scratch import Keep, store, workspace
-from ticksieve.llm.tasks import BATCH_BYTES, Columns, map_batches, map_texts, small_batches
-from ticksieve.llm.words import ALPHANUMERIC_FOLDED, lists, split_words
-from ticksieve.operators.joins import shuffle_partitions
-
-_EVIDENCE = "array<struct<doc_id: long, label: int, cosine: double>>"
+from ticksieve.llm.tasks import Columns, map_batches, map_texts
+from ticksieve.llm.term_weights import TermCounts, TermWeights, weigh_terms
+from ticksieve.llm.words import bounds_of, lists
+
+_FOUND = (
+    "voters array<int>, products array<double>, square double, rare array<long>,"
+    " rare_counts array<double>, terms array<string>"
+)
+_SCORED = (
+    "doc_id long, text_hash long, score double, terms array<string>,"
+    " evidence array<struct<doc_id: long, label: int, cosine: double>>"
+)
+# A word is telling if stress makes it this many times as heavy as the rarest plain one.
+_TELLING = 2
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_examples`` and ``max_terms`` bound the index, which every task holds."""
+    """The ``max_`` settings bound the samples of labelled texts; no word is ever left out."""
 
     neighbours: int = 15
-    max_examples: int = 100_000
-    max_terms: int = 4096
-    # A term needs this G statistic, and to be this many times likelier in a toxic example.
-    min_significance: float = 16.0
-    min_lift: float = 5.0
-    # All other words of a text count as one term of this weight, which no other text has. So
-    # texts that share a single telling word are not yet close.
-    rest_weight: float = 12.0
+    # These texts teach which words to stress, and calibrate the votes.
+    max_labelled: int = 100_000
+    # So many of them, and so many of their bytes, go into the index that every task holds.
+    max_examples: int = 8000
+    max_example_bytes: int = 24 * 2**20
+    # Tasks also hold the weights of at most this many common words. The others' are joined in.
+    common_terms: int = 2**20
+    emphasis: float = 100.0
     # A vote weighs its cosine to this power. An imaginary harmless neighbour weighs ``doubt``.
     sharpness: float = 2.0
     doubt: float = 0.1
 
 
 @dataclass(frozen=True)
-class _Voters:
-    """The examples that have a telling term, in the order of the index."""
+class _Search:
+    """The index of the examples, and the ``weights`` of their ``terms`` and the common ones."""
 
     index: BlockMaxIndex
-    idf: np.ndarray
-    doc_ids: list[int]
-    text_hashes: np.ndarray
-    labels: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    telling_weight: float
+    k: int
+
+    def __call__(self, batch: pa.Array) -> Columns:
+        """A word that no example has lengthens a vector, but can't change its neighbours."""
+        counted = TermCounts.of(batch)
+        numbers = _places(counted.hashes, self.terms)
+        is_known = numbers[counted.vectors.terms] >= 0
+        known, rare = counted.vectors.where(is_known), counted.vectors.where(~is_known)
+        own = numbers[known.terms]
+        queries = Vectors(own, known.weights * self.weights[own], known.bounds)
+        voters, cosines = self.index.nearest(queries, self.k)
+        squares = queries.squares()
+        telling = known.where(self.weights[own] >= self.telling_weight)
+        rows = np.arange(len(batch) + 1) * self.k
+        return {
+            "voters": lists(voters.ravel(), rows),
+            "products": lists((cosines * np.sqrt(squares)[:, None]).ravel(), rows),
+            "square": squares,
+            "rare": lists(counted.hashes[rare.terms], rare.bounds),
+            "rare_counts": lists(rare.weights, rare.bounds),
+            "terms": lists(counted.words.take(telling.terms), telling.bounds),
+        }
+
+
+@dataclass(frozen=True)
+class _Ballot:
+    """The ``examples``' ``doc_id``, ``text_hash`` and ``label``, by their number in the index."""
+
+    examples: pa.Table
     settings: Settings
 
-    def poll(self, terms: np.ndarray, counts: np.ndarray, absent: int | None) -> tuple[float, list]:
-        """The weighted share of toxic votes, and the voters; not those with the hash ``absent``."""
-        if len(terms) == 0:
-            return 0.0, []
-        k = self.settings.neighbours
-        weights = _unit(terms, counts, self.idf, self.settings)
-        # One text can be an example under each of the two labels.
-        voters, cosines = self.index.nearest(terms, weights, k + 2)
-        present = np.flatnonzero(self.text_hashes[voters] != absent)[:k]
-        voters, cosines = voters[present], cosines[present]
+    def count(self, batch: pa.RecordBatch, own_text_votes: bool) -> tuple[np.ndarray, pa.Array]:
+        """Each row's weighted share of toxic votes, and its list of voters."""
+        voters, products = (
+            batch[name].flatten().to_numpy().reshape(len(batch), -1)
+            for name in ("voters", "products")
+        )
+        rows, ranks = np.nonzero(products)
+        if not own_text_votes:
+            hashes = self.examples["text_hash"].to_numpy()[voters[rows, ranks]]
+            rows, ranks = np.stack([rows, ranks])[:, hashes != batch["text_hash"].to_numpy()[rows]]
+        is_near = np.arange(len(rows)) - np.searchsorted(rows, rows) < self.settings.neighbours
+        rows, ranks = rows[is_near], ranks[is_near]
+        cosines = np.minimum(products[rows, ranks] / np.sqrt(batch["square"].to_numpy()[rows]), 1)
+        chosen = self.examples.select(["doc_id", "label"]).take(voters[rows, ranks])
         says = cosines**self.settings.sharpness
-        vote = says @ self.labels[voters] / (says.sum() + self.settings.doubt)
-        ids = (self.doc_ids[voter] for voter in voters)
-        return vote, list(zip(ids, self.labels[voters].tolist(), cosines.tolist()))
+        toxic = np.bincount(rows, says * chosen["label"].to_numpy(), len(batch))
+        votes = toxic / (np.bincount(rows, says, len(batch)) + self.settings.doubt)
+        columns = [*(column.combine_chunks() for column in chosen.columns), pa.array(cosines)]
+        evidence = pa.StructArray.from_arrays(columns, ["doc_id", "label", "cosine"])
+        return votes, lists(evidence, np.searchsorted(rows, np.arange(len(batch) + 1)))
 
 
 def score_toxicity(
@@ -78,153 +119,117 @@ def score_toxicity(
 ) -> DataFrame:
     """``doc_id``, ``text_hash``, ``score``, ``terms`` and ``evidence`` for every whole text.
 
-    ``labels`` has a ``label`` of 0 or 1 per ``doc_id``; null ones are ignored. Examples are a
-    sample of at most ``max_examples`` distinct labelled texts. ``terms`` are the telling words
-    that a text has, and ``evidence`` its nearest examples, closest first. A text without such
-    words, as a null or empty one, has no neighbours and gets the share of toxic examples among
-    texts like it. Without any label, every score is 0.
+    ``labels`` has a ``label`` of 0 or 1 per ``doc_id``; null ones are ignored, and different texts
+    under one id all take its label. ``terms`` are a text's stressed words, and ``evidence`` its
+    nearest examples, closest first; among equally close ones, those with the smaller
+    ``text_hash``. Every text that shares a word with an example has evidence. One that doesn't, as
+    a null or empty one, gets the score of no toxic vote. Repeated rows each count in the
+    frequencies. Without any label every score is 0, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     with workspace(spark, "toxicity") as keep:
-        examples = F.broadcast(_examples(docs, labels, settings.max_examples, keep))
-        vocabulary = _telling_terms(texts(docs).join(examples, IDENTITY), settings, keep)
-        vectors = store(_term_counts(texts(docs), vocabulary), "term-counts")
-        labelled = keep(vectors.join(examples, IDENTITY).dropDuplicates([*IDENTITY, "label"]))
-        voters = _voters(labelled, _idf(vectors, len(vocabulary)), settings)
-        shared = spark.sparkContext.broadcast(voters)
-        calibrate = _calibration(labelled, shared)
+        labelled = _labelled(docs, labels, settings, keep)
+        marked = texts(docs).join(F.broadcast(labelled), IDENTITY, "left")
+        weights = weigh_terms(marked.select("text", "label"), settings.emphasis, keep)
+        examples = keep(_example_vectors(marked.where("is_example").drop("is_example")))
+        search, ballot = _index(examples, weights, settings)
+        shared = spark.sparkContext.broadcast(search)
+        found = map_texts(texts(docs), lambda batch: shared.value(batch), _FOUND)
+        found = keep(found.withColumn("serial", F.monotonically_increasing_id()))
+        shared.unpersist()
+        measured = store(_with_whole_squares(found, weights), "neighbours")
+
+        def votes_of_others(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                yield {"raw": ballot.count(batch, own_text_votes=False)[0], "label": batch["label"]}
+
+        known = measured.join(F.broadcast(labelled), IDENTITY)
+        calibrate = fit_isotonic(map_batches(known, votes_of_others, "raw double, label int"), 0.0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            polls = [shared.value.poll(*vector, None) for vector in _vectors(batch)]
-            bounds = batch["terms"].offsets.to_numpy()
-            yield {
-                **{name: batch[name] for name in IDENTITY},
-                "score": calibrate(np.array([vote for vote, _ in polls])),
-                "terms": lists(vocabulary.take(batch["terms"].values), bounds),
-                "evidence": [evidence for _, evidence in polls],
-            }
-
-    schema = f"doc_id long, text_hash long, score double, terms array<string>, evidence {_EVIDENCE}"
-    return map_batches(vectors, score, schema)
-
-
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, keep: Keep) -> DataFrame:
-    """``IDENTITY`` and ``label`` of the sample; of copies, the one with the smallest id."""
-    labelled = keep(docs.select(*identity()).join(keep(binary_labels(labels)), "doc_id"))
-    example = ["text_hash", "label"]
-    sampled = labelled.join(F.broadcast(sample_examples(labelled, max_examples, keep)), example)
-    return keep(sampled.groupBy(*example).agg(F.min("doc_id").alias("doc_id")))
-
-
-def _calibration(examples: DataFrame, voters: Broadcast) -> Calibration:
-    """Fitted to the vote that each example gets from the others."""
-
-    def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            own = zip(_vectors(batch), batch["text_hash"].to_pylist())
-            votes = [voters.value.poll(*vector, text_hash)[0] for vector, text_hash in own]
-            yield {"raw": votes, "label": batch["label"]}
-
-    # The rows are tiny beside the work on them, so Spark would leave them to a few tasks.
-    spread = examples.repartition(shuffle_partitions(examples), "text_hash")
-    return fit_isotonic(map_batches(spread, leave_one_out, "raw double, label int"), fallback=0.0)
-
-
-def _telling_terms(examples: DataFrame, settings: Settings, keep: Keep) -> pa.Array:
-    """The terms that go most surely with toxic examples. The empty term counts the examples."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in small_batches(batches, 2 * BATCH_BYTES):
-            words = split_words(batch["text"], ALPHANUMERIC_FOLDED)
-            owners, terms, _ = _distinct_pairs(words.owners(), words.codes)
-            is_toxic = batch["label"].to_numpy() == 1
-            tally = {"toxic": is_toxic, "harmless": ~is_toxic}
-            size = len(words.vocabulary)
-            counts = {
-                name: np.bincount(terms[own[owners]], minlength=size) for name, own in tally.items()
-            }
-            yield {"term": words.vocabulary, **counts}
-            yield {"term": [""], **{name: [int(own.sum())] for name, own in tally.items()}}
-
-    partial = map_batches(examples, count, "term string, toxic long, harmless long")
-    sums = (F.sum(name).alias(name) for name in ("toxic", "harmless"))
-    counts = keep(partial.groupBy("term").agg(*sums))
-    totals = counts.where("term = ''").first()
-    if totals is None or not totals.toxic:
-        return pa.array([], pa.string())
-    toxic, harmless = F.col("toxic"), F.col("harmless")
-    significance = _g_statistic(toxic, harmless, totals.toxic, totals.harmless)
-    chosen = (
-        counts.where(toxic * totals.harmless >= settings.min_lift * harmless * totals.toxic)
-        .where(significance >= settings.min_significance)
-        .orderBy(significance.desc(), "term")
-        .limit(settings.max_terms)
+            votes, evidence = ballot.count(batch, own_text_votes=True)
+            carried = {name: batch[name] for name in (*IDENTITY, "terms")}
+            yield {**carried, "score": calibrate(votes), "evidence": evidence}
+
+    return map_batches(measured, score, _SCORED)
+
+
+def _labelled(docs: DataFrame, labels: DataFrame, settings: Settings, keep: Keep) -> DataFrame:
+    """``IDENTITY``, ``label`` and ``is_example`` of the sample; of copies, the smallest id."""
+    sized = texts(docs).select(*IDENTITY, F.octet_length("text").alias("size"))
+    labelled = keep(sized.join(keep(binary_labels(labels)), "doc_id"))
+    text = ["text_hash", "label"]
+    sample = (
+        labelled.join(F.broadcast(sample_examples(labelled, settings.max_labelled, keep)), text)
+        .groupBy(*text, "size")
+        .agg(F.min("doc_id").alias("doc_id"))
     )
-    return pa.array([row.term for row in chosen.collect()], pa.string())
-
-
-def _g_statistic(toxic: Column, harmless: Column, all_toxic: int, all_harmless: int) -> Column:
-    """Twice the log-likelihood ratio against a term's being independent of the label."""
-
-    def entropy(*counts: Column) -> Column:
-        total = sum(counts[1:], counts[0])
-        return sum(F.when(n > 0, -n * F.log(n / total)).otherwise(0) for n in counts)
-
-    overall = entropy(F.lit(all_toxic), F.lit(all_harmless))
-    lacking = entropy(all_toxic - toxic, all_harmless - harmless)
-    return 2 * (overall - entropy(toxic, harmless) - lacking)
+    fits = F.col("size") <= settings.max_example_bytes
+    so_far = Window.orderBy(*text)
+    is_example = (
+        fits
+        & (F.count_if(fits).over(so_far) <= settings.max_examples)
+        & (F.sum(F.when(fits, F.col("size"))).over(so_far) <= settings.max_example_bytes)
+    )
+    return keep(sample.select(*IDENTITY, "label", is_example.alias("is_example")))
 
 
-def _term_counts(rows: DataFrame, vocabulary: pa.Array) -> DataFrame:
+def _example_vectors(examples: DataFrame) -> DataFrame:
     def count(batch: pa.Array) -> Columns:
-        words = split_words(batch, ALPHANUMERIC_FOLDED)
-        known = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.codes]
-        places = np.flatnonzero(known >= 0)
-        owners = np.searchsorted(words.bounds, places, "right") - 1
-        owners, terms, counts = _distinct_pairs(owners, known[places])
-        bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
-        return {"terms": lists(terms, bounds), "counts": lists(counts, bounds)}
-
-    return map_texts(rows, count, "terms array<long>, counts array<long>")
-
-
-def _distinct_pairs(owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
-    pairs, counts = np.unique(owners.astype(np.int64) << 32 | terms, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
-
-
-def _idf(vectors: DataFrame, n_terms: int) -> np.ndarray:
-    frequencies = np.zeros(n_terms)
-    for term, count in vectors.select(F.explode("terms")).groupBy("col").count().collect():
-        frequencies[term] = count
-    return 1 + np.log((1 + vectors.count()) / (1 + frequencies))
-
-
-def _unit(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray, settings: Settings) -> np.ndarray:
-    weights = (1 + np.log(counts)) * idf[terms]
-    return weights / np.sqrt(weights @ weights + settings.rest_weight**2)
-
-
-def _vectors(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    columns = [batch[name] for name in ("terms", "counts")]
-    cuts = np.cumsum(pc.list_value_length(columns[0]).to_numpy())
-    flat = (np.array(pc.list_flatten(column), np.int64) for column in columns)
-    return zip(*(np.split(values, cuts)[:-1] for values in flat))
-
-
-def _voters(example_vectors: DataFrame, idf: np.ndarray, settings: Settings) -> _Voters:
-    examples = example_vectors.where("size(terms) > 0").toArrow().sort_by("text_hash")
-    vectors = [(terms, _unit(terms, counts, idf, settings)) for terms, counts in _vectors(examples)]
-    # Examples with the same heaviest term, and about its weight, make blocks with tight bounds.
-    heaviest = [(terms[weights.argmax()], -weights.max()) for terms, weights in vectors]
-    order = sorted(range(len(vectors)), key=heaviest.__getitem__)
-    examples = examples.take(pa.array(order, pa.int64()))
-    return _Voters(
-        BlockMaxIndex.build([vectors[place] for place in order], len(idf)),
-        idf,
-        examples["doc_id"].to_pylist(),
-        examples["text_hash"].to_numpy(),
-        examples["label"].to_numpy(),
-        settings,
+        counted = TermCounts.of(batch)
+        own = counted.vectors
+        terms = counted.hashes[own.terms]
+        return {"terms": lists(terms, own.bounds), "counts": lists(own.weights, own.bounds)}
+
+    distinct = examples.dropDuplicates(IDENTITY)
+    return map_texts(distinct, count, "terms array<long>, counts array<double>")
+
+
+def _index(
+    examples: DataFrame, weights: TermWeights, settings: Settings
+) -> tuple[_Search, _Ballot]:
+    """Collect the examples, and the weights of their terms and of the commonest; all bounded."""
+    is_common = F.col("documents") * settings.common_terms >= weights.postings
+    indexed = examples.select(F.explode("terms").alias("term")).distinct()
+    held = (
+        indexed.withColumn("is_indexed", F.lit(True))
+        .join(weights.table, "term", "full_outer")
+        .where(F.col("is_indexed") | is_common)
+        .select("term", F.coalesce("weight", F.lit(weights.lone_weight)).alias("weight"))
+    )
+    terms, term_weights = (column.to_numpy() for column in held.toArrow().sort_by("term").columns)
+    table = examples.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
+    numbers = _places(pc.list_flatten(table["terms"]).to_numpy(), terms)
+    vectors = Vectors(
+        numbers,
+        pc.list_flatten(table["counts"]).to_numpy() * term_weights[numbers],
+        bounds_of(pc.list_value_length(table["terms"]).to_numpy()),
+    )
+    # A text can be an example under both labels, and neither votes when it is calibrated on.
+    k = settings.neighbours + 2
+    index = BlockMaxIndex.build(vectors, len(terms))
+    search = _Search(index, terms, term_weights, _TELLING * weights.lone_weight, k)
+    return search, _Ballot(table.select([*IDENTITY, "label"]), settings)
+
+
+def _with_whole_squares(found: DataFrame, weights: TermWeights) -> DataFrame:
+    """Add the rare words to each vector's ``square``. Being rare, none is a hot key."""
+    rare = found.select("serial", F.inline(F.arrays_zip("rare", "rare_counts")))
+    weight = F.col("rare_counts") * F.coalesce("weight", F.lit(weights.lone_weight))
+    rest = (
+        rare.join(weights.table, F.col("rare") == F.col("term"), "left")
+        .groupBy("serial")
+        .agg(F.sum(weight * weight).alias("rest"))
     )
+    square = (F.col("square") + F.coalesce("rest", F.lit(0.0))).alias("square")
+    whole = found.join(rest, "serial", "left")
+    return whole.select(*IDENTITY, "voters", "products", square, "terms")
+
+
+def _places(wanted: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Where each of ``wanted`` is in ``ordered``, or -1."""
+    if len(ordered) == 0:
+        return np.full(len(wanted), -1)
+    places = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
+    return np.where(ordered[places] == wanted, places, -1)
