@@ -1,15 +1,18 @@
 import math
+import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, unordered
-from ticksieve.llm.license_templates import TEMPLATES
+from ticksieve.llm.license_templates import TEMPLATES, full_texts
 from ticksieve.llm.licenses import scan_licenses
 
 CLAUSES = dict(reversed(TEMPLATES))
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
 
 
 def files(spark, rows):
@@ -23,7 +26,7 @@ def commented(text: str) -> str:
 
 
 def test_own_licences_come_first_and_others_are_inherited_from_the_nearest_folder(spark):
-    long_text = prose(0, 50_000) + "\nLicensed under CC BY-NC 4.0."
+    long_text = prose(0, 50_000) * 10 + "\nLicensed under CC BY-NC 4.0."
     tagged = "// SPDX-License-Identifier: BSD-3-Clause\nfn f() {}"
     cases = [
         ("a/LICENSE", f"Copyright 2020 Nobody\n\n{CLAUSES['MIT']}", "MIT", "own", None),
@@ -33,7 +36,11 @@ def test_own_licences_come_first_and_others_are_inherited_from_the_nearest_folde
         ("a\\vendor\\x\\lib.c", "", "GPL-2.0", "inherited", "a/vendor"),
         ("a/vendor/own.py", commented(CLAUSES["Apache-2.0"]) + "x = 1", "Apache-2.0", "own", None),
         ("a/vendored/other.py", "x", "MIT", "inherited", "a"),
-        ("a/odd/LICENSE", "Ask us first.", "MIT", "inherited", "a"),
+        ("a/odd/LICENSE", "Proprietary. All rights reserved.", "unknown", "own", None),
+        ("a/odd/code.py", "x", "unknown", "inherited", "a/odd"),
+        ("a/tools/license_check.py", "x", "MIT", "inherited", "a"),
+        ("a/LICENSE.notes", None, "unknown", "own", None),
+        ("ab/denial.txt", "This file is not licensed under the MIT License.", None, "none", None),
         ("ab/notes.txt", "I lost my driving license yesterday.", None, "none", None),
         ("b/long.txt", long_text, "CC-BY-NC-4.0", "own", None),
         ("b/tag.rs", tagged, "BSD-3-Clause", "own", None),
@@ -48,10 +55,7 @@ def test_own_licences_come_first_and_others_are_inherited_from_the_nearest_folde
     assert unordered(rows) == unordered((path, *result) for path, _, *result in cases)
 
 
-def test_cosines_equal_a_plain_computation_and_the_root_covers_all_paths(spark):
-    templates = [("A", "license to read and read again"), ("B", "license to write")]
-    text = "a license to read and write and read"
-
+def plain_cosines(text: str, templates: list[tuple[str, str]]) -> list[tuple[float, str]]:
     def terms(passage: str) -> Counter:
         words = re.findall(r"\w+", passage)
         return Counter([*words, *map(" ".join, zip(words, words[1:]))])
@@ -60,14 +64,52 @@ def test_cosines_equal_a_plain_computation_and_the_root_covers_all_paths(spark):
         weights = {}
         for term, count in terms(passage).items():
             having = max(sum(term in terms(wording) for _, wording in templates), 1)
-            weights[term] = (1 + math.log(count)) * math.log(1 + 2 / having)
+            weights[term] = (1 + math.log(count)) * math.log(1 + len(templates) / having)
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    cosine = sum(weight * unit(text).get(term, 0) for term, weight in unit(templates[0][1]).items())
-    rows = [(1, "LICENSE", text), (2, "x/y", ""), (3, None, "")]
-    found = scan_licenses(files(spark, rows), templates, min_cosine=0.3).orderBy("doc_id").collect()
-    assert [row.license for row in found] == ["A", "A", None]
-    assert found[0].cosine == pytest.approx(cosine)
+    own = unit(text)
+    return [
+        (sum(weight * own.get(term, 0) for term, weight in unit(wording).items()), name)
+        for name, wording in templates
+    ]
+
+
+def test_any_templates_match_as_in_a_plain_computation_and_the_root_covers_all_paths(spark):
+    templates = [
+        ("A", "free to read and to read again at will"),
+        ("B", "free to write as you see fit"),
+        ("C", "do what you will with it and have fun"),
+    ]
+    draw, vocabulary = random.Random(0), " ".join(text for _, text in templates).split()
+    texts = [
+        " ".join(word if draw.random() < 0.7 else draw.choice(vocabulary) for word in text.split())
+        for _, text in templates * 100
+    ]
+    rows = [(n, f"x/{n}", text) for n, text in enumerate(texts)]
+    rows += [(300, "LICENSE", templates[0][1]), (301, None, "")]
+    found = scan_licenses(files(spark, rows), templates).orderBy("doc_id").collect()
+    best = [max(plain_cosines(text, templates)) for text in texts]
+    expected = [(*own, "own") if own[0] >= 0.6 else (1, "A", "inherited") for own in best]
+    assert 50 < sum(basis == "own" for *_, basis in expected) < 250
+    for row, (cosine, *result) in zip(found, [*expected, (1, "A", "own"), (None, None, "none")]):
+        assert [row.cosine, row.license, row.basis] == [pytest.approx(cosine), *result]
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system keeps no licence texts")
+@pytest.mark.parametrize("with_full_texts", [False, True])
+def test_real_licence_files_get_their_own_version(spark, tmp_path, with_full_texts):
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1")}
+    names |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    names |= {"MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause"}
+    texts = {spdx: (SYSTEM_TEXTS / name).read_text() for name, spdx in names.items()}
+    if with_full_texts:
+        for spdx, text in texts.items():
+            (tmp_path / f"{spdx}.txt").write_text(text)
+        # Without their titles, only the whole texts can tell.
+        texts = {spdx: text[200:] for spdx, text in texts.items()}
+    rows = [(None, f"{spdx}/COPYING", text) for spdx, text in texts.items()]
+    found = scan_licenses(files(spark, rows), [*TEMPLATES, *full_texts(tmp_path)]).collect()
+    assert {row.path: row.license for row in found} == {f"{spdx}/COPYING": spdx for spdx in texts}
 
 
 def test_no_files(spark):

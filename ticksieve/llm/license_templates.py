@@ -1,5 +1,7 @@
 """The wording by which common licences are declared, under their SPDX identifiers."""
 
+from pathlib import Path
+
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
     "the GNU {name} as published by the Free Software Foundation, either version {version} of the "
@@ -86,8 +88,31 @@ _CLAUSES = {
     },
 }
 
+# The headings of the long licences' full texts, which tell their versions apart.
+_TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "Artistic-1.0-Perl": 'The "Artistic License"',
+    "Artistic-2.0": "The Artistic License 2.0",
+    "CC-BY-4.0": "Attribution 4.0 International",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0 International",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *_CLAUSES.items(),
+    *_TITLES.items(),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(
         (spdx, f"{opening} {name}.")
@@ -96,3 +121,9 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for opening in ("Licensed under", "Released under", "This work is licensed under")
     ),
 )
+
+
+def full_texts(folder: str | Path) -> list[tuple[str, str]]:
+    """Further templates: each ``<licence>.txt`` of a local folder, as in the SPDX licence list."""
+    paths = sorted(Path(folder).glob("*.txt"))
+    return [(path.stem, path.read_text(encoding="utf-8")) for path in paths]

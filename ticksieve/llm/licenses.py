@@ -17,10 +17,13 @@ from ticksieve.operators.joins import Lookup
 
 # The templates are broadcast. This is room for the full texts of several hundred licences.
 MAX_TEMPLATE_BYTES = 8 * 2**20
+UNKNOWN = "unknown"
 
-# A passage of an ordinary file is only compared if it has one of these, in any case.
-_CUES = ("licen", "copyright", "permission", "redistribut", "released under", "public domain")
 _LICENSE_FILE = r"(?i)(^|[/\\])(un)?(licen[sc]e|copying)([._-][^/\\]*)?$"
+_SOURCE_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|json|kt|php|py|rb|rs|scala|sh|ts|xml|ya?ml)$"
+# A licence file's title is among its first so many paragraphs.
+_OPENING_PARAGRAPHS = 3
+_DENIAL = r"(?i)(\bnot|n't|\bnever|\bno longer)\s+(licen[sc]ed|released|distributed)\s+under\b"
 _COMMENT_OR_BLANK = r"^\s*(#|//|/\*|\*|--|;|%|<!--|$)"
 # What a file's own licence depends on.
 _TEXT = ["text_hash", "is_license_file"]
@@ -33,19 +36,26 @@ def scan_licenses(
 
     Returns ``doc_id``, ``path``, ``license``, ``cosine``, ``basis`` and ``license_folder``. The
     basis is ``own``, ``inherited`` or, with a null licence, ``none``. The passages compared are a
-    file's opening comment, its paragraphs and its lines, anywhere in the text, and all of a file
-    named like LICENSE or COPYING. The best one counts, and ties go to the first licence by name;
-    so too among the licence files of one folder. ``templates`` are pairs of a licence and a text,
-    and term weights come from them, so a file's own licence doesn't depend on other files. A null
-    or empty text states nothing, and a row with a null path inherits nothing.
+    file's opening comment, its paragraphs and its lines, anywhere in a text of any length, except
+    those that say "not licensed under" or the like. A file named like LICENSE or COPYING goes by
+    its whole text and its opening first, as the rest may quote other licences. If nothing in it
+    matches, its licence is ``unknown``, and that is what its folder inherits.
+
+    The best passage counts, and ties go to the first licence by name; so too among the licence
+    files of one folder. ``templates`` are pairs of a licence and a text, and term weights come from
+    them, so a file's own licence doesn't depend on other files. A null or empty text states
+    nothing, a row with a null path inherits nothing, and an empty table gives an empty result.
     """
     if sum(len(text.encode()) for _, text in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_BYTES} bytes")
     spark = files.sparkSession
     with workspace(spark, "licenses") as keep:
-        scanned = keep(_with_passages(files))
-        stated = _stated_licenses(scanned, _template_terms(spark, templates), min_cosine, keep)
-        own = keep(Lookup(stated, _TEXT).join(scanned.drop("passages"), "left"))
+        terms = keep(_template_terms(spark, templates))
+        scanned = keep(_with_passages(files, _cue_words(terms, min_cosine)))
+        stated = _stated_licenses(scanned, terms, min_cosine)
+        own_license = F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN))
+        matched = Lookup(stated, _TEXT).join(scanned.drop("passages"), "left")
+        own = keep(matched.withColumn("license", own_license))
         inherited = Lookup(_folder_licenses(own, keep), ["folder"]).join(own, "left")
         is_own = F.col("license").isNotNull()
         result = inherited.select(
@@ -62,37 +72,69 @@ def scan_licenses(
         return store(result, "licenses")
 
 
-def _has_cue(text: Column) -> Column:
-    return F.lower(text).rlike("|".join(_CUES))
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
+def _cue_words(template_terms: DataFrame, min_cosine: float) -> list[str]:
+    """Words of which a passage needs one to reach ``min_cosine`` with any template.
+
+    A cosine is at most the length of that part of the template's unit vector which the passage
+    shares. So each template gives its most distinctive words, until the terms that have none of
+    those are too short together. Leaving out passages without a cue thus loses no match.
+    """
+    words = template_terms.withColumn("word", F.explode(F.split("term", " ")))
+    idf = F.max(F.when(F.col("term") == F.col("word"), F.col("idf")))
+    rarity = F.length("word") * idf.over(Window.partitionBy("word"))
+    plainest_first = Window.partitionBy("template").orderBy("anchor")
+    cues = (
+        words.withColumn("anchor", F.struct(rarity.alias("rarity"), "word"))
+        .groupBy("template", "term", "unit")
+        .agg(F.max("anchor").alias("anchor"))
+        .withColumn("reach", F.sqrt(F.sum(F.col("unit") ** 2).over(plainest_first)))
+        .where(F.col("reach") >= min_cosine - 1e-6)
+    )
+    return [row.word for row in cues.select("anchor.word").distinct().collect()]
+
+
+def _with_passages(files: DataFrame, cues: list[str]) -> DataFrame:
+    def has_cue(passage: Column) -> Column:
+        return F.exists(_words(passage), lambda word: word.isin(cues))
+
+    def ranked(passages: Column, rank: int) -> Column:
+        stating = F.filter(passages, lambda passage: has_cue(passage) & ~passage.rlike(_DENIAL))
+        return F.transform(
+            stating, lambda passage: F.struct(passage.alias("passage"), F.lit(rank).alias("rank"))
+        )
+
     path, text = F.col("path").cast("string"), F.col("text")
     steps = F.filter(F.split(path, r"[/\\]"), lambda step: ~step.isin("", "."))
     folder = F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/")
+    is_license_file = path.rlike(_LICENSE_FILE) & ~path.rlike(_SOURCE_FILE)
     rows = files.select(
         *identity(),
         path.alias("path"),
         folder.alias("folder"),
-        F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
+        F.coalesce(is_license_file, F.lit(False)).alias("is_license_file"),
         whole_text().alias("text"),
     )
     lines = F.split(text, "\n")
     is_opening = F.transform(lines, lambda line: line.rlike(_COMMENT_OR_BLANK))
     first_code = F.array_position(F.array_append(is_opening, False), False).cast("int")
     header = F.array_join(F.slice(lines, 1, first_code - 1), "\n")
-    parts = F.concat(F.array(header), F.split(text, r"\n[ \t\r]*\n"), lines)
+    paragraphs = F.split(text, r"\n\s*\n")
+    parts = F.array_distinct(F.concat(F.array(header), paragraphs, lines))
+    leading = F.concat(F.array(text), F.slice(paragraphs, 1, _OPENING_PARAGRAPHS))
     passages = F.concat(
-        F.when(_has_cue(text), F.filter(parts, _has_cue)).otherwise(F.array()),
-        F.when(F.col("is_license_file"), F.array(text)).otherwise(F.array()),
+        F.when(F.col("is_license_file"), ranked(leading, 0)).otherwise(F.array()),
+        F.when(has_cue(text), ranked(parts, 1)).otherwise(F.array()),
     )
     return rows.select(*IDENTITY, "path", "folder", "is_license_file", passages.alias("passages"))
 
 
 def _term_weights(passages: DataFrame, keys: list[str]) -> DataFrame:
     """``term`` and sublinear ``tf`` for the words and word pairs of each ``passage``."""
-    found = F.regexp_extract_all(F.lower("passage"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    worded = passages.select(*keys, found.alias("words")).where("size(words) > 0")
+    worded = passages.select(*keys, _words("passage").alias("words")).where("size(words) > 0")
     words = F.col("words")
     pairs = F.zip_with(
         F.slice(words, 1, F.size(words) - 1),
@@ -121,15 +163,13 @@ def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     )
 
 
-def _stated_licenses(
-    scanned: DataFrame, template_terms: DataFrame, min_cosine: float, keep: Keep
-) -> DataFrame:
+def _stated_licenses(scanned: DataFrame, template_terms: DataFrame, min_cosine: float) -> DataFrame:
     """The ``license`` and ``cosine`` of the best passage of each text that has a good one."""
-    uses = scanned.select(*_TEXT, F.explode("passages").alias("passage"))
+    uses = scanned.select(*_TEXT, F.inline("passages"))
     uses = uses.withColumn("passage_id", F.xxhash64("passage"))
     # A notice that a million files have is compared once.
     passages = uses.select("passage_id", "passage").distinct().repartition("passage_id")
-    by_term = keep(template_terms).groupBy("term").agg(
+    by_term = template_terms.groupBy("term").agg(
         F.first("idf").alias("idf"),
         F.collect_list(F.struct("template", "license", "unit")).alias("templates"),
     )
@@ -147,17 +187,18 @@ def _stated_licenses(
         .where(F.col("cosine") >= min_cosine)
     )
     matched = Lookup(_best(cosines, ["passage_id"]), ["passage_id"]).join(uses.drop("passage"))
-    return _best(matched, _TEXT)
+    return _best(matched, _TEXT, "rank")
 
 
-def _best(matches: DataFrame, keys: list[str]) -> DataFrame:
-    best = F.min(F.struct(-F.col("cosine"), "license", "cosine")).alias("best")
+def _best(matches: DataFrame, keys: list[str], *first_by: str) -> DataFrame:
+    distance = 1 - F.coalesce("cosine", F.lit(0.0))
+    best = F.min(F.struct(*first_by, distance, "license", "cosine")).alias("best")
     return matches.groupBy(*keys).agg(best).select(*keys, "best.license", "best.cosine")
 
 
 def _folder_licenses(files: DataFrame, keep: Keep) -> DataFrame:
     """For each folder with files: the licence of the nearest licence file, in it or above."""
-    declared = _best(files.where("is_license_file AND license IS NOT NULL"), ["folder"])
+    declared = _best(files.where("is_license_file"), ["folder"])
     steps = F.split("folder", "/")
     ancestors = (
         files.select("folder")
