@@ -1,13 +1,16 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, unordered
-from ticksieve.llm import queries
+from ticksieve.llm import language_id, queries
 from ticksieve.llm.language_id import Settings, fit_language_model, identify_languages
+from ticksieve.llm.words import scramble
 
 # Invented languages, by their syllables.
 LANGUAGES = {"aa": "ba be di do fu ga", "bb": "ba be schü tz ör ung", "cc": "жа ло ми ну до ра"}
-QUICK = Settings(max_examples=330, rounds=2, steps_per_round=600)
+QUICK = Settings(max_examples=330, rounds=2, epochs_per_round=4)
 
 
 def labelled(spark, rows):
@@ -27,7 +30,7 @@ def test_unseen_texts_get_their_language(spark, model):
     truth = list(LANGUAGES) * 10
     rows = [(n, prose(5000 + n, 12, LANGUAGES[name]).upper()) for n, name in enumerate(truth)]
     # The whole text counts, not its opening.
-    rows.append((30, prose(0, 500, LANGUAGES["aa"]) + prose(0, 20_000, LANGUAGES["cc"])))
+    rows.append((30, prose(0, 500, LANGUAGES["aa"]) + prose(0, 20_000, LANGUAGES["cc"]) * 12))
     found = model.identify(documents(spark, rows)).orderBy("doc_id").collect()
     assert [row.language for row in found] == [*truth, "cc"]
     assert not any(row.rejected for row in found)
@@ -42,6 +45,28 @@ def test_an_unknown_script_is_rejected_and_no_letters_are_undetermined(spark, mo
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_scores_equal_a_plain_loop_over_subwords_and_ties_go_to_the_first_name(spark, model):
+    words = ["ba", "schütz", "жало", "ba", "a"]
+    framed = [f" {word} ".encode() for word in words]
+    grams = [own[at - n : at] for own in framed for n in (2, 3, 4) for at in range(n, len(own) + 1)]
+    buckets = scramble(np.array(list(map(int.from_bytes, grams)), np.uint64)) % QUICK.buckets
+    unsure = replace(model, temperature=9.0)
+    chances = np.exp(model.embeddings[buckets].mean(axis=0) @ model.output / 9)
+    docs = documents(spark, [(1, "Ba, SCHÜTZ 12 жало-ba a")])
+    found = unsure.identify(docs).first()
+    assert found.language == model.languages[chances.argmax()]
+    assert found.score == pytest.approx(chances.max() / chances.sum(), rel=1e-5)
+    assert replace(model, output=model.output * 0).identify(docs).first().language == "aa"
+
+
+def test_a_rare_language_goes_to_every_shard_and_changes_no_other(spark):
+    examples = spark.range(1001).selectExpr("id AS text_hash", "IF(id = 0, 'it', 'en') AS label")
+    dealt = language_id._dealt(examples, {"en": 1000, "it": 1}, shards=8).collect()
+    assert sorted(row.shard for row in dealt if row.label == "it") == list(range(8))
+    assert sorted(row.text_hash for row in dealt if row.label == "en") == list(range(1, 1001))
+    assert np.bincount([row.shard for row in dealt]).max() < 170
+
+
 def test_one_language_none_and_no_documents(spark):
     docs = documents(spark, [(1, "some words")])
     only = labelled(spark, [(1, "other words", "aa")])

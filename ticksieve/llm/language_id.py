@@ -1,8 +1,8 @@
 """Language identification: averaged embeddings of hashed subwords, under a linear softmax.
 
 The model is fitted on a bounded sample by stochastic gradient descent. In each round every shard
-of the sample runs its own descent in a task, and the shards' models are averaged. A part of the
-sample is set aside to calibrate the probabilities and to choose the confidence below which a
+of the sample runs some epochs of its own in a task, and the shards' models are averaged. A part of
+the sample is set aside to calibrate the probabilities and to choose the confidence below which a
 prediction is rejected.
 """
 
@@ -34,6 +34,7 @@ UNDETERMINED = "und"
 _SUBWORD_BYTES = (2, 3, 4)
 _LETTER = r"\p{L}"
 _CALIBRATION_SHARE = 5
+_LEAST_PER_SHARD = 50
 _SCORING_BYTES = 2**20
 
 
@@ -46,7 +47,7 @@ class Settings:
     dimensions: int = 16
     shards: int = 8
     rounds: int = 3
-    steps_per_round: int = 2500
+    epochs_per_round: int = 3
     learning_rate: float = 0.5
     precision: float = 0.99
     seed: int = 0
@@ -68,6 +69,7 @@ class LanguageModel:
         ``language`` is the likeliest one even where ``score``, its probability, is too low and
         ``rejected`` is set; ties go to the first by name. A text without a letter, as a null or
         empty one, is ``und`` with score 0, and so is every text if the model knows no language.
+        An empty table gives an empty result.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         return map_texts(
@@ -120,15 +122,20 @@ def fit_language_model(labelled: DataFrame, settings: Settings = Settings()) ->
         ample = [name for name, size in sizes.items() if size >= 4 * _CALIBRATION_SHARE]
         lot = F.pmod("text_hash", F.lit(_CALIBRATION_SHARE))
         is_set_aside = F.col("label").isin(ample) & (lot == 0)
-        # A shard needs examples of every language.
-        shards = max(1, min(settings.shards, min(sizes.values()) // 50))
-        shard = F.pmod(F.xxhash64("text_hash"), F.lit(shards))
-        training = examples.where(~is_set_aside).withColumn("shard", shard)
+        training = _dealt(examples.where(~is_set_aside), sizes, settings.shards)
         for number in range(settings.rounds):
             model = _train_round(model, training, settings, number)
         return _calibrated(model, examples.where(is_set_aside), settings.precision)
 
 
+def _dealt(examples: DataFrame, sizes: dict[str, int], shards: int) -> DataFrame:
+    """Add the ``shard``. Each needs every language, so a rare one's examples go to several."""
+    parts = {name: min(max(size // _LEAST_PER_SHARD, 1), shards) for name, size in sizes.items()}
+    own_parts = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))[F.col("label")]
+    first = F.pmod(F.xxhash64("text_hash"), own_parts)
+    return examples.withColumn("shard", F.explode(F.sequence(first, F.lit(shards - 1), own_parts)))
+
+
 def _subwords(words: Words, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the byte n-grams of each word of the vocabulary, and the words' bounds."""
     framed = pc.binary_join_element_wise(" ", pc.utf8_lower(words.vocabulary), " ", "")
@@ -181,8 +188,7 @@ def _train_round(
     model: LanguageModel, training: DataFrame, settings: Settings, number: int
 ) -> LanguageModel:
     shared = training.sparkSession.sparkContext.broadcast(model)
-    rates = np.linspace(1, 0, settings.rounds * settings.steps_per_round, endpoint=False)
-    rates = settings.learning_rate * np.split(rates, settings.rounds)[number]
+    first_rate, last_rate = np.linspace(settings.learning_rate, 0, settings.rounds + 1)[number:][:2]
 
     def descend(shard: pa.Table) -> Columns:
         start = shared.value
@@ -190,7 +196,9 @@ def _train_round(
         ordered = shard.sort_by([("text_hash", "ascending"), ("label", "ascending")])
         examples = _examples(ordered, start.languages)
         random = np.random.default_rng([settings.seed, number])
-        for rate, pick in zip(rates.tolist(), random.integers(len(examples), size=len(rates))):
+        epochs = [random.permutation(len(examples)) for _ in range(settings.epochs_per_round)]
+        rates = np.linspace(first_rate, last_rate, len(examples) * len(epochs), endpoint=False)
+        for rate, pick in zip(rates.tolist(), np.concatenate(epochs)):
             buckets, shares, language = examples[pick]
             rows = embeddings[buckets]
             average = shares @ rows
