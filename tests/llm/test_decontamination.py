@@ -1,6 +1,9 @@
 import hashlib
 import random
 import re
+from unittest.mock import patch
+
+import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, unordered
 from ticksieve.llm import queries
@@ -57,7 +60,8 @@ def test_hits_equal_those_of_a_plain_search(spark):
     assert unordered(found.where("doc_id = 5").first().spans) == [(0, 2), (3, 5)]
 
 
-def test_a_stored_index_with_many_shards_is_searched_in_blocks(spark, tmp_path):
+@pytest.mark.parametrize(("pass_bytes", "passes"), [(1000, 1), (70, 2)])
+def test_a_stored_index_is_read_once_for_many_blocks(spark, tmp_path, pass_bytes, passes):
     draw = random.Random(0)
 
     def babble(count: int, longest: int) -> list[tuple]:
@@ -67,7 +71,11 @@ def test_a_stored_index_with_many_shards_is_searched_in_blocks(spark, tmp_path):
     rows, items = babble(80, 25), babble(12, 9)
     PositionalIndex.build(documents(spark, rows), str(tmp_path / "index"), shard_bytes=200)
     index = PositionalIndex.open(spark, str(tmp_path / "index"))
-    found = contamination(index, benchmark(spark, items), window=4, block_bytes=50)
+    spy = patch.object(PositionalIndex, "search", autospec=True, side_effect=PositionalIndex.search)
+    with spy as search:
+        found = contamination(index, benchmark(spark, items), 4, 0, 20, pass_bytes)
+    assert search.call_count == passes
+    assert sum(len(call.args[1]) for call in search.call_args_list) > 3
     assert summary(found) == brute_force(rows, items, window=4)
 
 
@@ -77,7 +85,7 @@ def test_proximity_allows_words_out_of_place_but_not_in_another_document(spark,
     phrases = Phrases.windows([7], ["Red, green, blue"], 3)
 
     def matches(slop: int) -> list[tuple]:
-        found = index.search(phrases, slop).join(index.documents(), ["shard", "slot"])
+        found = index.search([phrases], slop).join(index.documents(), ["shard", "slot"])
         return unordered(found.select("doc_id", "start", "end").collect())
 
     assert matches(0) == [(0, 0, 3)]

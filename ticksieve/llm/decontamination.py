@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticksieve.llm.documents import IDENTITY, whole_text
 from ticksieve.llm.positional_index import MATCH_SCHEMA, Phrases, PositionalIndex
 from ticksieve.llm.scratch import Keep, store, workspace
+from ticksieve.llm.tasks import small_batches
 from ticksieve.operators.joins import stack
 from ticksieve.sources.storage import temporary_folder
 
@@ -29,6 +30,7 @@ def contamination(
     window: int = 10,
     slop: int = 0,
     block_bytes: int = 2**20,
+    pass_bytes: int = 32 * 2**20,
 ) -> DataFrame:
     """For each indexed row, what it has of the ``text`` of ``benchmark``'s items.
 
@@ -36,8 +38,10 @@ def contamination(
     result has ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (its words inside a match),
     ``items`` (the distinct ``item_id``s that match, as sorted strings) and ``spans`` (the merged
     matches, in words). Null and empty texts match nothing. An item with a null id makes hits but
-    is not listed, and rows that share an id are one item. The benchmark is searched for in blocks
-    of about ``block_bytes``, so it can have any size.
+    is not listed, and rows that share an id are one item. An empty index gives an empty result.
+
+    The benchmark can have any size. One pass over the index serves about ``pass_bytes`` of it,
+    which the tasks work through in blocks of ``block_bytes``.
     """
     spark = benchmark.sparkSession
     with workspace(spark, "contamination") as keep:
@@ -47,7 +51,8 @@ def contamination(
             .distinct()
             .withColumn("query", F.monotonically_increasing_id())
         )
-        found = [keep(index.search(block, slop)) for block in _blocks(items, window, block_bytes)]
+        passes = _passes(items, window, block_bytes, pass_bytes)
+        found = [keep(index.search(blocks, slop)) for blocks in passes if blocks]
         matches = stack(found) if found else spark.createDataFrame([], MATCH_SCHEMA)
         hits = _hits(matches, items.select("query", "item_id"), keep)
         result = index.documents().join(hits, _DOCUMENT, "left")
@@ -63,14 +68,18 @@ def contamination(
         )
 
 
-def _blocks(items: DataFrame, window: int, block_bytes: int) -> Iterator[Phrases]:
+def _passes(
+    items: DataFrame, window: int, block_bytes: int, pass_bytes: int
+) -> Iterator[list[Phrases]]:
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // block_bytes)
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).collect()
-        phrases = Phrases.windows([row.query for row in own], [row.text for row in own], window)
-        if len(phrases.queries):
-            yield phrases
+    passes = -(-size // pass_bytes)
+    for number in range(passes):
+        own = items.where(F.pmod(F.xxhash64("query"), F.lit(passes)) == number).toArrow()
+        blocks = (
+            Phrases.windows(block["query"], block["text"], window)
+            for block in small_batches(own.combine_chunks().to_batches(), block_bytes)
+        )
+        yield [block for block in blocks if len(block.words.codes)]
 
 
 def _hits(matches: DataFrame, names: DataFrame, keep: Keep) -> DataFrame:

@@ -21,6 +21,7 @@ from ticksieve.llm.scratch import write_table
 from ticksieve.llm.tasks import Columns, map_batches, map_groups, small_batches
 from ticksieve.llm.words import (
     ALPHANUMERIC_FOLDED,
+    Words,
     bounds_of,
     ranges,
     split_words,
@@ -43,22 +44,27 @@ _NO_TERM = -1
 
 @dataclass(frozen=True)
 class Phrases:
-    """Row ``i`` of ``terms`` is a phrase of ``queries[i]``: places in ``vocabulary``, then -1s."""
+    """The ``words`` of some ``queries``. Each run of ``width`` of them is a phrase."""
 
-    vocabulary: pa.Array
-    terms: np.ndarray
+    words: Words
     queries: np.ndarray
+    width: int
 
     @classmethod
     def windows(cls, queries: Sequence[int], query_texts: Sequence[str], width: int) -> "Phrases":
         """Every run of ``width`` words of each text. A shorter text with words is one phrase."""
         words = split_words(pa.array(query_texts, pa.string()), ALPHANUMERIC_FOLDED)
-        counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-        places = ranges(words.bounds[:-1], counts)[:, None] + np.arange(width)
+        return cls(words, np.array(queries, np.int64), width)
+
+    def spelt_out(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each phrase's query, and its row of places in the vocabulary, filled up with -1."""
+        words = self.words
+        counts = np.maximum(words.counts - self.width + 1, np.minimum(words.counts, 1))
+        places = ranges(words.bounds[:-1], counts)[:, None] + np.arange(self.width)
         inside = places < np.repeat(words.bounds[1:], counts)[:, None]
         terms = np.full(places.shape, _NO_TERM, np.int32)
         terms[inside] = words.codes[places[inside]]
-        return cls(words.vocabulary, terms, np.repeat(np.array(queries, np.int64), counts))
+        return np.repeat(self.queries, counts), terms
 
 
 @dataclass(frozen=True)
@@ -87,21 +93,26 @@ class PositionalIndex:
         listed = self.table.where(_LISTS_DOCUMENTS).select("shard", F.posexplode("documents"))
         return listed.select("shard", F.col("pos").alias("slot"), "col.*")
 
-    def search(self, phrases: Phrases, slop: int = 0) -> DataFrame:
+    def search(self, blocks: Sequence[Phrases], slop: int = 0) -> DataFrame:
         """The stretches of words, ``start`` up to ``end``, where a ``query`` has phrases.
 
         Overlapping matches of one query are merged. With a ``slop``, each word may lie that many
-        places from where the phrase's rarest word in the shard puts it. ``phrases`` are sent to
-        every task, so the caller bounds their number.
+        places from where the phrase's rarest word in the shard puts it. The index is scanned and
+        shuffled once; each shard's task then takes the ``blocks`` in turn. Those are sent to every
+        task, so the caller bounds their size.
         """
         spark = self.table.sparkSession
-        terms = spark.createDataFrame(pa.table({"term": phrases.vocabulary}))
-        postings = self.table.join(F.broadcast(terms), "term", "left_semi")
-        needed = postings.unionByName(self.table.where(_LISTS_DOCUMENTS))
-        shared = spark.sparkContext.broadcast(phrases)
-        return map_groups(
-            needed, "shard", lambda rows: _Shard(rows, shared.value).search(slop), MATCH_SCHEMA
-        )
+        wanted = pa.chunked_array([block.words.vocabulary for block in blocks]).unique()
+        terms = spark.createDataFrame(pa.table({"wanted": wanted}))
+        marked = self.table.join(F.broadcast(terms), F.col("term") == F.col("wanted"), "left")
+        needed = marked.where(f"wanted IS NOT NULL OR {_LISTS_DOCUMENTS}").drop("wanted")
+        shared = spark.sparkContext.broadcast(list(blocks))
+
+        def search_shard(rows: pa.Table) -> Columns:
+            found = [_Shard(rows, block).search(slop) for block in shared.value]
+            return {name: np.concatenate([own[name] for own in found]) for name in found[0]}
+
+        return map_groups(needed, "shard", search_shard, MATCH_SCHEMA)
 
 
 def _shard_rows(shard: int, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -124,20 +135,21 @@ class _Shard:
 
     def __init__(self, rows: pa.Table, phrases: Phrases):
         self.number = rows["shard"][0].as_py()
-        self.phrases = phrases
+        self.queries, self.terms = phrases.spelt_out()
+        vocabulary = phrases.words.vocabulary
         listed = rows["documents"].drop_null().combine_chunks().flatten()
         self.bounds = bounds_of(listed.field("n_words").to_numpy())
-        rows = rows.filter(rows["term"].is_valid())
-        terms = pc.index_in(rows["term"], phrases.vocabulary).to_numpy().astype(np.int64)
+        rows = rows.filter(pc.is_in(rows["term"], vocabulary))
+        terms = pc.index_in(rows["term"], vocabulary).to_numpy().astype(np.int64)
         order = np.argsort(terms)
         data, bounds = text_bytes(rows["positions"].take(order).combine_chunks())
         # One sorted array of term and position, so that any posting is one binary search away.
         postings = np.repeat(terms[order], np.diff(bounds) // 4) << 32 | data.view("<i4")
         self.postings = np.append(postings, np.iinfo(np.int64).max)
-        self.firsts = np.searchsorted(postings, np.arange(len(phrases.vocabulary) + 1) << 32)
+        self.firsts = np.searchsorted(postings, np.arange(len(vocabulary) + 1) << 32)
 
     def search(self, slop: int) -> Columns:
-        terms = self.phrases.terms
+        terms = self.terms
         counts = np.where(terms == _NO_TERM, np.iinfo(np.int64).max, np.diff(self.firsts)[terms])
         rarest_first = np.argsort(counts, axis=1, kind="stable")
         candidates = counts.min(axis=1)
@@ -159,7 +171,7 @@ class _Shard:
         self, chosen: np.ndarray, counts: np.ndarray, rarest_first: np.ndarray, slop: int
     ) -> np.ndarray:
         """Query, slot, start and end of each match of the phrases ``chosen``."""
-        terms = self.phrases.terms
+        terms = self.terms
         anchors = terms[chosen, rarest_first[chosen, 0]]
         places = self.postings[ranges(self.firsts[anchors], counts)] & 0xFFFFFFFF
         phrases = np.repeat(chosen, counts)
@@ -177,7 +189,7 @@ class _Shard:
             np.minimum(starts, place, out=starts, where=is_found)
             np.maximum(ends, place + 1, out=ends, where=is_found)
             alive = alive[:, is_found | (term == _NO_TERM)]
-        return np.stack([self.phrases.queries[alive[0]], alive[1], alive[3], alive[4]])
+        return np.stack([self.queries[alive[0]], alive[1], alive[3], alive[4]])
 
 
 def _merge(matches: np.ndarray) -> np.ndarray:
