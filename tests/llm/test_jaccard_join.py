@@ -13,7 +13,7 @@ def index(first: set, second: set) -> float:
 
 
 def test_links_and_their_counts_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_TEXTS_PER_BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "_TEXTS_PER_TILE", 8)
     texts = [
         *(edited(prose(2, 150), seed, seed % 7) for seed in range(40)),
         *(f"{prose(100 + n, n)} {prose(1, 60)}" for n in range(20)),

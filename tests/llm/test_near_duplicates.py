@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import defaultdict
@@ -14,7 +15,9 @@ from ticksieve.llm import near_duplicates, queries
 from ticksieve.llm.components import connected_components
 from ticksieve.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from ticksieve.llm.parity_sketch import Similarity, bit_sketch
+from ticksieve.llm.salting import join_counted
 from ticksieve.llm.scratch import workspace
+from ticksieve.session import overridden
 
 
 def shingles(text: str | None, width: int = 5) -> set[tuple]:
@@ -78,13 +81,39 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_texts_that_no_leader_links_are_still_compared(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_PAIRS_PER_POSTING", 10**9)
-    monkeypatch.setattr(near_duplicates, "_TEXTS_PER_BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "_TEXTS_PER_TILE", 4)
+    monkeypatch.setattr(near_duplicates, "_MAX_OUTSIDERS", 6)
     draw = random.Random(0)
     rows = [(n, " ".join(draw.choices("abcdefg", k=draw.randint(1, 14)))) for n in range(150)]
     similarity = Similarity(words=2, percent=50)
     assert found(spark, rows, similarity) == brute_force(rows, similarity)
 
 
+def test_pages_of_one_template_yield_few_of_their_pairs(spark, monkeypatch):
+    def page(seed: int) -> str:
+        draw = random.Random(seed)
+        return " ".join(f"w{n}" if n % 10 else f"w{n}-{draw.randrange(2)}" for n in range(400))
+
+    def counted(pairs, *arguments):
+        pairs = pairs.checkpoint()
+        candidates.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    candidates, verify, rows = [], near_duplicates._verify, [(n, page(n)) for n in range(400)]
+    monkeypatch.setattr(near_duplicates, "_verify", counted)
+    assert found(spark, rows) == brute_force(rows)
+    assert candidates[-1] < 0.04 * math.comb(len(rows), 2)
+
+
+def test_a_key_of_half_the_rows_is_joined_by_several_tasks(spark, many_slices):
+    rows = spark.range(20_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_counted(rows, rows.groupBy("key").count().checkpoint(), "key", "count")
+        placed = joined.selectExpr("id", "spark_partition_id() AS task").collect()
+    assert sorted(row.id for row in placed) == list(range(20_000))
+    assert np.bincount([row.task for row in placed]).max() < 8000
+
+
 @given(st.integers(0, 60), st.integers(1, 700), st.integers(0, 60))
 def test_sketch_distances_never_exceed_the_symmetric_difference(only_a, common, only_b):
     similarity = Similarity(words=1)

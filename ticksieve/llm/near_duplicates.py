@@ -12,7 +12,9 @@ leader per segment, which settles most texts. Those that still share a segment w
 are *contested*: typically heavy edits of a common original, or short texts around a common passage.
 They are joined again on the finest sketch, in which every shingle is a segment, since that also
 bounds their overlap. There, every remaining pair of texts in different groups is compared, so the
-groups are those of the full join. Shingles and texts are told apart by 64-bit hashes.
+groups are those of the full join. Where many groups share a key, as pages from one template do,
+their texts meet in tiles, and only the pairs that pass the Hamming bound leave a tile. Shingles and
+texts are told apart by 64-bit hashes.
 """
 
 import math
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from ticksieve.llm.components import connected_components
 from ticksieve.llm.documents import IDENTITY, one_of_each, texts, without
 from ticksieve.llm.parity_sketch import Similarity, bit_sketch, overlap
+from ticksieve.llm.salting import join_counted
 from ticksieve.llm.scratch import Keep, store, workspace
 from ticksieve.llm.tasks import Columns, map_batches, map_groups, map_texts, small_batches
 from ticksieve.llm.words import bounds_of, lists, run_starts, strings, text_bytes
@@ -40,7 +43,9 @@ _KEYS_PER_FLUSH = 500_000
 _SHARED = 0
 # Leaders are tried first where a posting would otherwise meet more texts than this, on average.
 _PAIRS_PER_POSTING = 1
-_TEXTS_PER_BLOCK = 256
+# A key is crowded if more texts than this lie outside its largest group.
+_MAX_OUTSIDERS = 16
+_TEXTS_PER_TILE = 1024
 
 _POSTING = ("key", "node", "band", "size", "alone", "largest")
 # Leaders are chosen in this order.
@@ -79,10 +84,11 @@ def text_links(docs: DataFrame, similarity: Similarity, keep: Keep) -> tuple[Dat
     sizes, sketches = _screened_sketches(docs, similarity, keep)
     members = keep(_segment_postings(sketches, similarity, keep))
     members = members.withColumn("component", F.col("node"))
-    members = keep(members.join(keep(_contested_keys(members)), "key"))
+    members = keep(join_counted(members, keep(_contested_keys(members)), "key", "holders"))
     # A pair comes up in either order, and in every band that both texts take part in.
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = _remaining_pairs(members).groupBy(*ends).agg(F.min("band").alias("band"))
+    found = _remaining_pairs(members, sketches, similarity, keep)
+    pairs = found.groupBy(*ends).agg(F.min("band").alias("band"))
     return sizes, _verify(pairs, False, sketches, similarity, keep)
 
 
@@ -226,7 +232,7 @@ def _components(sketches: DataFrame, similarity: Similarity, keep: Keep) -> Data
     def contested(postings: DataFrame) -> DataFrame:
         members = postings.select(*_POSTING).join(components, "node", "left")
         members = members.withColumn("component", F.coalesce("component", "node"))
-        return members.join(keep(_contested_keys(members)), "key")
+        return join_counted(members, keep(_contested_keys(members)), "key", "holders")
 
     def merged(pairs: DataFrame, one_each: bool) -> DataFrame:
         links = _verify(pairs, one_each, sketches, similarity, keep)
@@ -241,7 +247,7 @@ def _components(sketches: DataFrame, similarity: Similarity, keep: Keep) -> Data
         if (members.agg(F.avg("outsiders")).first()[0] or 0) > _PAIRS_PER_POSTING:
             components = merged(_leader_pairs(members), one_each=True)
             members = keep(contested(members))
-        components = merged(_remaining_pairs(members), one_each=False)
+        components = merged(_remaining_pairs(members, sketches, similarity, keep), one_each=False)
     return components.join(sketches.select("node", "size").distinct(), "node")
 
 
@@ -258,7 +264,7 @@ def _ranked_keys(sketches: DataFrame, keep: Keep) -> DataFrame:
     holders = keys.groupBy("key").agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
     own = Window.partitionBy("node", "band").orderBy("count", "key")
     everything = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return keys.join(keep(holders.where("count > 1")), "key").withColumns(
+    return join_counted(keys, keep(holders.where("count > 1")), "key", "count").withColumns(
         {
             "alone": F.col("n_keys") - F.count("*").over(everything),
             "rarer": F.col("n_keys") - F.count("*").over(everything) + F.row_number().over(own) - 1,
@@ -307,13 +313,18 @@ def _contested_keys(members: DataFrame) -> DataFrame:
 
     The leader is in the component that has most of the key's postings. There it is the text with
     the fewest keys of its own, which is the original if the others are edited copies of it.
+    Keys that the same ``holders`` have are given the same ``crowd``.
     """
     parts = members.groupBy("key", "component").agg(
-        F.count("*").alias("texts"), F.min(F.struct(*_TEXT)).alias("text")
+        F.count("*").alias("texts"),
+        F.min(F.struct(*_TEXT)).alias("text"),
+        F.bit_xor(F.xxhash64("node", "band")).alias("crowd"),
     )
     leaders = parts.groupBy("key").agg(
         F.min(F.struct(-F.col("texts"), "text"))["text"].alias("leader"),
         (F.sum("texts") - F.max("texts")).alias("outsiders"),
+        F.sum("texts").alias("holders"),
+        F.bit_xor("crowd").alias("crowd"),
     )
     return leaders.where("outsiders > 0")
 
@@ -323,22 +334,75 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
     return _candidates(outsiders.select(F.struct(*_TEXT).alias("a"), F.col("leader").alias("b")))
 
 
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """All pairs that share a key and no component. A crowded key is split into blocks."""
-    blocks = F.ceil(F.col("outsiders") / _TEXTS_PER_BLOCK)
-    is_outsider = F.col("component") != F.col("leader.component")
-    text = F.struct(*_TEXT, is_outsider.alias("is_outsider"))
-    outsiders = members.where(is_outsider).select(
-        "key", F.pmod("node", blocks).alias("block"), text.alias("a")
-    )
-    everyone = members.select(
-        "key", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), text.alias("b")
+def _remaining_pairs(
+    members: DataFrame, sketches: DataFrame, similarity: Similarity, keep: Keep
+) -> DataFrame:
+    """The pairs that share a key and no component, less some that can't link."""
+    members = members.withColumn("is_outsider", F.col("component") != F.col("leader.component"))
+    is_crowded = F.col("outsiders") > _MAX_OUTSIDERS
+    text = F.struct(*_TEXT, "is_outsider")
+    outsiders, everyone = (
+        side.select("tile", text.alias(name))
+        for side, name in zip(_tiled(members.where(~is_crowded), "key"), "ab")
     )
-    return _candidates(
-        outsiders.join(everyone, ["key", "block"]).where(
+    pairs = _candidates(
+        outsiders.join(everyone, "tile").where(
             "a.component != b.component AND (NOT b.is_outsider OR a.node < b.node)"
         )
     )
+    if members.where(is_crowded).isEmpty():
+        return pairs
+    # The many keys of a shared passage have the same holders, who need to meet only once.
+    described = ["crowd", "holders", "outsiders", "node", "size", "component", "is_outsider"]
+    crowds = (
+        members.where(is_crowded)
+        .groupBy(*described, F.col("band").alias("own_band"))
+        .agg(F.max("largest").alias("largest"))
+        .join(sketches.select("node", "band", "bits"), "node")
+        .where("band >= own_band")
+    )
+    asking, asked = _tiled(keep(crowds), "crowd", "band")
+    tiles = asking.withColumn("asks", F.lit(True)).union(asked.withColumn("asks", F.lit(False)))
+    compare = partial(_close_pairs, similarity=similarity)
+    close = map_groups(tiles, "tile", compare, "band int, a long, b long")
+    return pairs.drop("rank").union(close).distinct()
+
+
+def _tiled(members: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """A key's outsiders and all its holders, such that each two meet in one bounded ``tile``."""
+    rows, columns = (F.ceil(F.col(side) / _TEXTS_PER_TILE) for side in ("outsiders", "holders"))
+
+    def spread(side: DataFrame, row: Column, column: Column) -> DataFrame:
+        placed = side.select("*", row.alias("row"), column.alias("column"))
+        return placed.select(*side.columns, F.struct(*keys, "row", "column").alias("tile"))
+
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    return (
+        spread(members.where("is_outsider"), F.pmod("node", rows), every(columns)),
+        spread(members, every(rows), F.pmod("node", columns)),
+    )
+
+
+def _close_pairs(tile: pa.Table, similarity: Similarity) -> Columns:
+    """The candidates of a tile whose bit sketches are close enough for a link."""
+    names = ("node", "size", "largest", "component", "is_outsider", "own_band", "asks")
+    node, size, largest, component, is_outsider, own_band, asks = (
+        tile[name].to_numpy() for name in names
+    )
+    band = tile["band"][0].as_py()
+    bits = tile["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
+    others, found = np.flatnonzero(~asks), [np.zeros((2, 0), np.int64)]
+    for a in np.flatnonzero(asks):
+        b = others[(component[others] != component[a]) & (size[others] <= largest[a])]
+        b = b[(size[a] <= largest[b]) & (np.maximum(own_band[b], own_band[a]) == band)]
+        b = b[~is_outsider[b] | (node[a] < node[b])]
+        flipped = np.bitwise_count(bits[b] ^ bits[a]).sum(axis=1, dtype=np.int64)
+        b = b[flipped <= similarity.max_difference(size[a], size[b])]
+        found.append(np.stack([np.full(len(b), node[a]), node[b]]))
+    firsts, seconds = np.hstack(found)
+    return {"band": np.full(len(firsts), band), "a": firsts, "b": seconds}
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
@@ -387,15 +451,12 @@ def _name_groups(sizes: DataFrame, components: DataFrame, keep: Keep) -> DataFra
     """Every row with its ``component_id``, and whether it ``is_first`` in its group."""
     same_text = ["text_hash", "n_shingles"]
     linked = components.select("node", "size", "component").toDF(*same_text, "component")
-    members = keep(
-        sizes.join(keep(linked), same_text, "left").withColumn(
-            "component", F.coalesce("component", "text_hash")
-        )
-    )
+    placed = Lookup(linked, same_text).join(sizes, "left")
+    members = keep(placed.withColumn("component", F.coalesce("component", "text_hash")))
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), *IDENTITY)
     worded = members.where("n_shingles > 0")
-    firsts = keep(worded.groupBy("component").agg(F.min(rank).alias("first")))
-    grouped = worded.join(firsts, "component").select(
+    firsts = worded.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
+    grouped = join_counted(worded, keep(firsts), "component", "rows").select(
         *IDENTITY,
         "n_shingles",
         F.col("first.doc_id").alias("component_id"),
