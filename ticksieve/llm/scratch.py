@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ _WHILE_WRITING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_interim: ContextVar[Keep | None] = ContextVar("interim", default=None)
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to ``path``, which must be new, and read them back."""
@@ -29,6 +32,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a new folder, which stays because the result is read from it."""
+    if keep := _interim.get():
+        return keep(rows)
     return write_table(rows, f"{scratch_folder(rows.sparkSession, label).path}/rows")
 
 
@@ -37,3 +42,14 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
     """A function like ``store``, for tables that are removed at the end of the ``with`` block."""
     with temporary_folder(spark, label) as folder:
         yield lambda rows: write_table(rows, f"{folder.path}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def interim_results(spark: SparkSession) -> Iterator[None]:
+    """Let the operators called in the block ``store`` their results only until it ends."""
+    with workspace(spark, "interim") as keep:
+        outer = _interim.set(keep)
+        try:
+            yield
+        finally:
+            _interim.reset(outer)
