@@ -17,9 +17,10 @@ from ticksieve.llm.documents import without
 from ticksieve.llm.near_duplicates import drop_near_duplicates
 from ticksieve.llm.quality_rules import judge_quality
 from ticksieve.llm.queries import packing_plan, table
-from ticksieve.llm.scratch import store, workspace
+from ticksieve.llm.scratch import interim_results, workspace, write_table
 from ticksieve.llm.secret_scan import redact_secrets
 from ticksieve.session import build_session
+from ticksieve.sources.storage import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +69,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = table(spark, sf_dir, "documents")
     *cleaning, (last_name, last_stage) = STAGES
+    result = f"{scratch_folder(spark, last_name).path}/rows"
     with workspace(spark, "stages") as keep:
         for _, stage in cleaning:
-            docs = keep(stage(spark, docs, sf_dir))
-        return store(last_stage(spark, docs, sf_dir), last_name)
+            with interim_results(spark):
+                docs = keep(stage(spark, docs, sf_dir))
+        with interim_results(spark):
+            return write_table(last_stage(spark, docs, sf_dir), result)
 
 
 if __name__ == "__main__":
