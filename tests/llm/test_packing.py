@@ -63,6 +63,28 @@ def test_all_three_limits_hold(lengths, rule):
         assert own.sum() <= 16 and len(own) <= 3 and (own**2).sum() <= 100
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 32), max_size=60), st.sampled_from([RESIDUAL_NORM, DOT_PRODUCT]))
+def test_each_choice_of_a_sequence_equals_a_plain_search(lengths, rule):
+    limits, weights = (64, 4, 1024), (1.0, 0.5, 0.25)
+
+    def cost(room: list[int], demand: tuple) -> float:
+        shares = [(r / limit, d / limit) for r, d, limit in zip(room, demand, limits)]
+        terms = [(r - d) ** 2 if rule == RESIDUAL_NORM else -r * d for r, d in shares]
+        return sum(weight * term for weight, term in zip(weights, terms))
+
+    rooms, expected = [], [None] * len(lengths)
+    for piece in sorted(range(len(lengths)), key=lambda piece: -lengths[piece]):
+        demand = (lengths[piece], 1, lengths[piece] ** 2)
+        fitting = [n for n, room in enumerate(rooms) if all(map(int.__ge__, room, demand))]
+        chosen = min(fitting, key=lambda n: cost(rooms[n], demand), default=len(rooms))
+        rooms += [limits] * (chosen == len(rooms))
+        expected[piece] = chosen, limits[0] - rooms[chosen][0]
+        rooms[chosen] = [left - taken for left, taken in zip(rooms[chosen], demand)]
+    placed = BestFit(Limits(*limits), rule, weights).place(np.array(lengths, np.int64))
+    assert list(zip(*placed)) == expected
+
+
 def test_the_rules_choose_the_tightest_and_the_best_aligned_sequence():
     lengths = np.array([8, 6, 2])
     assert BestFit(Limits(10), RESIDUAL_NORM).place(lengths)[0].tolist() == [0, 1, 0]

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose, unordered
 from ticksieve.llm.scratch import store
+from ticksieve.sources.storage import Folder, shared_root
 
 ITEM = prose(1, 20)
 # The token is made up for the test.
@@ -58,3 +59,12 @@ def test_later_stages_take_odd_rows_on_their_own(spark, tmp_path, name):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(spark, tmp_path, [])).isEmpty()
+
+
+def test_a_text_of_megabytes_passes_all_stages_and_only_the_result_stays(spark, tmp_path):
+    folder = corpus(spark, tmp_path, [(0, prose(0, 400_000)), (1, prose(2, 100))])
+    scratch = Folder(spark, f"{shared_root(spark)}/ticksieve")
+    before = set(scratch.names())
+    assert ids(corpus_pipeline.run(spark, folder).where("piece = 0")) == [(0,), (1,)]
+    left = {name.rpartition("-")[0] for name in set(scratch.names()) - before}
+    assert left - {"code"} == {"packing"}

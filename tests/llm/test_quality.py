@@ -7,7 +7,12 @@ import pytest
 from tests.llm.corpus import documents, labels, odd_rows, prose, unordered
 from ticksieve.llm import queries
 from ticksieve.llm.calibration import fit_isotonic
-from ticksieve.llm.quality_classifier import FourierFeatures, score_quality
+from ticksieve.llm.quality_classifier import (
+    FourierFeatures,
+    describe,
+    fit_quality_classifier,
+    score_quality,
+)
 from ticksieve.llm.quality_rules import Rule, fit_label_model, judge_quality
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -79,6 +84,32 @@ def test_accuracies_are_estimated_without_labels(spark):
     assert model.good_share == pytest.approx(0.7, abs=0.04)
 
 
+def test_the_posterior_equals_expectation_maximisation_row_by_row(spark):
+    cast = np.random.default_rng(1).choice([-1, 0, 1], (200, 3), p=[0.2, 0.3, 0.5])
+    believed = np.array([[0.6, 0.3, 0.1], [0.02, 0.18, 0.8]])
+    shares, chances = np.array([0.2, 0.8]), [believed] * 3
+    for _ in range(6):
+        joint = [shares * np.prod([chances[n][:, row[n] + 1] for n in range(3)], 0) for row in cast]
+        classes = np.array([own / own.sum() for own in joint])
+        totals = classes.mean(axis=0) + 0.02
+        seen = (classes.T @ np.eye(3)[column + 1] / len(cast) for column in cast.T)
+        shares, chances = totals / 1.04, [(own + 0.02 * believed) / totals[:, None] for own in seen]
+    votes = spark.createDataFrame([[row] for row in cast.tolist()], "votes array<int>")
+    model = fit_label_model(votes, [Rule("any", "true", "true")] * 3, rounds=5)
+    found = votes.select(model.posterior(votes["votes"])).collect()
+    assert [row[0] for row in found] == pytest.approx(classes[:, 1])
+
+
+def test_summed_normal_equations_give_the_weights_of_one_dense_ridge_fit(spark):
+    known = [(n, int(n % 5 > 0)) for n in range(60)]
+    described = describe(documents(spark, mixed_rows(80))).checkpoint()
+    model = fit_quality_classifier(described, labels(spark, known), n_features=32, ridge=0.25)
+    traits = [row.traits for row in described.orderBy("doc_id").take(60)]
+    padded = np.vstack([model.features(np.array(traits)), 0.5 * np.eye(33)])
+    targets = [label for _, label in known] + [0] * 33
+    assert model.weights == pytest.approx(np.linalg.lstsq(padded, targets)[0])
+
+
 def test_fourier_features_approach_the_gaussian_kernel():
     points = np.random.default_rng(0).standard_normal((20, 3))
     waves = FourierFeatures.draw(np.zeros(3), np.ones(3), 20_000, 2.0, seed=1)(points)[:, :-1]

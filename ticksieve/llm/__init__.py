@@ -2,5 +2,6 @@
 
 They work on a table of documents with an integer ``doc_id`` and a ``text``. Unless an operator
 says otherwise, a null text counts as an empty one, other columns are ignored whatever their names,
-and every row gets its own result, also where rows or ids repeat or an id is null.
+every row gets its own result, also where rows or ids repeat or an id is null, texts of any length
+are read whole, and an empty table gives an empty result.
 """

@@ -86,7 +86,7 @@ def pack(pieces: DataFrame, fit: BestFit = BestFit(), shard_pieces: int = 10_000
     Every row is placed once, repeated ones too, and a sequence has no gaps. Other columns are
     carried along; any named like the two new ones are replaced. A null length counts as 0, and a
     piece that exceeds a limit on its own is an error. Shards have about ``shard_pieces`` pieces,
-    and each leaves its last sequence partly empty.
+    and each leaves its last sequence partly empty. An empty table gives an empty result.
     """
     boxed = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"),

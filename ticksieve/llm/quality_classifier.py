@@ -130,7 +130,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, **settings: float) -> Data
     """Fit on ``labels`` and give every document the ``score`` that its label is 1.
 
     Null and empty texts are scored as texts without words. Null labels are ignored, and without
-    any label every score is 0.5. ``settings`` are those of ``fit_quality_classifier``.
+    any label every score is 0.5. Different texts under one id all take its label, and an empty
+    table gives an empty result. ``settings`` are those of ``fit_quality_classifier``.
     """
     described = store(describe(docs), "quality-traits")
     return fit_quality_classifier(described, labels, **settings).score(described)
