@@ -1,3 +1,3 @@
 """Ingest, validate and analyse a crypto trade feed with Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
