@@ -25,6 +25,8 @@ _SOURCE_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|json|kt|php|py|rb|rs|scala|sh|t
 _OPENING_PARAGRAPHS = 3
 _DENIAL = r"(?i)(\bnot|n't|\bnever|\bno longer)\s+(licen[sc]ed|released|distributed)\s+under\b"
 _COMMENT_OR_BLANK = r"^\s*(#|//|/\*|\*|--|;|%|<!--|$)"
+# Keeps rounding from pushing a bound below the cosine that it bounds.
+_SLACK = 1e-6
 # What a file's own licence depends on.
 _TEXT = ["text_hash", "is_license_file"]
 
@@ -51,7 +53,7 @@ def scan_licenses(
     spark = files.sparkSession
     with workspace(spark, "licenses") as keep:
         terms = keep(_template_terms(spark, templates))
-        scanned = keep(_with_passages(files, _cue_words(terms, min_cosine)))
+        scanned = keep(_with_passages(files, terms, min_cosine))
         stated = _stated_licenses(scanned, terms, min_cosine)
         own_license = F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN))
         matched = Lookup(stated, _TEXT).join(scanned.drop("passages"), "left")
@@ -72,39 +74,52 @@ def scan_licenses(
         return store(result, "licenses")
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _terms(text: str) -> str:
+    """SQL for the words and word pairs of ``text``."""
+    words = f"regexp_extract_all(lower({text}), r'[\\p{{L}}\\p{{N}}]+', 0)"
+    pairs = "transform(slice(words, 2, size(words)), (word, at) -> concat(words[at], ' ', word))"
+    return f"transform(array({words}), words -> concat(words, {pairs}))[0]"
 
 
-def _cue_words(template_terms: DataFrame, min_cosine: float) -> list[str]:
-    """Words of which a passage needs one to reach ``min_cosine`` with any template.
+def _is_among(terms: DataFrame) -> str:
+    """SQL for whether ``term`` is one of ``terms``, which hold no character that needs escaping."""
+    listed = (row.term for row in terms.select("term").distinct().collect())
+    return "term IN ('" + "', '".join(listed) + "')"
+
+
+def _cues(template_terms: DataFrame, min_cosine: float) -> DataFrame:
+    """Terms of which a text needs one for any of its passages to reach ``min_cosine``.
 
     A cosine is at most the length of that part of the template's unit vector which the passage
-    shares. So each template gives its most distinctive words, until the terms that have none of
-    those are too short together. Leaving out passages without a cue thus loses no match.
+    shares. So each template gives its longest terms, until the rest are too short together.
     """
-    words = template_terms.withColumn("word", F.explode(F.split("term", " ")))
-    idf = F.max(F.when(F.col("term") == F.col("word"), F.col("idf")))
-    rarity = F.length("word") * idf.over(Window.partitionBy("word"))
-    plainest_first = Window.partitionBy("template").orderBy("anchor")
-    cues = (
-        words.withColumn("anchor", F.struct(rarity.alias("rarity"), "word"))
-        .groupBy("template", "term", "unit")
-        .agg(F.max("anchor").alias("anchor"))
-        .withColumn("reach", F.sqrt(F.sum(F.col("unit") ** 2).over(plainest_first)))
-        .where(F.col("reach") >= min_cosine - 1e-6)
-    )
-    return [row.word for row in cues.select("anchor.word").distinct().collect()]
+    shortest_first = Window.partitionBy("template").orderBy(F.length("term"), "term")
+    reach = F.sqrt(F.sum(F.col("unit") ** 2).over(shortest_first))
+    return template_terms.withColumn("reach", reach).where(F.col("reach") >= min_cosine - _SLACK)
 
 
-def _with_passages(files: DataFrame, cues: list[str]) -> DataFrame:
-    def has_cue(passage: Column) -> Column:
-        return F.exists(_words(passage), lambda word: word.isin(cues))
+def _may_reach(passage: str, is_known: str, min_cosine: float) -> str:
+    """SQL for whether the terms that templates have can make up enough of a passage's vector.
+
+    None of them has a greater weight than an unknown term, and together they weigh most if they
+    occur equally often.
+    """
+    distinct = "size(array_distinct(known))"
+    most = f"{distinct} * pow(1 + ln(try_divide(size(known), {distinct})), 2)"
+    share = f"try_divide({most}, {most} + size(array_distinct(terms)) - {distinct})"
+    is_enough = f"known -> sqrt({share}) >= {min_cosine - _SLACK}D"
+    of_terms = f"terms -> exists(array(filter(terms, term -> {is_known})), {is_enough})"
+    return f"exists(array({_terms(passage)}), {of_terms})"
+
+
+def _with_passages(files: DataFrame, template_terms: DataFrame, min_cosine: float) -> DataFrame:
+    """Add the passages that may match. Two bounds on the cosine leave out others, and lose none."""
+    is_cue = _is_among(_cues(template_terms, min_cosine))
+    may_match = _may_reach("part.passage", _is_among(template_terms), min_cosine)
 
     def ranked(passages: Column, rank: int) -> Column:
-        stating = F.filter(passages, lambda passage: has_cue(passage) & ~passage.rlike(_DENIAL))
         return F.transform(
-            stating, lambda passage: F.struct(passage.alias("passage"), F.lit(rank).alias("rank"))
+            passages, lambda passage: F.struct(passage.alias("passage"), F.lit(rank).alias("rank"))
         )
 
     path, text = F.col("path").cast("string"), F.col("text")
@@ -125,23 +140,17 @@ def _with_passages(files: DataFrame, cues: list[str]) -> DataFrame:
     paragraphs = F.split(text, r"\n\s*\n")
     parts = F.array_distinct(F.concat(F.array(header), paragraphs, lines))
     leading = F.concat(F.array(text), F.slice(paragraphs, 1, _OPENING_PARAGRAPHS))
-    passages = F.concat(
-        F.when(F.col("is_license_file"), ranked(leading, 0)).otherwise(F.array()),
-        F.when(has_cue(text), ranked(parts, 1)).otherwise(F.array()),
-    )
-    return rows.select(*IDENTITY, "path", "folder", "is_license_file", passages.alias("passages"))
+    has_cue = F.expr(f"exists({_terms('text')}, term -> {is_cue})")
+    first = F.when(F.col("is_license_file"), ranked(leading, 0)).otherwise(F.array())
+    cued = rows.withColumn("parts", F.when(has_cue, F.concat(first, ranked(parts, 1))))
+    possible = F.expr(f"filter(parts, part -> {may_match})")
+    passages = F.filter(possible, lambda part: ~part["passage"].rlike(_DENIAL))
+    return cued.select(*IDENTITY, "path", "folder", "is_license_file", passages.alias("passages"))
 
 
 def _term_weights(passages: DataFrame, keys: list[str]) -> DataFrame:
     """``term`` and sublinear ``tf`` for the words and word pairs of each ``passage``."""
-    worded = passages.select(*keys, _words("passage").alias("words")).where("size(words) > 0")
-    words = F.col("words")
-    pairs = F.zip_with(
-        F.slice(words, 1, F.size(words) - 1),
-        F.slice(words, 2, F.size(words) - 1),
-        lambda first, second: F.concat_ws(" ", first, second),
-    )
-    terms = worded.select(*keys, F.explode(F.concat(words, pairs)).alias("term"))
+    terms = passages.select(*keys, F.explode(F.expr(_terms("passage"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
