@@ -134,9 +134,10 @@ def score_toxicity(
         examples = keep(_example_vectors(marked.where("is_example").drop("is_example")))
         search, ballot = _index(examples, weights, settings)
         shared = spark.sparkContext.broadcast(search)
+        del search
         found = map_texts(texts(docs), lambda batch: shared.value(batch), _FOUND)
         found = keep(found.withColumn("serial", F.monotonically_increasing_id()))
-        shared.unpersist()
+        shared.destroy()
         measured = store(_with_whole_squares(found, weights), "neighbours")
 
         def votes_of_others(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -165,14 +166,12 @@ def _labelled(docs: DataFrame, labels: DataFrame, settings: Settings, keep: Keep
         .groupBy(*text, "size")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    fits = F.col("size") <= settings.max_example_bytes
-    so_far = Window.orderBy(*text)
-    is_example = (
-        fits
-        & (F.count_if(fits).over(so_far) <= settings.max_examples)
-        & (F.sum(F.when(fits, F.col("size"))).over(so_far) <= settings.max_example_bytes)
-    )
-    return keep(sample.select(*IDENTITY, "label", is_example.alias("is_example")))
+    sample = keep(sample)
+    fitting = sample.where(F.col("size") <= settings.max_example_bytes)
+    is_example = F.sum("size").over(Window.orderBy(*text)) <= settings.max_example_bytes
+    first = fitting.orderBy(*text).limit(settings.max_examples)
+    marks = F.broadcast(first.select(*text, is_example.alias("is_example")))
+    return keep(sample.join(marks, text, "left").select(*IDENTITY, "label", "is_example"))
 
 
 def _example_vectors(examples: DataFrame) -> DataFrame:
@@ -199,18 +198,28 @@ def _index(
         .select("term", F.coalesce("weight", F.lit(weights.lone_weight)).alias("weight"))
     )
     terms, term_weights = (column.to_numpy() for column in held.toArrow().sort_by("term").columns)
-    table = examples.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
-    numbers = _places(pc.list_flatten(table["terms"]).to_numpy(), terms)
-    vectors = Vectors(
-        numbers,
-        pc.list_flatten(table["counts"]).to_numpy() * term_weights[numbers],
-        bounds_of(pc.list_value_length(table["terms"]).to_numpy()),
-    )
+    table, vectors = _collected(examples, terms, term_weights)
+    pa.default_memory_pool().release_unused()
     # A text can be an example under both labels, and neither votes when it is calibrated on.
     k = settings.neighbours + 2
     index = BlockMaxIndex.build(vectors, len(terms))
     search = _Search(index, terms, term_weights, _TELLING * weights.lone_weight, k)
-    return search, _Ballot(table.select([*IDENTITY, "label"]), settings)
+    return search, _Ballot(table, settings)
+
+
+def _collected(
+    examples: DataFrame, terms: np.ndarray, weights: np.ndarray
+) -> tuple[pa.Table, Vectors]:
+    """The examples' names and labels, and their vectors, in the order that breaks ties."""
+    table = examples.toArrow()
+    order = pc.sort_indices(table, [("text_hash", "ascending"), ("label", "ascending")])
+    numbers = _places(pc.list_flatten(table["terms"]).to_numpy(), terms).astype(np.int32)
+    vectors = Vectors(
+        numbers,
+        pc.list_flatten(table["counts"]).to_numpy() * weights[numbers],
+        bounds_of(pc.list_value_length(table["terms"]).to_numpy()),
+    )
+    return table.select([*IDENTITY, "label"]).take(order), vectors.take(order.to_numpy())
 
 
 def _with_whole_squares(found: DataFrame, weights: TermWeights) -> DataFrame:
