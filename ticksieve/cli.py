@@ -16,6 +16,8 @@ from ticksieve.jobs.landing import IN_ORDER, check_files
 from ticksieve.jobs.repair import repair_gold
 from ticksieve.jobs.report import write_report
 from ticksieve.jobs.retention import expire
+from ticksieve.jobs.series import update_series
+from ticksieve.jobs.top_up import top_up
 from ticksieve.jobs.upgrade import add_fields
 from ticksieve.jobs.upkeep import bring_up_to_date
 from ticksieve.operators.quality import FINITE_NUMBERS, NOT_AHEAD
@@ -67,6 +69,13 @@ def check_landing(namespace: Namespace, options: argparse.Namespace) -> None:
     print(f"all {files.count()} files agree with bronze")
 
 
+def top_up_bronze(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
+    """Take in what files gained after they were read, or what a narrower subscription left."""
+    gained = top_up(options.landing, namespace, _settings(options), options.uploads)
+    medallion.catch_up(namespace, _settings(options))
+    return gained.groupBy("batch_no").count().orderBy("batch_no")
+
+
 def add_field(namespace: Namespace, options: argparse.Namespace) -> None:
     """Decode a further key of the messages from now on, into a new column."""
     added = add_fields(namespace, [Field(options.key, options.column, options.type)])
@@ -88,6 +97,11 @@ def report(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
     return write_report(namespace)
 
 
+def series(namespace: Namespace, options: argparse.Namespace) -> None:
+    """Update the stored price and volume series on the days of silver that have changed."""
+    print("updated:", ", ".join(update_series(namespace)) or "nothing")
+
+
 def correct(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
     """Merge amendments and cancellations into silver, and retry the quarantined rows."""
     notices, rules = namespace.spark.read.parquet(options.notices), _settings(options).rules
@@ -228,6 +242,9 @@ def _parser() -> argparse.ArgumentParser:
     add("check-landing", check_landing, files).add_argument(
         "--uploads", nargs="+", type=int, metavar="N", help="check only these"
     )
+    add("top-up", top_up_bronze, files).add_argument(
+        "--uploads", nargs="+", type=int, metavar="N", help="top up only these"
+    )
     command = add("add-field", add_field, tables)
     command.add_argument("key", help="as the feed spells it")
     command.add_argument("column", help="its name in the tables")
@@ -235,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     add("summary", summary, tables)
     add("reconcile", reconcile, tables)
     add("report", report, tables)
+    add("series", series, tables)
     add("correct", correct, settings).add_argument("notices", help="Parquet file or folder")
     command = add("backfill", backfill, settings)
     command.add_argument("messages", help="Parquet file or folder")

@@ -52,7 +52,8 @@ def check_files(
     - ``in_order``: bronze has exactly its messages.
     - ``unread``: bronze has none of them. The next run of the stream takes the file, unless it has
       read that path before; then a full refresh does.
-    - ``differs``: it was changed after it was read, or bronze was. A full refresh mends that.
+    - ``differs``: it was changed after it was read, or bronze was. A full refresh mends that, and
+      ``top_up`` adds what is missing if the file has only grown.
     - ``removed``: bronze has its messages but the folder no longer has it. A full refresh would
       drop them.
     """

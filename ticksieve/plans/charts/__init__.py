@@ -1,9 +1,11 @@
 """The datasets behind the price, volume and data quality charts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticksieve.jobs.load import load_messages
 from ticksieve.jobs.report import write_report
+from ticksieve.jobs.series import read_series, update_series
 from ticksieve.operators import charts, sketches
 from ticksieve.operators.quality import is_valid, quarantine
 from ticksieve.plans.inputs import all_messages, clean_trades, market_trades
@@ -11,6 +13,7 @@ from ticksieve.sources.capture import Capture
 from ticksieve.sources.replay import replay_lines
 from ticksieve.sources.wire import read_landed
 from ticksieve.tables.catalog import Namespace
+from ticksieve.tables.layers import SILVER
 
 
 def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +34,16 @@ def volume_series(spark: SparkSession, folder: str) -> DataFrame:
     return charts.volume_series(clean_trades(spark, folder))
 
 
+def stored_price_series(spark: SparkSession, folder: str, after_upload: int = 10) -> DataFrame:
+    """The price series from its table, built after some uploads and updated after the others."""
+    return read_series(_updated_twice(spark, folder, after_upload), "price")
+
+
+def stored_volume_series(spark: SparkSession, folder: str, after_upload: int = 10) -> DataFrame:
+    """The volume series from its table, built after some uploads and updated after the others."""
+    return read_series(_updated_twice(spark, folder, after_upload), "size")
+
+
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trades counted in 15 equal bins of their dollar value."""
     return charts.value_histogram(clean_trades(spark, folder))
@@ -64,3 +77,11 @@ def price_chart_downsample(spark: SparkSession, folder: str) -> DataFrame:
 def scatter_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable, uniform sample of 500 trades per exchange, small enough to draw."""
     return sketches.sample_per_exchange(market_trades(spark, folder))
+
+
+def _updated_twice(spark: SparkSession, folder: str, after_upload: int) -> Namespace:
+    namespace, is_early = Namespace.scratch(spark, "series"), F.col("batch_no") <= after_upload
+    for has_landed in (is_early, ~is_early):
+        namespace.table(SILVER).append(clean_trades(spark, folder).where(has_landed))
+        update_series(namespace)
+    return namespace

@@ -1,6 +1,7 @@
 """The path from landed files to gold, as a whole and hop by hop."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from ticksieve.jobs.compaction import compact
 from ticksieve.jobs.landing import check_uploads
 from ticksieve.jobs.load import full_refresh, layer_counts
 from ticksieve.jobs.retention import expire
+from ticksieve.jobs.top_up import top_up
 from ticksieve.jobs.upgrade import add_fields
 from ticksieve.operators.candles import gold_candles
 from ticksieve.operators.joins import stack
@@ -155,6 +157,16 @@ def landing_reconciliation(
         return stack([found, resumed, checked("refreshed")])
 
 
+def bronze_top_up(spark: SparkSession, folder: str, channel: str = "XT.X:BTC-USD") -> DataFrame:
+    """Bronze of a job that began with one subscription and was then topped up to the whole feed."""
+    namespace = Namespace.scratch(spark, "top_up")
+    with replay_lines(Capture(spark, folder).lines()) as replay:
+        _ingest(replay.land(), namespace, replace(BACKLOG, channel=channel))
+        top_up(replay.landing, namespace, BACKLOG)
+    is_topped_up = F.isnull("stream_batch").alias("topped_up")
+    return namespace.table(BRONZE).read().select(*MESSAGE_COLUMNS, "batch_no", is_topped_up)
+
+
 def stream_quality_split(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the messages from bronze into silver and quarantine, and return both by ``layer``."""
     namespace = Namespace.scratch(spark, "split")
@@ -213,8 +225,8 @@ def _both_sides(namespace: Namespace) -> DataFrame:
     return silver.unionByName(quarantined, allowMissingColumns=True)
 
 
-def _ingest(landing: str, namespace: Namespace) -> None:
-    messages = medallion.new_messages(landing, namespace, BACKLOG)
+def _ingest(landing: str, namespace: Namespace, settings: medallion.Settings = BACKLOG) -> None:
+    messages = medallion.new_messages(landing, namespace, settings)
     medallion.start_bronze(messages, namespace).awaitTermination()
 
 

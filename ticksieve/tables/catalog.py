@@ -200,10 +200,11 @@ class Table:
         return None
 
     def files(self) -> DataFrame:
-        """The partition and the size in bytes of each data file, from the listing alone."""
+        """The partition, name and size in bytes of each data file, from the listing alone."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         partition = F.regexp_extract("path", "=([^/]+)/[^/]+$", 1)
-        return listing.load(self._folder.path).select(partition.alias("partition"), "length")
+        name = F.substring_index("path", "/", -1).alias("name")
+        return listing.load(self._folder.path).select(partition.alias("partition"), name, "length")
 
     def contents(self) -> DataFrame:
         """All rows, with only the columns that every writer has to supply."""
