@@ -126,7 +126,7 @@ def test_calibration_rises_and_pools_what_breaks_the_order(spark):
 
 
 def test_the_classifier_scores_unlabelled_and_odd_rows(spark):
-    rows = [*mixed_rows(200), *odd_rows()]
+    rows = [*mixed_rows(200), *odd_rows(), (500, prose(500, 60_000) * 10)]
     known = [(n, int(n % 5 > 0)) for n in range(150)] + [(3, 1), (151, None), (None, 0)]
     scored = score_quality(documents(spark, rows), labels(spark, known)).collect()
     assert unordered([row.doc_id] for row in scored) == unordered([row[0]] for row in rows)

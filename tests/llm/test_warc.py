@@ -61,6 +61,15 @@ def test_every_page_comes_back_and_a_shared_payload_is_stored_once(
     assert all(row.payload_digest == hashlib.sha256(row.payload).hexdigest() for row in pages)
 
 
+def test_a_page_of_several_megabytes_comes_back_whole_and_is_revisited(spark, tmp_path):
+    html = prose(1, 60_000) * 10
+    pages = table(spark, [(n, f"http://example.org/{n}", html) for n in (1, 2)])
+    Archive.write(pages, str(tmp_path))
+    found = Archive.open(spark, str(tmp_path)).pages(pages).collect()
+    assert unordered((row.page_id, row.refers_to) for row in found) == [(1, None), (2, 1)]
+    assert len(html) > 4 * 10**6 and all(row.payload.decode() == html for row in found)
+
+
 def test_the_files_are_plain_warc(archive_path):
     kinds = []
     for file in (archive_path / "records").glob("*.warc.gz"):
