@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,7 @@ BatchJob = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 BATCH_BYTES = 2 * 2**20
 
 _shipped_to: set[str] = set()
+_stage_caches: dict[int, dict] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -36,11 +38,30 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def stage_cache() -> dict:
+    """Where a task can leave something for the next tasks of its stage in the same worker.
+
+    Spark reuses its Python workers for the whole session, so anything kept in a module would weigh
+    on all later jobs. This is dropped as soon as the worker turns to another stage.
+    """
+    stage = TaskContext.get().stageId()
+    if stage not in _stage_caches:
+        _stage_caches.clear()
+        _release_memory()
+    return _stage_caches.setdefault(stage, {})
+
+
 def map_batches(rows: DataFrame, job: BatchJob, schema: str) -> DataFrame:
     """Run ``job`` on the batches of each partition. It yields columns by name, as in ``schema``."""
     ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(out, layout) for out in job(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stage_cache()
+        yield from (_batch(out, layout) for out in job(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(
@@ -67,9 +88,15 @@ def map_groups(
     """Run ``compute`` on the rows of each ``key``. The caller must bound the size of a group."""
     ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.groupBy(key).applyInArrow(
-        lambda group: pa.Table.from_batches([_batch(compute(group), layout)]), schema
-    )
+
+    def run(group: pa.Table) -> pa.Table:
+        stage_cache()
+        result = _batch(compute(group), layout)
+        if group.nbytes > BATCH_BYTES:
+            _release_memory()
+        return pa.Table.from_batches([result])
+
+    return rows.groupBy(key).applyInArrow(run, schema)
 
 
 def small_batches(
@@ -86,6 +113,12 @@ def small_batches(
             start = end
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker's counts against its executor too."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [_array(columns[field.name], field.type) for field in layout]
     return pa.RecordBatch.from_arrays(arrays, schema=layout)

@@ -3,7 +3,6 @@
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 from ticksieve.llm.documents import whole_text
-from ticksieve.llm.tasks import Columns, map_batches, small_batches
+from ticksieve.llm.tasks import Columns, map_batches, small_batches, stage_cache
 from ticksieve.llm.words import bounds_of, ranges, strings, text_bytes
 
 ID_BYTES = 4
@@ -83,11 +82,13 @@ def _ends_word(data: np.ndarray) -> np.ndarray:
     return ends
 
 
-@lru_cache(maxsize=1)
 def _encoder(path: str) -> Encoder:
-    # Spark already runs a task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(path)
+    cache = stage_cache()
+    if path not in cache:
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        cache[path] = Encoder(path)
+    return cache[path]
 
 
 def token_pieces(
