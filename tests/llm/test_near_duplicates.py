@@ -11,11 +11,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, odd_rows, prose, unordered
-from ticksieve.llm import near_duplicates, queries
+from ticksieve.llm import near_duplicates, queries, salting
 from ticksieve.llm.components import connected_components
 from ticksieve.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from ticksieve.llm.parity_sketch import Similarity, bit_sketch
-from ticksieve.llm.salting import join_counted
+from ticksieve.llm.salting import Hubs, join_counted
 from ticksieve.llm.scratch import workspace
 from ticksieve.session import overridden
 
@@ -114,6 +114,32 @@ def test_a_key_of_half_the_rows_is_joined_by_several_tasks(spark, many_slices):
     assert np.bincount([row.task for row in placed]).max() < 8000
 
 
+def test_the_edges_of_a_hub_are_joined_by_several_tasks(spark, many_slices):
+    edges = spark.range(1, 20_001).selectExpr("id AS a", "IF(id % 2 = 0, 0, -id) AS b")
+    names = spark.range(-100, 1).selectExpr("id AS b", "string(id) AS name")
+    hubs = Hubs.of(edges, "a", "b")
+    assert hubs.salts == {0: 4}
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = hubs.join(edges, names, ["b"], "left")
+        placed = joined.selectExpr("b", "a", "name", "spark_partition_id() AS task").collect()
+    plain = edges.join(names, "b", "left").collect()
+    assert unordered(row[:3] for row in placed) == unordered(plain)
+    assert np.bincount([row.task for row in placed if row.b == 0]).max() < 8000
+
+
+def test_groups_stay_the_same_when_leaders_are_salted(spark, monkeypatch):
+    def recorded(edges, *ends):
+        measured.append(measure(edges, *ends))
+        return measured[-1]
+
+    measured, measure = [], Hubs.of
+    monkeypatch.setattr(Hubs, "of", recorded)
+    monkeypatch.setattr(salting, "_share_of_a_task", lambda rows, total: 5)
+    rows = [(seed, edited(prose(2, 150), seed, seed % 7)) for seed in range(60)]
+    assert found(spark, rows) == brute_force(rows)
+    assert any(hubs.salts for hubs in measured)
+
+
 @given(st.integers(0, 60), st.integers(1, 700), st.integers(0, 60))
 def test_sketch_distances_never_exceed_the_symmetric_difference(only_a, common, only_b):
     similarity = Similarity(words=1)

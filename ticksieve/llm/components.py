@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticksieve.llm.salting import Hubs
 from ticksieve.llm.scratch import Keep
 from ticksieve.llm.tasks import Columns, map_batches
 
@@ -38,12 +39,16 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame, keep: Keep) -> DataFrame:
     """Hang each node's larger neighbours on the smallest of it and its neighbours."""
     lowest = keep(edges.groupBy("node").agg(F.min("component").alias("lowest")))
-    joined = edges.join(lowest.withColumnRenamed("node", "component"), "component", "left")
+    above = lowest.withColumnRenamed("node", "component")
+    joined = Hubs.of(edges, "node", "component").join(edges, above, ["component"], "left")
     return joined.select("node", F.coalesce("lowest", "component").alias("component")).distinct()
 
 
 def _small_star(edges: DataFrame, keep: Keep) -> DataFrame:
-    """Hang each node and its smaller neighbours on the smallest of them."""
+    """Hang each node and its smaller neighbours on the smallest of them.
+
+    No key is hot here: a node has at most one such neighbour for each step of ``_join_locally``.
+    """
     lowest = keep(edges.groupBy("node").agg(F.min("component").alias("lowest")))
     others = edges.join(lowest, "node").where("component != lowest").select("component", "lowest")
     return lowest.union(others).toDF("node", "component").distinct()

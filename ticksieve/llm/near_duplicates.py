@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ticksieve.llm.components import connected_components
 from ticksieve.llm.documents import IDENTITY, one_of_each, texts, without
 from ticksieve.llm.parity_sketch import Similarity, bit_sketch, overlap
-from ticksieve.llm.salting import join_counted
+from ticksieve.llm.salting import Hubs, join_counted
 from ticksieve.llm.scratch import Keep, store, workspace
 from ticksieve.llm.tasks import Columns, map_batches, map_groups, map_texts, small_batches
 from ticksieve.llm.words import bounds_of, lists, run_starts, strings, text_bytes
@@ -421,11 +421,14 @@ def _verify(
     def side(name: str, *columns: str) -> list[Column]:
         return [F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns)]
 
-    close = pairs
+    close = keep(pairs)
+    # A leader is in as many pairs as its group has members.
+    hubs = Hubs.of(close, "a", "b")
     for name in "ab":
-        close = close.join(sketches.select("band", *side(name, "size", "bits")), [name, "band"])
+        bits = sketches.select("band", *side(name, "size", "bits"))
+        close = hubs.join(close, bits, [name, "band"])
     flipped = F.zip_with("bits_a", "bits_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    hamming = F.aggregate(flipped, F.lit(0).cast("long"), lambda total, bits: total + bits)
+    hamming = F.aggregate(flipped, F.lit(0).cast("long"), lambda total, count: total + count)
     both_sizes, percent = F.col("size_a") + F.col("size_b"), similarity.percent
     close = close.where(hamming * (100 + percent) <= both_sizes * (100 - percent))
     if one_each:
@@ -433,7 +436,7 @@ def _verify(
     close = keep(close.select("a", "b"))
     sets = sketches.where("shingles IS NOT NULL")
     for name in "ab":
-        close = close.join(sets.select(*side(name, "shingles")), name)
+        close = hubs.join(close, sets.select(*side(name, "shingles")), [name])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

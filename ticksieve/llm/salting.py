@@ -1,6 +1,15 @@
-"""A join that spreads hot keys over tasks, for a table that already counts each key's rows."""
+"""Joins that spread the rows of hot keys over tasks.
 
-from pyspark.sql import DataFrame
+A key gets a salt for each average task that its rows would fill. Fewer keys of a column than there
+are tasks can have several, and only those are collected or broadcast.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksieve.operators.joins import shuffle_partitions
@@ -9,17 +18,58 @@ _LEAST_ROWS_PER_SALT = 1000
 
 
 def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
-    """Join a stored ``table`` of one row per ``key``, whose ``count`` is that key's in ``rows``.
-
-    A key gets a salt for each average task that its rows would fill. Fewer keys than there are
-    tasks can have several, and only those are broadcast.
-    """
-    total = table.agg(F.sum(count)).first()[0] or 0
-    share = max(total // shuffle_partitions(rows), _LEAST_ROWS_PER_SALT)
+    """Join a stored ``table`` of one row per ``key``, whose ``count`` is that key's in ``rows``."""
+    share = _share_of_a_task(rows, table.agg(F.sum(count)).first()[0] or 0)
     salts = F.ceil(F.col(count) / share)
-    hot = F.broadcast(table.where(F.col(count) > share).select(key, salts.alias("_salts")))
+    hot = table.where(F.col(count) > share).select(key, salts.alias("_salts"))
     # Identical rows differ only in where they lie.
     lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(lot, F.nvl("_salts", F.lit(1))))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")
+    salted = _with_salt_count(rows, hot, key)
+    return _join(salted, table.withColumn("_salts", salts), [key], lot, "inner")
+
+
+@dataclass(frozen=True)
+class Hubs:
+    """The nodes of a graph that have more edges than a task should take, with their ``salts``."""
+
+    salts: Mapping[int, int]
+    ends: Sequence[str]
+
+    @classmethod
+    def of(cls, edges: DataFrame, *ends: str) -> "Hubs":
+        """Count the stored ``edges`` of each node; ``ends`` are their columns of 64-bit nodes."""
+        total = edges.count()
+        share = _share_of_a_task(edges, total)
+        if total <= share:
+            return cls({}, ends)
+        degrees = edges.select(F.explode(F.array(*ends)).alias("node")).groupBy("node").count()
+        hubs = degrees.where(F.col("count") > share).collect()
+        return cls({node: math.ceil(degree / share) for node, degree in hubs}, ends)
+
+    def join(
+        self, edges: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """An inner or left join of ``edges`` to a ``table`` on ``keys``, the first being an end."""
+        if not self.salts:
+            return edges.join(table, list(keys), how)
+        listed = pa.table({keys[0]: list(self.salts), "_salts": list(self.salts.values())})
+        hot = edges.sparkSession.createDataFrame(listed)
+        edges, table = (_with_salt_count(side, hot, keys[0]) for side in (edges, table))
+        return _join(edges, table, keys, F.xxhash64(*self.ends), how)
+
+
+def _share_of_a_task(rows: DataFrame, total: int) -> int:
+    return max(total // shuffle_partitions(rows), _LEAST_ROWS_PER_SALT)
+
+
+def _with_salt_count(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    return rows.join(F.broadcast(hot), key, "left").fillna({"_salts": 1})
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], lot: Column, how: str
+) -> DataFrame:
+    """Each row takes one of its key's ``_salts`` by ``lot``, and the table's rows take them all."""
+    salted = rows.withColumn("_salt", F.pmod(lot, "_salts")).drop("_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted.join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
