@@ -20,6 +20,8 @@ from ticksieve.jobs.series import update_series
 from ticksieve.jobs.top_up import top_up
 from ticksieve.jobs.upgrade import add_fields
 from ticksieve.jobs.upkeep import bring_up_to_date
+from ticksieve.jobs.zoom import read_outlines, update_outlines
+from ticksieve.operators.outlines import price_line, volume_bars
 from ticksieve.operators.quality import FINITE_NUMBERS, NOT_AHEAD
 from ticksieve.operators.trades import enrich
 from ticksieve.plans.directory import QUERIES
@@ -32,6 +34,7 @@ from ticksieve.tables.catalog import Namespace
 from ticksieve.tables.layers import BRONZE, SILVER
 
 _EXTRA_RULES = {rule.name: rule for rule in (FINITE_NUMBERS, NOT_AHEAD)}
+_CHARTS = {"price": price_line, "volume": volume_bars}
 
 Job = Callable[[Namespace, argparse.Namespace], DataFrame | None]
 
@@ -102,6 +105,18 @@ def series(namespace: Namespace, options: argparse.Namespace) -> None:
     print("updated:", ", ".join(update_series(namespace)) or "nothing")
 
 
+def outlines(namespace: Namespace, options: argparse.Namespace) -> None:
+    """Update the outlines that charts are drawn from, on the days of silver that have changed."""
+    print("updated:", ", ".join(update_outlines(namespace)) or "nothing")
+
+
+def chart(namespace: Namespace, options: argparse.Namespace) -> None:
+    """Write out the price line or the volume bars of a stretch of time, at any zoom."""
+    width = timedelta(seconds=options.seconds)
+    found = read_outlines(namespace, width, options.start, options.end, options.pairs)
+    _CHARTS[options.kind](found).write.parquet(options.output)
+
+
 def correct(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
     """Merge amendments and cancellations into silver, and retry the quarantined rows."""
     notices, rules = namespace.spark.read.parquet(options.notices), _settings(options).rules
@@ -253,6 +268,14 @@ def _parser() -> argparse.ArgumentParser:
     add("reconcile", reconcile, tables)
     add("report", report, tables)
     add("series", series, tables)
+    add("outlines", outlines, tables)
+    command = add("chart", chart, tables)
+    command.add_argument("kind", choices=_CHARTS)
+    command.add_argument("seconds", type=float, help="the time that a pixel or a bar stands for")
+    command.add_argument("output", help="new folder to write the chart's rows to, as Parquet")
+    command.add_argument("--start", type=datetime.fromisoformat, help="in UTC")
+    command.add_argument("--end", type=datetime.fromisoformat, help="in UTC, and not included")
+    command.add_argument("--pairs", nargs="+", metavar="PAIR", help="chart only these")
     add("correct", correct, settings).add_argument("notices", help="Parquet file or folder")
     command = add("backfill", backfill, settings)
     command.add_argument("messages", help="Parquet file or folder")

@@ -50,7 +50,7 @@ def update_series(namespace: Namespace) -> list[str]:
     require_idle(namespace)
     silver, counts = namespace.table(SILVER), namespace.table(SERIES_DAYS)
     silver.finish_swaps()
-    checksums = _file_checksums(silver)
+    checksums = file_checksums(silver)
     done = counts.read().select(F.col("trade_date").cast("string"), "silver_files").distinct()
     unmatched = checksums.union(done).groupBy("day", "silver_files").count().where("count = 1")
     days = sorted({row.day for row in unmatched.collect()})
@@ -92,6 +92,7 @@ def read_series(
     return points.select(*PAIR, number.alias("point_no"), "trade_time", value)
 
 
-def _file_checksums(silver: Table) -> DataFrame:
+def file_checksums(silver: Table) -> DataFrame:
+    """Per ``day``, a checksum ``silver_files`` of its files as they are listed now."""
     by_day = silver.files().groupBy(F.col("partition").alias("day"))
     return by_day.agg(F.bit_xor(F.xxhash64("name", "length")).alias("silver_files"))

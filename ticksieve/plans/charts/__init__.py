@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticksieve.functions.times import HOUR
 from ticksieve.jobs.load import load_messages
 from ticksieve.jobs.report import write_report
 from ticksieve.jobs.series import read_series, update_series
-from ticksieve.operators import charts, sketches
+from ticksieve.jobs.zoom import read_outlines, update_outlines
+from ticksieve.operators import charts, outlines, sketches
 from ticksieve.operators.quality import is_valid, quarantine
 from ticksieve.plans.inputs import all_messages, clean_trades, market_trades
 from ticksieve.sources.capture import Capture
@@ -44,6 +46,16 @@ def stored_volume_series(spark: SparkSession, folder: str, after_upload: int = 1
     return read_series(_updated_twice(spark, folder, after_upload), "size")
 
 
+def zoomed_price_line(spark: SparkSession, folder: str, after_upload: int = 10) -> DataFrame:
+    """The price line at an hour to a pixel, from stored outlines and the uploads since."""
+    return outlines.price_line(read_outlines(_partly_outlined(spark, folder, after_upload), HOUR))
+
+
+def zoomed_volume_bars(spark: SparkSession, folder: str, after_upload: int = 10) -> DataFrame:
+    """Each hour's volume and largest trade, from stored outlines and the uploads since."""
+    return outlines.volume_bars(read_outlines(_partly_outlined(spark, folder, after_upload), HOUR))
+
+
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trades counted in 15 equal bins of their dollar value."""
     return charts.value_histogram(clean_trades(spark, folder))
@@ -85,3 +97,11 @@ def _updated_twice(spark: SparkSession, folder: str, after_upload: int) -> Names
         namespace.table(SILVER).append(clean_trades(spark, folder).where(has_landed))
         update_series(namespace)
     return namespace
+
+
+def _partly_outlined(spark: SparkSession, folder: str, after_upload: int) -> Namespace:
+    namespace, is_early = Namespace.scratch(spark, "zoom"), F.col("batch_no") <= after_upload
+    namespace.table(SILVER).append(clean_trades(spark, folder).where(is_early))
+    update_outlines(namespace)
+    namespace.table(SILVER).append(clean_trades(spark, folder).where(~is_early))
+    return namespace
