@@ -3,10 +3,12 @@ import random
 import re
 from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, unordered
-from ticksieve.llm import queries
+from ticksieve.llm import positional_index, queries
 from ticksieve.llm.decontamination import contamination, find_contamination
 from ticksieve.llm.positional_index import Phrases, PositionalIndex
 
@@ -108,3 +110,15 @@ def test_the_report_on_a_recorded_corpus(spark, data_dir):
         for digest in [hashlib.sha256(",".join(ids).encode())]
     ]
     assert unordered(queries.benchmark_overlap(spark, folder).collect()) == unordered(expected)
+
+
+def test_a_shard_that_is_split_in_parts_has_the_positions_of_its_words():
+    texts = ["", "Alpha beta " * 250_000, " " * 3_000_000, "gamma, ALPHA", "beta delta " * 250_000]
+    batch = pa.record_batch({"doc_id": range(5), "text_hash": range(5), "text": texts})
+    postings, listed = positional_index._shard_rows(0, batch)
+    by_text = [re.findall("[a-z]+", text.lower()) for text in texts]
+    spelt = np.array([word for own in by_text for word in own])
+    assert sorted(postings["term"].to_pylist()) == ["alpha", "beta", "delta", "gamma"]
+    for term, positions in zip(postings["term"].to_pylist(), postings["positions"].to_pylist()):
+        assert np.array_equal(np.frombuffer(positions, "<i4"), np.flatnonzero(spelt == term))
+    assert [n_words for _, _, n_words in listed["documents"][0]] == list(map(len, by_text))

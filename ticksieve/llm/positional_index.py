@@ -116,13 +116,11 @@ class PositionalIndex:
 
 
 def _shard_rows(shard: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    words = split_words(batch["text"], ALPHANUMERIC_FOLDED)
-    ordered = np.sort(words.codes.astype(np.int64) << 32 | np.arange(len(words.codes)))
-    bounds = bounds_of(np.bincount(words.codes, minlength=len(words.vocabulary)))
+    words = _shard_words(batch)
     yield {
         "shard": np.full(len(words.vocabulary), shard),
         "term": words.vocabulary,
-        "positions": strings(ordered.astype("<i4"), bounds * 4, pa.binary()),
+        "positions": _positions_by_term(words),
         "documents": pa.nulls(len(words.vocabulary)),
     }
     ids = (batch[name].to_pylist() for name in ("doc_id", "text_hash"))
@@ -130,6 +128,24 @@ def _shard_rows(shard: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     yield {"shard": [shard], "term": [None], "positions": [None], "documents": [documents]}
 
 
+def _shard_words(batch: pa.RecordBatch) -> Words:
+    """Splitting takes over ten times a text's size in memory, so a shard is split in parts."""
+    parts = [split_words(part["text"], ALPHANUMERIC_FOLDED) for part in small_batches([batch])]
+    coded = [pa.DictionaryArray.from_arrays(part.codes, part.vocabulary) for part in parts]
+    unified = pa.chunked_array(coded).unify_dictionaries().combine_chunks()
+    counts = np.concatenate([part.counts for part in parts])
+    return Words(unified.indices.to_numpy(), unified.dictionary, bounds_of(counts))
+
+
+def _positions_by_term(words: Words) -> pa.Array:
+    """For each term, its ascending positions as 32-bit integers."""
+    postings = np.left_shift(words.codes, 32, dtype=np.int64)
+    postings |= np.arange(len(postings), dtype=np.int32)
+    postings.sort()
+    bounds = np.searchsorted(postings, np.arange(len(words.vocabulary) + 1) << 32)
+    return strings(postings.astype("<i4"), bounds * 4, pa.binary())
+
+
 class _Shard:
     """One shard's postings of the terms of some phrases."""
 
