@@ -33,11 +33,11 @@ from ticksieve.llm.salting import Hubs, join_counted
 from ticksieve.llm.scratch import Keep, store, workspace
 from ticksieve.llm.tasks import Columns, map_batches, map_groups, map_texts, small_batches
 from ticksieve.llm.words import bounds_of, lists, run_starts, strings, text_bytes
-from ticksieve.operators.joins import Lookup
+from ticksieve.operators.joins import Lookup, shuffle_partitions
 
 # The screen deals its keys into buckets of about this many, and into enough to keep cores busy.
-_KEYS_PER_BUCKET = 2_000_000
-_MIN_BUCKETS = 64
+_KEYS_PER_BUCKET = 1_000_000
+_MAX_BUCKETS_PER_TASK = 16
 _KEYS_PER_FLUSH = 500_000
 # Stands for the owner of a key that several texts have.
 _SHARED = 0
@@ -122,10 +122,13 @@ def _sizes(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _screen(rows: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``text_hash`` of the texts that have too few segments of their own to be cleared."""
     shingles = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(_MIN_BUCKETS, math.ceil(shingles / _KEYS_PER_BUCKET))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    buckets, tasks = _buckets_and_tasks(shingles, cores, shuffle_partitions(rows))
     claim = partial(_claim_keys, similarity=similarity, buckets=buckets)
-    claims = map_batches(rows.drop("doc_id"), claim, "bucket long, keys binary, owners binary")
-    counted = map_groups(claims, "bucket", _count_own_keys, "owner long, own_keys long")
+    claims = map_batches(rows.drop("doc_id"), claim, "bucket int, keys binary, owners binary")
+    # Hashing so few buckets would give some tasks several times their share.
+    dealt = claims.repartitionById(tasks, "bucket")
+    counted = map_groups(dealt, "bucket", _count_own_keys, "owner long, own_keys long")
     own_keys = counted.groupBy("owner").agg(F.sum("own_keys").alias("own_keys"))
     placed = sizes.select("text_hash", F.inline("bands")).distinct()
     return (
@@ -137,6 +140,13 @@ def _screen(rows: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
+def _buckets_and_tasks(keys: int, cores: int, partitions: int) -> tuple[int, int]:
+    """How to divide the screen so that neither a bucket nor a task grows with the corpus."""
+    buckets = max(cores, math.ceil(keys / _KEYS_PER_BUCKET))
+    per_task = min(max(buckets // partitions, 1), _MAX_BUCKETS_PER_TASK)
+    return buckets, math.ceil(buckets / per_task)
+
+
 def _claim_keys(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, buckets: int
 ) -> Iterator[Columns]:
