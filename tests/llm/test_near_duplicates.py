@@ -140,11 +140,11 @@ def test_groups_stay_the_same_when_leaders_are_salted(spark, monkeypatch):
     assert any(hubs.salts for hubs in measured)
 
 
-@given(st.integers(0, 10**13), st.integers(1, 4000), st.integers(1, 100_000))
-def test_no_task_of_the_screen_grows_with_the_corpus(keys, cores, partitions):
-    buckets, tasks = near_duplicates._buckets_and_tasks(keys, cores, partitions)
-    assert keys <= buckets * 1_000_000 and buckets <= tasks * 16
-    assert tasks >= min(cores, partitions)
+@given(st.integers(0, 10**13), st.integers(1, 100_000))
+def test_the_tasks_of_the_screen_are_bounded_for_any_corpus(keys, partitions):
+    buckets, tasks = near_duplicates._buckets_and_tasks(keys, partitions)
+    assert keys <= buckets * near_duplicates._KEYS_PER_BUCKET and buckets <= tasks * 16
+    assert tasks >= min(buckets, partitions)
 
 
 @given(st.integers(0, 60), st.integers(1, 700), st.integers(0, 60))

@@ -36,7 +36,8 @@ from ticksieve.llm.words import bounds_of, lists, run_starts, strings, text_byte
 from ticksieve.operators.joins import Lookup, shuffle_partitions
 
 # The screen deals its keys into buckets of about this many, and into enough to keep cores busy.
-_KEYS_PER_BUCKET = 1_000_000
+_KEYS_PER_BUCKET = 2_000_000
+_MIN_BUCKETS = 64
 _MAX_BUCKETS_PER_TASK = 16
 _KEYS_PER_FLUSH = 500_000
 # Stands for the owner of a key that several texts have.
@@ -122,8 +123,7 @@ def _sizes(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _screen(rows: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``text_hash`` of the texts that have too few segments of their own to be cleared."""
     shingles = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    buckets, tasks = _buckets_and_tasks(shingles, cores, shuffle_partitions(rows))
+    buckets, tasks = _buckets_and_tasks(shingles, shuffle_partitions(rows))
     claim = partial(_claim_keys, similarity=similarity, buckets=buckets)
     claims = map_batches(rows.drop("doc_id"), claim, "bucket int, keys binary, owners binary")
     # Hashing so few buckets would give some tasks several times their share.
@@ -140,9 +140,13 @@ def _screen(rows: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
-def _buckets_and_tasks(keys: int, cores: int, partitions: int) -> tuple[int, int]:
-    """How to divide the screen so that neither a bucket nor a task grows with the corpus."""
-    buckets = max(cores, math.ceil(keys / _KEYS_PER_BUCKET))
+def _buckets_and_tasks(keys: int, partitions: int) -> tuple[int, int]:
+    """How to divide the screen so that both a bucket and a task have a bounded size.
+
+    A text is counted in every bucket that has a key of its own, so more buckets mean more counts,
+    up to one for each key.
+    """
+    buckets = max(_MIN_BUCKETS, math.ceil(keys / _KEYS_PER_BUCKET))
     per_task = min(max(buckets // partitions, 1), _MAX_BUCKETS_PER_TASK)
     return buckets, math.ceil(buckets / per_task)
 
