@@ -39,7 +39,8 @@ def latest_notices(notices: DataFrame) -> Lookup:
     Joining it adds ``notice_id``, ``notice_kind`` and the new values.
     """
     latest = usable_notices(notices).groupBy(*IDENTITY).agg(F.max(F.struct(*NOTICE)).alias("last"))
-    return Lookup(latest.select(*IDENTITY, "last.*").drop("issued_at"), IDENTITY)
+    in_force = latest.select(*IDENTITY, "last.*").drop("issued_at")
+    return Lookup(in_force, IDENTITY, rare_matches=True)
 
 
 def corrected(trades: DataFrame, notices: DataFrame) -> DataFrame:

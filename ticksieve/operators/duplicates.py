@@ -38,7 +38,7 @@ def conflicts(trades: DataFrame) -> DataFrame:
         .where(" OR ".join(fields))
     )
     return (
-        Lookup(conflicting, IDENTITY)
+        Lookup(conflicting, IDENTITY, rare_matches=True)
         .join(identified.select(*IDENTITY, *VERSION))
         .groupBy(*IDENTITY, *fields)
         .agg(F.count("*").alias("message_count"), F.count_distinct(*VERSION).alias("version_count"))
@@ -58,7 +58,7 @@ def missed_trades(backfill: DataFrame, known: DataFrame) -> DataFrame:
         .select(backfill.columns)
     )
     # The backfill is the smaller side, so it narrows the known trades down before any shuffle.
-    wanted = Lookup(identified.select(*IDENTITY).distinct(), IDENTITY)
+    wanted = Lookup(identified.select(*IDENTITY).distinct(), IDENTITY, rare_matches=True)
     present = wanted.join(known.select(*IDENTITY), "left_semi").distinct()
     return fetched.join(present, list(IDENTITY), "left_anti")
 
@@ -76,7 +76,8 @@ def compare_with_backfill(live: DataFrame, backfill: DataFrame) -> DataFrame:
     )
     yes = F.lit(True)
     minutes = Lookup(backfill.select("minute", yes.alias("covered")).distinct(), ["minute"])
-    fetched = Lookup(backfill.select(*IDENTITY, yes.alias("fetched")).distinct(), IDENTITY)
+    identities = backfill.select(*IDENTITY, yes.alias("fetched")).distinct()
+    fetched = Lookup(identities, IDENTITY, rare_matches=True)
     relevant = minutes.join(fetched.join(live, "left"), "left").where("covered OR fetched")
     is_live, is_backfill = F.col("is_live"), F.col("is_backfill")
     versions = (
