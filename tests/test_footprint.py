@@ -6,12 +6,13 @@ import pytest
 
 from tests import odd_capture
 from tests.compare import assert_same_rows, duckdb_rows
-from tests.messages import MESSAGES, NOTICES, message, notice
+from tests.messages import MESSAGES, NOTICES, enriched, message, notice
 from tests.task_log import Task, logged_tasks
 from ticksieve.operators import joins
 from ticksieve.plans import upkeep
 from ticksieve.plans.cross_check import expected_sql
 from ticksieve.session import overridden
+from ticksieve.tables.layers import SILVER
 
 TRADES = 6_000
 
@@ -80,3 +81,22 @@ def test_a_filtered_lookup_equals_a_plain_join(spark, large_lookups, how, kind):
 
 def test_upkeep_does_not_shuffle_the_trades_that_it_leaves_alone(tasks_of, large_lookups):
     assert shuffled(tasks_of(upkeep.gold_after_corrections)) < TRADES / 4
+
+
+def held_while_storing(tasks: list[Task]) -> set[int]:
+    """The bytes held by each task that stores much of the feed straight from a scan."""
+    storing = (task for task in tasks if task.rows_written > TRADES / 10)
+    return {task.peak_bytes for task in storing if not task.rows_fetched}
+
+
+def test_the_split_is_stored_for_a_retry_without_holding_its_rows(tasks_of):
+    assert held_while_storing(tasks_of(upkeep.quarantine_reprocess)) == {0}
+
+
+def test_a_task_may_meet_more_partitions_than_it_keeps_open(spark, namespace):
+    trades = enriched(spark, [message(n % 40 * 86_400, i=str(n)) for n in range(200)]).coalesce(1)
+    silver = namespace.table(SILVER)
+    silver.replace(trades)
+    assert len(silver.read().inputFiles()) == 40
+    columns = ("trade_id", "trade_time")
+    assert_same_rows(silver.read().select(*columns), trades.select(*columns))
