@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tests.messages import MESSAGES, NOTICES, enriched, message, notice
 from tests.task_log import Task, logged_tasks
 from ticksieve.operators import joins
-from ticksieve.plans import quality, upkeep
+from ticksieve.plans import charts, quality, upkeep
 from ticksieve.plans.cross_check import expected_sql
 from ticksieve.session import overridden
 from ticksieve.tables.layers import SILVER
@@ -104,3 +104,7 @@ def test_a_task_may_meet_more_partitions_than_it_keeps_open(spark, namespace):
 
 def test_the_layers_are_loaded_without_holding_their_rows(tasks_of):
     assert held_while_storing(tasks_of(quality.split_reconciliation)) == {0}
+
+
+def test_silver_is_appended_to_for_prices_without_holding_its_rows(tasks_of):
+    assert held_while_storing(tasks_of(charts.stored_price_series)) == {0}
