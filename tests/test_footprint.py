@@ -108,3 +108,7 @@ def test_the_layers_are_loaded_without_holding_their_rows(tasks_of):
 
 def test_silver_is_appended_to_for_prices_without_holding_its_rows(tasks_of):
     assert held_while_storing(tasks_of(charts.stored_price_series)) == {0}
+
+
+def test_a_merge_shuffles_only_the_trades_that_may_have_a_notice(tasks_of, large_lookups):
+    assert shuffled(tasks_of(upkeep.silver_corrections_merge)) < TRADES / 10
