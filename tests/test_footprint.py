@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tests.messages import MESSAGES, NOTICES, enriched, message, notice
 from tests.task_log import Task, logged_tasks
 from ticksieve.operators import joins
-from ticksieve.plans import charts, quality, upkeep
+from ticksieve.plans import charts, layers, quality, upkeep
 from ticksieve.plans.cross_check import expected_sql
 from ticksieve.session import overridden
 from ticksieve.tables.layers import SILVER
@@ -112,3 +112,7 @@ def test_silver_is_appended_to_for_prices_without_holding_its_rows(tasks_of):
 
 def test_a_merge_shuffles_only_the_trades_that_may_have_a_notice(tasks_of, large_lookups):
     assert shuffled(tasks_of(upkeep.silver_corrections_merge)) < TRADES / 10
+
+
+def test_uploads_are_replayed_and_split_without_holding_their_rows(tasks_of):
+    assert held_while_storing(tasks_of(layers.stream_quality_split)) == {0}
