@@ -9,9 +9,11 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tests.messages import MESSAGES, NOTICES, enriched, message, notice
 from tests.task_log import Task, logged_tasks
 from ticksieve.operators import joins
-from ticksieve.plans import charts, layers, quality, upkeep
+from ticksieve.plans import charts, layers, live, quality, upkeep
 from ticksieve.plans.cross_check import expected_sql
 from ticksieve.session import overridden
+from ticksieve.sources.replay import replay_messages
+from ticksieve.streaming import price_jumps
 from ticksieve.tables.layers import SILVER
 
 TRADES = 6_000
@@ -116,3 +118,16 @@ def test_a_merge_shuffles_only_the_trades_that_may_have_a_notice(tasks_of, large
 
 def test_uploads_are_replayed_and_split_without_holding_their_rows(tasks_of):
     assert held_while_storing(tasks_of(layers.stream_quality_split)) == {0}
+
+
+def test_only_the_crowded_markets_are_sliced_to_find_jumps(tasks_of, monkeypatch):
+    monkeypatch.setattr(price_jumps, "MAX_TRADES_PER_TASK", 100)
+    # Slicing shuffles a trade three times, and a third of the feed needs it.
+    assert shuffled(tasks_of(live.stream_price_jumps)) < 2.3 * TRADES
+
+
+def test_a_large_upload_can_be_read_by_several_tasks(spark):
+    ids = spark.range(200_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS i")
+    with replay_messages(ids.selectExpr("i", "1 AS batch_no")) as replay:
+        (file,) = spark.read.parquet(*replay.waiting()).inputFiles()
+        assert pq.read_metadata(file.removeprefix("file://")).num_row_groups > 1

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticksieve.functions.trades import MARKET, TRADE_ORDER
 from ticksieve.operators.joins import Lookup
 from ticksieve.operators.ordered import look_back, sliced_evenly
+from ticksieve.sources.storage import materialize
 from ticksieve.streaming.runner import MicroBatch, start_stream
 from ticksieve.tables.catalog import ByNumber, Namespace, Table, TableSpec
 
@@ -50,7 +51,7 @@ OPEN_UPLOAD = TableSpec(
 _GROUP = (*MARKET, "is_new", "batch_no")
 _WITHOUT = ("time_without", "price_without")
 
-# Up to this size a group is sorted whole, which spares a live micro-batch three shuffles.
+# Up to this size a group is sorted whole, which spares its trades three shuffles.
 MAX_TRADES_PER_TASK = 50_000
 
 
@@ -79,19 +80,24 @@ def start(
         ratio = F.col("price") / F.col("previous_price")
         is_jump = ~ratio.between(low_ratio, high_ratio)
         is_stale = F.coalesce(F.col("trade_time") < F.col("time_before"), F.lit(False))
-        current = groups.join(new).where(~is_stale).select(*_GROUP, *TRADE_ORDER, "price_before")
-        if groups.table.where(F.col("trades") > MAX_TRADES_PER_TASK).isEmpty():
-            whole_group = Window.partitionBy(*_GROUP).orderBy(*TRADE_ORDER)
-            found = current.withColumns(_previous(whole_group)).where(is_jump)
-        else:
+        is_crowded = F.col("trades") > MAX_TRADES_PER_TASK
+        current = groups.join(new).where(~is_stale)
+        columns = (*_GROUP, *TRADE_ORDER, "price_before")
+        whole_group = Window.partitionBy(*_GROUP).orderBy(*TRADE_ORDER)
+        ordinary = current.where(~is_crowded).select(*columns)
+        found = ordinary.withColumns(_previous(whole_group)).where(is_jump)
+        if not groups.table.where(is_crowded).isEmpty():
             # A trade that follows its own copy is no jump, so copies can go before the slicing.
-            sliced = sliced_evenly(current.distinct(), _GROUP, TRADE_ORDER, unique=True)
-            found = look_back(sliced, _GROUP, TRADE_ORDER, _previous, keep=is_jump)
+            crowded = current.where(is_crowded).select(*columns).distinct()
+            sliced = sliced_evenly(crowded, _GROUP, TRADE_ORDER, unique=True)
+            in_slices = look_back(sliced, _GROUP, TRADE_ORDER, _previous, keep=is_jump)
+            found = found.unionByName(in_slices)
         return found.withColumn("price_ratio", ratio)
 
     def write(batch: MicroBatch) -> None:
         arrived = batch.rows.fillna({"batch_no": batch.number})
-        first, last = arrived.agg(F.min(upload), F.max(upload)).first()
+        last_trades = materialize(_last_trades(arrived))
+        first, last = last_trades.agg(F.min(upload), F.max(upload)).first()
         remembered = state.read([str((batch.number - 1) % 2)])
         if last is None:
             state.overwrite(batch.stamped(remembered))
@@ -104,8 +110,9 @@ def start(
         if overlaps is not None:
             reopened, known = _rewind(earlier_parts, remembered, overlaps)
             new = new.unionByName(reopened.select(new.columns))
+            last_trades = _last_trades(new)
         new = new.withColumn("is_new", F.lit(True))
-        groups = Lookup(_group_ends(new, known), _GROUP)
+        groups = Lookup(_group_ends(last_trades, known), _GROUP)
         if overlaps is None:
             batch.append(alerts, jumps(new, groups))
         else:
@@ -192,16 +199,21 @@ def _previous(series: WindowSpec) -> dict[str, Column]:
     return {"previous_price": F.coalesce(F.lag("price").over(series), "price_before")}
 
 
-def _group_ends(new: DataFrame, remembered: DataFrame) -> DataFrame:
-    """Each group's size, and the time and price of its market's newest trade before and after."""
-    ends = (
-        new.groupBy(*_GROUP)
+def _last_trades(new: DataFrame) -> DataFrame:
+    """The size of each group of new trades, and the time and price of its last one."""
+    return (
+        new.groupBy(*MARKET, "batch_no")
         .agg(F.max(F.struct(*TRADE_ORDER)).alias("last"), F.count("*").alias("trades"))
+        .withColumn("is_new", F.lit(True))
         .select(*_GROUP, "trades", "last.trade_time", "last.price")
-        .unionByName(
-            remembered.select(*MARKET, "trade_time", "price", F.lit(False).alias("is_new")),
-            allowMissingColumns=True,
-        )
+    )
+
+
+def _group_ends(last_trades: DataFrame, remembered: DataFrame) -> DataFrame:
+    """Each group's size, and the time and price of its market's newest trade before and after."""
+    ends = last_trades.unionByName(
+        remembered.select(*MARKET, "trade_time", "price", F.lit(False).alias("is_new")),
+        allowMissingColumns=True,
     )
     groups = Window.partitionBy(*MARKET).orderBy("is_new", "batch_no")
     newest = F.max(F.struct("trade_time", "is_new", "batch_no", "price"))
