@@ -131,3 +131,8 @@ def test_a_large_upload_can_be_read_by_several_tasks(spark):
     with replay_messages(ids.selectExpr("i", "1 AS batch_no")) as replay:
         (file,) = spark.read.parquet(*replay.waiting()).inputFiles()
         assert pq.read_metadata(file.removeprefix("file://")).num_row_groups > 1
+
+
+def test_dropping_repeats_does_not_shuffle_the_stored_trades(tasks_of, large_lookups):
+    # A new trade is shuffled to merge its copies, as a hash for the filter, and into its hour.
+    assert shuffled(tasks_of(live.stream_dedup)) < 3.2 * TRADES

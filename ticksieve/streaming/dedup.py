@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksieve.functions.trades import IDENTITY
 from ticksieve.operators.duplicates import VERSION
-from ticksieve.operators.joins import Lookup, join_null_safe
+from ticksieve.operators.joins import Lookup
 from ticksieve.streaming.runner import MicroBatch, start_stream
 from ticksieve.tables.catalog import ByHour, Namespace, TableSpec
 
@@ -39,11 +39,10 @@ def start(
 
     def write(batch: MicroBatch) -> None:
         fresh = Lookup(batch.rows.groupBy(*keys).agg(F.min("batch_no").alias("batch_no")), keys)
-        seen = table.read(table.partitions_of(fresh.table)).select(*keys)
-        if fresh.is_small:
-            # A live micro-batch is tiny beside its hours, which then needn't be shuffled.
-            seen = fresh.join(seen, "left_semi")
-        unseen = join_null_safe(fresh.table, seen, keys, "left_anti")
+        stored = table.read(table.partitions_of(fresh.table)).select(*keys)
+        # Late trades touch many hours, of whose rows few are repeated; the others aren't shuffled.
+        seen = Lookup(fresh.candidates(stored), keys, rare_matches=True)
+        unseen = seen.join(fresh.table, "left_anti")
         table.append(table.packed(batch.stamped(unseen)))
 
     rows = trades.select(*keys, "batch_no")
