@@ -136,3 +136,9 @@ def test_a_large_upload_can_be_read_by_several_tasks(spark):
 def test_dropping_repeats_does_not_shuffle_the_stored_trades(tasks_of, large_lookups):
     # A new trade is shuffled to merge its copies, as a hash for the filter, and into its hour.
     assert shuffled(tasks_of(live.stream_dedup)) < 3.2 * TRADES
+
+
+def test_a_backfill_neither_holds_nor_shuffles_silver(tasks_of, large_lookups):
+    tasks = tasks_of(upkeep.backfill_merge)
+    assert held_while_storing(tasks) == {0}
+    assert shuffled(tasks) < TRADES / 10
