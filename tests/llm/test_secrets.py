@@ -25,9 +25,10 @@ PADDED = f"{prose(0, 200)} {SECRET}"
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def plain_spans(text: str) -> list[tuple[str, int, int]]:
+def plain_spans(text: str, group: int = 2) -> list[tuple[str, int, int]]:
+    assigned = (match for match in re.finditer(ASSIGN, text, re.I | re.A) if len(match[2]) >= 8)
     kinds = [
-        ("assign", [match.span(2) for match in re.finditer(ASSIGN, text, re.I | re.A)], 8),
+        ("assign", [match.span(group) for match in assigned], 8),
         ("access", [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text)], 16),
         ("hex", [match.span() for match in re.finditer("[0-9a-f]+", text)], 32),
     ]
@@ -172,11 +173,19 @@ def test_scanning_and_redacting_a_table(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    text = f"😀 Token = '{'0a' * 16}' secret=short apikey:AKIA{'Z' * 12}"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    spans = "assign:2:43,hex:11:43,assign:58:81,access:65:81"
+    assert row == (1, 2, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_the_report_on_a_recorded_corpus(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     texts = dict(queries.table(spark, folder, "documents").select("doc_id", "text").collect())
     for row in queries.secret_findings(spark, folder).collect():
-        spans = plain_spans(texts[row.doc_id] or "")
+        spans = plain_spans(texts[row.doc_id] or "", group=0)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
