@@ -112,6 +112,10 @@ def test_silver_is_appended_to_for_prices_without_holding_its_rows(tasks_of):
     assert held_while_storing(tasks_of(charts.stored_price_series)) == {0}
 
 
+def test_silver_is_appended_to_for_volumes_without_holding_its_rows(tasks_of):
+    assert held_while_storing(tasks_of(charts.stored_volume_series)) == {0}
+
+
 def test_a_merge_shuffles_only_the_trades_that_may_have_a_notice(tasks_of, large_lookups):
     assert shuffled(tasks_of(upkeep.silver_corrections_merge)) < TRADES / 10
 
