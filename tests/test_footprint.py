@@ -11,7 +11,7 @@ from tests.task_log import Task, logged_tasks
 from ticksieve.operators import joins
 from ticksieve.plans import charts, layers, live, quality, upkeep
 from ticksieve.plans.cross_check import expected_sql
-from ticksieve.session import overridden
+from ticksieve.session import overridden, small_splits
 from ticksieve.sources.replay import replay_messages
 from ticksieve.streaming import price_jumps
 from ticksieve.tables.layers import SILVER
@@ -146,3 +146,36 @@ def test_a_backfill_neither_holds_nor_shuffles_silver(tasks_of, large_lookups):
     tasks = tasks_of(upkeep.backfill_merge)
     assert held_while_storing(tasks) == {0}
     assert shuffled(tasks) < TRADES / 10
+
+
+@pytest.fixture
+def long_feed(spark, tmp_path_factory):
+    """Made-up trades in 24 files, each over 40 days, in a session with one task for them all."""
+    folder = tmp_path_factory.mktemp("long")
+    (files := folder / "trade_messages.parquet").mkdir()
+    for file in range(24):
+        trades = [message(day * 86_400, i=f"{file}-{day}") for day in range(40)]
+        pq.write_table(pa.Table.from_pylist(trades, MESSAGES), files / f"{file}.parquet")
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield str(folder)
+
+
+def assert_stored_in_thirds(tasks: list[Task]) -> None:
+    """Spark counts each file of the long feed as 4 MB, so eight of them fill a task."""
+    assert max(task.rows_written for task in tasks) == 8 * 40
+
+
+def test_a_long_feed_is_loaded_in_shares_that_a_task_can_sort(spark, long_feed, tmp_path):
+    with logged_tasks(spark, tmp_path) as tasks:
+        (upload,) = quality.split_reconciliation(spark, long_feed).collect()
+    assert tuple(upload)[1:] == (24 * 40, 24 * 40, 0, 0, 0)
+    assert_stored_in_thirds(tasks)
+
+
+@pytest.mark.parametrize(("own", "within"), [("1g", str(32 * 2**20)), ("16m", "16m")])
+def test_small_splits_only_lower_the_limit_and_put_it_back(spark, own, within):
+    setting = "spark.sql.files.maxPartitionBytes"
+    with overridden(spark, {setting: own}):
+        with small_splits(spark):
+            assert spark.conf.get(setting) == within
+        assert spark.conf.get(setting) == own
