@@ -11,6 +11,7 @@ from tests.task_log import Task, logged_tasks
 from ticksieve.operators import joins
 from ticksieve.plans import charts, layers, live, quality, upkeep
 from ticksieve.plans.cross_check import expected_sql
+from ticksieve.plans.inputs import clean_trades
 from ticksieve.session import overridden, small_splits
 from ticksieve.sources.replay import replay_messages
 from ticksieve.streaming import price_jumps
@@ -179,3 +180,14 @@ def test_small_splits_only_lower_the_limit_and_put_it_back(spark, own, within):
         with small_splits(spark):
             assert spark.conf.get(setting) == within
         assert spark.conf.get(setting) == own
+
+
+def test_a_long_feed_is_appended_in_shares_that_a_task_can_sort(
+    spark, long_feed, namespace, tmp_path
+):
+    silver, trades = namespace.table(SILVER), clean_trades(spark, long_feed)
+    with logged_tasks(spark, tmp_path) as tasks:
+        silver.append(trades)
+    columns = ("trade_id", "trade_time")
+    assert_same_rows(silver.read().select(*columns), trades.select(*columns))
+    assert_stored_in_thirds(tasks)
