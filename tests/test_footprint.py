@@ -191,3 +191,12 @@ def test_a_long_feed_is_appended_in_shares_that_a_task_can_sort(
     columns = ("trade_id", "trade_time")
     assert_same_rows(silver.read().select(*columns), trades.select(*columns))
     assert_stored_in_thirds(tasks)
+
+
+def test_a_long_feed_is_backfilled_in_shares_that_a_task_can_sort(spark, long_feed, tmp_path):
+    backfill = pa.Table.from_pylist([message(0, i="0-0"), message(1, i="missed")], MESSAGES)
+    pq.write_table(backfill, f"{long_feed}/backfill_messages.parquet")
+    with logged_tasks(spark, tmp_path) as tasks:
+        inserted = upkeep.backfill_merge(spark, long_feed).collect()
+    assert [row.trade_id for row in inserted] == ["missed"]
+    assert_stored_in_thirds(tasks)
