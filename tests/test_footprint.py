@@ -170,7 +170,9 @@ def test_a_long_feed_is_loaded_in_shares_that_a_task_can_sort(spark, long_feed,
     with logged_tasks(spark, tmp_path) as tasks:
         (upload,) = quality.split_reconciliation(spark, long_feed).collect()
     assert tuple(upload)[1:] == (24 * 40, 24 * 40, 0, 0, 0)
-    assert_stored_in_thirds(tasks)
+    # Three tasks store bronze; their three small files then make one share for silver.
+    stored = sorted(task.rows_written for task in tasks if task.rows_written)
+    assert stored == [8 * 40, 8 * 40, 8 * 40, 24 * 40]
 
 
 @pytest.mark.parametrize(("own", "within"), [("1g", str(32 * 2**20)), ("16m", "16m")])
