@@ -14,6 +14,8 @@ class Task(NamedTuple):
     rows_shuffled: int
     rows_written: int
     peak_bytes: int
+    rows_scanned: int
+    bytes_shuffled: int
 
 
 @contextmanager
@@ -47,4 +49,6 @@ def _task(metrics: dict) -> Task:
         metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
         metrics["Output Metrics"]["Records Written"],
         metrics["Peak Execution Memory"],
+        metrics["Input Metrics"]["Records Read"],
+        metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
     )

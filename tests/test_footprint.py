@@ -1,18 +1,23 @@
 """How many rows the jobs shuffle, and what their tasks hold in memory."""
 
+from random import Random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_capture
 from tests.compare import assert_same_rows, duckdb_rows
-from tests.messages import MESSAGES, NOTICES, enriched, message, notice
+from tests.messages import MESSAGES, NOTICES, enriched, message, notice, rows_of
 from tests.task_log import Task, logged_tasks
-from ticksieve.operators import joins
+from ticksieve.jobs.backfill import merge_backfill
+from ticksieve.operators import joins, key_filter
+from ticksieve.operators.duplicates import missed_trades
 from ticksieve.plans import charts, layers, live, quality, upkeep
 from ticksieve.plans.cross_check import expected_sql
 from ticksieve.plans.inputs import clean_trades
 from ticksieve.session import overridden, small_splits
+from ticksieve.sources.capture import Capture
 from ticksieve.sources.replay import replay_messages
 from ticksieve.streaming import price_jumps
 from ticksieve.tables.layers import SILVER
@@ -202,3 +207,36 @@ def test_a_long_feed_is_backfilled_in_shares_that_a_task_can_sort(spark, long_fe
         inserted = upkeep.backfill_merge(spark, long_feed).collect()
     assert [row.trade_id for row in inserted] == ["missed"]
     assert_stored_in_thirds(tasks)
+
+
+def test_a_large_backfill_is_read_in_shares_that_a_task_can_sort(
+    spark, long_feed, namespace, tmp_path
+):
+    backfill = Capture(spark, long_feed).messages().drop("batch_no")
+    with logged_tasks(spark, tmp_path) as tasks:
+        inserted = merge_backfill(backfill, namespace)
+    assert rows_of(inserted, "trade_id") == rows_of(backfill, "i")
+    assert max(task.rows_scanned for task in tasks) == 8 * 40
+
+
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, -1])
+def test_only_the_missed_trades_of_a_backfill_are_shuffled_whole(
+    spark, monkeypatch, tmp_path, limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    # Made-up condition codes that don't compress, 4 MB in all.
+    trades = [message(n, c=Random(n).sample(range(2**31), 2_000)) for n in range(500)]
+    backfill, known = enriched(spark, trades), enriched(spark, map(message, range(1, 500)))
+    with logged_tasks(spark, tmp_path) as tasks:
+        missed = rows_of(missed_trades(backfill, known), "trade_id", "conditions")
+    assert missed == [("at0", trades[0]["c"])]
+    assert sum(task.bytes_shuffled for task in tasks) < 400_000
+
+
+def test_a_full_key_filter_lets_no_known_trade_count_as_missed(spark, large_lookups, monkeypatch):
+    monkeypatch.setattr(key_filter, "_MAX_BLOCKS", 1)
+    repeats = [message(n, p=1.0, r=None) for n in range(1_000)]
+    backfill = enriched(spark, [*repeats, *map(message, range(1_000))])
+    known = enriched(spark, map(message, range(500, 1_500)))
+    missed = rows_of(missed_trades(backfill, known), "trade_id", "price")
+    assert missed == sorted((f"at{n}", 100.0) for n in range(500))

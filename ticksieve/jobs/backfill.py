@@ -9,6 +9,7 @@ from ticksieve.operators.corrections import corrected
 from ticksieve.operators.duplicates import missed_trades
 from ticksieve.operators.quality import TRADE_RULES, Rule, is_valid, keep_valid, quarantine
 from ticksieve.operators.trades import enrich, normalize
+from ticksieve.session import small_splits
 from ticksieve.sources.storage import materialize
 from ticksieve.streaming.runner import require_idle
 from ticksieve.tables.catalog import Namespace
@@ -39,10 +40,12 @@ def merge_backfill(
     if notices is not None:
         unstamped = corrected(unstamped, notices)
 
-    failures = quarantined.missing(unstamped.where(~is_valid(rules)), F.col("backfilled"))
-    quarantined.append(quarantine(failures.withColumns(stamps), rules))
+    # Tasks group what they read, so their memory would otherwise grow with the backfill.
+    with small_splits(messages.sparkSession):
+        failures = quarantined.missing(unstamped.where(~is_valid(rules)), F.col("backfilled"))
+        quarantined.append(quarantine(failures.withColumns(stamps), rules))
 
-    missed = missed_trades(keep_valid(unstamped, rules), known=silver.read())
-    inserted = materialize(missed.where(Expiry.of(namespace).spares_time()).withColumns(stamps))
+        missed = missed_trades(keep_valid(unstamped, rules), known=silver.read())
+        inserted = materialize(missed.where(Expiry.of(namespace).spares_time()).withColumns(stamps))
     silver.append(silver.packed(inserted))
     return inserted

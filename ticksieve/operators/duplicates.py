@@ -51,16 +51,19 @@ def missed_trades(backfill: DataFrame, known: DataFrame) -> DataFrame:
     others = [column for column in backfill.columns if column not in (*IDENTITY, *VERSION)]
     others.remove("received_timestamp_ms")
     identified = backfill.where(has_identity())
+    # The backfill is the smaller side, so it narrows the known trades down before any shuffle.
+    wanted = Lookup(identified.select(*IDENTITY).distinct(), IDENTITY)
+    present = wanted.candidates(known.select(*IDENTITY)).distinct()
+    missed = Lookup(wanted.table.join(present, list(IDENTITY), "left_anti"), IDENTITY)
+    # Choosing the first message sorts whole rows, so the known trades are left out beforehand.
     fetched = (
-        identified.groupBy(*IDENTITY)
+        missed.candidates(identified)
+        .groupBy(*IDENTITY)
         .agg(F.min(F.struct(*_by_receipt(), *others)).alias("first"))
         .select(*IDENTITY, "first.*")
         .select(backfill.columns)
     )
-    # The backfill is the smaller side, so it narrows the known trades down before any shuffle.
-    wanted = Lookup(identified.select(*IDENTITY).distinct(), IDENTITY, rare_matches=True)
-    present = wanted.join(known.select(*IDENTITY), "left_semi").distinct()
-    return fetched.join(present, list(IDENTITY), "left_anti")
+    return fetched.join(missed.table, list(IDENTITY), "left_semi")
 
 
 def compare_with_backfill(live: DataFrame, backfill: DataFrame) -> DataFrame:
